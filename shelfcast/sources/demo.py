@@ -1,0 +1,76 @@
+"""Invented sales with trend, seasons, promotions and holidays, for demos and load tests.
+
+Every draw is a hash of the seed and the row's keys, so the data is the same under any partitioning and after
+any task retry.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.schema import DAY, SERIES, Keys
+from shelfcast.settings import require_at_least
+
+# Ranges from which each series draws its demand level, seasonal swing, daily noise and list price.
+LEVEL = (20, 120)
+SWING = (2, 25)
+NOISE = (2, 12)
+LIST_PRICE = (8, 20)
+# Length in days and weight of the two seasons, and the units gained per day.
+SEASONS = ((7, 0.3), (365, 0.7))
+DAILY_GROWTH = 0.01
+# How often promotions and holidays occur, what they add to demand, and a promotion's price cut.
+PROMO_RATE, HOLIDAY_RATE = 0.12, 0.06
+PROMO_LIFT, HOLIDAY_LIFT = 0.25, 0.15
+PROMO_DISCOUNT = 0.10
+
+START_DATE = "2023-01-01"
+SEED = 7
+
+
+def generate_sales(
+    spark: SparkSession,
+    n_days: int = 730,
+    n_stores: int = 3,
+    n_skus: int = 5,
+    start_date: str = START_DATE,
+    seed: int = SEED,
+) -> DataFrame:
+    """A panel in which each of the stores sells each of the SKUs every day. Both are numbered from 1."""
+    require_at_least("each of n_days, n_stores and n_skus", min(n_days, n_stores, n_skus), 1)
+    days = spark.range(n_stores * n_skus * n_days).select(
+        F.date_add(F.lit(start_date), (F.col("id") % n_days).cast("int")).alias("date"),
+        F.expr(f"id div {n_days * n_skus} + 1").cast("string").alias("store_id"),
+        F.expr(f"id div {n_days} % {n_skus} + 1").cast("string").alias("sku_id"),
+    )
+    return invent_sales(days, start_date, seed)
+
+
+def invent_sales(days: DataFrame, start_date: str = START_DATE, seed: int = SEED) -> DataFrame:
+    """Invented sales and drivers for the given stores, SKUs and dates; trend and seasons begin at `start_date`."""
+
+    def uniform(name: str, keys: Keys) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{name}"), *keys), 12) + 0.5) / 2**52
+
+    def trait(name: str, bounds: tuple[float, float]) -> Column:
+        low, high = bounds
+        return low + (high - low) * uniform(name, SERIES)
+
+    elapsed = F.datediff("date", F.lit(start_date))
+    season = 1 + sum(weight * F.sin(elapsed * (math.tau / length)) for length, weight in SEASONS)
+    normal = F.sqrt(-2 * F.log(uniform("radius", DAY))) * F.cos(math.tau * uniform("angle", DAY))
+    expected = trait("level", LEVEL) + DAILY_GROWTH * elapsed + trait("swing", SWING) * season
+    demand = F.greatest(F.lit(0.0), expected + trait("noise", NOISE) * normal)
+    on_promo = (uniform("promo", DAY) < PROMO_RATE).cast("int")
+    holiday = (uniform("holiday", DAY) < HOLIDAY_RATE).cast("int")
+    return days.select(
+        "date",
+        *SERIES,
+        F.rint(demand * (1 + PROMO_LIFT * on_promo + HOLIDAY_LIFT * holiday)).alias("sales"),
+        on_promo.alias("on_promo"),
+        holiday.alias("holiday"),
+        F.bround(trait("price", LIST_PRICE) * (1 - PROMO_DISCOUNT * on_promo), 2).alias("price"),
+    )
