@@ -47,15 +47,22 @@ class Folder:
         if self._files.exists(self._entry(name)) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(self / name)
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return self / name
-
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
 
     def _glob(self, pattern: str):
         return self._files.globStatus(self._entry(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of `parent` that goes away at the latest when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._made)
+        self._files.delete(self._made, True)

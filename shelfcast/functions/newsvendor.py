@@ -35,9 +35,13 @@ def safety_factor(alpha: Column) -> Column:
     return F.when(F.abs(alpha - NEUTRAL_SERVICE_LEVEL) <= 1e-12, 0.0).otherwise(normal_quantile(alpha))
 
 
+def chain_underage_cost(economics: Economics) -> float:
+    return max(economics.unit_price - economics.unit_cost, economics.stockout_cost)
+
+
 def chain_service_level(economics: Economics) -> float:
     """`service_level` for costs that hold in the whole chain, as a plain number."""
-    underage = max(economics.unit_price - economics.unit_cost, economics.stockout_cost)
+    underage = chain_underage_cost(economics)
     at_stake = underage + economics.holding_cost
     if at_stake <= 0:
         return NEUTRAL_SERVICE_LEVEL

@@ -60,8 +60,7 @@ def _look_back(sales: np.ndarray, promo: np.ndarray) -> list[np.ndarray]:
     """The look-back features of `operators.features` for the day after the given history."""
     features = [sales[:, rows - 1] for rows in LAGS]
     for rows in ROLLING_ROWS:
-        # Adding up oldest first gives the very mean that the Spark window does.
-        oldest_first = sales[:, rows - 1 :: -1]
-        features.append(oldest_first.cumsum(axis=1)[:, -1] / rows)
-        features.append((oldest_first - oldest_first[:, :1]).std(axis=1, ddof=1))
+        # Adding up one by one, newest first, gives the very mean that `functions.rolling` does.
+        features.append(sales[:, :rows].cumsum(axis=1)[:, -1] / rows)
+        features.append((sales[:, :rows] - sales[:, :1]).std(axis=1, ddof=1))
     return [*features, promo[:, :PROMO_ROWS].mean(axis=1)]

@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import denoise
 from shelfcast.operators.features import add_features, feature_columns
-from shelfcast.operators.panel import by_date
-from shelfcast.schema import EXTRAS, SERIES, Keys
+from shelfcast.operators.panel import by_date, so_far
+from shelfcast.schema import CONSTANT_FEATURE, EXTRAS, SERIES, Keys
 from shelfcast.settings import DEFAULTS, require_at_least
 
 # A series is trained only on more rows than this.
 TOO_FEW_TRAINING_ROWS = 30
-# A deviation of at most this share of the mean is floating-point noise on a constant feature.
-_CONSTANT_FEATURE = 1e-12
 
 
 def is_complete(features: DataFrame) -> Column:
     """Whether a row has a value in every column, feature or not, including those carried in `extras`."""
-    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features.columns))
+    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features.columns if name != EXTRAS))
     if EXTRAS in features.columns:
-        complete &= F.forall(F.map_values(EXTRAS), lambda value: value.isNotNull())
+        complete &= F.col(EXTRAS).isNull() | F.forall(F.map_values(EXTRAS), lambda value: value.isNotNull())
     return complete
 
 
@@ -32,10 +30,20 @@ def drop_incomplete_rows(features: DataFrame) -> DataFrame:
     return features.where(is_complete(features))
 
 
-def number_rows(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """Add the size of the row's series as `n_complete`, and how many of its rows are later as `rows_after`."""
-    size = F.count("*").over(by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.withColumns({"n_complete": size, "rows_after": size - F.row_number().over(by_date(keys))})
+def complete_rows(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
+    """The panel's rows that can be learnt from, with their features.
+
+    `n_complete` counts such rows in the row's series, and `rows_after` those that are later than the row.
+    """
+    return _count_complete(add_features(panel, keys), keys).where("is_complete").drop("is_complete")
+
+
+def _count_complete(features: DataFrame, keys: Keys) -> DataFrame:
+    whole_series = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = F.count_if("is_complete")
+    return features.withColumn("is_complete", is_complete(features)).withColumns(
+        {"n_complete": count.over(whole_series), "rows_after": count.over(whole_series) - count.over(so_far(keys))}
+    )
 
 
 def is_eligible(test_days: int) -> Column:
@@ -43,76 +51,81 @@ def is_eligible(test_days: int) -> Column:
     return F.col("n_complete") > test_days + TOO_FEW_TRAINING_ROWS
 
 
-def split_holdout(numbered: DataFrame, test_days: int, ignoring_last: Column | int = 0) -> DataFrame:
-    """Keep the series that are long enough, and mark their last `test_days` rows with `is_test`.
+def is_held_out(test_days: int) -> Column:
+    return is_eligible(test_days) & (F.col("rows_after") < test_days)
+
+
+def split_holdout(complete: DataFrame, test_days: int, ignoring_last: Column | int = 0) -> DataFrame:
+    """Keep the series of `complete_rows` that are long enough, and mark their last `test_days` rows with `is_test`.
 
     With `ignoring_last`, the split is made as it would have been that many rows ago.
     """
     then = {name: F.col(name) - ignoring_last for name in ("n_complete", "rows_after")}
     return (
-        numbered.withColumns(then)
+        complete.withColumns(then)
         .where(is_eligible(test_days) & (F.col("rows_after") >= 0))
-        .withColumn("is_test", F.col("rows_after") < test_days)
+        .withColumn("is_test", is_held_out(test_days))
         .drop(*then)
     )
 
 
-def complete_rows(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """The panel's rows that can be learnt from, with their features, numbered for `split_holdout`."""
-    return number_rows(drop_incomplete_rows(add_features(panel, keys)), keys)
-
-
 def training_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys: Keys = SERIES) -> DataFrame:
     """The complete rows of all eligible series, with their features and `is_test`."""
     return split_holdout(complete_rows(panel, keys), test_days)
 
 
+def holdout_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
+    return training_rows(panel, test_days).where("is_test")
+
+
+def mark_holdout(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys: Keys = SERIES) -> DataFrame:
+    """All panel rows of the eligible series, complete or not, with `is_test` on the holdout rows."""
+    counted = _count_complete(add_features(panel, keys), keys).where(is_eligible(test_days))
+    return counted.select(*panel.columns, (F.col("is_complete") & is_held_out(test_days)).alias("is_test"))
+
+
 def eligibility(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
     """For every series, how many complete rows it has, whether that is enough, and where its holdout lies."""
-    features = add_features(panel)
-    dates = F.sort_array(F.collect_list(F.when(is_complete(features), F.col("date"))), asc=False)
-    series = features.groupBy(*SERIES).agg(F.count("*").alias("n_rows"), dates.alias("newest_first"))
-    eligible = is_eligible(test_days)
-    return series.withColumn("n_complete", F.size("newest_first").cast("long")).select(
-        *SERIES,
-        "n_rows",
-        "n_complete",
-        eligible.alias("eligible"),
-        F.when(eligible, F.col("n_complete") - test_days).alias("n_train"),
-        F.when(eligible, F.get("newest_first", test_days - 1)).alias("holdout_start"),
-        F.when(eligible, F.get("newest_first", 0)).alias("holdout_end"),
+    holdout_date = F.when(F.col("is_complete") & is_held_out(test_days), F.col("date"))
+    return (
+        _count_complete(add_features(panel), SERIES)
+        .groupBy(*SERIES, "n_complete")
+        .agg(F.count("*").alias("n_rows"), F.min(holdout_date).alias("start"), F.max(holdout_date).alias("end"))
+        .select(
+            *SERIES,
+            "n_rows",
+            "n_complete",
+            is_eligible(test_days).alias("eligible"),
+            F.when(is_eligible(test_days), F.col("n_complete") - test_days).alias("n_train"),
+            F.col("start").alias("holdout_start"),
+            F.col("end").alias("holdout_end"),
+        )
     )
 
 
-def training_scale(feature: str, over: Keys = ()) -> Column:
-    """A feature's divisor: its population standard deviation on the training rows, or 1 if it is constant.
-
-    An aggregate, or a window function if `over` names the keys of a series.
-    """
-    window = f"OVER (PARTITION BY {', '.join(over)})" if over else ""
+def _training_scale(feature: str, window: str = "") -> Column:
+    """A feature's divisor: its population standard deviation on the training rows, or 1 if it is constant."""
     deviation, mean = (f"{name}(IF(is_test, NULL, `{feature}`)) {window}" for name in ("stddev_pop", "avg"))
-    return F.expr(f"IF({deviation} > {_CONSTANT_FEATURE} * abs({mean}), {deviation}, 1D)")
+    return F.expr(f"IF({deviation} > {CONSTANT_FEATURE} * abs({mean}), {deviation}, 1D)")
 
 
-def scale_features(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """Divide the features of training and holdout rows by their series' training scales, without centring."""
-    return rows.withColumns({name: F.col(name) / training_scale(name, keys) for name in feature_columns(rows.columns)})
+def scale_features(rows: DataFrame) -> DataFrame:
+    """Divide the features of `training_rows` by their series' training scales, without centring."""
+    window = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    features = feature_columns(rows.columns)
+    return rows.withColumns({name: F.col(name) / _training_scale(name, window) for name in features})
 
 
-def holdout_drift(rows: DataFrame) -> DataFrame:
-    """Per series and feature, how many training scales the holdout mean lies from the training mean."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(f"avg(IF(is_test, NULL, `{name}`))").alias("train_mean"),
-            F.expr(f"avg(IF(is_test, `{name}`, NULL))").alias("holdout_mean"),
-            training_scale(name).alias("scale"),
-        )
-        for name in feature_columns(rows.columns)
-    ]
+def feature_summaries(rows: DataFrame) -> DataFrame:
+    """Per series and feature of `training_rows`: the training mean and scale, and how far the holdout drifted."""
+    features = feature_columns(rows.columns)
+    values = rows.unpivot([*SERIES, "is_test"], features, "feature", "value")
     return (
-        rows.groupBy(*SERIES)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*SERIES, F.inline("summaries"))
+        values.groupBy(*SERIES, "feature")
+        .agg(
+            F.avg(F.when(~F.col("is_test"), F.col("value"))).alias("train_mean"),
+            F.avg(F.when(F.col("is_test"), F.col("value"))).alias("holdout_mean"),
+            _training_scale("value").alias("scale"),
+        )
         .withColumn("drift", denoise((F.col("holdout_mean") - F.col("train_mean")) / F.col("scale")))
     )

@@ -1,53 +1,100 @@
 """Model inputs for every row of a panel.
 
-Look-backs count a series' rows, not days, and end before the row itself, so its own sales never leak in. They
-all share one window, which costs a single shuffle and sort.
+Look-backs count a series' rows, not days, and end before the row itself, so its own sales never leak in. One
+window lays the earlier values side by side and generated code does the arithmetic. That takes a single shuffle
+and sort, and is several times faster than sliding frames, which aggregate all their rows again for every row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_fields
-from shelfcast.operators.panel import by_date
-from shelfcast.schema import CALENDAR_FEATURES, DRIVERS, LAGS, PROMO_FEATURE, PROMO_ROWS, ROLLING_ROWS, SERIES, Keys
+from shelfcast.functions.rolling import known, run_deviation, run_mean
+from shelfcast.operators.relational import with_costly_columns
+from shelfcast.schema import (
+    CALENDAR_FEATURES,
+    DRIVERS,
+    LAGS,
+    LOOKBACK_ROWS,
+    PROMO_FEATURE,
+    PROMO_ROWS,
+    ROLLING_ROWS,
+    SERIES,
+    Keys,
+)
 
 _LOOKBACK_PREFIXES = ("sales_lag_", "sales_roll", "promo_last")
+_ROWS_IN_VIEW = {"sales": LOOKBACK_ROWS, "on_promo": PROMO_ROWS}
+_NAN = "double('NaN')"
 
 
-def rolling(aggregate: Callable[[str], Column], column: str, rows: int, keys: Keys = SERIES, end: int = -1) -> Column:
-    """`aggregate` over the `rows` rows that end at offset `end`; null unless all their values exist."""
-    frame = by_date(keys).rowsBetween(end - rows + 1, end)
-    return F.when(F.count(column).over(frame) == rows, aggregate(column).over(frame))
+def earlier(column: str, rows_back: int) -> str:
+    """The name under which `with_look_backs` offers a value of that many rows before."""
+    return f"_{column}_{rows_back}"
 
 
-def lag_features(keys: Keys = SERIES) -> dict[str, Column]:
-    window = by_date(keys)
-    return {f"sales_lag_{rows}": F.lag("sales", rows).over(window) for rows in LAGS}
+def run_of(column: str, rows: int, rows_back: int = 1) -> list[str]:
+    """The names of `rows` adjacent values, of which the newest lies `rows_back` rows before."""
+    return [earlier(column, rows_back + offset) for offset in range(rows)]
 
 
-def rolling_features(keys: Keys = SERIES) -> dict[str, Column]:
-    """Means and sample standard deviations of recent sales."""
-    return {
-        f"sales_roll{kind}_{rows}": rolling(aggregate, "sales", rows, keys)
-        for rows in ROLLING_ROWS
-        for kind, aggregate in (("mean", F.avg), ("std", F.stddev_samp))
-    }
+def with_look_backs(panel: DataFrame, columns: Mapping[str, Column], keys: Keys = SERIES) -> DataFrame:
+    """Add columns that are computed from `earlier` sales and promotions of the same series."""
+    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
+    return _compute(panel, columns, lambda column, back: f"lag({_or_nan(column)}, {back}, {_NAN}) {window}")
 
 
-def promo_features(keys: Keys = SERIES) -> dict[str, Column]:
-    return {PROMO_FEATURE: rolling(F.avg, "on_promo", PROMO_ROWS, keys)}
+def _compute(rows: DataFrame, columns: Mapping[str, Column], fetch: Callable[[str, int], str]) -> DataFrame:
+    in_view = [
+        f"{fetch(column, back)} AS {earlier(column, back)}"
+        for column, depth in _ROWS_IN_VIEW.items()
+        if column not in DRIVERS or column in rows.columns
+        for back in range(depth + 1)
+    ]
+    return with_costly_columns(rows.selectExpr("*", *in_view), columns).select(*rows.columns, *columns)
+
+
+def _or_nan(value: str) -> str:
+    return f"coalesce(double({value}), {_NAN})"
+
+
+def lag_features() -> dict[str, Column]:
+    return {f"sales_lag_{rows}": known(earlier("sales", rows)) for rows in LAGS}
+
+
+def rolling_features(
+    kinds: Sequence[str] = ("mean", "std"), lengths: Sequence[int] = ROLLING_ROWS
+) -> dict[str, Column]:
+    """Means and sample standard deviations of recent sales; null unless all their values exist."""
+    statistics = {"mean": run_mean, "std": run_deviation}
+    return {f"sales_roll{kind}_{rows}": statistics[kind](run_of("sales", rows)) for rows in lengths for kind in kinds}
+
+
+def promo_features() -> dict[str, Column]:
+    return {PROMO_FEATURE: run_mean(run_of("on_promo", PROMO_ROWS))}
+
+
+def add_calendar(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(calendar_fields(F.col("date")))
 
 
 def add_features(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
     """Add all features and keep every row. The promotion share is left out if the panel has no `on_promo`."""
-    features = calendar_fields(F.col("date")) | lag_features(keys) | rolling_features(keys)
-    if "on_promo" in panel.columns:
-        features |= promo_features(keys)
-    return panel.withColumns(features)
+    return with_look_backs(panel, _all_features(panel), keys)
+
+
+def add_features_from_past(days: DataFrame) -> DataFrame:
+    """`add_features` for rows that carry their series' earlier days in a list `past`, newest first."""
+    return _compute(days, _all_features(days), lambda column, back: _or_nan(f"get(past, {back - 1}).{column}"))
+
+
+def _all_features(rows: DataFrame) -> dict[str, Column]:
+    promo = promo_features() if "on_promo" in rows.columns else {}
+    return calendar_fields(F.col("date")) | lag_features() | rolling_features() | promo
 
 
 def feature_columns(columns: Sequence[str]) -> list[str]:
@@ -56,6 +103,10 @@ def feature_columns(columns: Sequence[str]) -> list[str]:
     return same_day + [name for name in columns if name.startswith(_LOOKBACK_PREFIXES)]
 
 
+def feature_vector(features: Sequence[str]) -> Column:
+    return F.array(*features).cast("array<double>")
+
+
 def fill_missing_features(features: DataFrame) -> DataFrame:
     """The inputs as a model sees them, with 0 for whatever is unknown."""
     return features.fillna(0, feature_columns(features.columns))

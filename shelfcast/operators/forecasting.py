@@ -1,7 +1,8 @@
 """Forecasting the days after each series' own last date.
 
-A forecast needs only a series' last 28 rows, so Spark cuts the history down to one *origin* row before it meets
-the model. The day-by-day recursion then runs inside the task, for all series of an Arrow batch at once.
+A forecast needs only a series' last 28 rows, so Spark cuts the history down to an *origin* before it meets the
+model: the recent `past` and the `days` to forecast. The day-by-day recursion then runs inside the task, for all
+series of an Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from shelfcast.functions.dates import calendar_fields
 from shelfcast.functions.numbers import denoise, finite
 from shelfcast.kernels.predictors import Predictors
 from shelfcast.kernels.segments import as_lists, as_matrix, numbers_of, owners_of, rows_as_lists, sizes_of
-from shelfcast.operators.features import add_features, feature_columns
+from shelfcast.operators.features import add_features_from_past, feature_columns, feature_vector
 from shelfcast.operators.panel import has_keys, latest_rows
 from shelfcast.operators.relational import latest_per_key
-from shelfcast.operators.scoring import apply_models
+from shelfcast.operators.scoring import apply_models, with_models
 from shelfcast.schema import DAY, DRIVERS, FEATURES, LOOKBACK_ROWS, SERIES, Keys
 from shelfcast.settings import DEFAULTS, require_at_least
 
@@ -29,7 +30,7 @@ BACKTEST_DAYS_BACK = (14, 28, 42, 56)
 
 def last_state(panel: DataFrame, keys: Keys = SERIES, *aggregates: Column) -> DataFrame:
     """Each series' `last_date` and that row's price as `last_price`, even if null; 0 if the panel has no prices."""
-    price = F.max_by("price", "date") if "price" in panel.columns else F.lit(0.0)
+    price = F.max_by(_price(panel), "date")
     return panel.groupBy(*keys).agg(F.max("date").alias("last_date"), price.alias("last_price"), *aggregates)
 
 
@@ -58,45 +59,54 @@ def append_future(panel: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFram
     return panel.withColumn("step", F.lit(0)).unionByName(future_frame(panel, horizon), allowMissingColumns=True)
 
 
-def features_at_the_edge(panel: DataFrame) -> DataFrame:
-    """The features of each series' last row (`step` 0) and of the day after it (`step` 1)."""
-    recent = latest_rows(panel, LOOKBACK_ROWS + 1)
-    return latest_rows(add_features(append_future(recent, horizon=1)), 2)
+def next_days(panel: DataFrame, rows: int = LOOKBACK_ROWS) -> DataFrame:
+    """Each series' first future day, with its latest `rows` rows, whole, as the list `past`."""
+    day = F.struct("date", *(name for name in panel.columns if name not in DAY))
+    series = last_state(latest_rows(panel, rows), SERIES, _newest_first(day))
+    return series.select(*SERIES, F.inline(future_days(1)), "past").drop("step")
 
 
-def recursive_forecast(
-    panel: DataFrame, models: DataFrame, horizon: int = DEFAULTS.horizon, keys: Keys = SERIES
-) -> DataFrame:
-    """An unclipped `forecast` for each `step` of the horizon, for every series that has rows and a model.
+def latest_origins(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
+    """All that a forecast needs of each series' history: its `last_state` and recent `past`."""
+    return last_state(latest_rows(panel, LOOKBACK_ROWS, keys), keys, _newest_first(_past_day(panel)))
+
+
+def forecast_from_origins(models: DataFrame, horizon: int = DEFAULTS.horizon, keys: Keys = SERIES) -> DataFrame:
+    """An unclipped `forecast` for each `step` of the horizon, from models that hold their `latest_origins`.
 
     Each day's forecast, or 0 if it is negative, counts as that day's sales in the features of the later days.
+    Nothing is shuffled, which matters because a model outweighs its history many times over.
     """
-    origins = _origins(latest_rows(panel, LOOKBACK_ROWS, keys), horizon, keys)
-    return _forecast_from(origins, models, keys).select("date", *keys, "step", "forecast")
+    origins = F.array(F.struct("past", future_days(horizon).alias("days")))
+    return _forecast(models.withColumn("origins", origins), keys).select("date", *keys, "step", "forecast")
+
+
+def recursive_forecast(panel: DataFrame, models: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFrame:
+    """`forecast_from_origins` for every series that has both rows and a model."""
+    return forecast_from_origins(with_models(latest_origins(panel), models), horizon)
 
 
 def forecast_with_plans(
     panel: DataFrame, models: DataFrame, plans: DataFrame, horizon: int = DEFAULTS.horizon
 ) -> DataFrame:
     """The `forecast` under the latest planned drivers, beside the `base_forecast` that assumes none."""
-    plans = plans.where(has_keys()).select(*DAY, "plan_id", finite(F.col("price")).alias("price"), *DRIVERS[1:])
+    plans = plans.where(has_keys()).select(*DAY, "plan_id", *DRIVERS).withColumn("price", finite(F.col("price")))
     by_date = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*DRIVERS))))
     calendars = latest_per_key(plans, DAY, ["plan_id"]).groupBy(*SERIES).agg(by_date.alias("plans"))
 
-    def in_scenario(day: Column) -> Column:
-        plan = F.when(F.col("is_planned"), F.try_element_at("plans", day.date))
-        drivers = [F.coalesce(plan[name], day[name]).alias(name) for name in DRIVERS]
-        return F.struct(day.date.alias("date"), *drivers, "is_planned")
+    def origin(is_planned: bool) -> Column:
+        def assume(day: Column) -> Column:
+            plan = F.when(F.lit(is_planned), F.try_element_at("plans", day.date))
+            drivers = [F.coalesce(plan[name], day[name]).alias(name) for name in DRIVERS]
+            return F.struct(day.date.alias("date"), *drivers, F.lit(is_planned).alias("is_planned"))
 
-    origins = (
-        _origins(latest_rows(panel, LOOKBACK_ROWS), horizon, SERIES)
-        .join(calendars, list(SERIES), "left")
-        .withColumn("is_planned", F.explode(F.lit([False, True])))
-        .withColumn("days", F.transform("days", in_scenario))
-    )
+        return F.struct("past", F.transform(future_days(horizon), assume).alias("days"))
+
+    series = latest_origins(panel).join(calendars, list(SERIES), "left")
+    series = series.select(*SERIES, F.array(origin(False), origin(True)).alias("origins"))
     as_planned = [F.max_by(name, "is_planned").alias(name) for name in (*DRIVERS, "forecast")]
     return (
-        _forecast_from(origins, models, SERIES)
+        _forecast(with_models(series, models), SERIES)
         .groupBy("date", *SERIES)
         .agg(*as_planned, F.min_by("forecast", "is_planned").alias("base_forecast"))
     )
@@ -114,15 +124,20 @@ def replay_forecasts(
         "cutoff", F.explode(F.array(*(F.date_sub("end", days) for days in days_back)))
     )
     is_known = F.col("date") <= F.col("cutoff")
-    origins = cut.groupBy(*SERIES, "cutoff").agg(
+    past = F.slice("past", 1, LOOKBACK_ROWS).alias("past")
+    cutoffs = cut.groupBy(*SERIES, "cutoff").agg(
         F.max(F.when(is_known, F.col("date"))).alias("last_date"),
-        F.max(F.when(F.col("date") == F.col("cutoff"), F.col("price"))).alias("last_price"),
+        F.max(F.when(F.col("date") == F.col("cutoff"), _price(panel))).alias("last_price"),
         _newest_first(F.when(is_known, _past_day(panel))),
         F.map_from_entries(F.collect_list(F.when(~is_known, F.struct("date", "sales")))).alias("outcomes"),
     )
     days = F.transform(future_days(horizon), lambda day: day.withField("sales", F.try_element_at("outcomes", day.date)))
-    origins = origins.where(F.col("last_date") == F.col("cutoff")).withColumn("days", days)
-    forecasts = _forecast_from(origins, models, SERIES).dropna(subset=["sales"])
+    series = (
+        cutoffs.where(F.col("last_date") == F.col("cutoff"))
+        .groupBy(*SERIES)
+        .agg(F.collect_list(F.struct(past, days.alias("days"))).alias("origins"))
+    )
+    forecasts = _forecast(with_models(series, models), SERIES).where(F.col("sales").isNotNull())
     return forecasts.select("date", *SERIES, "step", "forecast", "sales")
 
 
@@ -131,10 +146,13 @@ def explain_next_day(panel: DataFrame, models: DataFrame) -> DataFrame:
 
     Each `contribution` is an exact Shapley value, so a series' contributions add up to the change.
     """
-    edge = features_at_the_edge(panel)
-    features = feature_columns(edge.columns)
-    day = F.struct("step", F.array(*features).cast("array<double>").alias("features"))
-    pairs = edge.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).features.alias("inputs"))
+    same_day = [name for name in ("date", *DRIVERS) if name in panel.columns]
+    last_known = [F.col("past")[0][name].alias(name) for name in same_day]
+    both = F.array(F.struct(*last_known, F.slice("past", 2, LOOKBACK_ROWS).alias("past")), F.struct(*same_day, "past"))
+    days = add_features_from_past(next_days(panel, LOOKBACK_ROWS + 1).select(*SERIES, F.inline(both)))
+    features = feature_columns(days.columns)
+    day = F.struct("date", feature_vector(features).alias("features"))
+    pairs = days.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).features.alias("inputs"))
 
     def compute(predictors: Predictors, inputs: pa.ListArray) -> pa.StructArray:
         baseline, target = numbers_of(inputs).reshape(-1, 2, len(features)).swapaxes(0, 1)
@@ -144,7 +162,7 @@ def explain_next_day(panel: DataFrame, models: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([contributions, *predictions], ["contributions", "target", "baseline"])
 
     result_type = "struct<contributions: array<double>, target: double, baseline: double>"
-    explained = apply_models(pairs, models, SERIES, features, compute, result_type, model_columns=["feature_cols"])
+    explained = apply_models(with_models(pairs, models), [*SERIES, "feature_cols"], features, compute, result_type)
     return explained.select(*SERIES, "result", F.posexplode("feature_cols").alias("position", "feature")).select(
         *SERIES,
         "feature",
@@ -154,6 +172,10 @@ def explain_next_day(panel: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def _price(panel: DataFrame) -> Column:
+    return F.col("price") if "price" in panel.columns else F.lit(0.0)
+
+
 def _past_day(panel: DataFrame) -> Column:
     on_promo = F.col("on_promo") if "on_promo" in panel.columns else F.lit(None)
     return F.struct("date", "sales", on_promo.cast("double").alias("on_promo"))
@@ -163,23 +185,15 @@ def _newest_first(day: Column) -> Column:
     return F.sort_array(F.collect_list(day), asc=False).alias("past")
 
 
-def _origins(recent: DataFrame, horizon: int, keys: Keys) -> DataFrame:
-    return last_state(recent, keys, _newest_first(_past_day(recent))).withColumn("days", future_days(horizon))
-
-
-def _forecast_from(origins: DataFrame, models: DataFrame, keys: Keys) -> DataFrame:
-    """Forecast each origin's `days` from its `past`. The few origins of a series share one copy of its model."""
+def _forecast(series: DataFrame, keys: Keys) -> DataFrame:
+    """One row per day of the `origins` of each series, which all share the one copy of its model."""
 
     def known_inputs(day: Column) -> Column:
         return F.array(*calendar_fields(day.date).values(), *(day[name] for name in DRIVERS))
 
-    path = F.struct(
-        F.col("past.sales").alias("sales"),
-        F.col("past.on_promo").alias("promo"),
-        F.transform("days", known_inputs).alias("known"),
-    )
-    gathered = origins.groupBy(*keys).agg(F.collect_list(F.struct("days", path.alias("path"))).alias("origins"))
-    gathered = gathered.select(*keys, F.flatten("origins.days").alias("days"), F.col("origins.path").alias("inputs"))
+    def path(origin: Column) -> Column:
+        known = F.transform(origin.days, known_inputs).alias("known")
+        return F.struct(origin.past.sales.alias("sales"), origin.past.on_promo.alias("promo"), known)
 
     def compute(predictors: Predictors, inputs: pa.ListArray) -> pa.ListArray:
         paths, paths_per_series = inputs.flatten(), sizes_of(inputs)
@@ -189,8 +203,9 @@ def _forecast_from(origins: DataFrame, models: DataFrame, keys: Keys) -> DataFra
         forecasts = predictors.forecast(sales, promo, known, owners_of(paths_per_series))
         return as_lists(forecasts.ravel(), paths_per_series * horizon)
 
+    series = series.withColumns({"day": F.flatten("origins.days"), "inputs": F.transform("origins", path)})
     return (
-        apply_models(gathered, models, keys, FEATURES, compute)
-        .select(*keys, F.inline(F.arrays_zip("days", "result")))
-        .select(*keys, "days.*", F.col("result").alias("forecast"))
+        apply_models(series, [*keys, "day"], FEATURES, compute)
+        .select(*keys, F.inline(F.arrays_zip("day", "result")))
+        .select(*keys, "day.*", F.col("result").alias("forecast"))
     )

@@ -6,13 +6,14 @@ scaled input goes left if it is below the threshold. A prediction is the base sc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.kernels.trees import LEAF
+from shelfcast.operators.relational import first_per_key
 from shelfcast.schema import SERIES
 
-MODEL_TYPES = {
+MODEL_COLUMNS = {
     "feature_cols": "array<string>",
     "scale": "array<double>",
     "base_score": "double",
@@ -23,8 +24,7 @@ MODEL_TYPES = {
 
 def current_models(saved: DataFrame) -> DataFrame:
     """Each series' save with the highest `model_id`. Every task drops older saves before the shuffle."""
-    recency = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("model_id")))
-    return saved.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+    return first_per_key(saved, SERIES, [F.desc("model_id")]).drop("position")
 
 
 def model_key() -> Column:
@@ -32,18 +32,15 @@ def model_key() -> Column:
     return F.concat(F.lit("store="), "store_id", F.lit("__sku="), "sku_id")
 
 
-def with_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    return rows.join(models.select(*SERIES), list(SERIES), "left_semi")
-
-
-def without_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    return rows.join(models.select(*SERIES), list(SERIES), "left_anti")
+def tree_count() -> Column:
+    """The number of a model's trees, found from one of their five lists so that the others aren't read."""
+    return F.size("trees.feature")
 
 
 def tree_statistics() -> dict[str, Column]:
     """How many trees and leaves a model has, and the most splits on the way to any leaf."""
     return {
-        "n_trees": F.size("trees"),
+        "n_trees": tree_count(),
         "n_leaves": _occurrences(F.flatten("trees.feature"), LEAF).cast("long"),
         "max_depth": F.array_max(F.transform("trees", _depth)),
     }
@@ -66,6 +63,27 @@ def _occurrences(values: Column, value: Column | int) -> Column:
     return F.size(values) - F.size(F.array_remove(values, value))
 
 
+def tree_nodes(models: DataFrame) -> DataFrame:
+    """One row per node: a split with its feature's name and its threshold in that feature's units, or a leaf."""
+    trees = models.select(*SERIES, "feature_cols", "scale", F.posexplode("trees").alias("tree", "lists"))
+    nodes = trees.select("*", F.posexplode("lists.feature").alias("node", "input"))
+    is_split = F.col("input") != LEAF
+
+    def of_node(name: str) -> Column:
+        return F.col("lists")[name][F.col("node")]
+
+    return nodes.select(
+        *SERIES,
+        "tree",
+        "node",
+        F.get("feature_cols", "input").alias("feature"),
+        (of_node("threshold") * F.get("scale", "input")).alias("threshold"),
+        F.when(is_split, of_node("left_child")).alias("left_child"),
+        F.when(is_split, of_node("right_child")).alias("right_child"),
+        F.when(~is_split, of_node("value")).alias("value"),
+    )
+
+
 def feature_usage(models: DataFrame) -> DataFrame:
     """Per feature name, how many models list it and split on it, and its mean share of their splits."""
     split_features = models.select(
@@ -97,19 +115,17 @@ def feature_usage(models: DataFrame) -> DataFrame:
 
 def coverage(panel: DataFrame, models: DataFrame) -> DataFrame:
     """Every series with history or a model: which of the two it has, and how many rows are newer than the model."""
-    days = panel.select(*SERIES, "date").join(models.select(*SERIES, "model_id", "saved_at"), list(SERIES), "full")
-    series = days.groupBy(*SERIES, "model_id").agg(
-        F.count("date").alias("n_rows"),
-        F.max("date").alias("last_date"),
-        F.count_if(F.col("date") > F.col("saved_at").cast("date")).alias("n_newer"),
-    )
+    history = panel.groupBy(*SERIES).agg(F.collect_set("date").alias("dates"))
+    series = history.join(models.select(*SERIES, "model_id", "saved_at"), list(SERIES), "full")
+    dates = F.coalesce("dates", F.array())
+    newer = F.filter(dates, lambda date: date > F.col("saved_at").cast("date"))
     has_model = F.col("model_id").isNotNull()
-    status = F.when(~has_model, "no_model").when(F.col("n_rows") == 0, "no_history").otherwise("covered")
+    status = F.when(~has_model, "no_model").when(F.col("dates").isNull(), "no_history").otherwise("covered")
     return series.select(
         *SERIES,
         status.alias("status"),
         "model_id",
-        "n_rows",
-        "last_date",
-        F.when(has_model, F.col("n_newer")).alias("n_rows_since_saved"),
+        F.size(dates).cast("long").alias("n_rows"),
+        F.array_max(dates).alias("last_date"),
+        F.when(has_model, F.size(newer)).cast("long").alias("n_rows_since_saved"),
     )

@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.relational import latest_per_key
-from shelfcast.schema import DAY, REQUIRED_COLUMNS, SALES_TYPES, SERIES, Keys, require_columns
+from shelfcast.operators.relational import first_per_key, latest_per_key
+from shelfcast.schema import DAY, EXTRAS, REQUIRED_COLUMNS, SALES_COLUMNS, SALES_TYPES, SERIES, Keys, require_columns
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
+def so_far(keys: Keys = SERIES) -> WindowSpec:
+    """A series from its first row to the current one."""
+    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def has_keys() -> Column:
     """True for a row that names its store, SKU and date; false, never null, for any other."""
     named = [F.col(name).isNotNull() & (F.col(name) != "") for name in SERIES]
@@ -37,9 +42,15 @@ def conform_sales(records: DataFrame) -> DataFrame:
     )
 
 
+def sales_columns(rows: DataFrame) -> list[str]:
+    """The columns of `rows` that describe a day of sales, as opposed to its delivery or its features."""
+    return [name for name in (*SALES_COLUMNS, EXTRAS) if name in rows.columns]
+
+
 def build_panel(history: DataFrame) -> DataFrame:
     """Keep each day's record with the highest `record_id`, whole, and drop records without keys."""
-    return latest_per_key(conform_sales(history).where(has_keys()), DAY, ["record_id"])
+    days = latest_per_key(conform_sales(history).where(has_keys()), DAY, ["record_id"])
+    return days.select(*dict.fromkeys([*sales_columns(days), *days.columns]))
 
 
 def count_deliveries(history: DataFrame) -> DataFrame:
@@ -58,9 +69,17 @@ def set_aside(history: DataFrame, counted_panel: DataFrame) -> DataFrame:
 
 
 def latest_rows(panel: DataFrame, count: int, keys: Keys = SERIES) -> DataFrame:
-    """Each series' last `count` rows. Spark applies the limit in every task before the shuffle."""
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("date")))
-    return panel.withColumn("_recency", recency).where(F.col("_recency") <= count).drop("_recency")
+    """Each series' last `count` rows."""
+    return first_per_key(panel, keys, [F.desc("date")], count).drop("position")
+
+
+def of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose series occurs in `others`."""
+    return rows.join(others.select(*SERIES), list(SERIES), "left_semi").select(*rows.columns)
+
+
+def not_of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others.select(*SERIES), list(SERIES), "left_anti").select(*rows.columns)
 
 
 def aggregate_order_lines(lines: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.panel import by_date, conform_sales, count_deliveries, has_keys
+from shelfcast.operators.panel import by_date, conform_sales, count_deliveries, has_keys, so_far
 from shelfcast.schema import SERIES
 
 
@@ -42,11 +42,10 @@ def missing_spans(panel: DataFrame) -> DataFrame:
     A run is reported by the row that ends it, so absent days are never generated.
     """
     has_sales = F.col("sales").isNotNull()
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = panel.withColumns(
         {
-            "first_date": F.first("date").over(so_far),
-            "nulls_so_far": F.count_if(~has_sales).over(so_far),
+            "first_date": F.first("date").over(so_far()),
+            "nulls_so_far": F.count_if(~has_sales).over(so_far()),
             "is_last": F.lead("date").over(by_date()).isNull(),
         }
     ).where(has_sales | F.col("is_last"))
@@ -63,18 +62,19 @@ def missing_spans(panel: DataFrame) -> DataFrame:
 
 def fill_calendar(panel: DataFrame) -> DataFrame:
     """Add each series' absent days, with no sales, promotion or holiday and the last known price."""
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    price = F.col("price") if "price" in panel.columns else F.lit(None)
     days = panel.withColumns(
         {
             "days_covered": F.coalesce(F.datediff(F.lead("date").over(by_date()), "date"), F.lit(1)),
-            "known_price": F.last("price", ignorenulls=True).over(so_far),
+            "known_price": F.last(price, ignorenulls=True).over(so_far()),
         }
     ).withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_covered") - 1)))
     is_filled = F.col("offset") > 0
     assumed = {"sales": F.lit(0.0), "price": F.col("known_price"), "on_promo": F.lit(0), "holiday": F.lit(0)}
+    present = [name for name in assumed if name in panel.columns]
     return days.select(
         F.date_add("date", "offset").alias("date"),
         *SERIES,
-        *(F.when(is_filled, value).otherwise(F.col(name)).alias(name) for name, value in assumed.items()),
+        *(F.when(is_filled, assumed[name]).otherwise(F.col(name)).alias(name) for name in present),
         is_filled.alias("is_filled"),
     )

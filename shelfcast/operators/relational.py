@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.schema import Keys
 from shelfcast.session import materialize
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, however often later filters use them.
+
+    Spark copies an ordinary column's expression into every filter on it, but leaves a generator's output alone.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def latest_per_key(rows: DataFrame, keys: Keys, order: Keys, *aggregates: Column) -> DataFrame:
     """Each key's whole row with the highest `order`, plus any `aggregates` over all its rows.
 
-    This is an aggregation rather than a window, so every task reduces a hot key to one row before the shuffle,
-    and it also works on a stream.
+    Rows that tie in `order` must be copies. This is an aggregation rather than a window, so every task reduces a
+    hot key to one row before the shuffle, and it also works on a stream.
     """
     values = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys)
@@ -27,26 +42,42 @@ def latest_per_key(rows: DataFrame, keys: Keys, order: Keys, *aggregates: Column
     return latest.select(*("_latest.*" if name == "_latest" else name for name in latest.columns))
 
 
+def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column], count: int = 1) -> DataFrame:
+    """Each key's first `count` rows with their `position`. Spark applies the limit in every task before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def within_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows dated from the first to the last `date` of `other`.
+
+    Ahead of a join on the date this loses nothing, and lets the scan skip most of a long history.
+    """
+    first, last = (other.agg(bound("date")).scalar() for bound in (F.min, F.max))
+    return rows.where((F.col("date") >= first) & (F.col("date") <= last))
+
+
 def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Keys, at: str, since: str) -> DataFrame:
     """Add to each row the `timeline` entry of its keys with the latest date `since` not after its date `at`.
 
-    The timeline has one entry per keys and date. Only distinct dates are looked up, so the window over a key is
-    bounded by the calendar, and the rows themselves go through a plain equi-join.
+    Both sides are sorted together, so no row meets more than one entry. The calendar must bound the rows per key;
+    where it doesn't, look up the distinct keys and dates and join the answers back.
     """
     values = [name for name in timeline.columns if name not in (*keys, since)]
     entries = timeline.select(*keys, F.col(since).alias(at), F.struct(*values).alias("_entry"))
-    questions = rows.select(*keys, at).distinct().withColumn("_asked", F.lit(True))
-    so_far = Window.partitionBy(*keys).orderBy(at, F.col("_asked").asc_nulls_first())
-    answers = (
-        entries.unionByName(questions, allowMissingColumns=True)
-        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
-        .where("_asked")
-        .select(*keys, at, "_entry.*")
-    )
-    return rows.join(answers, [*keys, at], "left")
-
-
-def with_total_before(rows: DataFrame, name: str, value: str, order: list[Column], within: Keys = ()) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(at, F.col("_asks").asc_nulls_first())
+    latest = F.last("_entry", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = union_all([rows.withColumn("_asks", F.lit(True)), entries])
+    return merged.withColumn("_entry", latest).where("_asks").select(*rows.columns, "_entry.*")
+
+
+def sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], within: Keys = ()
+) -> DataFrame:
     """Add the sum of `value` over all earlier rows, in the whole table or in the row's `within` group.
 
     A plain window would send a whole group to one task. Here the rows are cut into sorted ranges, each range
@@ -54,27 +85,25 @@ def with_total_before(rows: DataFrame, name: str, value: str, order: list[Column
     """
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are fixed before the rows are read twice.
-    ranged = materialize(ranged, "ranges")
-    return accumulate_ranges(ranged, "_range", name, F.col(value), order, within).drop("_range")
+    return accumulate_ranges(materialize(ranged, "ranges"), "_range", name, value, order, within).drop("_range")
 
 
 def accumulate_ranges(
-    rows: DataFrame, range_number: str, name: str, value: Column, order: list[Column], within: Keys = ()
+    rows: DataFrame, range_number: str, name: str, value: Column, order: Sequence[Column | str], within: Keys = ()
 ) -> DataFrame:
-    """`with_total_before` for rows that are already cut into ranges, numbered from 0 in their order."""
-
-    def sum_before(summed: Column, window) -> Column:
-        return F.coalesce(F.sum(summed).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
+    """`with_total_before` for rows that are already cut into one range per task, numbered from 0 in their order."""
     totals = rows.groupBy(*within, range_number).agg(F.sum(value).alias("_total"))
     if within:
         earlier = sum_before(F.col("_total"), Window.partitionBy(*within).orderBy(range_number))
         rows = rows.join(totals.select(*within, range_number, earlier.alias("_offset")), [*within, range_number])
     else:
-        by_range = dict(totals.collect())
-        offsets = accumulate((by_range.get(number) or 0 for number in range(max(by_range, default=0))), initial=0)
-        kind = totals.schema["_total"].dataType.simpleString()
-        literal = F.from_json(F.lit(json.dumps(list(offsets))), f"array<{kind}>")
-        rows = rows.withColumn("_offset", literal[F.col(range_number)])
+        rows = rows.withColumn("_offset", _range_offsets(totals)[F.col(range_number)])
     in_range = sum_before(value, Window.partitionBy(*within, range_number).orderBy(*order))
     return rows.withColumn(name, F.col("_offset") + in_range).drop("_offset")
+
+
+def _range_offsets(totals: DataFrame) -> Column:
+    """The total before each range as one literal list. It holds a single number per task."""
+    by_range = dict(totals.collect())
+    offsets = accumulate((by_range.get(number) or 0 for number in range(max(by_range, default=0))), initial=0)
+    return F.from_json(F.lit(json.dumps(list(offsets))), f"array<{dict(totals.dtypes)['_total']}>")

@@ -1,7 +1,7 @@
 """Applying saved models to rows whose features are known, and measuring their errors.
 
-A model can be a megabyte, so it is never joined onto single days or broadcast. A series' days are gathered into
-one row, and that row meets the model once.
+A model can be a megabyte, so it is never joined onto single days. A series' days are gathered into one row, and
+that row meets the model once.
 """
 
 from __future__ import annotations
@@ -15,79 +15,70 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import NOISE, denoise, mean_absolute, root_mean_square
 from shelfcast.kernels.predictors import Predictors
 from shelfcast.kernels.segments import as_lists, numbers_of, owners_of, sizes_of
-from shelfcast.operators.dataset import training_rows
-from shelfcast.operators.features import feature_columns
+from shelfcast.operators.features import feature_columns, feature_vector
+from shelfcast.operators.models import MODEL_COLUMNS
 from shelfcast.schema import SERIES, Keys
-from shelfcast.settings import DEFAULTS
+
+
+def with_models(series: DataFrame, models: DataFrame, also: Keys = ()) -> DataFrame:
+    """Join one row per series with its model, and `also` other columns of it. Series without one are dropped."""
+    return series.join(models.select(*SERIES, *MODEL_COLUMNS, *also), list(SERIES))
 
 
 def apply_models(
     series: DataFrame,
-    models: DataFrame,
-    keys: Keys,
+    kept: Keys,
     features: Sequence[str],
     compute: Callable[[Predictors, pa.Array], pa.Array],
     result_type: str = "array<double>",
-    model_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Join one row per series with its model, and replace its `inputs` column by the computed `result`.
+    """For rows that each hold a model and its `inputs`, the `kept` columns and the computed `result`.
 
-    `features` names what `compute` offers to the models, in order. Series without a model are dropped.
+    `features` names what `compute` offers to the models, in order.
     """
     offered = F.lit(list(features))
     positions = F.transform("feature_cols", lambda name: F.array_position(offered, name))
-    joined = series.join(
-        models.withColumn("input_positions", positions).select(*keys, *model_columns, *Predictors.COLUMNS), list(keys)
-    )
-    consumed = ["inputs", *Predictors.COLUMNS]
+    ready = series.withColumn("input_positions", positions).select(*kept, "inputs", *Predictors.COLUMNS)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns(consumed).append_column("result", compute(Predictors(batch), batch["inputs"]))
+            yield batch.select(kept).append_column("result", compute(Predictors(batch), batch["inputs"]))
 
-    return joined.mapInArrow(apply, f"{joined.drop(*consumed).schema.toDDL()}, result {result_type}")
+    return ready.mapInArrow(apply, f"{series.select(*kept).schema.toDDL()}, result {result_type}")
 
 
 def predict(
-    rows: DataFrame,
-    models: DataFrame,
-    keys: Keys = SERIES,
-    columns: Sequence[str] = ("date", "sales"),
-    model_columns: Sequence[str] = (),
+    rows: DataFrame, models: DataFrame, columns: Keys = ("date", "sales"), model_columns: Keys = ()
 ) -> DataFrame:
     """The unclipped `prediction` for each feature row that has a model, with the named columns of both."""
     features = feature_columns(rows.columns)
-    day = F.struct(F.struct(*columns).alias("kept"), F.array(*features).cast("array<double>").alias("features"))
-    gathered = rows.groupBy(*keys).agg(F.collect_list(day).alias("days"))
-    gathered = gathered.select(*keys, F.col("days.kept").alias("kept"), F.col("days.features").alias("inputs"))
+    day = F.struct(F.struct(*columns).alias("day"), feature_vector(features).alias("inputs"))
+    gathered = rows.groupBy(*SERIES).agg(F.collect_list(day).alias("days")).select(*SERIES, "days.day", "days.inputs")
 
     def compute(predictors: Predictors, inputs: pa.ListArray) -> pa.ListArray:
         sizes = sizes_of(inputs)
         return as_lists(predictors.predict(numbers_of(inputs).reshape(-1, len(features)), owners_of(sizes)), sizes)
 
+    per_series = [*SERIES, *model_columns]
     return (
-        apply_models(gathered, models, keys, features, compute, model_columns=model_columns)
-        .select(*keys, *model_columns, F.inline(F.arrays_zip("kept", "result")))
-        .select(*keys, *model_columns, "kept.*", F.col("result").alias("prediction"))
+        apply_models(with_models(gathered, models, model_columns), [*per_series, "day"], features, compute)
+        .select(*per_series, F.inline(F.arrays_zip("day", "result")))
+        .select(*per_series, "day.*", F.col("result").alias("prediction"))
     )
 
 
-def holdout_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
-    return training_rows(panel, test_days).where("is_test")
-
-
 def error_of(prediction: str = "prediction") -> Column:
     return F.col("sales") - F.col(prediction)
 
 
+def error_measures(prediction: str = "prediction") -> list[Column]:
+    """Aggregates: the `mae` and `rmse` of a prediction against sales."""
+    return [mean_absolute(error_of(prediction)).alias("mae"), root_mean_square(error_of(prediction)).alias("rmse")]
+
+
 def holdout_metrics(predictions: DataFrame, keys: Keys = SERIES, *aggregates: Column) -> DataFrame:
     """Per series, `mae`, `rmse` and the number of predictions `n_test`, plus any other `aggregates`."""
-    return predictions.groupBy(*keys).agg(
-        mean_absolute(error_of()).alias("mae"),
-        root_mean_square(error_of()).alias("rmse"),
-        F.count("*").alias("n_test"),
-        *aggregates,
-    )
+    return predictions.groupBy(*keys).agg(*error_measures(), F.count("*").alias("n_test"), *aggregates)
 
 
 def compare_with_naive(holdout: DataFrame, models: DataFrame) -> DataFrame:

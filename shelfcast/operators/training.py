@@ -1,23 +1,25 @@
 """Fitting one boosted-tree model per series.
 
-Spark gathers each series into a single row with its scales, and Arrow hands a task many such rows at a time,
-which are then fitted together. The gathering reuses the partitioning of the feature windows.
+Spark gathers each series' rows into one *training set*, reusing the partitioning of the feature windows. Arrow
+hands a task many sets at a time, and those are fitted together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.kernels.boosting import boost
-from shelfcast.kernels.segments import as_lists, blocks_of, numbers_of, owners_of, sizes_of
-from shelfcast.operators.dataset import training_rows, training_scale
-from shelfcast.operators.features import feature_columns
-from shelfcast.operators.models import MODEL_TYPES
+from shelfcast.kernels.boosting import boost, training_scales
+from shelfcast.kernels.segments import as_lists, blocks_of, numbers_of, owners_of, rows_as_lists, sizes_of
+from shelfcast.operators.dataset import training_rows
+from shelfcast.operators.features import feature_columns, feature_vector
+from shelfcast.operators.forecasting import latest_origins
+from shelfcast.operators.models import MODEL_COLUMNS
 from shelfcast.operators.scoring import holdout_metrics
 from shelfcast.schema import SERIES, Keys
 from shelfcast.session import spread
@@ -25,73 +27,98 @@ from shelfcast.settings import DEFAULTS, Boosting, Settings
 
 HOLDOUT_TYPE = "array<struct<date: date, sales: double, prediction: double>>"
 
+# A training set with columns of these names is fitted with their values instead of the run's settings.
+OWN_SETTINGS = ("max_depth", "n_estimators")
+
 _ROWS_PER_BLOCK = 25_000
 
 
-def train_models(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def train_models(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
     """A model for each series of the panel that is long enough; see `fit_models`."""
-    return fit_models(training_rows(spread(panel), settings.test_days), settings.boosting)
+    return fit_models(panel_sets(panel, settings, keys), settings.boosting)
+
+
+def train_with_origins(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
+    """`train_models`, with each model holding its series' `latest_origins` so that it can forecast on its own."""
+    origins = latest_origins(panel, keys).hint("shuffle_hash")
+    return fit_models(panel_sets(panel, settings, keys).join(origins, list(keys)), settings.boosting)
+
 
+def panel_sets(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
+    """The `training_sets` of all eligible series, spread over the cluster."""
+    return training_sets(training_rows(spread(panel, keys), settings.test_days, keys), keys)
 
-def fit_models(rows: DataFrame, boosting: Boosting = DEFAULTS.boosting, keys: Keys = SERIES) -> DataFrame:
-    """One model per series of `training_rows`, fitted without its holdout.
 
-    Besides the model, a row has `n_train`, `trained_through` and the predictions for its `holdout`. Fitting is
-    the costly step of a run, so write the result before using it twice.
+def training_sets(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
+    """Gather `training_rows` into one row per model, with its `feature_cols`, `n_train` and `trained_through`.
+
+    A model uses all features of the table, unless the rows name their own in a `feature_cols` column.
+    """
+    features = feature_columns(rows.columns)
+    values = feature_vector(features)
+    if "feature_cols" not in rows.columns:
+        return _gather(rows, keys, values).withColumn("feature_cols", F.lit(features))
+    own = F.filter(values, lambda _, index: F.array_contains("feature_cols", F.lit(features)[index]))
+    return _gather(rows.withColumn("own_features", own), [*keys, "feature_cols"], F.col("own_features"))
+
+
+def _gather(rows: DataFrame, keys: Keys, values: Column) -> DataFrame:
+    is_training = ~F.col("is_test")
+    return rows.groupBy(*keys).agg(
+        F.count_if(is_training).alias("n_train"),
+        F.max(F.when(is_training, F.col("date"))).alias("trained_through"),
+        F.sort_array(F.collect_list(F.struct("date", "is_test", "sales", values.alias("features")))).alias("rows"),
+    )
+
+
+def fit_models(sets: DataFrame, boosting: Boosting = DEFAULTS.boosting) -> DataFrame:
+    """Replace the rows of each training set by a model, fitted without the holdout, and its `holdout` predictions.
+
+    Fitting is the costly step of a run, so write the result before using it twice.
     """
-    gathered = _gather(rows, keys)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            fitted = _FittedBlock(block, boosting)
-            days = fitted.rows.filter(fitted.is_test)
+        for block in _fit_blocks(batches, boosting):
+            days = block.rows.filter(block.is_test)
             holdout = pa.StructArray.from_arrays(
-                [days.field("date"), days.field("sales"), pa.array(fitted.predict(fitted.is_test))],
+                [days.field("date"), days.field("sales"), pa.array(block.predict(block.is_test))],
                 ["date", "sales", "prediction"],
             )
             yield (
-                block.drop_columns("rows")
-                .append_column("base_score", pa.array(fitted.base_score))
-                .append_column("trees", fitted.trees.to_arrow())
-                .append_column("holdout", as_lists(holdout, fitted.count(fitted.is_test)))
+                block.sets.append_column("scale", rows_as_lists(block.scale))
+                .append_column("base_score", pa.array(block.base_score))
+                .append_column("trees", block.trees.to_arrow())
+                .append_column("holdout", as_lists(holdout, block.count(block.is_test)))
             )
 
-    added = f"base_score double, trees {MODEL_TYPES['trees']}, holdout {HOLDOUT_TYPE}"
-    models = gathered.mapInArrow(fit, f"{gathered.drop('rows').schema.toDDL()}, {added}")
-    models = models.withColumn("feature_cols", F.lit(feature_columns(rows.columns)))
-    return models.select(*keys, *MODEL_TYPES, "n_train", "trained_through", "holdout")
+    model = ", ".join(f"{name} {MODEL_COLUMNS[name]}" for name in ("scale", "base_score", "trees"))
+    return sets.mapInArrow(fit, f"{sets.drop('rows').schema.toDDL()}, {model}, holdout {HOLDOUT_TYPE}")
 
 
 def fit_and_predict(
-    rows: DataFrame,
-    boosting: Boosting = DEFAULTS.boosting,
-    keys: Keys = SERIES,
-    holdout_only: bool = True,
-    tree_counts: Sequence[int] = (),
+    sets: DataFrame, boosting: Boosting = DEFAULTS.boosting, holdout_only: bool = True, tree_counts: Sequence[int] = ()
 ) -> DataFrame:
     """The predictions of `fit_models` row by row, for studies that have no use for the trees themselves.
 
-    Each row also has its series' `n_train` and `train_mean`. With `tree_counts`, every row is predicted once for
-    each `n_trees` among them, as a model of only that many trees would.
+    Each row also has its set's keys, `n_train` and `train_mean`. With `tree_counts`, every row is predicted once
+    for each `n_trees` among them, as a model of only that many trees would.
     """
-    gathered = _gather(rows, keys)
+    per_set = sets.drop("rows", "feature_cols", "trained_through")
+    kept = per_set.columns
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            fitted = _FittedBlock(block, boosting)
-            wanted = fitted.is_test | (not holdout_only)
-            series, days = fitted.series[wanted], fitted.rows.filter(wanted)
-            columns = {name: block[name].take(series) for name in (*keys, "n_train")}
-            columns["train_mean"] = fitted.base_score[series]
+        for block in _fit_blocks(batches, boosting):
+            wanted = block.is_test | (not holdout_only)
+            series, days = block.series[wanted], block.rows.filter(wanted)
+            columns = {name: block.sets[name].take(series) for name in kept}
+            columns["train_mean"] = block.base_score[series]
             columns |= {name: days.field(name) for name in ("date", "is_test", "sales")}
-            for n_trees in tree_counts or [boosting.n_estimators]:
+            for n_trees in tree_counts or [block.boosting.n_estimators]:
                 columns["n_trees"] = np.full(len(series), n_trees, np.int32)
-                yield pa.record_batch(columns | {"prediction": fitted.predict(wanted, n_trees)})
+                yield pa.record_batch(columns | {"prediction": block.predict(wanted, n_trees)})
 
-    types = dict(gathered.dtypes)
-    schema = [f"{name} {types[name]}" for name in (*keys, "n_train")]
-    schema.append("train_mean double, date date, is_test boolean, sales double, n_trees int, prediction double")
-    return gathered.mapInArrow(fit, ", ".join(schema))
+    per_row = "train_mean double, date date, is_test boolean, sales double, n_trees int, prediction double"
+    return sets.mapInArrow(fit, f"{per_set.schema.toDDL()}, {per_row}")
 
 
 def training_metrics(models: DataFrame, keys: Keys = SERIES) -> DataFrame:
@@ -100,38 +127,36 @@ def training_metrics(models: DataFrame, keys: Keys = SERIES) -> DataFrame:
     return holdout_metrics(predictions, [*keys, "n_train"]).select(*keys, "mae", "rmse", "n_train", "n_test")
 
 
-def _gather(rows: DataFrame, keys: Keys) -> DataFrame:
-    features = feature_columns(rows.columns)
-    row = F.struct("date", "is_test", "sales", F.array(*features).cast("array<double>").alias("features"))
-    return rows.groupBy(*keys).agg(
-        F.array(*map(training_scale, features)).alias("scale"),
-        F.count_if(~F.col("is_test")).alias("n_train"),
-        F.max(F.when(~F.col("is_test"), F.col("date"))).alias("trained_through"),
-        F.sort_array(F.collect_list(row)).alias("rows"),
-    )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks_of(sizes_of(batch["rows"]), _ROWS_PER_BLOCK):
-            yield batch[block]
-
-
 class _FittedBlock:
-    """The rows of a block of gathered series, and the models fitted to them."""
+    """A few training sets of the same shape, and the models fitted to them."""
 
-    def __init__(self, block: pa.RecordBatch, boosting: Boosting) -> None:
-        self.rows = block["rows"].flatten()
-        self.series = owners_of(sizes_of(block["rows"]))
+    def __init__(self, sets: pa.RecordBatch, boosting: Boosting) -> None:
+        self.boosting = boosting
+        self.sets = sets.drop_columns("rows")
+        self.rows = sets["rows"].flatten()
+        self.series = owners_of(sizes_of(sets["rows"]))
         self.is_test = numbers_of(self.rows.field("is_test"))
-        scale = numbers_of(block["scale"]).reshape(len(block), -1)
-        self._inputs = numbers_of(self.rows.field("features")).reshape(len(self.rows), -1) / scale[self.series]
+        features = numbers_of(self.rows.field("features")).reshape(len(self.rows), -1)
         sales, train = numbers_of(self.rows.field("sales")), ~self.is_test
+        self.scale = training_scales(features[train], self.count(train))
+        self._inputs = features / self.scale[self.series]
         self.base_score, self.trees = boost(self._inputs[train], sales[train], self.count(train), boosting)
 
     def count(self, wanted: np.ndarray) -> np.ndarray:
-        return np.bincount(self.series[wanted], minlength=self.series[-1] + 1)
+        return np.bincount(self.series[wanted], minlength=len(self.sets))
 
     def predict(self, wanted: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         series = self.series[wanted]
         return self.base_score[series] + self.trees.leaf_sums(self._inputs[wanted], series, n_trees)
+
+
+def _fit_blocks(batches: Iterator[pa.RecordBatch], boosting: Boosting) -> Iterator[_FittedBlock]:
+    """Fit blocks of bounded size, each made of sets with equally many features and the same settings."""
+    for batch in batches:
+        own = [name for name in OWN_SETTINGS if name in batch.schema.names]
+        shapes = np.column_stack([*(numbers_of(batch[name]) for name in own), sizes_of(batch["feature_cols"])])
+        for shape in np.unique(shapes, axis=0):
+            alike = batch.filter((shapes == shape).all(axis=1))
+            settings = replace(boosting, **dict(zip(own, shape.tolist())))
+            for block in blocks_of(sizes_of(alike["rows"]), _ROWS_PER_BLOCK):
+                yield _FittedBlock(alike[block], settings)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import varies
-from shelfcast.operators.features import rolling
-from shelfcast.operators.panel import by_date
+from shelfcast.functions.rolling import run_deviation
+from shelfcast.operators.features import run_of, with_look_backs
+from shelfcast.operators.panel import so_far
 from shelfcast.operators.relational import as_of_join
 from shelfcast.schema import SERIES, Keys
 
@@ -26,50 +27,51 @@ def or_default_sigma(deviation: Column) -> Column:
 
 def daily_volatility(panel: DataFrame) -> DataFrame:
     """Add the deviation of the run that ends with each row, and the sigma an order would have used that day."""
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(DEMAND_STD, ignorenulls=True).over(so_far)
-    return panel.withColumn(DEMAND_STD, _run_deviation()).withColumn("sigma", or_default_sigma(latest))
+    latest = F.last(DEMAND_STD, ignorenulls=True).over(so_far())
+    return _with_run_deviation(panel).withColumn("sigma", latest).withColumn("sigma", or_default_sigma(F.col("sigma")))
 
 
 def latest_sigma(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """Each series' current `sigma`, the `window_end` of the run behind it, and whether it `used_default`.
+    """Each series' `last_date`, current `sigma`, the `window_end` of the run behind it and whether it `used_default`.
 
     Missing sales cut a series into stretches. Only the newest rows of each stretch are aggregated, which is far
-    cheaper than a sliding deviation on every row.
+    cheaper than a rolling deviation on every row.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
-    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_cut = F.max(F.when(F.col("sales").isNull(), F.col("recency")).otherwise(0)).over(so_far)
+    has_sales = F.col("sales").isNotNull()
+    last_cut = F.max(F.when(has_sales, 0).otherwise(F.col("recency")))
     stretches = (
         panel.select(*keys, "date", "sales", F.row_number().over(newest_first).alias("recency"))
-        .withColumn("cut", last_cut)
+        .withColumn("cut", last_cut.over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(F.col("recency") - F.col("cut") <= SIGMA_ROWS)
         .groupBy(*keys, "cut")
         .agg(
-            F.when(F.count("sales") == SIGMA_ROWS, F.max(F.when(F.col("sales").isNotNull(), F.col("date"))))
-            .alias("window_end"),
+            F.max("date").alias("last_date"),
+            F.when(F.count("sales") == SIGMA_ROWS, F.max(F.when(has_sales, F.col("date")))).alias("window_end"),
             F.when(varies("sales"), F.stddev_samp("sales")).alias("deviation"),
         )
     )
     deviation = F.max_by("deviation", "window_end")
     return stretches.groupBy(*keys).agg(
+        F.max("last_date").alias("last_date"),
         F.max("window_end").alias("window_end"),
         deviation.isNull().alias("used_default"),
         or_default_sigma(deviation).alias("sigma"),
     )
 
 
-def attach_sigma(rows: DataFrame, sigmas: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """Add `sigma` from a `latest_sigma` table; rows of unknown or unnamed series get the default."""
-    joined = rows.join(sigmas.select(*keys, "sigma"), list(keys), "left")
-    return joined.select(*rows.columns, or_default_sigma(F.col("sigma")).alias("sigma"))
+def attach_sigma(rows: DataFrame, sigmas: DataFrame, keys: Keys = SERIES, also: Keys = ()) -> DataFrame:
+    """Add `sigma` and `also` other columns of a table per series. Unknown or unnamed series get the default."""
+    joined = rows.join(sigmas.select(*keys, *also, "sigma"), list(keys), "left")
+    return joined.select(*rows.columns, *also, or_default_sigma(F.col("sigma")).alias("sigma"))
 
 
 def attach_sigma_as_of(rows: DataFrame, panel: DataFrame, at: str) -> DataFrame:
     """Add the `sigma` that was known on each row's date `at`, from no later sales."""
-    runs = panel.select(*SERIES, "date", _run_deviation().alias("sigma")).dropna(subset=["sigma"])
-    return as_of_join(rows, runs, SERIES, at, since="date").withColumn("sigma", or_default_sigma(F.col("sigma")))
+    runs = _with_run_deviation(panel).select(*SERIES, "date", DEMAND_STD).where(F.col(DEMAND_STD).isNotNull())
+    joined = as_of_join(rows, runs, SERIES, at, since="date")
+    return joined.select(*rows.columns, or_default_sigma(F.col(DEMAND_STD)).alias("sigma"))
 
 
-def _run_deviation() -> Column:
-    return rolling(F.stddev_samp, "sales", SIGMA_ROWS, end=0)
+def _with_run_deviation(panel: DataFrame) -> DataFrame:
+    return with_look_backs(panel, {DEMAND_STD: run_deviation(run_of("sales", SIGMA_ROWS, rows_back=0))})

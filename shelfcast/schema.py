@@ -13,6 +13,8 @@ Keys = Sequence[str]
 
 SERIES = ("store_id", "sku_id")
 DAY = (*SERIES, "date")
+# Uploaded files are data sets of their own, even where they name the same store and SKU.
+UPLOAD_SERIES = ("upload_id", *SERIES)
 
 SALES_TYPES = {
     "date": "date",
@@ -43,6 +45,8 @@ FEATURES = (*CALENDAR_FEATURES, *DRIVERS, *LAG_FEATURES, *ROLLING_FEATURES, PROM
 
 # The optional input column without which a feature doesn't exist.
 FEATURE_NEEDS = {"price": "price", "on_promo": "on_promo", "holiday": "holiday", PROMO_FEATURE: "on_promo"}
+# A deviation of at most this share of the mean is floating-point noise on a constant feature.
+CONSTANT_FEATURE = 1e-12
 
 
 def require_columns(columns: Iterable[str], required: Iterable[str], source: str) -> None:

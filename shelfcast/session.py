@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.files import Folder
+from shelfcast.files import TemporaryFolder
 from shelfcast.schema import SERIES, Keys
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def get_session(app_name: str = "shelfcast") -> SparkSession:
     """The running session, or a new one that takes master, memory and folders from spark-submit."""
@@ -25,13 +28,28 @@ def get_session(app_name: str = "shelfcast") -> SparkSession:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+    """A new folder that every executor can reach. It lasts as long as the application or its `scratch_scope`."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary_folder(f"shelfcast-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"shelfcast-{purpose}")
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that a long-running job doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,13 +60,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share `rows` between the actions of a block. Lineage is kept, so lost partitions are recomputed."""
-    rows.persist()
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give Spark settings a value unless the user has chosen one."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from pathlib import Path
 
-MODEL_TYPES = ("xgboost", "sarimax")
+# The names of the two kinds of model in a settings file.
+BOOSTED_TREES, SEASONAL_ARIMA = MODEL_TYPES = ("xgboost", "sarimax")
 
 
 def require_at_least(name: str, value: float, minimum: float) -> None:
@@ -77,7 +78,7 @@ class Settings:
 
     horizon: int = 14
     test_days: int = 28
-    model_type: str = "xgboost"
+    model_type: str = BOOSTED_TREES
     boosting: Boosting = field(default_factory=Boosting)
     arima: SeasonalArima = field(default_factory=SeasonalArima)
     economics: Economics = field(default_factory=Economics)
@@ -109,6 +110,12 @@ def load_settings(path: str) -> Settings:
     return _build(Settings, entries)
 
 
+def choose_settings(path: str | None = None, horizon: int | None = None) -> Settings:
+    """The settings of a file, or the defaults without one. A `horizon` that is given overrides theirs."""
+    settings = load_settings(path) if path else DEFAULTS
+    return settings if horizon is None else replace(settings, horizon=horizon)
+
+
 def _build(kind: type, entries: dict):
     unknown = sorted(set(entries) - {known.name for known in fields(kind)})
     if unknown:

@@ -1,15 +1,16 @@
-"""Headed CSV files: the sales history coming in, and results going out."""
+"""Headed CSV files: sales coming in, and results going out."""
 
 from __future__ import annotations
 
 import csv
-from functools import reduce
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_fields import unless_missing
+from shelfcast.functions.csv_fields import split_header, unless_missing
 from shelfcast.functions.numbers import finite
+from shelfcast.operators.relational import accumulate_ranges, union_all, with_total_before
 from shelfcast.schema import EXTRAS, REQUIRED_COLUMNS, SALES_TYPES, Keys, require_columns
 from shelfcast.session import materialize
 from shelfcast.sources.versions import Version, VersionedOutput
@@ -19,13 +20,17 @@ _HISTORY_TYPES = {**SALES_TYPES, "record_id": "bigint"}
 # RFC 4180 quoting, with outer blanks kept because they are part of a key.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_SPLIT = ["_file", "_split_start"]
+
 
 class CsvExport(VersionedOutput):
     """A result as headed CSV files, with ISO dates and nulls as empty fields. Each write replaces the last."""
 
     def write(self, rows: DataFrame, label: str | None = None, partition_by: Keys = ()) -> CsvExport:
+        """With `partition_by`, the rows of each value go to a subfolder named after it."""
         number, folder = self._begin()
-        rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(self.root / folder)
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(self.root / folder)
         self._commit(Version(number, [folder], rows.schema, label))
         return self
 
@@ -35,8 +40,18 @@ class CsvExport(VersionedOutput):
 
     def read(self) -> DataFrame:
         """The rows with the types they were written with; each file's header must name the same columns."""
-        reader = self.spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False)
-        return reader.schema(self.current().schema).csv(self.folder())
+        schema = self.current().schema
+        # With a null marker that no field holds, only an unquoted empty field is null and "" stays empty text.
+        options = {"lineSep": "\n", "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+        return self.spark.read.options(**_DIALECT, **options).schema(schema).csv(self.folder()).select(*schema.names)
+
+    def read_in_order(self) -> DataFrame:
+        """The rows with their `position`, counting from 1 through all files in the order of their numbers."""
+        rows = self.read()
+        part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+        placed = rows.select("*", part.alias("_part"), *_place())
+        numbered = accumulate_ranges(placed, "_part", "_rows_before", F.lit(1), ["_file", "_row"])
+        return numbered.select((F.col("_rows_before") + 1).alias("position"), *rows.columns)
 
 
 def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -44,36 +59,57 @@ def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
     Keys stay as written. Unknown columns are carried in `extras`. A missing required column or an unreadable
     value is an error; files that may be dirty go through `plans.ingest` instead. Without a `record_id` column,
-    later files and lines correct earlier ones. Set `multiline` if quoted fields hold line breaks; Spark then
-    can't split a file between tasks.
+    rows are numbered by file name and line, so that later ones correct earlier ones. Set `multiline` if quoted
+    fields hold line breaks; Spark then can't split a file between tasks.
+
+    The text is parsed once, here, and the result is read from the shared folder.
     """
-    parts = [_read_files(spark, names, files, multiline) for names, files in _files_by_header(spark, path)]
-    if not parts:
+    layouts = _files_by_header(spark, path)
+    if not layouts:
         raise ValueError(f"{path} holds no CSV header")
-    history = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    if all("record_id" in part.columns for part in parts):
-        return history.drop("place")
-    return materialize(history.drop("record_id").withColumnRenamed("place", "record_id"), "history")
+    for names, files in layouts.items():
+        require_columns(names, REQUIRED_COLUMNS, files[0])
+    history = union_all(
+        _read_files(spark, names, files if len(layouts) > 1 else [path], multiline) for names, files in layouts.items()
+    )
+    if all("record_id" in names for names in layouts):
+        return materialize(history.drop(*_SPLIT, "_row"), "history")
+    return _number_rows(history.drop("record_id"), "record_id")
+
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of CSV files of any size, as `operators.uploads` takes them.
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with its files. Only file names are collected, which Spark lists there anyway."""
-    lines = spark.read.text(path).select("value", _place().alias("place"))
+    A file's `upload_id` is its name behind its modification time, so that the newer of two files has the higher.
+    """
+    file = F.col("_metadata")
+    upload_id = F.format_string(
+        "%013d_%s_%08x", F.unix_millis(file.file_modification_time), file.file_name, F.crc32(file.file_path)
+    )
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.select(upload_id.alias("upload_id"), F.regexp_replace("value", r"\r\z", "").alias("raw_line"), *_place())
+    lines = _number_rows(lines, "line_no", within=["_file"])
+    headers = lines.where(F.col("line_no") == 1).select("upload_id", split_header(F.col("raw_line")).alias("header"))
+    return lines.join(materialize(headers, "headers"), "upload_id")
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Each distinct header with its files. This takes one row per file, no more than Spark's own file listing."""
+    lines = spark.read.text(path).select("value", *_place())
     first_lines = (
-        lines.where((F.col("place.block") == 0) & (F.trim("value") != ""))
-        .groupBy("place.file")
-        .agg(F.min_by("value", "place.row").alias("header"))
+        lines.where((F.col("_split_start") == 0) & (F.trim("value") != ""))
+        .groupBy("_file")
+        .agg(F.min_by("value", "_row").alias("header"))
     )
-    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    literal = F.regexp_replace(decoded, r"[\\\[\]{}*?]", r"\\$0")
-    files: dict[str, list[str]] = {}
-    for header, file in first_lines.select("header", literal).collect():
-        files.setdefault(header.removeprefix("﻿"), []).append(file)
-    return [(next(csv.reader([header])), files[header]) for header in sorted(files)]
+    decoded = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    without_wildcards = F.regexp_replace(decoded, r"[\\\[\]{}*?]", r"\\$0")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, file in sorted(first_lines.select("header", without_wildcards).collect()):
+        layouts.setdefault(tuple(next(csv.reader([header]))), []).append(file)
+    return layouts
 
 
-def _read_files(spark: SparkSession, names: list[str], files: list[str], multiline: bool) -> DataFrame:
-    require_columns(names, REQUIRED_COLUMNS, files[0])
+def _read_files(spark: SparkSession, names: tuple[str, ...], files: list[str], multiline: bool) -> DataFrame:
     by_position = ", ".join(f"_{position} string" for position in range(len(names)))
     rows = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST").schema(by_position).csv(files)
     fields = {name: F.col(f"_{names.index(name)}") for name in names}
@@ -82,7 +118,7 @@ def _read_files(spark: SparkSession, names: list[str], files: list[str], multili
     if extras:
         values = F.array(*(unless_missing(fields[name]) for name in extras))
         columns.append(F.map_from_arrays(F.lit(extras), values).alias(EXTRAS))
-    return rows.select(*columns, _place().alias("place"))
+    return rows.select(*columns, *_place())
 
 
 def _typed(field: Column, name: str, kind: str) -> Column:
@@ -95,10 +131,21 @@ def _typed(field: Column, name: str, kind: str) -> Column:
     return finite(value).cast(kind) if is_number else value
 
 
-def _place() -> Column:
-    """Where a row stands in its input. It sorts in file and line order however Spark splits the files."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+def _place() -> list[Column]:
+    """Where a row stands in its input. Together these sort in file and line order however Spark splits the files."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_row"),
+    ]
+
+
+def _number_rows(placed: DataFrame, name: str, within: Keys = ()) -> DataFrame:
+    """Turn each row's `_place` into a count from 1. Only the sizes of the splits are sorted, never the rows."""
+    # A second scan may split the files differently, so the places are fixed first.
+    placed = materialize(placed, "lines")
+    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
+    splits = with_total_before(splits, "rows_before", F.col("size"), _SPLIT, within)
+    shifts = splits.select(*_SPLIT, (F.col("rows_before") + 1 - F.col("first_row")).alias("_shift"))
+    numbered = placed.join(materialize(shifts, "splits"), _SPLIT).withColumn(name, F.col("_row") + F.col("_shift"))
+    return numbered.drop(*_SPLIT, "_row", "_shift")

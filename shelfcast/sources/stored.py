@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,32 +27,53 @@ class StoredTable(VersionedOutput):
         self._options = options or {}
 
     def read(self) -> DataFrame:
+        return self._read(lambda rows: rows)
+
+    def read_matching(self, others: DataFrame, on: Keys) -> DataFrame:
+        """The rows that agree with some row of `others` in the key columns `on`.
+
+        Other rows are dropped right at the scan, before any is compared with later writes.
+        """
+        wanted = others.select(*on).distinct()
+        return self._read(lambda rows: rows.join(wanted, list(on), "left_semi"))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest upsert or replacement added."""
         version = self.current()
-        if len(version.folders) == 1:
-            return self.spark.read.schema(version.schema).parquet(self.root / version.folders[0])
-        rows = self._latest_writes(version.folders, version)
-        return rows.where(F.col("_removed").isNull()).drop("_version", "_removed")
+        return _live(self._scan(version.folders[-1:], version), version)
+
+    def start_with(self, rows: DataFrame) -> StoredTable:
+        """Create the table from `rows`, unless it exists."""
+        return self if self.exists() else self.replace(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> StoredTable:
         number, folder = self._begin()
         self._write(rows, Version(number, [folder], rows.schema, label))
         return self
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None) -> StoredTable:
-        """Drop the stored rows of all keys in `rows` or `removed`, and add `rows`, in one step."""
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | Column | None = None, label: str | None = None
+    ) -> StoredTable:
+        """Drop the stored rows of all keys in `rows` or `removed`, and add `rows`, in one step.
+
+        `removed` is a table of keys, or a condition that marks some of `rows` as removals. The table keeps its
+        columns; those that `rows` lack are null.
+        """
         if not self.key:
             raise ValueError("a table without a key can only be replaced")
-        if not self.exists():
-            return self.replace(rows, label)
+        if len(self.current().folders) > MAX_CHANGE_FOLDERS:
+            self.compact()
         version = self.current()
         number, folder = self._begin()
-        changes = rows.select(*version.schema.names)
-        if removed is not None:
-            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+        if isinstance(removed, DataFrame):
+            removals = removed.select(*self.key, F.lit(True).alias("_removed"))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        elif removed is not None:
+            rows = rows.withColumn("_removed", F.when(removed, True))
+        kept = [name for name in (*version.schema.names, "_removed") if name in rows.columns]
+        changes = rows.select(*kept, F.lit(number).cast("long").alias("_version"))
         self._write(changes, Version(number, [*version.folders, folder], version.schema, label))
-        return self.compact() if len(version.folders) >= MAX_CHANGE_FOLDERS else self
+        return self
 
     def compact(self) -> StoredTable:
         """Fold the change folders into one, or into the base once they are half as large as it is."""
@@ -61,22 +84,32 @@ class StoredTable(VersionedOutput):
         if 2 * sum(map(self.root.size_of, changes)) >= self.root.size_of(base):
             return self.replace(self.read(), version.label)
         number, folder = self._begin()
-        folded = self._latest_writes(changes, version)
-        self._write(folded, Version(number, [base, folder], version.schema, version.label))
+        written = self._scan(changes, version)
+        self._write(self._not_rewritten(written, written), Version(number, [base, folder], version.schema, version.label))
         return self
 
-    def _latest_writes(self, folders: list[str], version: Version) -> DataFrame:
-        rows = self._scan(folders, version.schema).alias("stored")
-        changes = self._scan(version.folders[1:], version.schema)
-        latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version")).alias("latest")
-        same_key = [F.col(f"stored.{name}") == F.col(f"latest.{name}") for name in self.key]
-        older = F.coalesce("stored._version", F.lit(0)) < F.col("latest._version")
-        return rows.join(latest, [*same_key, older], "left_anti")
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        version = self.current()
+        rows = narrow(self._scan(version.folders, version))
+        if len(version.folders) > 1:
+            rows = self._not_rewritten(rows, narrow(self._scan(version.folders[1:], version)))
+        return _live(rows, version)
+
+    def _not_rewritten(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
+        same_key = [F.col(name) == F.col(f"_latest_{name}") for name in self.key]
+        is_older = F.coalesce("_version", F.lit(0)) < F.col("_latest__version")
+        return rows.join(latest, [*same_key, is_older], "left_anti")
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        marked = StructType(list(schema)).add("_version", "long").add("_removed", "boolean")
+    def _scan(self, folders: list[str], version: Version) -> DataFrame:
+        marked = StructType(list(version.schema)).add("_version", "long").add("_removed", "boolean")
         return self.spark.read.schema(marked).parquet(*(self.root / name for name in folders))
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         rows.write.options(**self._options).parquet(self.root / version.folders[-1])
         self._commit(version)
+
+
+def _live(rows: DataFrame, version: Version) -> DataFrame:
+    return rows.where(F.col("_removed").isNull()).select(*version.schema.names)

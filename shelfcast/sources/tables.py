@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.issues import issued_forecasts, standing_forecasts
 from shelfcast.operators.models import current_models
 from shelfcast.operators.panel import build_panel
-from shelfcast.schema import SALES_COLUMNS
+from shelfcast.operators.uploads import lines_of
+
+# Columns of the transaction table, under the names that the library uses.
+_ORDER_LINE_COLUMNS = {
+    "date": "to_date(l_shipdate)",
+    "store_id": "l_suppkey",
+    "sku_id": "l_partkey",
+    "quantity": "l_quantity",
+    "amount": "l_extendedprice",
+    "discount": "l_discount",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +35,25 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history with one row per store, SKU and day."""
-    panel = build_panel(read_history(spark, data_dir))
-    return panel.select(*(name for name in SALES_COLUMNS if name in panel.columns))
+    return build_panel(read_history(spark, data_dir)).drop("record_id")
 
 
 def read_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_models(read_table(spark, data_dir, "saved_models"))
+
+
+def read_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return issued_forecasts(read_table(spark, data_dir, "planner_forecasts"))
+
+
+def read_standing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standing_forecasts(read_table(spark, data_dir, "planner_forecasts"))
+
+
+def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines_of(read_table(spark, data_dir, "sales_uploads"))
+
+
+def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "lineitem")
+    return lines.selectExpr(*(f"{source} AS {name}" for name, source in _ORDER_LINE_COLUMNS.items()))
