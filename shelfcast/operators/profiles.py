@@ -38,5 +38,6 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = CLUSTERS, seed: int
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
+    # The default block solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=n_clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

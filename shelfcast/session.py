@@ -21,7 +21,6 @@ def get_session(app_name: str = "shelfcast") -> SparkSession:
     """The running session, or a new one that takes master, memory and folders from spark-submit."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
