@@ -10,6 +10,7 @@ over the cluster, and its cutoff is narrowed by a few passes of partial aggregat
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.orders import ORDER
 from shelfcast.operators.relational import sum_before, with_total_before
 from shelfcast.schema import SERIES
-from shelfcast.session import materialize
+from shelfcast.session import materialize, spread
 
 SUPPLY_SHARE = Fraction(4, 5)
 STORES_PER_ROW = 20_000
@@ -59,19 +60,26 @@ def _open_pools(claims: DataFrame, share: Fraction, *aggregates: Column) -> Data
 
 
 def _allocate_in_rows(claims: DataFrame, share: Fraction) -> DataFrame:
-    def demand_up_to(cutoff: Column) -> Column:
-        return F.aggregate("stores", F.lit(0.0), lambda total, store: total + _units_up_to(cutoff, store.claim))
+    supply, widest = F.col("supply"), F.col("bracket")
+
+    def demand_up_to(cutoff: Column, then: Callable[[Column], Column]) -> Column:
+        return F.aggregate("stores", F.lit(0.0), lambda total, store: total + _units_up_to(cutoff, store.claim), then)
 
     def halve(bracket: Column, _: Column) -> Column:
         middle = _point(bracket, 0.5)
-        upper_half, lower_half = _bracket(middle, bracket.high), _bracket(bracket.low, middle)
-        return F.when(demand_up_to(middle) <= F.col("supply"), upper_half).otherwise(lower_half)
 
-    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.col("bracket.high") - F.col("bracket.low"), F.lit(1)))))
+        def half_for(demand: Column) -> Column:
+            """A cutoff that uses up the supply exactly becomes both ends, which ends the search."""
+            low = F.when(demand <= supply, middle).otherwise(bracket.low)
+            return _bracket(low, F.when(demand >= supply, middle).otherwise(bracket.high))
+
+        return F.when(bracket.low < bracket.high, demand_up_to(middle, half_for)).otherwise(bracket)
+
+    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(widest.high - widest.low, F.lit(1)))))
     stores = (
-        _open_pools(claims, share, F.collect_list(F.struct("store_id", "claim")).alias("stores"))
-        .withColumn("bracket", F.aggregate(halvings, "bracket", halve))
-        .withColumn("spare", F.col("supply") - demand_up_to(F.col("bracket.low")))
+        _open_pools(spread(claims, _POOL), share, F.collect_list(F.struct("store_id", "claim")).alias("stores"))
+        .withColumn("bracket", F.aggregate(halvings, widest, halve))
+        .withColumn("spare", demand_up_to(F.col("bracket.low"), lambda demand: supply - demand))
         .select(*_POOL, "bracket", "spare", F.inline("stores"))
     )
     by_store = Window.partitionBy(*_POOL).orderBy("store_id")
@@ -90,9 +98,8 @@ def _allocate_in_passes(claims: DataFrame, pools: DataFrame) -> DataFrame:
 
 def _narrow(claims: DataFrame, pools: DataFrame) -> DataFrame:
     """Try evenly spaced cutoffs, and keep the two between which the supply runs out."""
-    cutoffs = F.transform(
-        F.sequence(F.lit(0), F.lit(_PROBES_PER_PASS - 1)), lambda step: _point(F.col("bracket"), step / _PROBES_PER_PASS)
-    )
+    steps = F.sequence(F.lit(0), F.lit(_PROBES_PER_PASS - 1))
+    cutoffs = F.transform(steps, lambda step: _point(F.col("bracket"), step / _PROBES_PER_PASS))
     probes = pools.select(*_POOL, "supply", "bracket.high", F.array_distinct(cutoffs).alias("cutoffs"))
     demands = (
         claims.join(probes, _POOL)

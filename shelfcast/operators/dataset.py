@@ -5,11 +5,13 @@ Every step is a filter or a window over the series, so all of them reuse the shu
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import denoise
-from shelfcast.operators.features import add_features, feature_columns
+from shelfcast.operators.features import add_features, feature_columns, feature_vector
 from shelfcast.operators.panel import by_date, so_far
 from shelfcast.schema import CONSTANT_FEATURE, EXTRAS, SERIES, Keys
 from shelfcast.settings import DEFAULTS, require_at_least
@@ -35,10 +37,11 @@ def complete_rows(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
 
     `n_complete` counts such rows in the row's series, and `rows_after` those that are later than the row.
     """
-    return _count_complete(add_features(panel, keys), keys).where("is_complete").drop("is_complete")
+    return _count_complete(panel, keys).where("is_complete").drop("is_complete")
 
 
-def _count_complete(features: DataFrame, keys: Keys) -> DataFrame:
+def _count_complete(panel: DataFrame, keys: Keys) -> DataFrame:
+    features = add_features(panel, keys, before_window=True)
     whole_series = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.count_if("is_complete")
     return features.withColumn("is_complete", is_complete(features)).withColumns(
@@ -80,7 +83,7 @@ def holdout_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataF
 
 def mark_holdout(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys: Keys = SERIES) -> DataFrame:
     """All panel rows of the eligible series, complete or not, with `is_test` on the holdout rows."""
-    counted = _count_complete(add_features(panel, keys), keys).where(is_eligible(test_days))
+    counted = _count_complete(panel, keys).where(is_eligible(test_days))
     return counted.select(*panel.columns, (F.col("is_complete") & is_held_out(test_days)).alias("is_test"))
 
 
@@ -88,7 +91,7 @@ def eligibility(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFr
     """For every series, how many complete rows it has, whether that is enough, and where its holdout lies."""
     holdout_date = F.when(F.col("is_complete") & is_held_out(test_days), F.col("date"))
     return (
-        _count_complete(add_features(panel), SERIES)
+        _count_complete(panel, SERIES)
         .groupBy(*SERIES, "n_complete")
         .agg(F.count("*").alias("n_rows"), F.min(holdout_date).alias("start"), F.max(holdout_date).alias("end"))
         .select(
@@ -103,29 +106,42 @@ def eligibility(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFr
     )
 
 
-def _training_scale(feature: str, window: str = "") -> Column:
-    """A feature's divisor: its population standard deviation on the training rows, or 1 if it is constant."""
-    deviation, mean = (f"{name}(IF(is_test, NULL, `{feature}`)) {window}" for name in ("stddev_pop", "avg"))
-    return F.expr(f"IF({deviation} > {CONSTANT_FEATURE} * abs({mean}), {deviation}, 1D)")
-
-
 def scale_features(rows: DataFrame) -> DataFrame:
     """Divide the features of `training_rows` by their series' training scales, without centring."""
-    window = f"OVER (PARTITION BY {', '.join(SERIES)})"
     features = feature_columns(rows.columns)
-    return rows.withColumns({name: F.col(name) / _training_scale(name, window) for name in features})
+    window = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    # Spark evaluates every mention of a window function, so each gets a column of its own.
+    measured = rows.selectExpr("*", *(f"IF(is_test, NULL, double({name})) AS _train_{name}" for name in features))
+    measures = product(("avg", "stddev_pop"), features)
+    measured = measured.selectExpr("*", *(f"{kind}(_train_{name}) {window} _{kind}_{name}" for kind, name in measures))
+    scaled = {name: F.col(name) / _scale(f"_avg_{name}", f"_stddev_pop_{name}") for name in features}
+    return measured.withColumns(scaled).select(*rows.columns)
 
 
 def feature_summaries(rows: DataFrame) -> DataFrame:
     """Per series and feature of `training_rows`: the training mean and scale, and how far the holdout drifted."""
     features = feature_columns(rows.columns)
-    values = rows.unpivot([*SERIES, "is_test"], features, "feature", "value")
-    return (
-        values.groupBy(*SERIES, "feature")
+    training, holdout = F.when(~F.col("is_test"), F.col("value")), F.when(F.col("is_test"), F.col("value"))
+    measured = (
+        rows.select(*SERIES, "is_test", F.posexplode(feature_vector(features)).alias("index", "value"))
+        .groupBy(*SERIES, "index")
         .agg(
-            F.avg(F.when(~F.col("is_test"), F.col("value"))).alias("train_mean"),
-            F.avg(F.when(F.col("is_test"), F.col("value"))).alias("holdout_mean"),
-            _training_scale("value").alias("scale"),
+            F.avg(training).alias("train_mean"),
+            F.avg(holdout).alias("holdout_mean"),
+            F.stddev_pop(training).alias("deviation"),
         )
-        .withColumn("drift", denoise((F.col("holdout_mean") - F.col("train_mean")) / F.col("scale")))
     )
+    scale = _scale("train_mean", "deviation")
+    return measured.select(
+        *SERIES,
+        F.lit(features)[F.col("index")].alias("feature"),
+        "train_mean",
+        "holdout_mean",
+        scale.alias("scale"),
+        denoise((F.col("holdout_mean") - F.col("train_mean")) / scale).alias("drift"),
+    )
+
+
+def _scale(mean: str, deviation: str) -> Column:
+    """A feature's divisor: its population standard deviation on the training rows, or 1 if it is constant."""
+    return F.expr(f"IF({deviation} > {CONSTANT_FEATURE} * abs({mean}), {deviation}, 1D)")

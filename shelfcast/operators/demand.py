@@ -105,17 +105,13 @@ def outliers(panel: DataFrame) -> DataFrame:
 
 def autocorrelations(panel: DataFrame) -> DataFrame:
     """Per series and model lag, the correlation of sales with the sales that many rows before."""
-    lagged = panel.withColumns({str(rows): F.lag("sales", rows).over(by_date()) for rows in LAGS})
-    pairs = lagged.unpivot([*SERIES, "sales"], list(map(str, LAGS)), "lag_rows", "earlier")
+    by_lag = F.map_from_arrays(F.lit(list(LAGS)), F.array(*(F.lag("sales", rows).over(by_date()) for rows in LAGS)))
+    pairs = panel.withColumn("by_lag", by_lag).select("*", F.explode("by_lag").alias("lag_rows", "earlier"))
     now, then = F.when(F.isnotnull("earlier"), F.col("sales")), F.when(F.isnotnull("sales"), F.col("earlier"))
     correlation = F.try_divide(F.covar_pop(now, then), F.stddev_pop(now) * F.stddev_pop(then))
-    return (
-        pairs.groupBy(*SERIES, "lag_rows")
-        .agg(
-            F.count(now).alias("n_pairs"),
-            F.when((F.count(now) >= 3) & varies(now) & varies(then), denoise(correlation)).alias("correlation"),
-        )
-        .withColumn("lag_rows", F.col("lag_rows").cast("int"))
+    return pairs.groupBy(*SERIES, "lag_rows").agg(
+        F.count(now).alias("n_pairs"),
+        F.when((F.count(now) >= 3) & varies(now) & varies(then), denoise(correlation)).alias("correlation"),
     )
 
 

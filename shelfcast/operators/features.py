@@ -42,20 +42,28 @@ def run_of(column: str, rows: int, rows_back: int = 1) -> list[str]:
     return [earlier(column, rows_back + offset) for offset in range(rows)]
 
 
-def with_look_backs(panel: DataFrame, columns: Mapping[str, Column], keys: Keys = SERIES) -> DataFrame:
-    """Add columns that are computed from `earlier` sales and promotions of the same series."""
+def with_look_backs(
+    panel: DataFrame, columns: Mapping[str, Column], keys: Keys = SERIES, before_window: bool = False
+) -> DataFrame:
+    """Add columns that are computed from `earlier` sales and promotions of the same series.
+
+    Set `before_window` if the next step is another window over the series. That shields the arithmetic from
+    filters just as `with_costly_columns` does, and can then reuse this window's sort.
+    """
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
-    return _compute(panel, columns, lambda column, back: f"lag({_or_nan(column)}, {back}, {_NAN}) {window}")
+    widened = _with_earlier(panel, lambda column, back: f"lag({_or_nan(column)}, {back}, {_NAN}) {window}")
+    computed = widened.withColumns(dict(columns)) if before_window else with_costly_columns(widened, columns)
+    return computed.select(*panel.columns, *columns)
 
 
-def _compute(rows: DataFrame, columns: Mapping[str, Column], fetch: Callable[[str, int], str]) -> DataFrame:
+def _with_earlier(rows: DataFrame, fetch: Callable[[str, int], str]) -> DataFrame:
     in_view = [
         f"{fetch(column, back)} AS {earlier(column, back)}"
         for column, depth in _ROWS_IN_VIEW.items()
         if column not in DRIVERS or column in rows.columns
         for back in range(depth + 1)
     ]
-    return with_costly_columns(rows.selectExpr("*", *in_view), columns).select(*rows.columns, *columns)
+    return rows.selectExpr("*", *in_view)
 
 
 def _or_nan(value: str) -> str:
@@ -82,14 +90,16 @@ def add_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_fields(F.col("date")))
 
 
-def add_features(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
+def add_features(panel: DataFrame, keys: Keys = SERIES, before_window: bool = False) -> DataFrame:
     """Add all features and keep every row. The promotion share is left out if the panel has no `on_promo`."""
-    return with_look_backs(panel, _all_features(panel), keys)
+    return with_look_backs(panel, _all_features(panel), keys, before_window)
 
 
 def add_features_from_past(days: DataFrame) -> DataFrame:
     """`add_features` for rows that carry their series' earlier days in a list `past`, newest first."""
-    return _compute(days, _all_features(days), lambda column, back: _or_nan(f"get(past, {back - 1}).{column}"))
+    features = _all_features(days)
+    widened = _with_earlier(days, lambda column, back: _or_nan(f"get(past, {back - 1}).{column}"))
+    return with_costly_columns(widened, features).select(*days.columns, *features)
 
 
 def _all_features(rows: DataFrame) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_fields
@@ -34,14 +34,14 @@ def last_state(panel: DataFrame, keys: Keys = SERIES, *aggregates: Column) -> Da
     return panel.groupBy(*keys).agg(F.max("date").alias("last_date"), price.alias("last_price"), *aggregates)
 
 
-def future_days(horizon: int) -> Column:
+def future_days(horizon: int, after: Column | str = "last_date", price: Column | None = None) -> Column:
     """The list of days that follow a `last_state`, assuming no promotion, no holiday and an unchanged price."""
     require_at_least("horizon", horizon, 1)
     return F.transform(
         F.sequence(F.lit(1), F.lit(horizon)),
         lambda step: F.struct(
-            F.date_add("last_date", step).alias("date"),
-            F.col("last_price").alias("price"),
+            F.date_add(after, step).alias("date"),
+            (F.col("last_price") if price is None else price).alias("price"),
             F.lit(0).alias("on_promo"),
             F.lit(0).alias("holiday"),
             step.alias("step"),
@@ -119,24 +119,20 @@ def replay_forecasts(
 
     The cutoffs lie `days_back` days before a series' last date, and count only if it has a row on that day.
     """
-    recent = latest_rows(panel, max(days_back) + LOOKBACK_ROWS)
-    cut = recent.withColumn("end", F.max("date").over(Window.partitionBy(*SERIES))).withColumn(
-        "cutoff", F.explode(F.array(*(F.date_sub("end", days) for days in days_back)))
-    )
-    is_known = F.col("date") <= F.col("cutoff")
-    past = F.slice("past", 1, LOOKBACK_ROWS).alias("past")
-    cutoffs = cut.groupBy(*SERIES, "cutoff").agg(
-        F.max(F.when(is_known, F.col("date"))).alias("last_date"),
-        F.max(F.when(F.col("date") == F.col("cutoff"), _price(panel))).alias("last_price"),
-        _newest_first(F.when(is_known, _past_day(panel))),
-        F.map_from_entries(F.collect_list(F.when(~is_known, F.struct("date", "sales")))).alias("outcomes"),
-    )
-    days = F.transform(future_days(horizon), lambda day: day.withField("sales", F.try_element_at("outcomes", day.date)))
-    series = (
-        cutoffs.where(F.col("last_date") == F.col("cutoff"))
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct(past, days.alias("days"))).alias("origins"))
-    )
+    day = _past_day(panel).withField("price", _price(panel))
+    series = latest_rows(panel, max(days_back) + LOOKBACK_ROWS).groupBy(*SERIES).agg(_newest_first(day))
+
+    def row_of(date: Column) -> Column:
+        return F.array_position("dates", date).cast("int") - 1
+
+    def origin(row: Column) -> Column:
+        days = future_days(horizon, F.get("past", row).date, F.get("past", row).price)
+        with_outcomes = F.transform(days, lambda day: day.withField("sales", F.get("past", row_of(day.date)).sales))
+        return F.struct(F.slice("past", row + 1, LOOKBACK_ROWS).alias("past"), with_outcomes.alias("days"))
+
+    cutoffs = F.array_remove(F.array(*(row_of(F.date_sub(F.get("dates", 0), days)) for days in days_back)), -1)
+    series = series.withColumn("dates", F.col("past.date")).withColumn("cutoffs", cutoffs).where(F.size("cutoffs") > 0)
+    series = series.select(*SERIES, F.transform("cutoffs", origin).alias("origins"))
     forecasts = _forecast(with_models(series, models), SERIES).where(F.col("sales").isNotNull())
     return forecasts.select("date", *SERIES, "step", "forecast", "sales")
 

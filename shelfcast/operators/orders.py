@@ -5,6 +5,7 @@ Each day stands alone: there is no stock on hand and no lead time.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +45,10 @@ def preview_orders(
     if count > _MOST_PREVIEW_ROWS:
         raise ValueError(f"a preview has at most {_MOST_PREVIEW_ROWS} rows; use recommend_orders for more")
     order = [F.asc_nulls_last(name) for name in (*DAY, "forecast_id")]
-    first = forecasts.orderBy(*order).limit(count).collect()
-    numbered = [(position, *row) for position, row in enumerate(first, start=1)]
-    previewed = forecasts.sparkSession.createDataFrame(numbered, f"position int, {forecasts.schema.toDDL()}")
-    stores, skus = (F.col(name).isin([row[name] for row in first]) for name in SERIES)
+    first = forecasts.orderBy(*order).limit(count).toArrow()
+    positions = pa.array(range(1, len(first) + 1), pa.int32())
+    previewed = forecasts.sparkSession.createDataFrame(first.add_column(0, "position", positions))
+    stores, skus = (F.col(name).isin(first[name].to_pylist()) for name in SERIES)
     return recommend_orders(previewed, panel.where(stores & skus), economics)
 
 

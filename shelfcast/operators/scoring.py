@@ -25,6 +25,12 @@ def with_models(series: DataFrame, models: DataFrame, also: Keys = ()) -> DataFr
     return series.join(models.select(*SERIES, *MODEL_COLUMNS, *also), list(SERIES))
 
 
+def input_positions(features: Sequence[str]) -> Column:
+    """Where each of a model's `feature_cols` stands among these features, counting from 1; 0 if it doesn't."""
+    offered = F.lit(list(features))
+    return F.transform("feature_cols", lambda name: F.array_position(offered, name))
+
+
 def apply_models(
     series: DataFrame,
     kept: Keys,
@@ -36,9 +42,7 @@ def apply_models(
 
     `features` names what `compute` offers to the models, in order.
     """
-    offered = F.lit(list(features))
-    positions = F.transform("feature_cols", lambda name: F.array_position(offered, name))
-    ready = series.withColumn("input_positions", positions).select(*kept, "inputs", *Predictors.COLUMNS)
+    ready = series.withColumn("input_positions", input_positions(features)).select(*kept, "inputs", *Predictors.COLUMNS)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.kernels.boosting import boost, training_scales
@@ -20,7 +20,7 @@ from shelfcast.operators.dataset import training_rows
 from shelfcast.operators.features import feature_columns, feature_vector
 from shelfcast.operators.forecasting import latest_origins
 from shelfcast.operators.models import MODEL_COLUMNS
-from shelfcast.operators.scoring import holdout_metrics
+from shelfcast.operators.scoring import holdout_metrics, input_positions
 from shelfcast.schema import SERIES, Keys
 from shelfcast.session import spread
 from shelfcast.settings import DEFAULTS, Boosting, Settings
@@ -31,6 +31,7 @@ HOLDOUT_TYPE = "array<struct<date: date, sales: double, prediction: double>>"
 OWN_SETTINGS = ("max_depth", "n_estimators")
 
 _ROWS_PER_BLOCK = 25_000
+_CONSUMED = ["rows", "input_positions"]
 
 
 def train_models(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
@@ -52,23 +53,19 @@ def panel_sets(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SER
 def training_sets(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
     """Gather `training_rows` into one row per model, with its `feature_cols`, `n_train` and `trained_through`.
 
-    A model uses all features of the table, unless the rows name their own in a `feature_cols` column.
+    A model uses all features of the table, less any that its rows list in an `absent_features` column.
     """
     features = feature_columns(rows.columns)
-    values = feature_vector(features)
-    if "feature_cols" not in rows.columns:
-        return _gather(rows, keys, values).withColumn("feature_cols", F.lit(features))
-    own = F.filter(values, lambda _, index: F.array_contains("feature_cols", F.lit(features)[index]))
-    return _gather(rows.withColumn("own_features", own), [*keys, "feature_cols"], F.col("own_features"))
-
-
-def _gather(rows: DataFrame, keys: Keys, values: Column) -> DataFrame:
-    is_training = ~F.col("is_test")
-    return rows.groupBy(*keys).agg(
+    names, is_training = F.lit(features), ~F.col("is_test")
+    row = F.struct("date", "is_test", "sales", feature_vector(features).alias("features"))
+    absent = F.any_value("absent_features") if "absent_features" in rows.columns else F.array()
+    sets = rows.groupBy(*keys).agg(
+        F.array_except(names, absent).alias("feature_cols"),
         F.count_if(is_training).alias("n_train"),
         F.max(F.when(is_training, F.col("date"))).alias("trained_through"),
-        F.sort_array(F.collect_list(F.struct("date", "is_test", "sales", values.alias("features")))).alias("rows"),
+        F.sort_array(F.collect_list(row)).alias("rows"),
     )
+    return sets.withColumn("input_positions", input_positions(features))
 
 
 def fit_models(sets: DataFrame, boosting: Boosting = DEFAULTS.boosting) -> DataFrame:
@@ -92,7 +89,7 @@ def fit_models(sets: DataFrame, boosting: Boosting = DEFAULTS.boosting) -> DataF
             )
 
     model = ", ".join(f"{name} {MODEL_COLUMNS[name]}" for name in ("scale", "base_score", "trees"))
-    return sets.mapInArrow(fit, f"{sets.drop('rows').schema.toDDL()}, {model}, holdout {HOLDOUT_TYPE}")
+    return sets.mapInArrow(fit, f"{sets.drop(*_CONSUMED).schema.toDDL()}, {model}, holdout {HOLDOUT_TYPE}")
 
 
 def fit_and_predict(
@@ -103,7 +100,7 @@ def fit_and_predict(
     Each row also has its set's keys, `n_train` and `train_mean`. With `tree_counts`, every row is predicted once
     for each `n_trees` among them, as a model of only that many trees would.
     """
-    per_set = sets.drop("rows", "feature_cols", "trained_through")
+    per_set = sets.drop(*_CONSUMED, "feature_cols", "trained_through")
     kept = per_set.columns
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +129,13 @@ class _FittedBlock:
 
     def __init__(self, sets: pa.RecordBatch, boosting: Boosting) -> None:
         self.boosting = boosting
-        self.sets = sets.drop_columns("rows")
+        self.sets = sets.drop_columns(_CONSUMED)
         self.rows = sets["rows"].flatten()
         self.series = owners_of(sizes_of(sets["rows"]))
         self.is_test = numbers_of(self.rows.field("is_test"))
-        features = numbers_of(self.rows.field("features")).reshape(len(self.rows), -1)
+        offered = numbers_of(self.rows.field("features")).reshape(len(self.rows), -1)
+        positions = numbers_of(sets["input_positions"]).reshape(len(sets), -1)
+        features = np.take_along_axis(offered, positions[self.series] - 1, axis=1)
         sales, train = numbers_of(self.rows.field("sales")), ~self.is_test
         self.scale = training_scales(features[train], self.count(train))
         self._inputs = features / self.scale[self.series]

@@ -1,8 +1,8 @@
 """Checking CSV files that users send in, each against its own header.
 
-The operators work on *lines*: rows with `upload_id`, `line_no`, the file's `header` as a list of names, and the
-`raw_line`. These come from a table of whole files through `lines_of`, or from a folder through
-`sources.csv_files.read_csv_lines`. Checking needs no shuffle and also works on a stream.
+The operators work on *lines*: rows with `upload_id`, `line_no`, the `raw_line` and the `layout` of its file. These
+come from a table of whole files through `lines_of`, or from a folder through `sources.csv_files.read_csv_lines`.
+Checking needs no shuffle and also works on a stream.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from shelfcast.functions.csv_fields import (
     as_flag,
     as_key,
     as_number,
-    field_named,
-    other_fields,
     split_fields,
     split_header,
     split_lines,
@@ -40,33 +38,52 @@ _READERS = {
 _MAY_BE_MISSING = ("sales", *DRIVERS)
 
 
+def layout_of(header: Column) -> Column:
+    """All that a file's lines need to know of its column names. Positions count from 0; an absent column has -1."""
+
+    def position(name: Column | str) -> Column:
+        return F.array_position(header, name).cast("int") - 1
+
+    extra_names = F.array_except(header, F.lit(list(SALES_COLUMNS)))
+    return F.struct(
+        (F.size(_missing_columns(header)) == 0).alias("usable"),
+        F.size(header).alias("n_fields"),
+        *(position(name).alias(name) for name in SALES_COLUMNS),
+        extra_names.alias("extra_names"),
+        F.transform(extra_names, position).alias("extra_positions"),
+    )
+
+
 def lines_of(uploads: DataFrame) -> DataFrame:
     """The lines of a table that has one whole file as `content` per `upload_id`."""
-    files = with_costly_columns(uploads, {"lines": split_lines(F.col("content"))})
-    files = with_costly_columns(files, {"header": split_header(F.col("lines")[0])})
-    lines = files.select("upload_id", "header", F.posexplode("lines").alias("index", "raw_line"))
-    return lines.select("upload_id", (F.col("index") + 1).alias("line_no"), "header", "raw_line")
+    files = with_costly_columns(_split_files(uploads), {"layout": layout_of(F.col("header"))})
+    lines = files.select("upload_id", "layout", F.posexplode("lines").alias("index", "raw_line"))
+    return lines.select("upload_id", (F.col("index") + 1).alias("line_no"), "raw_line", "layout")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Read the sales columns of every data line, and name the first rule that it breaks as its `reason`.
+    """Read the sales columns of every data line. One that breaks a rule keeps its `raw_line` and gets a `reason`.
 
     A file without the required columns is represented by its first line alone, with the reason 'header'.
     """
-    is_usable = F.size(_missing_columns()) == 0
-    is_first = F.col("line_no") == 1
-    lines = lines.where(F.when(is_usable, ~is_first & (F.col("raw_line") != "")).otherwise(is_first))
+    layout, is_first = F.col("layout"), F.col("line_no") == 1
+    lines = lines.where(F.when(layout.usable, ~is_first & (F.col("raw_line") != "")).otherwise(is_first))
     lines = with_costly_columns(lines, {"fields": split_fields(F.col("raw_line"))})
-    texts = {name: f"{name}_text" for name in _READERS}
-    lines = lines.withColumns({text: field_named(name) for name, text in texts.items()})
-    lines = with_costly_columns(lines, {name: read(F.col(texts[name])) for name, read in _READERS.items()})
+    texts = {name: F.get("fields", layout[name]) for name in _READERS}
+    lines = with_costly_columns(lines, {name: read(texts[name]) for name, read in _READERS.items()})
 
-    reason = F.when(is_first, "header").when(~F.array_size("fields").eqNullSafe(F.size("header")), "field_count")
+    reason = F.when(is_first, "header").when(~F.array_size("fields").eqNullSafe(layout.n_fields), "field_count")
     for name, text in texts.items():
-        is_expected = unless_missing(F.col(text)).isNotNull() if name in _MAY_BE_MISSING else F.lit(True)
+        is_expected = unless_missing(text).isNotNull() if name in _MAY_BE_MISSING else F.lit(True)
         reason = reason.when(F.col(name).isNull() & is_expected, name)
-    return lines.select(
-        *LINE, *SALES_COLUMNS, other_fields(SALES_COLUMNS).alias(EXTRAS), "header", "raw_line", reason.alias("reason")
+    extra_values = F.transform(layout.extra_positions, lambda position: unless_missing(F.get("fields", position)))
+    return with_costly_columns(lines, {"reason": reason}).select(
+        *LINE,
+        *SALES_COLUMNS,
+        F.map_from_arrays(layout.extra_names, extra_values).alias(EXTRAS),
+        F.struct(*((layout[name] >= 0).alias(name) for name in DRIVERS)).alias("file_has"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line"),
     )
 
 
@@ -80,30 +97,29 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def upload_panels(checked: DataFrame) -> DataFrame:
-    """A panel for each upload, in which the last line on a day wins, with the `feature_cols` its file can supply.
+    """A panel for each upload, in which the last line on a day wins, with the `absent_features` of its file.
 
     A driver that the file lacks is 0, so that it doesn't make rows incomplete; no model sees it.
     """
-    drivers = [F.when(F.array_contains("header", name), F.col(name)).otherwise(0).alias(name) for name in DRIVERS]
-    lines = checked.where(F.col("reason").isNull()).select(
-        *LINE, *REQUIRED_COLUMNS, *drivers, EXTRAS, F.array_intersect("header", F.lit(list(DRIVERS))).alias("header")
-    )
+    file_has = {name: F.col("file_has")[name] for name in DRIVERS}
+    drivers = [F.when(is_given, F.col(name)).otherwise(0).alias(name) for name, is_given in file_has.items()]
+    lines = checked.where(F.col("reason").isNull()).select(*LINE, *REQUIRED_COLUMNS, *drivers, EXTRAS, "file_has")
     days = latest_per_key(lines, [*UPLOAD_SERIES, "date"], ["line_no"])
-    return days.withColumn("feature_cols", _supplied_features()).drop("line_no", "header")
+    return days.withColumn("absent_features", _absent_features(file_has)).drop("line_no", "file_has")
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
     """Per file, how its header fits the sales schema, and the first upload that had the same content."""
-    files = with_costly_columns(uploads, {"lines": split_lines(F.col("content"))})
-    files = with_costly_columns(files, {"header": split_header(F.col("lines")[0])})
-    usable = F.size(_missing_columns()) == 0
+    missing = _missing_columns(F.col("header"))
+    absent = _absent_features({name: F.array_contains("header", name) for name in DRIVERS})
+    features = F.array_except(F.lit(list(FEATURES)), absent)
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    described = files.select(
+    described = _split_files(uploads).select(
         "upload_id",
-        usable.alias("usable"),
-        _missing_columns().alias("missing_columns"),
+        (F.size(missing) == 0).alias("usable"),
+        missing.alias("missing_columns"),
         F.filter("header", lambda name: ~name.isin(*SALES_COLUMNS)).alias("extra_columns"),
-        F.when(usable, _supplied_features()).otherwise(F.array()).alias("feature_cols"),
+        F.when(F.size(missing) == 0, features).otherwise(F.array()).alias("feature_cols"),
         F.size(F.filter("lines", lambda line, index: (index > 0) & (line != ""))).cast("long").alias("n_lines"),
         digest,
     )
@@ -112,10 +128,15 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     return with_first.withColumn("first_upload_id", F.coalesce("first_upload_id", "upload_id"))
 
 
-def _missing_columns() -> Column:
-    return F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
+def _split_files(uploads: DataFrame) -> DataFrame:
+    files = with_costly_columns(uploads, {"lines": split_lines(F.col("content"))})
+    return with_costly_columns(files, {"header": split_header(F.col("lines")[0])})
+
+
+def _missing_columns(header: Column) -> Column:
+    return F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)
 
 
-def _supplied_features() -> Column:
-    lacking = [F.when(~F.array_contains("header", column), name) for name, column in FEATURE_NEEDS.items()]
-    return F.array_except(F.lit(list(FEATURES)), F.array(*lacking))
+def _absent_features(file_has: dict[str, Column]) -> Column:
+    names = [F.when(file_has[driver], "").otherwise(feature) for feature, driver in FEATURE_NEEDS.items()]
+    return F.array_remove(F.array(*names), "")

@@ -27,8 +27,11 @@ def or_default_sigma(deviation: Column) -> Column:
 
 def daily_volatility(panel: DataFrame) -> DataFrame:
     """Add the deviation of the run that ends with each row, and the sigma an order would have used that day."""
-    latest = F.last(DEMAND_STD, ignorenulls=True).over(so_far())
-    return _with_run_deviation(panel).withColumn("sigma", latest).withColumn("sigma", or_default_sigma(F.col("sigma")))
+    return (
+        with_look_backs(panel, _run_ending_today(), before_window=True)
+        .withColumn("sigma", F.last(DEMAND_STD, ignorenulls=True).over(so_far()))
+        .withColumn("sigma", or_default_sigma(F.col("sigma")))
+    )
 
 
 def latest_sigma(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
@@ -68,10 +71,10 @@ def attach_sigma(rows: DataFrame, sigmas: DataFrame, keys: Keys = SERIES, also:
 
 def attach_sigma_as_of(rows: DataFrame, panel: DataFrame, at: str) -> DataFrame:
     """Add the `sigma` that was known on each row's date `at`, from no later sales."""
-    runs = _with_run_deviation(panel).select(*SERIES, "date", DEMAND_STD).where(F.col(DEMAND_STD).isNotNull())
-    joined = as_of_join(rows, runs, SERIES, at, since="date")
+    runs = with_look_backs(panel, _run_ending_today()).where(F.col(DEMAND_STD).isNotNull())
+    joined = as_of_join(rows, runs.select(*SERIES, "date", DEMAND_STD), SERIES, at, since="date")
     return joined.select(*rows.columns, or_default_sigma(F.col(DEMAND_STD)).alias("sigma"))
 
 
-def _with_run_deviation(panel: DataFrame) -> DataFrame:
-    return with_look_backs(panel, {DEMAND_STD: run_deviation(run_of("sales", SIGMA_ROWS, rows_back=0))})
+def _run_ending_today() -> dict[str, Column]:
+    return {DEMAND_STD: run_deviation(run_of("sales", SIGMA_ROWS, rows_back=0))}

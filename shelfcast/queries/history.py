@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.panel import aggregate_order_lines
 from shelfcast.operators.quality import audit_history, fill_calendar, missing_spans
-from shelfcast.operators.uploads import describe_uploads
+from shelfcast.operators.uploads import check_lines, describe_uploads
 from shelfcast.plans.ingest import export_panel, ingest_lines, load_panel, quarantine_lines
 from shelfcast.plans.updates import live_days, merge_updates, store_panel
 from shelfcast.schema import DAY, EXTRAS
@@ -27,7 +27,7 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines and files that can't be loaded, each with the first rule it breaks."""
-    return quarantine_lines(read_upload_lines(spark, data_dir), scratch_folder(spark, "ingest")).read()
+    return quarantine_lines(check_lines(read_upload_lines(spark, data_dir)), scratch_folder(spark, "ingest")).read()
 
 
 def check_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and day of arrival, how many records came and how late."""
     records = replay(spark, table_path(data_dir, "daily_sales"))
-    return start_feed_delays(records, scratch_folder(spark, "stream")).result().drop("last_batch")
+    return start_feed_delays(records, scratch_folder(spark, "stream")).result()
 
 
 def stream_order_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ def get_session(app_name: str = "shelfcast") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        # Noting the Python line behind every column expression doubles the time it takes to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

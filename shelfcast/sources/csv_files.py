@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv_fields import split_header, unless_missing
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.relational import accumulate_ranges, union_all, with_total_before
+from shelfcast.operators.uploads import layout_of
 from shelfcast.schema import EXTRAS, REQUIRED_COLUMNS, SALES_TYPES, Keys, require_columns
 from shelfcast.session import materialize
 from shelfcast.sources.versions import Version, VersionedOutput
@@ -86,11 +87,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     upload_id = F.format_string(
         "%013d_%s_%08x", F.unix_millis(file.file_modification_time), file.file_name, F.crc32(file.file_path)
     )
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.select(upload_id.alias("upload_id"), F.regexp_replace("value", r"\r\z", "").alias("raw_line"), *_place())
+    raw_line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
+    lines = spark.read.text(path, lineSep="\n").select(upload_id.alias("upload_id"), raw_line, *_place())
     lines = _number_rows(lines, "line_no", within=["_file"])
     headers = lines.where(F.col("line_no") == 1).select("upload_id", split_header(F.col("raw_line")).alias("header"))
-    return lines.join(materialize(headers, "headers"), "upload_id")
+    layouts = headers.select("upload_id", layout_of(F.col("header")).alias("layout"))
+    return lines.join(materialize(layouts, "layouts"), "upload_id")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:

@@ -85,7 +85,8 @@ class StoredTable(VersionedOutput):
             return self.replace(self.read(), version.label)
         number, folder = self._begin()
         written = self._scan(changes, version)
-        self._write(self._not_rewritten(written, written), Version(number, [base, folder], version.schema, version.label))
+        folded = self._not_rewritten(written, written)
+        self._write(folded, Version(number, [base, folder], version.schema, version.label))
         return self
 
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

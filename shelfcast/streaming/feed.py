@@ -78,34 +78,39 @@ def start_next_day_features(records: DataFrame, output_path: str, interval: str
 def start_feed_delays(records: DataFrame, output_path: str, interval: str | None = None) -> StreamJob:
     """Count, per store and day of arrival, the distinct records and how late they came.
 
-    Repeats are found by an aggregation rather than `dropDuplicates`, so a flood of copies is reduced before the
-    shuffle: a record is new if only one batch has seen it. A count notes the last batch in it, to add none twice.
+    A repeat can come at any time, so every record number must be remembered for good. They are kept as bits, 64
+    to a row, which is far smaller than the state of `dropDuplicates` and lets copies collapse before any shuffle.
     """
     received_on = F.col("received_at").cast("date")
-    seen = (
-        records.where(has_keys())
-        .withColumns({"received_on": received_on, "batch_time": F.current_timestamp()})
-        .groupBy("record_id", *_STORE_ARRIVAL, F.datediff("received_on", "date").alias("delay"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    records = records.where(has_keys()).select(
+        "store_id",
+        received_on.alias("received_on"),
+        F.datediff(received_on, "date").alias("delay"),
+        F.expr("shiftright(record_id, 6) AS word"),
+        F.expr("shiftleft(1L, int(record_id & 63)) AS bit"),
     )
+    merges = {"n_records": F.sum, "n_late": F.sum, "max_delay_days": F.max}
 
-    def count(batch: DataFrame, number: int) -> DataFrame:
-        return batch.where("is_new").groupBy(*_STORE_ARRIVAL).agg(
+    def count(new: DataFrame) -> DataFrame:
+        return new.groupBy(*_STORE_ARRIVAL).agg(
             F.count("*").alias("n_records"),
             F.count_if(F.col("delay") > USUAL_DELAY_DAYS).alias("n_late"),
             F.max("delay").alias("max_delay_days"),
-            F.lit(number).cast("long").alias("last_batch"),
         )
 
-    table = StoredTable(records.sparkSession, f"{output_path}/delays", _STORE_ARRIVAL)
-    table.start_with(count(no_rows(seen), 0))
+    spark, nothing = records.sparkSession, no_rows(records)
+    seen = StoredTable(spark, f"{output_path}/seen", ["word"]).start_with(nothing.selectExpr("word", "bit AS bits"))
+    counts = StoredTable(spark, f"{output_path}/delays", _STORE_ARRIVAL).start_with(count(nothing))
 
     def apply(batch: DataFrame, number: int) -> None:
-        counted = materialize(count(batch, number), "counts")
-        stored = table.read_matching(counted, _STORE_ARRIVAL)
-        added = counted.join(stored.where(F.col("last_batch") >= number), _STORE_ARRIVAL, "left_anti")
-        merge = {"n_records": F.sum, "n_late": F.sum, "max_delay_days": F.max, "last_batch": F.max}
-        both = stored.unionByName(added).groupBy(*_STORE_ARRIVAL)
-        table.upsert(both.agg(*(combine(name).alias(name) for name, combine in merge.items())))
-
-    return StreamJob(run_batches(seen, apply, f"{output_path}/checkpoint", interval), table)
+        known = seen.read_matching(batch, ["word"])
+        # Records are counted before they are marked as seen, and the label keeps a rerun from counting them again.
+        if not counts.is_labelled(f"batch {number}"):
+            new = batch.distinct().join(known, "word", "left").where("coalesce(bits, 0) & bit = 0")
+            added = materialize(count(new), "counts")
+            both = added.unionByName(counts.read_matching(added, _STORE_ARRIVAL)).groupBy(*_STORE_ARRIVAL)
+            totals = both.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+            counts.upsert(totals, label=f"batch {number}")
+        seen.upsert(known.union(batch.select("word", "bit")).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+
+    return StreamJob(run_batches(records, apply, f"{output_path}/checkpoint", interval), counts)

@@ -23,7 +23,7 @@ from shelfcast.streaming.sales import apply_deciding, streamed_panel
 
 # A model's error has risen if that of its series' latest rows is this many times that of the holdout before them.
 RECENT_ROWS = 7
-ERROR_RISE = 1.25
+ERROR_RISE = 1.5
 
 
 class ContinuousPlanning(NamedTuple):
@@ -74,7 +74,8 @@ def start_continuous_planning(
         apply_deciding(days, deciding)
         history = materialize(days.read_matching(deciding, SERIES).drop("update_id"), "touched")
         if not health.is_labelled(run_id):
-            health.upsert(model_health(history, store.read_matching(deciding, SERIES), settings.test_days), label=run_id)
+            models = store.read_matching(deciding, SERIES)
+            health.upsert(model_health(history, models, settings.test_days), label=run_id)
         degraded = health.last_written().where("error_rose")
         if not store.is_labelled(run_id) and not degraded.isEmpty():
             challenge_models(history, degraded, store, run_id, settings)

@@ -95,7 +95,7 @@ def test_a_record_counts_once_however_often_it_is_delivered(inbox, out):
     start_feed_delays(records.stream, out).result()
     forget_last_commit(out)
     records.deliver(prompt, late)
-    assert start_feed_delays(records.stream, out).result().drop("last_batch").collect() == [("s", day(10), 2, 1, 8)]
+    assert start_feed_delays(records.stream, out).result().collect() == [("s", day(10), 2, 1, 8)]
 
 
 def test_an_older_issue_arriving_late_changes_no_order(spark, inbox, out):
