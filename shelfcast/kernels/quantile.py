@@ -7,28 +7,28 @@ from __future__ import annotations
 
 import numpy as np
 
-_STEPS = 40
+_STEPS = 20
 # Pull of the slopes towards 0, worth about this many rows. It keeps short series from overfitting.
-_RIDGE = 10.0
-# Residuals below this many typical deviations count as that large, which bounds their weight.
-_SMALLEST_RESIDUAL = 1e-3
+_RIDGE = 15.0
+# Residuals below this many typical deviations count as that large, which smooths the loss and speeds up the fit.
+_SMALLEST_RESIDUAL = 0.15
 # An input counts as at most this many deviations from its mean, so a bulk order in a lag doesn't echo.
 _LARGEST_INPUT = 4.0
 
 
-def predict_quantile(inputs: np.ndarray, sales: np.ndarray, is_test: np.ndarray, level: float) -> np.ndarray:
-    """Fit the `level` quantile of one series' sales on its training rows, and predict it for its test rows."""
+def predict_quantile(inputs: np.ndarray, target: np.ndarray, is_test: np.ndarray, level: float) -> np.ndarray:
+    """Fit the `level` quantile of one series' target on its training rows, and predict it for its test rows."""
     known = inputs[~is_test]
     spread = known.std(axis=0)
     varies = spread > 1e-9 * np.abs(known).max(axis=0)
     standard = (inputs - known.mean(axis=0))[:, varies] / spread[varies]
     design = np.column_stack([np.ones(len(inputs)), standard.clip(-_LARGEST_INPUT, _LARGEST_INPUT)])
 
-    centre = np.median(sales[~is_test])
-    unit = np.abs(sales[~is_test] - centre).mean()
+    centre = np.median(target[~is_test])
+    unit = np.abs(target[~is_test] - centre).mean()
     if unit == 0:
         return np.full(is_test.sum(), centre)
-    return centre + unit * design[is_test] @ _fit(design[~is_test], (sales[~is_test] - centre) / unit, level)
+    return centre + unit * design[is_test] @ _fit(design[~is_test], (target[~is_test] - centre) / unit, level)
 
 
 def _fit(design: np.ndarray, target: np.ndarray, level: float) -> np.ndarray:

@@ -12,24 +12,20 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.levels import DEPARTURE, SALES_OF_DEPARTURE, level_free
 from shelfcast.operators.features import feature_columns
 from shelfcast.settings import Boosting
 
 # Every level of every tree is a pass over the data, so a few strong steps take the place of many weak ones.
 POOLED_BOOSTING = Boosting(max_depth=5, n_estimators=10, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0)
 
-_LEVEL = "sales_rollmean_28"
-_UNIT = f"(abs({_LEVEL}) + 1)"
 # A bulk order counts as a departure of at most this many levels, so that it can't take over a tree.
 _LARGEST_DEPARTURE = 2.0
 
 
 def fit_pooled(rows: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> PipelineModel:
     """Fit complete feature rows. The model adds a `prediction` in units to any table with the same features."""
-    inputs = {
-        f"input_{name}": f"{name} / {_UNIT}" if name.startswith("sales_") else name
-        for name in feature_columns(rows.columns)
-    }
+    inputs = {f"input_{name}": level_free(name) for name in feature_columns(rows.columns)}
     trees = GBTRegressor(
         predictionCol="departure",
         maxDepth=boosting.max_depth,
@@ -44,10 +40,9 @@ def fit_pooled(rows: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> Pipelin
         _adding(inputs),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         trees,
-        _adding({"prediction": f"{_LEVEL} + departure * {_UNIT}"}),
+        _adding({"prediction": SALES_OF_DEPARTURE}),
     ]
-    departure = f"(sales - {_LEVEL}) / {_UNIT}"
-    label = F.expr(f"greatest(-{_LARGEST_DEPARTURE}, least({_LARGEST_DEPARTURE}, {departure}))")
+    label = F.expr(f"greatest(-{_LARGEST_DEPARTURE}, least({_LARGEST_DEPARTURE}, {DEPARTURE}))")
     return Pipeline(stages=stages).fit(rows.withColumn("label", label))
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.levels import DEPARTURE, LEVEL, SALES_OF_DEPARTURE, level_free
 from shelfcast.functions.newsvendor import chain_service_level, whole_units
 from shelfcast.kernels.quantile import predict_quantile
 from shelfcast.kernels.segments import numbers_of
@@ -20,22 +21,23 @@ from shelfcast.settings import DEFAULTS, Economics
 
 def quantile_orders(rows: DataFrame, economics: Economics = DEFAULTS.economics) -> DataFrame:
     """The `order_qty` for each holdout row of `training_rows`, learnt from its series' training rows alone."""
-    level = chain_service_level(economics)
+    alpha = chain_service_level(economics)
     # A straight line through week or month numbers means nothing, so the calendar enters as one flag per weekday.
     weekdays = [(F.col("dow") == weekday).cast("double") for weekday in range(7)]
-    measures = [name for name in feature_columns(rows.columns) if name not in CALENDAR_FEATURES]
-    kept = ["date", *SERIES, "sales"]
+    measures = [F.expr(level_free(name)) for name in feature_columns(rows.columns) if name not in CALENDAR_FEATURES]
+    days = rows.withColumns({"departure": F.expr(DEPARTURE), "inputs": F.array(*weekdays, *measures)})
+    kept = ["date", *SERIES, "sales", LEVEL]
 
     def learn(series: pa.Table) -> pa.Table:
         series = series.sort_by("date")
         inputs = numbers_of(series["inputs"].combine_chunks()).reshape(len(series), -1)
         is_test = series["is_test"].to_numpy()
-        quantiles = predict_quantile(inputs, series["sales"].to_numpy(), is_test, level)
-        return series.select(kept).filter(is_test).append_column("quantile", pa.array(quantiles))
+        departures = predict_quantile(inputs, series["departure"].to_numpy(), is_test, alpha)
+        return series.select(kept).filter(is_test).append_column("departure", pa.array(departures))
 
     return (
-        rows.select(*kept, "is_test", F.array(*weekdays, *measures).alias("inputs"))
+        days.select(*kept, "departure", "is_test", "inputs")
         .groupBy(*SERIES)
-        .applyInArrow(learn, f"{rows.select(*kept).schema.toDDL()}, quantile double")
-        .select(*kept, whole_units(F.col("quantile")).alias("order_qty"))
+        .applyInArrow(learn, days.select(*kept, "departure").schema)
+        .select("date", *SERIES, "sales", whole_units(F.expr(SALES_OF_DEPARTURE)).alias("order_qty"))
     )

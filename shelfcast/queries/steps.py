@@ -25,7 +25,7 @@ SAMPLE_ROWS = 5
 
 
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented sales for the panel's own stores, SKUs and days: a stand-in of the same shape that is safe to share."""
+    """Invented sales for the panel's own stores, SKUs and days: a stand-in of the same shape for load tests."""
     return invent_sales(read_panel(spark, data_dir))
 
 
@@ -62,7 +62,7 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample standard deviation of the same rows."""
+    """The sample standard deviation of sales in the 7, 14 and 28 rows before every panel row."""
     return _look_backs(spark, data_dir, features.rolling_features(["std"]))
 
 
@@ -93,7 +93,7 @@ def eligible_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days of those series are trained on and which are held out."""
+    """Which days of the eligible series are trained on and which are held out."""
     return dataset.training_rows(read_panel(spark, data_dir)).select("date", *SERIES, "sales", "is_test")
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +25,22 @@ class StoredTable(VersionedOutput):
         self._options = options or {}
 
     def read(self) -> DataFrame:
-        return self._read(lambda rows: rows)
+        """All rows. While the changed keys are few enough for Spark to broadcast, the base isn't shuffled."""
+        version = self.current()
+        rows = self._scan(version.folders, version)
+        if changes := version.folders[1:]:
+            latest = self._scan(changes, version).groupBy(*self.key).agg(F.max("_version").alias("version"))
+            latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
+            same_key = [F.col(name) == F.col(f"_latest_{name}") for name in self.key]
+            is_older = F.coalesce("_version", F.lit(0)) < F.col("_latest_version")
+            rows = rows.join(latest, [*same_key, is_older], "left_anti")
+        return _live(rows, version)
 
     def read_matching(self, others: DataFrame, on: Keys) -> DataFrame:
-        """The rows that agree with some row of `others` in the key columns `on`.
-
-        Other rows are dropped right at the scan, before any is compared with later writes.
-        """
-        wanted = others.select(*on).distinct()
-        return self._read(lambda rows: rows.join(wanted, list(on), "left_semi"))
+        """The rows that agree with some row of `others` in the key columns `on`. The rest is dropped first."""
+        version = self.current()
+        matching = self._scan(version.folders, version).join(others.select(*on).distinct(), list(on), "left_semi")
+        return _live(self._last_writes(matching), version)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest upsert or replacement added."""
@@ -47,9 +52,7 @@ class StoredTable(VersionedOutput):
         return self if self.exists() else self.replace(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> StoredTable:
-        number, folder = self._begin()
-        self._write(rows, Version(number, [folder], rows.schema, label))
-        return self
+        return self._write(rows, [], rows.schema, label)
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | Column | None = None, label: str | None = None
@@ -61,19 +64,17 @@ class StoredTable(VersionedOutput):
         """
         if not self.key:
             raise ValueError("a table without a key can only be replaced")
-        if len(self.current().folders) > MAX_CHANGE_FOLDERS:
-            self.compact()
         version = self.current()
-        number, folder = self._begin()
+        if len(version.folders) > MAX_CHANGE_FOLDERS:
+            version = self.compact().current()
         if isinstance(removed, DataFrame):
             removals = removed.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         elif removed is not None:
             rows = rows.withColumn("_removed", F.when(removed, True))
         kept = [name for name in (*version.schema.names, "_removed") if name in rows.columns]
-        changes = rows.select(*kept, F.lit(number).cast("long").alias("_version"))
-        self._write(changes, Version(number, [*version.folders, folder], version.schema, label))
-        return self
+        changes = rows.select(*kept, F.lit(version.number + 1).cast("long").alias("_version"))
+        return self._write(changes, version.folders, version.schema, label)
 
     def compact(self) -> StoredTable:
         """Fold the change folders into one, or into the base once they are half as large as it is."""
@@ -83,33 +84,21 @@ class StoredTable(VersionedOutput):
             return self
         if 2 * sum(map(self.root.size_of, changes)) >= self.root.size_of(base):
             return self.replace(self.read(), version.label)
-        number, folder = self._begin()
-        written = self._scan(changes, version)
-        folded = self._not_rewritten(written, written)
-        self._write(folded, Version(number, [base, folder], version.schema, version.label))
-        return self
-
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        version = self.current()
-        rows = narrow(self._scan(version.folders, version))
-        if len(version.folders) > 1:
-            rows = self._not_rewritten(rows, narrow(self._scan(version.folders[1:], version)))
-        return _live(rows, version)
+        return self._write(self._last_writes(self._scan(changes, version)), [base], version.schema, version.label)
 
-    def _not_rewritten(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
-        same_key = [F.col(name) == F.col(f"_latest_{name}") for name in self.key]
-        is_older = F.coalesce("_version", F.lit(0)) < F.col("_latest__version")
-        return rows.join(latest, [*same_key, is_older], "left_anti")
+    def _last_writes(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _scan(self, folders: list[str], version: Version) -> DataFrame:
         marked = StructType(list(version.schema)).add("_version", "long").add("_removed", "boolean")
         return self.spark.read.schema(marked).parquet(*(self.root / name for name in folders))
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        rows.write.options(**self._options).parquet(self.root / version.folders[-1])
-        self._commit(version)
+    def _write(self, rows: DataFrame, on_top_of: list[str], schema: StructType, label: str | None) -> StoredTable:
+        number, folder = self._begin()
+        rows.write.options(**self._options).parquet(self.root / folder)
+        self._commit(Version(number, [*on_top_of, folder], schema, label))
+        return self
 
 
 def _live(rows: DataFrame, version: Version) -> DataFrame:

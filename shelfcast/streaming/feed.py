@@ -103,14 +103,14 @@ def start_feed_delays(records: DataFrame, output_path: str, interval: str | None
     counts = StoredTable(spark, f"{output_path}/delays", _STORE_ARRIVAL).start_with(count(nothing))
 
     def apply(batch: DataFrame, number: int) -> None:
-        known = seen.read_matching(batch, ["word"])
+        words = batch.groupBy("word").agg(F.bit_or("bit").alias("arrived"))
+        words = materialize(words.join(seen.read_matching(words, ["word"]), "word", "left").fillna(0, "bits"), "words")
         # Records are counted before they are marked as seen, and the label keeps a rerun from counting them again.
         if not counts.is_labelled(f"batch {number}"):
-            new = batch.distinct().join(known, "word", "left").where("coalesce(bits, 0) & bit = 0")
-            added = materialize(count(new), "counts")
+            added = materialize(count(batch.distinct().join(words, "word").where("bits & bit = 0")), "counts")
             both = added.unionByName(counts.read_matching(added, _STORE_ARRIVAL)).groupBy(*_STORE_ARRIVAL)
             totals = both.agg(*(merge(name).alias(name) for name, merge in merges.items()))
             counts.upsert(totals, label=f"batch {number}")
-        seen.upsert(known.union(batch.select("word", "bit")).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+        seen.upsert(words.selectExpr("word", "bits | arrived AS bits"))
 
     return StreamJob(run_batches(records, apply, f"{output_path}/checkpoint", interval), counts)
