@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.daily import plan_day
-from shelfcast.plans.ingest import ingest_lines
+from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.pipeline import Run, forecast_demand, load_history, plan_demand, plan_uploads
 from shelfcast.session import get_session
 from shelfcast.settings import DEFAULTS, choose_settings
@@ -57,7 +57,7 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV files into a typed table, and quarantine what can't be read."""
-    loaded = ingest_lines(read_csv_lines(spark, options.data), options.out)
+    loaded = ingest_folder(spark, options.data, options.out)
     print(f"{loaded.table.read().count()} lines accepted; rejected:")
     loaded.quarantine.read().groupBy("reason").count().orderBy("reason").show()
 

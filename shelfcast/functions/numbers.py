@@ -34,4 +34,5 @@ def mean_absolute(error: Column) -> Column:
 
 
 def root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))
+    """Never below `mean_absolute`, as rounding could make it where all errors are equal."""
+    return F.greatest(F.sqrt(F.avg(error * error)), mean_absolute(error))

@@ -20,7 +20,7 @@ from shelfcast.kernels.segments import (
 
 LEAF = -1
 
-_NODE_FIELDS = ("feature", "threshold", "left_child", "right_child", "value")
+NODE_FIELDS = ("feature", "threshold", "left_child", "right_child", "value")
 _WALKS_PER_BLOCK = 1 << 15
 
 
@@ -39,12 +39,12 @@ class Ensembles:
     @classmethod
     def from_arrow(cls, models: pa.ListArray) -> Ensembles:
         trees = models.flatten()
-        nodes = [numbers_of(trees.field(name)) for name in _NODE_FIELDS]
+        nodes = [numbers_of(trees.field(name)) for name in NODE_FIELDS]
         return cls(sizes_of(models), sizes_of(trees.field("feature")), *nodes)
 
     def to_arrow(self) -> pa.ListArray:
-        nodes = [as_lists(getattr(self, name), self.nodes_per_tree) for name in _NODE_FIELDS]
-        return as_lists(pa.StructArray.from_arrays(nodes, _NODE_FIELDS), self.trees_per_model)
+        nodes = [as_lists(getattr(self, name), self.nodes_per_tree) for name in NODE_FIELDS]
+        return as_lists(pa.StructArray.from_arrays(nodes, NODE_FIELDS), self.trees_per_model)
 
     def leaf_sums(self, inputs: np.ndarray, model: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         """For each row of scaled inputs, the summed leaves of its model's (first `n_trees`) trees."""

@@ -33,9 +33,16 @@ def add_order(rows: DataFrame, economics: Economics = DEFAULTS.economics) -> Dat
 def recommend_orders(
     forecasts: DataFrame, panel: DataFrame, economics: Economics = DEFAULTS.economics, keys: Keys = SERIES
 ) -> DataFrame:
-    """Add its series' current `sigma` and the order to every forecast row. One without a forecast orders 0."""
+    """Add its series' current `sigma` and the order to a forecast with few rows per series and day."""
+    return order_with_sigmas(forecasts, latest_sigma(panel, keys), economics, keys)
+
+
+def order_with_sigmas(
+    forecasts: DataFrame, sigmas: DataFrame, economics: Economics = DEFAULTS.economics, keys: Keys = SERIES
+) -> DataFrame:
+    """Add `sigma` from a `latest_sigma` table and the order to every row. One without a finite forecast orders 0."""
     forecasts = forecasts.withColumn("forecast", finite(F.col("forecast")))
-    return add_order(attach_sigma(forecasts, latest_sigma(panel, keys), keys), economics)
+    return add_order(attach_sigma(forecasts, sigmas, keys), economics)
 
 
 def preview_orders(

@@ -48,6 +48,15 @@ def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column], count: i
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with raw rows, of which one key may hold a large share.
+
+    Joined directly, the aggregate keeps its partitioning, and that stops Spark from splitting the hot key. Once
+    written, it is broadcast if it turns out small, and otherwise takes part in a join whose skew Spark does split.
+    """
+    return materialize(per_key, "lookup")
+
+
 def within_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows dated from the first to the last `date` of `other`.
 

@@ -20,7 +20,7 @@ from shelfcast.functions.csv_fields import (
     split_lines,
     unless_missing,
 )
-from shelfcast.operators.relational import latest_per_key, with_costly_columns
+from shelfcast.operators.relational import as_lookup, latest_per_key, with_costly_columns
 from shelfcast.schema import DRIVERS, EXTRAS, FEATURE_NEEDS, FEATURES, REQUIRED_COLUMNS, SALES_COLUMNS, UPLOAD_SERIES
 
 LINE = ("upload_id", "line_no")
@@ -124,7 +124,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
         digest,
     )
     firsts = uploads.groupBy(digest).agg(F.min("upload_id").alias("first_upload_id"))
-    with_first = described.join(firsts, "digest", "left").drop("digest")
+    with_first = described.join(as_lookup(firsts), "digest", "left").drop("digest")
     return with_first.withColumn("first_upload_id", F.coalesce("first_upload_id", "upload_id"))
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import recent_mean_forecast
 from shelfcast.operators.forecasting import recursive_forecast
-from shelfcast.operators.orders import recommend_orders
+from shelfcast.operators.orders import order_with_sigmas, recommend_orders
 from shelfcast.operators.panel import not_of_series, of_series
+from shelfcast.operators.relational import as_lookup
 from shelfcast.operators.updates import deciding_updates, merged_series
+from shelfcast.operators.volatility import latest_sigma
 from shelfcast.schema import SERIES
 from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, Economics, Settings
@@ -31,8 +33,8 @@ def write_forecast(
 def write_orders(
     forecasts: DataFrame, panel: DataFrame, output_path: str, economics: Economics = DEFAULTS.economics
 ) -> CsvExport:
-    """Write every forecast row with its sigma and order."""
-    orders = recommend_orders(forecasts, panel, economics)
+    """Write every forecast row with its sigma and order, however often a day is repeated."""
+    orders = order_with_sigmas(forecasts, as_lookup(latest_sigma(panel)), economics)
     return CsvExport(panel.sparkSession, f"{output_path}/recommendations").write(orders)
 
 

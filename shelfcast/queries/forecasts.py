@@ -65,7 +65,7 @@ def forecast_with_planned_drivers(spark: SparkSession, data_dir: str) -> DataFra
 
 def forecast_series_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fallback forecast and order for the series that the daily run skips."""
-    return fallback_plan(read_panel(spark, data_dir), read_table(spark, data_dir, "saved_models"))
+    return fallback_plan(read_panel(spark, data_dir), read_current_models(spark, data_dir))
 
 
 def smoothing_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def load_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable lines of all uploaded files as one typed table."""
+    """The readable lines of all uploaded files as one typed table. `ingest_folder` does this for files on disk."""
     return ingest_lines(read_upload_lines(spark, data_dir), scratch_folder(spark, "ingest")).table.read().drop(EXTRAS)
 
 

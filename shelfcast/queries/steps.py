@@ -117,7 +117,7 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the series that have a saved model."""
-    return panel.of_series(read_panel(spark, data_dir), read_table(spark, data_dir, "saved_models"))
+    return panel.of_series(read_panel(spark, data_dir), read_current_models(spark, data_dir))
 
 
 def series_last_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,22 +78,31 @@ def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files of any size, as `operators.uploads` takes them.
+    """The lines of a folder of CSV files, as `operators.uploads` takes them.
 
-    A file's `upload_id` is its name behind its modification time, so that the newer of two files has the higher.
+    A large file is split between tasks. One of zero bytes isn't seen at all.
     """
-    file = F.col("_metadata")
-    upload_id = F.format_string(
-        "%013d_%s_%08x", F.unix_millis(file.file_modification_time), file.file_name, F.crc32(file.file_path)
-    )
     raw_line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
-    lines = spark.read.text(path, lineSep="\n").select(upload_id.alias("upload_id"), raw_line, *_place())
+    lines = spark.read.text(path, lineSep="\n").select(_upload_id(), raw_line, *_place())
     lines = _number_rows(lines, "line_no", within=["_file"])
     headers = lines.where(F.col("line_no") == 1).select("upload_id", split_header(F.col("raw_line")).alias("header"))
     layouts = headers.select("upload_id", layout_of(F.col("header")).alias("layout"))
     return lines.join(materialize(layouts, "layouts"), "upload_id")
 
 
+def watch_csv_folder(spark: SparkSession, path: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A stream of the files that arrive in a folder, each whole as `content` under its `upload_id`."""
+    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, wholetext=True)
+    return files.select(_upload_id(), F.col("value").alias("content"))
+
+
+def _upload_id() -> Column:
+    """A file's name behind its modification time, so that the newer of two files has the higher id."""
+    file = F.col("_metadata")
+    parts = F.unix_millis(file.file_modification_time), file.file_name, F.crc32(file.file_path)
+    return F.format_string("%013d_%s_%08x", *parts).alias("upload_id")
+
+
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Each distinct header with its files. This takes one row per file, no more than Spark's own file listing."""
     lines = spark.read.text(path).select("value", *_place())

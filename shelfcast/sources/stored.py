@@ -60,7 +60,7 @@ class StoredTable(VersionedOutput):
         """Drop the stored rows of all keys in `rows` or `removed`, and add `rows`, in one step.
 
         `removed` is a table of keys, or a condition that marks some of `rows` as removals. The table keeps its
-        columns; those that `rows` lack are null.
+        columns and their types; those that `rows` lack are null.
         """
         if not self.key:
             raise ValueError("a table without a key can only be replaced")
@@ -72,8 +72,9 @@ class StoredTable(VersionedOutput):
             rows = rows.unionByName(removals, allowMissingColumns=True)
         elif removed is not None:
             rows = rows.withColumn("_removed", F.when(removed, True))
-        kept = [name for name in (*version.schema.names, "_removed") if name in rows.columns]
-        changes = rows.select(*kept, F.lit(version.number + 1).cast("long").alias("_version"))
+        rows = rows.withColumn("_version", F.lit(version.number + 1))
+        kept = [field for field in _with_markers(version.schema) if field.name in rows.columns]
+        changes = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in kept))
         return self._write(changes, version.folders, version.schema, label)
 
     def compact(self) -> StoredTable:
@@ -91,8 +92,7 @@ class StoredTable(VersionedOutput):
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _scan(self, folders: list[str], version: Version) -> DataFrame:
-        marked = StructType(list(version.schema)).add("_version", "long").add("_removed", "boolean")
-        return self.spark.read.schema(marked).parquet(*(self.root / name for name in folders))
+        return self.spark.read.schema(_with_markers(version.schema)).parquet(*(self.root / name for name in folders))
 
     def _write(self, rows: DataFrame, on_top_of: list[str], schema: StructType, label: str | None) -> StoredTable:
         number, folder = self._begin()
@@ -101,5 +101,10 @@ class StoredTable(VersionedOutput):
         return self
 
 
+def _with_markers(schema: StructType) -> StructType:
+    """The columns of a change folder. The base lacks the two markers, which are therefore null in its rows."""
+    return StructType(list(schema)).add("_version", "long").add("_removed", "boolean")
+
+
 def _live(rows: DataFrame, version: Version) -> DataFrame:
     return rows.where(F.col("_removed").isNull()).select(*version.schema.names)

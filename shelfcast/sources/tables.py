@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.issues import issued_forecasts, standing_forecasts
 from shelfcast.operators.models import current_models
 from shelfcast.operators.panel import build_panel
-from shelfcast.operators.uploads import lines_of
+from shelfcast.operators.uploads import LINE, lines_of
 from shelfcast.session import spread
 
 # Columns of the transaction table, under the names that the library uses.
@@ -55,7 +55,7 @@ def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploads. Parsing is heavy for its bytes, so a table of few files is spread over the cores."""
     uploads = read_table(spark, data_dir, "sales_uploads")
     is_bunched = len(uploads.inputFiles()) < spark.sparkContext.defaultParallelism
-    return lines_of(spread(uploads, ["upload_id"]) if is_bunched else uploads)
+    return spread(lines_of(uploads), LINE) if is_bunched else lines_of(uploads)
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.issues import ISSUE, standing_forecasts, usable_forecasts
-from shelfcast.operators.orders import add_order
+from shelfcast.operators.orders import order_with_sigmas
 from shelfcast.operators.relational import latest_per_key, union_all
 from shelfcast.operators.scoring import error_of
 from shelfcast.operators.updates import keyed_updates
-from shelfcast.operators.volatility import attach_sigma, latest_sigma
+from shelfcast.operators.volatility import latest_sigma
 from shelfcast.schema import DAY, SERIES
 from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, Economics
@@ -30,7 +30,7 @@ def start_ordering(
     standing = standing_forecasts(forecasts).select("date", *SERIES, "forecast_id", "issued_on", "forecast")
 
     def order_for(batch: DataFrame) -> DataFrame:
-        return add_order(attach_sigma(batch, sigmas), economics)
+        return order_with_sigmas(batch, sigmas, economics)
 
     table = StoredTable(panel.sparkSession, f"{output_path}/recommendations", DAY)
     table.start_with(order_for(no_rows(standing)))

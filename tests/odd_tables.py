@@ -17,7 +17,7 @@ from tests.builders import INFINITY, NAN, day, leaf, model, sale, series, stump
 
 AWKWARD_KEYS = (" padded ", " ", 'say "hi", twice', "two\nlines", "cr\rlf\r\n", "NA", "null", "007", "7", "#1", "a\\b")
 # By code point the first sorts before the second; in UTF-16 it is the other way round.
-AWKWARD_KEYS += ("Ａ", "\U0001f34e")
+AWKWARD_KEYS += ("\uff21", "\U0001f34e")
 
 _FIRST_ID = 10**12
 _ID_COLUMNS = {
@@ -37,12 +37,13 @@ _FILES = (
     None,
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\ndate,store_id,sku_id,sales\n2023-01-01,s,k,1",
     "date,store_id,sku_id,sales",
     'date,store_id,sku_id,"sales\n2023-01-01,s,k,1',
     "date, store_id,sku_id,sales\n2023-01-01,s,k,1",
-    '﻿"sales",sales,note,note,,date,sku_id,store_id\r\n\r\n1,x,a,b,c,2023-01-01,007,s\r\n2,x,,,,2023-01-01,7,s\r\n',
+    '\ufeff"sales",sales,note,note,,date,sku_id,store_id\r\n\r\n'
+    "1,x,a,b,c,2023-01-01,007,s\r\n2,x,,,,2023-01-01,7,s\r\n",
     "date,store_id,sku_id,sales,price,on_promo,holiday\n"
     '2023-01-01,s,"a ""b"", c",-1.5,NaN,1.0,-0\n'
     '2023-01-01,s,12" pan,+.5,n/a,,NULL\n'
@@ -94,11 +95,7 @@ def _odd_rows(draw: random.Random) -> dict[str, list[dict]]:
             for _ in range(60)
         ],
         "cost_scenarios": [{"scenario_name": "odd"} | _costs(draw, [0.0, -1.0, 3.0]) for _ in range(4)],
-        "lineitem": [
-            {"l_suppkey": draw.choice([-1, 7, None]), "l_partkey": 1, "l_shipdate": draw.choice(arrivals)["received_at"]}
-            | {name: draw.choice([2.0, 0.0, -3.0, NAN, None]) for name in ("l_quantity", "l_extendedprice", "l_discount")}
-            for _ in range(40)
-        ],
+        "lineitem": [_order_line(draw, draw.choice(arrivals)["received_at"]) for _ in range(40)],
     }
 
 
@@ -107,7 +104,8 @@ def _sales(draw: random.Random) -> list[dict]:
         return [level + draw.randint(-25, 25) + draw.choice([0, 0.125]) for _ in range(length)]
 
     rows = [row for sku in (*AWKWARD_KEYS, "k") for row in series(noisy(100), sku_id=sku)]
-    rows += series(noisy(86), store_id="short") + series(noisy(87), store_id="just") + series(noisy(40), 9, store_id="t")
+    rows += series(noisy(86), store_id="short") + series(noisy(87), store_id="just")
+    rows += series(noisy(40), every=9, store_id="t")
     rows += series([0.1] * 100, sku_id="constant") + series([0.0] * 100, sku_id="zero")
     rows += series([None, NAN, INFINITY], sku_id="blank") + series([5], sku_id="single", price=None)
     rows += series([None, *noisy(60), NAN, *noisy(28), -INFINITY, *noisy(8), None], sku_id="holes")
@@ -128,7 +126,7 @@ def _updates(draw: random.Random, skus: list[str]) -> list[dict]:
 
 def _models(draw: random.Random, skus: list[str]) -> list[dict]:
     def random_model(sku: str) -> dict:
-        trees = [stump(draw.randrange(17), draw.uniform(0, 12), draw.uniform(-9, 9), draw.uniform(-9, 9)) for _ in "abcdefgh"]
+        trees = [stump(draw.randrange(17), draw.uniform(0, 12), draw.gauss(0, 5), draw.gauss(0, 5)) for _ in range(8)]
         return model(draw.sample(FEATURES, 17), *trees, sku_id=sku, scale=[2.0] * 17, base_score=5.0)
 
     return [*map(random_model, skus[2:] * 2), model(FEATURES, leaf(-1.0), leaf(0.5), sku_id="7")]
@@ -143,5 +141,11 @@ def _forecasts(draw: random.Random, skus: list[str]) -> list[dict]:
     return rows + [rows[0] | missing for missing in _UNKEYED]
 
 
+def _order_line(draw: random.Random, shipped_at: datetime) -> dict:
+    amounts = ("l_quantity", "l_extendedprice", "l_discount")
+    keys = {"l_suppkey": draw.choice([-1, 7, None]), "l_partkey": 1, "l_shipdate": shipped_at}
+    return keys | {name: draw.choice([2.0, 0.0, -3.0, NAN, None]) for name in amounts}
+
+
 def _costs(draw: random.Random, values: list[float | None]) -> dict:
     return {name: draw.choice(values) for name in ("unit_cost", "unit_price", "holding_cost", "stockout_cost")}

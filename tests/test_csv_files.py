@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,6 @@ from shelfcast.session import default_settings
 from shelfcast.sources.csv_files import CsvExport, read_csv_lines, read_sales_csv
 from shelfcast.sources.tables import read_table
 from tests.builders import column, day, keyed, panel_of, sale, table
-from tests.compare import assert_same_rows
 from tests.odd_tables import AWKWARD_KEYS
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
@@ -34,7 +34,7 @@ def folder_of(parent: Path, files: dict[str, str]) -> str:
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "a b+[1].csv": "﻿date,store_id,sku_id,sales,on_promo,price\r\n2023-01-01,1,007,5,1.0,2.5\r\n",
+        "a b+[1].csv": "\ufeffdate,store_id,sku_id,sales,on_promo,price\r\n2023-01-01,1,007,5,1.0,2.5\r\n",
         "b.csv": 'price,note,sku_id,store_id,sales,date\n3,"x, y",7,1,NA,2023-01-01\n',
     }
     rows = keyed(read_sales_csv(spark, folder_of(tmp_path, files)), "sku_id")
@@ -67,7 +67,7 @@ def test_an_export_loses_nothing(spark, out):
     values = [1 / 3, -1e-300, 1e300, None]
     rows = [sale(1, value, sku_id=key, holiday=None) for key in (*AWKWARD_KEYS, "", '"', None) for value in values]
     written = panel_of(spark, rows)
-    assert sorted(map(repr, CsvExport(spark, out).write(written).read().collect())) == sorted(map(repr, written.collect()))
+    assert Counter(CsvExport(spark, out).write(written).read().collect()) == Counter(written.collect())
 
 
 def test_an_export_replaces_the_last_one_and_keeps_its_columns_when_empty(spark, out):
@@ -92,7 +92,7 @@ def test_the_sorted_export_is_in_order_across_files_for_any_reader(spark, demo_p
 
 def test_a_folder_of_files_is_ingested_like_a_table_of_them(spark, odd_data_dir, tmp_path, out):
     uploads = read_table(spark, odd_data_dir, "sales_uploads").where("length(content) > 1")
-    folder = folder_of(tmp_path, {f"{row.upload_id}_.csv": row.content for row in uploads.orderBy("upload_id").collect()})
+    folder = folder_of(tmp_path, {f"{row.upload_id}_.csv": row.content for row in sorted(uploads.collect())})
     with default_settings(spark, TINY_SPLITS):
         lines = read_csv_lines(spark, folder)
     for from_folder, from_table in zip(ingest_lines(lines, f"{out}/a"), ingest_lines(lines_of(uploads), f"{out}/b")):
@@ -103,4 +103,5 @@ def test_a_folder_of_files_is_ingested_like_a_table_of_them(spark, odd_data_dir,
 def test_unknown_columns_are_carried_along(spark, out):
     content = "note,date,store_id,till,sku_id,sales,note\nhello,2023-01-01,s,NA,k,1,ignored"
     loaded = ingest_lines(lines_of(table(spark, "upload_id bigint, content string", [(1, content)])), out)
-    assert loaded.table.read().collect() == [(1, 2, day(1), "s", "k", 1, None, None, None, {"note": "hello", "till": None})]
+    extras = {"note": "hello", "till": None}
+    assert loaded.table.read().collect() == [(1, 2, day(1), "s", "k", 1, None, None, None, extras)]

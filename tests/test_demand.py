@@ -42,7 +42,8 @@ def test_demand_quantiles_are_close_in_rank(spark, data_dir):
 
 
 def test_error_quantiles_are_close_in_rank(spark, odd_data_dir):
-    exact = fetch(odd_data_dir, f"SELECT store_id, lead_days, list(error) FROM ({definition('forecast_pairs')}) GROUP BY ALL")
+    pairs = definition("forecast_pairs")
+    exact = fetch(odd_data_dir, f"SELECT store_id, lead_days, list(error) FROM ({pairs}) GROUP BY ALL")
     assert_close_in_rank(accuracy.approx_error_quantiles(spark, odd_data_dir), exact, [0.05, 0.5, 0.95])
 
 

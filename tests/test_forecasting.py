@@ -9,7 +9,22 @@ from shelfcast.operators.training import train_models
 from shelfcast.plans.daily import fallback_plan, model_plan
 from shelfcast.schema import DAY, DRIVERS, SERIES
 from shelfcast.session import materialize
-from tests.builders import MODELS, PANEL, QUICK, RAMP, column, day, keyed, model, panel_of, sale, series, stump, table, walk
+from tests.builders import (
+    MODELS,
+    PANEL,
+    QUICK,
+    RAMP,
+    column,
+    day,
+    keyed,
+    model,
+    panel_of,
+    sale,
+    series,
+    stump,
+    table,
+    walk,
+)
 from tests.compare import assert_same_rows
 
 SEESAW = model(["sales_lag_1"], stump(0, 30, below=50, otherwise=-5))
@@ -70,7 +85,8 @@ def test_the_recursion_sees_the_same_features_as_the_feature_table(demo_panel, t
     days = add_features(fed_back).where("step > 0").collect()
     models = keyed(trained, *SERIES)
     assert len(days) == 6 * 35
-    assert [row.forecast for row in days] == pytest.approx([walk(models[row.store_id, row.sku_id], row) for row in days])
+    for row in days:
+        assert row.forecast == pytest.approx(walk(models[row.store_id, row.sku_id], row))
 
 
 def test_a_shorter_horizon_gives_the_same_first_days(demo_panel, trained):
@@ -79,8 +95,9 @@ def test_a_shorter_horizon_gives_the_same_first_days(demo_panel, trained):
 
 
 def test_contributions_add_up_to_the_change(demo_panel, trained):
-    totals = explain_next_day(demo_panel, trained).groupBy(*SERIES, "forecast", "baseline_prediction").sum("contribution")
-    assert [row[-1] - row.forecast + row.baseline_prediction for row in totals.collect()] == pytest.approx([0] * 6, abs=1e-7)
+    change = F.col("forecast") - F.col("baseline_prediction")
+    totals = explain_next_day(demo_panel, trained).groupBy(*SERIES, change).sum("contribution").collect()
+    assert len(totals) == 6 and all(row[-1] == pytest.approx(row[-2]) for row in totals)
 
 
 def test_model_and_fallback_plans_cover_every_series_once(demo_panel, trained):

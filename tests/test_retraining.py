@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shelfcast.plans.retraining import import_models, resume_training, retrain_a
 from shelfcast.queries import models as model_queries
 from shelfcast.queries.training import train_and_evaluate
 from shelfcast.schema import SERIES
+from shelfcast.sources.model_store import load_model
 from shelfcast.sources.tables import read_current_models, read_table
 from tests.builders import MODELS, QUICK, keyed, leaf, model, panel_of, series, stump, table
 from tests.compare import assert_same_rows
@@ -32,7 +35,9 @@ def store(spark, out):
 def test_compacting_keeps_current_models_whole_however_often(spark, small_data_dir, out):
     once = import_models(read_table(spark, small_data_dir, "saved_models"), out)
     twice = import_models(once.read(), out)
-    assert contents(twice.read()) == contents(read_current_models(spark, small_data_dir))
+    current = contents(read_current_models(spark, small_data_dir))
+    assert contents(twice.read()) == current
+    assert contents(load_model(twice, *min(current))) == {min(current): current[min(current)]}
 
 
 def test_retraining_keeps_skipped_models_and_gives_the_same_ones_twice(spark, demo_panel, store):
@@ -45,7 +50,8 @@ def test_retraining_keeps_skipped_models_and_gives_the_same_ones_twice(spark, de
     assert recursive_forecast(with_orphan, store.read(), 1).where("forecast > 0").count() == 7
 
 
-def test_a_restart_fits_only_what_the_stopped_run_had_not_saved(demo_panel, store, monkeypatch):
+def test_a_restart_fits_only_what_the_stopped_run_had_not_saved(demo_panel, store, tmp_path, monkeypatch):
+    resume = partial(resume_training, demo_panel, store, str(tmp_path), "run", QUICK)
     waves = []
 
     def stop_in_second_wave(panel, settings):
@@ -56,15 +62,15 @@ def test_a_restart_fits_only_what_the_stopped_run_had_not_saved(demo_panel, stor
 
     monkeypatch.setattr(retraining, "train_models", stop_in_second_wave)
     with pytest.raises(KeyboardInterrupt):
-        resume_training(demo_panel, store, "run", QUICK, n_waves=2)
+        resume(n_waves=2)
     assert waves[0] and store.read().count() == 2 + len(waves[0])
 
-    report = resume_training(demo_panel, store, "run", QUICK)
+    report = resume().read()
     assert waves[2:] == [waves[1]]
     assert report.where("reused").select(*SERIES, "n_trees").collect() == [("1", "1", 1)]
     unbroken = training_metrics(train_models(demo_panel, QUICK)).where("store_id <> '1' OR sku_id <> '1'")
     assert_same_rows(report.where("NOT reused").select(*SERIES, "mae", "rmse", "n_test"), unbroken.drop("n_train"))
-    assert_same_rows(resume_training(demo_panel, store, "run", QUICK), report)
+    assert_same_rows(resume().read(), report)
 
 
 def test_only_degraded_models_are_retrained_and_only_better_ones_promoted(spark, out):
@@ -73,7 +79,8 @@ def test_only_degraded_models_are_retrained_and_only_better_ones_promoted(spark,
     trees = {"good": stump(0, 0.5, 10, 50), "poor": leaf(500), "shifted": leaf(40)}
     saved = [model(["is_weekend"], tree, sku_id=sku) for sku, tree in trees.items()]
     store = import_models(table(spark, MODELS, saved), out)
-    report = retrain_degraded(panel_of(spark, *(series(sales, sku_id=sku) for sku, sales in histories.items())), store, QUICK)
+    panel = panel_of(spark, *(series(sales, sku_id=sku) for sku, sales in histories.items()))
+    report = retrain_degraded(panel, store, QUICK)
     assert_same_rows(
         report.select("sku_id", "retrained", F.isnotnull("new_mae"), "promoted"),
         [("good", False, False, False), ("poor", True, True, True), ("shifted", True, True, False)],

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.dataset import scale_features, training_rows
 from shelfcast.operators.forecasting import forecast_from_origins
-from shelfcast.operators.relational import as_of_join, with_total_before
+from shelfcast.operators.relational import as_lookup, as_of_join, with_total_before
 from shelfcast.operators.training import train_models, train_with_origins
-from shelfcast.operators.uploads import accepted_lines, check_lines
-from shelfcast.operators.volatility import latest_sigma
+from shelfcast.operators.uploads import check_lines, lines_of
+from shelfcast.operators.volatility import attach_sigma, latest_sigma
 from shelfcast.queries import accuracy, orders
 from shelfcast.session import default_settings, materialize
-from shelfcast.sources.tables import read_panel, read_upload_lines
+from shelfcast.sources.tables import read_panel, read_table
 from tests.builders import QUICK, column, day, table
 
 
@@ -39,13 +39,31 @@ def test_repeats_are_reduced_before_the_first_shuffle_and_series_work_shares_one
     assert shuffles(plan) == 2 and plan.index("partial_max_by") < plan.index("hashpartitioning")
 
 
+def test_features_and_holdout_split_share_one_sort(spark, data_dir, plan_of):
+    assert len(re.findall(r"\) Sort\b", plan_of(training_rows(read_panel(spark, data_dir))))) == 1
+
+
+def test_a_hot_series_is_split_between_tasks_when_its_sigma_cannot_be_broadcast(spark, demo_panel, plan_of):
+    forecasts = spark.range(200_000).selectExpr("'1' store_id", "string(if(id % 2 = 0, 1, id % 999)) sku_id", "id")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, as_if_large):
+        joined = attach_sigma(forecasts, as_lookup(latest_sigma(demo_panel)))
+        assert len(joined.toArrow()) == 200_000 and "skew=true" in plan_of(joined)
+
+
 def test_sigma_reads_no_drivers(spark, data_dir, plan_of):
     (columns,) = re.findall(r"ReadSchema: (.*)", plan_of(latest_sigma(read_panel(spark, data_dir))))
     assert "sales" in columns and "price" not in columns
 
 
 def test_a_preview_reads_only_the_history_of_its_own_series(spark, data_dir, plan_of):
-    assert re.search(r"PushedFilters: .*(In|EqualTo)\(sku_id,\s*[^)\s]", plan_of(orders.preview_recommendations(spark, data_dir)))
+    plan = plan_of(orders.preview_recommendations(spark, data_dir))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(sku_id,\s*[^)\s]", plan)
 
 
 def test_a_ranking_per_store_is_cut_before_its_shuffle(spark, data_dir, plan_of):
@@ -53,7 +71,7 @@ def test_a_ranking_per_store_is_cut_before_its_shuffle(spark, data_dir, plan_of)
 
 
 def test_checking_uploads_and_forecasting_from_fresh_models_shuffle_nothing(spark, data_dir, demo_panel, plan_of):
-    assert shuffles(plan_of(accepted_lines(check_lines(read_upload_lines(spark, data_dir))))) == 0
+    assert shuffles(plan_of(check_lines(lines_of(read_table(spark, data_dir, "sales_uploads"))))) == 0
     models = materialize(train_with_origins(demo_panel, QUICK), "models")
     assert shuffles(plan_of(forecast_from_origins(models))) == 0
 
@@ -70,5 +88,6 @@ def test_running_totals_carry_over_from_range_to_range(spark, plan_of):
 
 def test_an_as_of_join_takes_the_latest_entry_up_to_and_on_the_day(spark):
     rows = table(spark, "key string, date date", [("a", day(number)) for number in (1, 2, 4, 5, 5, 9)])
-    timeline = table(spark, "key string, since date, value int", [("a", day(2), 1), ("a", day(5), None), ("b", day(1), 3)])
+    entries = [("a", day(2), 1), ("a", day(5), None), ("b", day(1), 3)]
+    timeline = table(spark, "key string, since date, value int", entries)
     assert column(as_of_join(rows, timeline, ["key"], "date", "since"), "value") == [None, 1, 1, None, None, None]

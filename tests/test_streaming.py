@@ -10,6 +10,7 @@ import pytest
 from shelfcast.operators.orders import ORDER
 from shelfcast.plans.daily import model_plan
 from shelfcast.plans.retraining import import_models
+from shelfcast.sources.csv_files import watch_csv_folder
 from shelfcast.streaming.feed import start_feed_delays, start_next_day_features, start_weekly_totals
 from shelfcast.streaming.forecasts import start_error_tracking, start_ordering
 from shelfcast.streaming.retraining import start_continuous_planning
@@ -57,6 +58,15 @@ def test_an_older_file_arriving_late_overwrites_nothing_and_is_quarantined_once(
     assert_same_rows(quarantine, [(2, 4, "field_count", "nonsense"), (3, 1, "header", "")])
 
 
+def test_files_dropped_into_a_folder_are_ingested_and_the_newer_wins(spark, tmp_path, out):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, sales in (("b.csv", 1), ("a.csv", 2)):
+        (folder / name).write_text(f"\ufeffsales,date,store_id,sku_id\r\n{sales},2023-01-01,s,k\r\n", encoding="utf-8")
+        days, quarantine = (job.result() for job in start_upload_ingest(watch_csv_folder(spark, str(folder)), out))
+        assert days.select("sales", "line_no").collect() == [(sales, 2)] and quarantine.isEmpty()
+
+
 def test_a_late_lower_update_revives_no_withdrawn_day(spark, inbox, out):
     updates, panel = inbox(UPDATES), panel_of(spark, series([1, 2]))
     updates.deliver(sale(1, None, update_id=5, withdrawn=True), sale(3, 30, update_id=6))

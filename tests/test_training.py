@@ -120,12 +120,14 @@ def test_holdout_sales_never_affect_tuning(demo_panel, spoiled_holdout):
 
 def test_the_pooled_model_beats_both_naive_forecasts(spark, data_dir, rows):
     holdout = matched(training.fit_pooled_model(spark, data_dir), rows[rows.is_test])
-    assert total_error(holdout, "prediction") < min(total_error(holdout, name) for name in ("sales_lag_7", "train_mean"))
+    for naive in ("sales_lag_7", "train_mean"):
+        assert total_error(holdout, "prediction") < total_error(holdout, naive)
 
 
 def test_learned_orders_cover_demand_for_less_than_a_fixed_quantile(spark, data_dir, rows):
-    fixed = rows[~rows.is_test].groupby(KEYS).sales.agg(lambda sales: sorted(sales)[math.ceil(len(sales) * 10 / 11) - 1])
-    holdout = matched(training.learn_order_quantile(spark, data_dir), rows[rows.is_test]).join(fixed.rename("fixed"), KEYS)
+    known = rows[~rows.is_test].groupby(KEYS).sales
+    fixed = known.agg(lambda sales: sorted(sales)[math.ceil(len(sales) * 10 / 11) - 1]).rename("fixed")
+    holdout = matched(training.learn_order_quantile(spark, data_dir), rows[rows.is_test]).join(fixed, KEYS)
 
     def cost(orders) -> float:
         return (5 * (holdout.sales - orders).clip(lower=0) + 0.5 * (orders - holdout.sales).clip(lower=0)).sum()
