@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. `inputFiles` would fetch each of their names from the JVM."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:
@@ -18,6 +23,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._glob(pattern)]
 
@@ -44,7 +52,7 @@ class Folder:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self._files.exists(self._entry(name)) or not self._files.rename(draft, self._entry(name)):
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(self / name)
 
     def _entry(self, name: str):

@@ -21,8 +21,7 @@ def so_far(keys: Keys = SERIES) -> WindowSpec:
 
 def has_keys() -> Column:
     """True for a row that names its store, SKU and date; false, never null, for any other."""
-    named = [F.col(name).isNotNull() & (F.col(name) != "") for name in SERIES]
-    return named[0] & named[1] & F.col("date").isNotNull()
+    return F.expr("date IS NOT NULL AND " + " AND ".join(f"{key} IS NOT NULL AND {key} <> ''" for key in SERIES))
 
 
 def normalize_keys(rows: DataFrame) -> DataFrame:
@@ -33,13 +32,13 @@ def normalize_keys(rows: DataFrame) -> DataFrame:
 def conform_sales(records: DataFrame) -> DataFrame:
     """Give the sales columns their types and turn non-finite numbers into nulls. Other columns pass through."""
     require_columns(records.columns, REQUIRED_COLUMNS, "the sales table")
-    return records.withColumns(
-        {
-            name: (finite(F.col(name)) if kind in ("double", "float") else F.col(name)).cast(SALES_TYPES[name])
-            for name, kind in records.dtypes
-            if name in SALES_TYPES
-        }
-    )
+    conformed = {}
+    for name, kind in records.dtypes:
+        if name in SALES_TYPES and kind in ("double", "float"):
+            conformed[name] = finite(F.col(name)).cast(SALES_TYPES[name])
+        elif kind != SALES_TYPES.get(name, kind):
+            conformed[name] = F.col(name).cast(SALES_TYPES[name])
+    return records.withColumns(conformed)
 
 
 def sales_columns(rows: DataFrame) -> list[str]:

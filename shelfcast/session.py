@@ -9,30 +9,38 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.files import TemporaryFolder
+from shelfcast.files import TemporaryFolder, file_count
 from shelfcast.schema import SERIES, Keys
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def get_session(app_name: str = "shelfcast") -> SparkSession:
     """The running session, or a new one that takes master, memory and folders from spark-submit."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         # Noting the Python line behind every column expression doubles the time it takes to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    _set_unless_chosen(spark, single_machine_defaults(spark))
+    return spark
+
+
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """Spark's 200 shuffle partitions are meant for a cluster. One machine is faster with one per core."""
+    return {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach. It lasts as long as the application or its `scratch_scope`."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = TemporaryFolder(spark, shared, f"shelfcast-{purpose}")
@@ -63,24 +71,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give Spark settings a value unless the user has chosen one."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    added = _set_unless_chosen(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in added:
             spark.conf.unset(name)
 
 
-def task_count(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def spread(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
     """Partition by `keys` over all cores ahead of work that is heavy for its size.
 
-    Adaptive execution sizes tasks by bytes and would pack hours of model fitting into a few of them.
-    Windows and aggregations on the same keys reuse this shuffle instead of making their own.
+    Adaptive execution sizes tasks by bytes and would pack hours of model fitting into a few of them. An input of
+    many files gets a task for each, up to the number of shuffle partitions. Windows and aggregations on the same
+    keys reuse this shuffle instead of making their own.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    by_size = min(file_count(rows), int(spark.conf.get(_PARTITIONS_SETTING)))
+    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.relational import within_dates_of
 from shelfcast.schema import Keys
 from shelfcast.sources.versions import Version, VersionedOutput
 
@@ -37,9 +38,16 @@ class StoredTable(VersionedOutput):
         return _live(rows, version)
 
     def read_matching(self, others: DataFrame, on: Keys) -> DataFrame:
-        """The rows that agree with some row of `others` in the key columns `on`. The rest is dropped first."""
+        """The rows that agree with some row of `others` in the key columns `on`.
+
+        The rest is dropped first, and files outside the range of a date among those columns aren't read.
+        """
         version = self.current()
-        matching = self._scan(version.folders, version).join(others.select(*on).distinct(), list(on), "left_semi")
+        rows = self._scan(version.folders, version)
+        for name, kind in rows.dtypes:
+            if name in on and kind == "date":
+                rows = within_dates_of(rows, others, name)
+        matching = rows.join(others.select(*on).distinct(), list(on), "left_semi")
         return _live(self._last_writes(matching), version)
 
     def last_written(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.files import file_count
 from shelfcast.operators.issues import issued_forecasts, standing_forecasts
 from shelfcast.operators.models import current_models
 from shelfcast.operators.panel import build_panel
@@ -54,7 +55,7 @@ def read_standing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploads. Parsing is heavy for its bytes, so a table of few files is spread over the cores."""
     uploads = read_table(spark, data_dir, "sales_uploads")
-    is_bunched = len(uploads.inputFiles()) < spark.sparkContext.defaultParallelism
+    is_bunched = file_count(uploads) < spark.sparkContext.defaultParallelism
     return spread(lines_of(uploads), LINE) if is_bunched else lines_of(uploads)
 
 

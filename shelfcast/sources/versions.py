@@ -32,6 +32,7 @@ class VersionedOutput:
         self.spark = spark
         self.root = Folder(spark, path)
         self._records = Folder(spark, self.root / "_versions")
+        self._number_seen = 0
 
     def exists(self) -> bool:
         return self._last_number() > 0
@@ -44,7 +45,7 @@ class VersionedOutput:
         number = self._last_number()
         if not number:
             raise FileNotFoundError(f"no finished output in {self.root.path}")
-        record = json.loads(self._records.read_text(f"{number:010d}.json"))
+        record = json.loads(self._records.read_text(_record_name(number)))
         return Version(number, record["folders"], StructType.fromJson(record["schema"]), record["label"])
 
     def superseded_folders(self) -> list[str]:
@@ -63,8 +64,16 @@ class VersionedOutput:
 
     def _commit(self, version: Version) -> None:
         record = {"folders": version.folders, "label": version.label, "schema": version.schema.jsonValue()}
-        self._records.create_text(f"{version.number:010d}.json", json.dumps(record))
+        self._records.create_text(_record_name(version.number), json.dumps(record))
 
     def _last_number(self) -> int:
-        name = self._records.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """A stream leaves a record per batch, so they are listed once and from then on only followed."""
+        if not self._number_seen:
+            self._number_seen = int((self._records.last_name("*.json") or "0").removesuffix(".json"))
+        while self._records.has(_record_name(self._number_seen + 1)):
+            self._number_seen += 1
+        return self._number_seen
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

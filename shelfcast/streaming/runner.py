@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import default_settings, scratch_folder, scratch_scope
+from shelfcast.files import file_count
+from shelfcast.session import default_settings, scratch_folder, scratch_scope, single_machine_defaults
 from shelfcast.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
@@ -51,7 +52,7 @@ def run_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
-    with default_settings(changes.sparkSession, _STATE_STORE):
+    with default_settings(changes.sparkSession, _STATE_STORE | single_machine_defaults(changes.sparkSession)):
         return writer.start(checkpointLocation=checkpoint_path)
 
 
@@ -66,10 +67,10 @@ def replay(spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES) -> D
     A table of many files is read where it is. One of too few is first copied into smaller files.
     """
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < n_batches:
+    if file_count(table) < n_batches:
         path = f"{scratch_folder(spark, 'replay')}/files"
         rows_per_file = math.ceil(table.count() / (n_batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    files_per_batch = math.ceil(file_count(table) / n_batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
