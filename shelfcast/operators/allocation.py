@@ -62,8 +62,11 @@ def _open_pools(claims: DataFrame, share: Fraction, *aggregates: Column) -> Data
 def _allocate_in_rows(claims: DataFrame, share: Fraction) -> DataFrame:
     supply, widest = F.col("supply"), F.col("bracket")
 
-    def demand_up_to(cutoff: Column, then: Callable[[Column], Column]) -> Column:
-        return F.aggregate("stores", F.lit(0.0), lambda total, store: total + _units_up_to(cutoff, store.claim), then)
+    def demand_up_to(cutoff: Column) -> Column:
+        def total_for(limit: Column) -> Column:
+            return F.aggregate("claims", F.lit(0.0), lambda total, claim: total + _units_below(limit, claim))
+
+        return _once(_score_limit(cutoff), total_for)
 
     def halve(bracket: Column, _: Column) -> Column:
         middle = _point(bracket, 0.5)
@@ -73,13 +76,14 @@ def _allocate_in_rows(claims: DataFrame, share: Fraction) -> DataFrame:
             low = F.when(demand <= supply, middle).otherwise(bracket.low)
             return _bracket(low, F.when(demand >= supply, middle).otherwise(bracket.high))
 
-        return F.when(bracket.low < bracket.high, demand_up_to(middle, half_for)).otherwise(bracket)
+        return F.when(bracket.low < bracket.high, _once(demand_up_to(middle), half_for)).otherwise(bracket)
 
+    lists = F.collect_list("claim").alias("claims"), F.collect_list(F.struct("store_id", "claim")).alias("stores")
     halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(widest.high - widest.low, F.lit(1)))))
     stores = (
-        _open_pools(spread(claims, _POOL), share, F.collect_list(F.struct("store_id", "claim")).alias("stores"))
+        _open_pools(spread(claims, _POOL), share, *lists)
         .withColumn("bracket", F.aggregate(halvings, widest, halve))
-        .withColumn("spare", demand_up_to(F.col("bracket.low"), lambda demand: supply - demand))
+        .withColumn("spare", supply - demand_up_to(F.col("bracket.low")))
         .select(*_POOL, "bracket", "spare", F.inline("stores"))
     )
     by_store = Window.partitionBy(*_POOL).orderBy("store_id")
@@ -125,8 +129,15 @@ def _settle(stores: DataFrame) -> DataFrame:
 
 def _units_up_to(cutoff: Column, claim: Column) -> Column:
     """How many of a store's units have a score that rounds to the cutoff or less."""
-    reach = claim.forecast + claim.sigma * ((cutoff + 0.5) * _TICK)
-    return F.greatest(F.lit(0.0), F.least(_round_down(reach), claim.units))
+    return _units_below(_score_limit(cutoff), claim)
+
+
+def _score_limit(cutoff: Column) -> Column:
+    return (cutoff + 0.5) * _TICK
+
+
+def _units_below(limit: Column, claim: Column) -> Column:
+    return F.greatest(F.lit(0.0), F.least(_round_down(claim.forecast + claim.sigma * limit), claim.units))
 
 
 def _tied_units() -> Column:
@@ -143,3 +154,8 @@ def _point(bracket: Column, fraction: Column | float) -> Column:
 
 def _round_down(value: Column) -> Column:
     return F.floor(value).cast("double")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed a single time, which Spark doesn't see to inside a list function."""
+    return F.transform(F.array(value), use)[0]

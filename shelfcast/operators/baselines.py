@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import NOISE, denoise
-from shelfcast.operators.forecasting import future_days, last_state
-from shelfcast.operators.panel import latest_rows
+from shelfcast.operators.forecasting import forecast_histories, future_days
+from shelfcast.operators.holdout import holdout_of, locate_holdouts
+from shelfcast.operators.panel import gather_days, latest_rows
 from shelfcast.operators.relational import with_costly_columns
-from shelfcast.schema import DAY, LOOKBACK_ROWS, SERIES
-from shelfcast.settings import DEFAULTS
+from shelfcast.operators.scoring import predict, with_models
+from shelfcast.schema import DAY, DRIVERS, LOOKBACK_ROWS, SERIES
+from shelfcast.settings import DEFAULTS, Settings
 
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 # Weights whose summed squared errors differ by no more than this fit equally well.
@@ -21,8 +23,10 @@ _SAME_FIT = 1e-6
 
 def recent_mean_forecast(panel: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFrame:
     """A flat forecast for any series: the mean of the known sales in its latest 28 rows, or null without any."""
-    series = last_state(latest_rows(panel, LOOKBACK_ROWS).drop("price"), SERIES, F.avg("sales").alias("forecast"))
-    return series.select(F.explode(future_days(horizon).date).alias("date"), *SERIES, "forecast")
+    series = latest_rows(panel, LOOKBACK_ROWS).groupBy(*SERIES)
+    series = series.agg(F.max("date").alias("last_date"), F.avg("sales").alias("forecast"))
+    dates = future_days(F.col("last_date"), F.lit(None), horizon).date
+    return series.select(F.explode(dates).alias("date"), *SERIES, "forecast")
 
 
 def exponential_smoothing(panel: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
@@ -38,11 +42,8 @@ def exponential_smoothing(panel: DataFrame, weights: Sequence[float] = SMOOTHING
 
         return F.aggregate("sales", state(F.col("sales")[0], F.lit(0.0)), observe)
 
-    series = (
-        panel.where(F.col("sales").isNotNull())
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct("date", "sales"))).sales.alias("sales"))
-    )
+    histories = gather_days(panel.drop(*DRIVERS).where(F.col("sales").isNotNull()))
+    series = with_costly_columns(histories, {"sales": F.reverse("days.sales"), "n": F.size("days").cast("long")})
     fits = with_costly_columns(series, {"fits": F.transform(F.lit(sorted(weights)), smooth)})
     lowest = F.array_min("fits.squares")
     best = fits.withColumn("best", F.filter("fits", lambda fit: fit.squares <= lowest + _SAME_FIT)[0])
@@ -55,12 +56,16 @@ def exponential_smoothing(panel: DataFrame, weights: Sequence[float] = SMOOTHING
     )
 
 
-def blend(model_forecasts: DataFrame, holdout_predictions: DataFrame, standing: DataFrame) -> DataFrame:
+def blend(panel: DataFrame, models: DataFrame, standing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mix each model forecast with the planners' by the `weight` that fitted the series' holdout best.
 
     The weight is the least-squares solution, kept within 0 and 1. Where the holdout can't tell the two apart, or
     the planners have no forecast, the model stands alone.
     """
+    histories = locate_holdouts(panel, settings.test_days)
+    model_forecasts = forecast_histories(with_models(histories, models), settings.horizon)
+    holdout_predictions = predict(holdout_of(histories), models)
+
     planners = standing.select(*DAY, F.col("forecast").alias("planner_forecast"))
     planner, weight = F.col("planner_forecast"), F.col("weight")
     gap = F.col("prediction") - planner

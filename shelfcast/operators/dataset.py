@@ -37,15 +37,14 @@ def complete_rows(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
 
     `n_complete` counts such rows in the row's series, and `rows_after` those that are later than the row.
     """
-    return _count_complete(panel, keys).where("is_complete").drop("is_complete")
-
-
-def _count_complete(panel: DataFrame, keys: Keys) -> DataFrame:
     features = add_features(panel, keys, before_window=True)
     whole_series = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.count_if("is_complete")
-    return features.withColumn("is_complete", is_complete(features)).withColumns(
-        {"n_complete": count.over(whole_series), "rows_after": count.over(whole_series) - count.over(so_far(keys))}
+    return (
+        features.withColumn("is_complete", is_complete(features))
+        .withColumns({"n_complete": count.over(whole_series), "n_so_far": count.over(so_far(keys))})
+        .where("is_complete")
+        .select(*features.columns, "n_complete", (F.col("n_complete") - F.col("n_so_far")).alias("rows_after"))
     )
 
 
@@ -77,35 +76,6 @@ def training_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys: K
     return split_holdout(complete_rows(panel, keys), test_days)
 
 
-def holdout_rows(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
-    return training_rows(panel, test_days).where("is_test")
-
-
-def mark_holdout(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys: Keys = SERIES) -> DataFrame:
-    """All panel rows of the eligible series, complete or not, with `is_test` on the holdout rows."""
-    counted = _count_complete(panel, keys).where(is_eligible(test_days))
-    return counted.select(*panel.columns, (F.col("is_complete") & is_held_out(test_days)).alias("is_test"))
-
-
-def eligibility(panel: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
-    """For every series, how many complete rows it has, whether that is enough, and where its holdout lies."""
-    holdout_date = F.when(F.col("is_complete") & is_held_out(test_days), F.col("date"))
-    return (
-        _count_complete(panel, SERIES)
-        .groupBy(*SERIES, "n_complete")
-        .agg(F.count("*").alias("n_rows"), F.min(holdout_date).alias("start"), F.max(holdout_date).alias("end"))
-        .select(
-            *SERIES,
-            "n_rows",
-            "n_complete",
-            is_eligible(test_days).alias("eligible"),
-            F.when(is_eligible(test_days), F.col("n_complete") - test_days).alias("n_train"),
-            F.col("start").alias("holdout_start"),
-            F.col("end").alias("holdout_end"),
-        )
-    )
-
-
 def scale_features(rows: DataFrame) -> DataFrame:
     """Divide the features of `training_rows` by their series' training scales, without centring."""
     features = feature_columns(rows.columns)

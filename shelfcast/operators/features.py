@@ -27,8 +27,10 @@ from shelfcast.schema import (
     Keys,
 )
 
+# The columns that features look back on, and by how many rows.
+ROWS_IN_VIEW = {"sales": LOOKBACK_ROWS, "on_promo": PROMO_ROWS}
+
 _LOOKBACK_PREFIXES = ("sales_lag_", "sales_roll", "promo_last")
-_ROWS_IN_VIEW = {"sales": LOOKBACK_ROWS, "on_promo": PROMO_ROWS}
 _NAN = "double('NaN')"
 
 
@@ -59,7 +61,7 @@ def with_look_backs(
 def _with_earlier(rows: DataFrame, fetch: Callable[[str, int], str]) -> DataFrame:
     in_view = [
         f"{fetch(column, back)} AS {earlier(column, back)}"
-        for column, depth in _ROWS_IN_VIEW.items()
+        for column, depth in ROWS_IN_VIEW.items()
         if column not in DRIVERS or column in rows.columns
         for back in range(depth + 1)
     ]

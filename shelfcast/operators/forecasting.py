@@ -1,8 +1,8 @@
 """Forecasting the days after each series' own last date.
 
-A forecast needs only a series' last 28 rows, so Spark cuts the history down to an *origin* before it meets the
-model: the recent `past` and the `days` to forecast. The day-by-day recursion then runs inside the task, for all
-series of an Arrow batch at once.
+Spark cuts each history down to one or a few *origins*: 28 rows of the past and the future days that follow them,
+with their calendar fields and drivers. The day-by-day recursion then runs inside the task, for all series of an
+Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from shelfcast.functions.numbers import denoise, finite
 from shelfcast.kernels.predictors import Predictors
 from shelfcast.kernels.segments import as_lists, as_matrix, numbers_of, owners_of, rows_as_lists, sizes_of
 from shelfcast.operators.features import add_features_from_past, feature_columns, feature_vector
-from shelfcast.operators.panel import has_keys, latest_rows
-from shelfcast.operators.relational import latest_per_key
+from shelfcast.operators.panel import day_fields, gather_days, has_keys, latest_rows
+from shelfcast.operators.relational import latest_per_key, with_costly_columns
 from shelfcast.operators.scoring import apply_models, with_models
 from shelfcast.schema import DAY, DRIVERS, FEATURES, LOOKBACK_ROWS, SERIES, Keys
 from shelfcast.settings import DEFAULTS, require_at_least
@@ -28,20 +28,20 @@ from shelfcast.settings import DEFAULTS, require_at_least
 BACKTEST_DAYS_BACK = (14, 28, 42, 56)
 
 
-def last_state(panel: DataFrame, keys: Keys = SERIES, *aggregates: Column) -> DataFrame:
+def last_state(panel: DataFrame) -> DataFrame:
     """Each series' `last_date` and that row's price as `last_price`, even if null; 0 if the panel has no prices."""
-    price = F.max_by(_price(panel), "date")
-    return panel.groupBy(*keys).agg(F.max("date").alias("last_date"), price.alias("last_price"), *aggregates)
+    price = F.max_by("price", "date") if "price" in panel.columns else F.lit(0.0)
+    return panel.groupBy(*SERIES).agg(F.max("date").alias("last_date"), price.alias("last_price"))
 
 
-def future_days(horizon: int, after: Column | str = "last_date", price: Column | None = None) -> Column:
-    """The list of days that follow a `last_state`, assuming no promotion, no holiday and an unchanged price."""
+def future_days(last_date: Column, last_price: Column, horizon: int) -> Column:
+    """The list of days that follow a series' last, assuming no promotion, no holiday and an unchanged price."""
     require_at_least("horizon", horizon, 1)
     return F.transform(
         F.sequence(F.lit(1), F.lit(horizon)),
         lambda step: F.struct(
-            F.date_add(after, step).alias("date"),
-            (F.col("last_price") if price is None else price).alias("price"),
+            F.date_add(last_date, step).alias("date"),
+            last_price.alias("price"),
             F.lit(0).alias("on_promo"),
             F.lit(0).alias("holiday"),
             step.alias("step"),
@@ -51,7 +51,7 @@ def future_days(horizon: int, after: Column | str = "last_date", price: Column |
 
 def future_frame(panel: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFrame:
     """One row for each of the `future_days` of each series."""
-    return last_state(panel).select(*SERIES, F.inline(future_days(horizon)))
+    return last_state(panel).select(*SERIES, F.inline(future_days(F.col("last_date"), F.col("last_price"), horizon)))
 
 
 def append_future(panel: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFrame:
@@ -59,31 +59,35 @@ def append_future(panel: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFram
     return panel.withColumn("step", F.lit(0)).unionByName(future_frame(panel, horizon), allowMissingColumns=True)
 
 
-def next_days(panel: DataFrame, rows: int = LOOKBACK_ROWS) -> DataFrame:
-    """Each series' first future day, with its latest `rows` rows, whole, as the list `past`."""
-    day = F.struct("date", *(name for name in panel.columns if name not in DAY))
-    series = last_state(latest_rows(panel, rows), SERIES, _newest_first(day))
-    return series.select(*SERIES, F.inline(future_days(1)), "past").drop("step")
+def days_after(histories: DataFrame, horizon: int, index: Column | int = 0) -> Column:
+    """The `future_days` of each history, as seen from its last day or from the one at `index`."""
+    last = F.get("days", index)
+    return future_days(last.date, last.price if "price" in day_fields(histories) else F.lit(0.0), horizon)
 
 
-def latest_origins(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """All that a forecast needs of each series' history: its `last_state` and recent `past`."""
-    return last_state(latest_rows(panel, LOOKBACK_ROWS, keys), keys, _newest_first(_past_day(panel)))
+def next_days(histories: DataFrame) -> DataFrame:
+    """Each history's first future day, with the days before it as the list `past`."""
+    return histories.select(*SERIES, F.inline(days_after(histories, 1)), F.col("days").alias("past")).drop("step")
 
 
-def forecast_from_origins(models: DataFrame, horizon: int = DEFAULTS.horizon, keys: Keys = SERIES) -> DataFrame:
-    """An unclipped `forecast` for each `step` of the horizon, from models that hold their `latest_origins`.
+def recent_histories(panel: DataFrame, rows: int = LOOKBACK_ROWS, also: Keys = ()) -> DataFrame:
+    """`gather_days` for only the latest rows, by default just those that a forecast looks back on."""
+    return gather_days(latest_rows(panel, rows), also=also)
+
+
+def forecast_histories(series: DataFrame, horizon: int = DEFAULTS.horizon, keys: Keys = SERIES) -> DataFrame:
+    """An unclipped `forecast` for each `step` of the horizon, from rows that hold both a history and its model.
 
     Each day's forecast, or 0 if it is negative, counts as that day's sales in the features of the later days.
     Nothing is shuffled, which matters because a model outweighs its history many times over.
     """
-    origins = F.array(F.struct("past", future_days(horizon).alias("days")))
-    return _forecast(models.withColumn("origins", origins), keys).select("date", *keys, "step", "forecast")
+    origins = F.array(_origin(series, days_after(series, horizon)))
+    return _forecast(series.withColumn("origins", origins), keys).select("date", *keys, "step", "forecast")
 
 
 def recursive_forecast(panel: DataFrame, models: DataFrame, horizon: int = DEFAULTS.horizon) -> DataFrame:
-    """`forecast_from_origins` for every series that has both rows and a model."""
-    return forecast_from_origins(with_models(latest_origins(panel), models), horizon)
+    """`forecast_histories` for every series that has both rows and a model."""
+    return forecast_histories(with_models(recent_histories(panel.drop("holiday")), models), horizon)
 
 
 def forecast_with_plans(
@@ -93,6 +97,7 @@ def forecast_with_plans(
     plans = plans.where(has_keys()).select(*DAY, "plan_id", *DRIVERS).withColumn("price", finite(F.col("price")))
     by_date = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*DRIVERS))))
     calendars = latest_per_key(plans, DAY, ["plan_id"]).groupBy(*SERIES).agg(by_date.alias("plans"))
+    series = recent_histories(panel.drop("holiday")).join(calendars, list(SERIES), "left")
 
     def origin(is_planned: bool) -> Column:
         def assume(day: Column) -> Column:
@@ -100,13 +105,12 @@ def forecast_with_plans(
             drivers = [F.coalesce(plan[name], day[name]).alias(name) for name in DRIVERS]
             return F.struct(day.date.alias("date"), *drivers, F.lit(is_planned).alias("is_planned"))
 
-        return F.struct("past", F.transform(future_days(horizon), assume).alias("days"))
+        return _origin(series, F.transform(days_after(series, horizon), assume))
 
-    series = latest_origins(panel).join(calendars, list(SERIES), "left")
-    series = series.select(*SERIES, F.array(origin(False), origin(True)).alias("origins"))
+    origins = series.select(*SERIES, F.array(origin(False), origin(True)).alias("origins"))
     as_planned = [F.max_by(name, "is_planned").alias(name) for name in (*DRIVERS, "forecast")]
     return (
-        _forecast(with_models(series, models), SERIES)
+        _forecast(with_models(origins, models), SERIES)
         .groupBy("date", *SERIES)
         .agg(*as_planned, F.min_by("forecast", "is_planned").alias("base_forecast"))
     )
@@ -119,21 +123,21 @@ def replay_forecasts(
 
     The cutoffs lie `days_back` days before a series' last date, and count only if it has a row on that day.
     """
-    day = _past_day(panel).withField("price", _price(panel))
-    series = latest_rows(panel, max(days_back) + LOOKBACK_ROWS).groupBy(*SERIES).agg(_newest_first(day))
+    series = recent_histories(panel.drop("holiday"), max(days_back) + LOOKBACK_ROWS)
+    series = with_costly_columns(series, {"dates": F.col("days.date")})
 
-    def row_of(date: Column) -> Column:
+    def index_of(date: Column) -> Column:
         return F.array_position("dates", date).cast("int") - 1
 
-    def origin(row: Column) -> Column:
-        days = future_days(horizon, F.get("past", row).date, F.get("past", row).price)
-        with_outcomes = F.transform(days, lambda day: day.withField("sales", F.get("past", row_of(day.date)).sales))
-        return F.struct(F.slice("past", row + 1, LOOKBACK_ROWS).alias("past"), with_outcomes.alias("days"))
+    def with_outcome(day: Column) -> Column:
+        return day.withField("sales", F.get("days", index_of(day.date)).sales)
+
+    def origin(index: Column) -> Column:
+        return _origin(series, F.transform(days_after(series, horizon, index), with_outcome), index)
 
-    cutoffs = F.array_remove(F.array(*(row_of(F.date_sub(F.get("dates", 0), days)) for days in days_back)), -1)
-    series = series.withColumn("dates", F.col("past.date")).withColumn("cutoffs", cutoffs).where(F.size("cutoffs") > 0)
-    series = series.select(*SERIES, F.transform("cutoffs", origin).alias("origins"))
-    forecasts = _forecast(with_models(series, models), SERIES).where(F.col("sales").isNotNull())
+    cutoffs = F.array_remove(F.array(*(index_of(F.date_sub(F.get("dates", 0), days)) for days in days_back)), -1)
+    origins = series.where(F.size(cutoffs) > 0).select(*SERIES, F.transform(cutoffs, origin).alias("origins"))
+    forecasts = _forecast(with_models(origins, models), SERIES).where(F.col("sales").isNotNull())
     return forecasts.select("date", *SERIES, "step", "forecast", "sales")
 
 
@@ -145,7 +149,7 @@ def explain_next_day(panel: DataFrame, models: DataFrame) -> DataFrame:
     same_day = [name for name in ("date", *DRIVERS) if name in panel.columns]
     last_known = [F.col("past")[0][name].alias(name) for name in same_day]
     both = F.array(F.struct(*last_known, F.slice("past", 2, LOOKBACK_ROWS).alias("past")), F.struct(*same_day, "past"))
-    days = add_features_from_past(next_days(panel, LOOKBACK_ROWS + 1).select(*SERIES, F.inline(both)))
+    days = add_features_from_past(next_days(recent_histories(panel, LOOKBACK_ROWS + 1)).select(*SERIES, F.inline(both)))
     features = feature_columns(days.columns)
     day = F.struct("date", feature_vector(features).alias("features"))
     pairs = days.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).features.alias("inputs"))
@@ -168,17 +172,14 @@ def explain_next_day(panel: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _price(panel: DataFrame) -> Column:
-    return F.col("price") if "price" in panel.columns else F.lit(0.0)
-
-
-def _past_day(panel: DataFrame) -> Column:
-    on_promo = F.col("on_promo") if "on_promo" in panel.columns else F.lit(None)
-    return F.struct("date", "sales", on_promo.cast("double").alias("on_promo"))
+def _origin(histories: DataFrame, future: Column, index: Column | int = 0) -> Column:
+    """The `future` days to forecast, and what they look back on: the history's day at `index` and those before."""
 
+    def looked_back_on(name: str) -> Column:
+        values = F.slice(f"days.{name}", index + 1, LOOKBACK_ROWS) if name in day_fields(histories) else F.array()
+        return values.cast("array<double>").alias(name)
 
-def _newest_first(day: Column) -> Column:
-    return F.sort_array(F.collect_list(day), asc=False).alias("past")
+    return F.struct(looked_back_on("sales"), looked_back_on("on_promo"), future.alias("future"))
 
 
 def _forecast(series: DataFrame, keys: Keys) -> DataFrame:
@@ -188,18 +189,17 @@ def _forecast(series: DataFrame, keys: Keys) -> DataFrame:
         return F.array(*calendar_fields(day.date).values(), *(day[name] for name in DRIVERS))
 
     def path(origin: Column) -> Column:
-        known = F.transform(origin.days, known_inputs).alias("known")
-        return F.struct(origin.past.sales.alias("sales"), origin.past.on_promo.alias("promo"), known)
+        return origin.withField("future", F.transform(origin.future, known_inputs))
 
     def compute(predictors: Predictors, inputs: pa.ListArray) -> pa.ListArray:
         paths, paths_per_series = inputs.flatten(), sizes_of(inputs)
-        sales, promo = (as_matrix(paths.field(name), np.nan, LOOKBACK_ROWS) for name in ("sales", "promo"))
-        horizon = len(paths.field("known")[0])
-        known = numbers_of(paths.field("known")).reshape(len(paths), horizon, -1)
+        sales, promo = (as_matrix(paths.field(name), np.nan, LOOKBACK_ROWS) for name in ("sales", "on_promo"))
+        horizon = len(paths.field("future")[0])
+        known = numbers_of(paths.field("future")).reshape(len(paths), horizon, -1)
         forecasts = predictors.forecast(sales, promo, known, owners_of(paths_per_series))
         return as_lists(forecasts.ravel(), paths_per_series * horizon)
 
-    series = series.withColumns({"day": F.flatten("origins.days"), "inputs": F.transform("origins", path)})
+    series = series.withColumns({"day": F.flatten("origins.future"), "inputs": F.transform("origins", path)})
     return (
         apply_models(series, [*keys, "day"], FEATURES, compute)
         .select(*keys, F.inline(F.arrays_zip("day", "result")))

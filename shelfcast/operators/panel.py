@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.relational import first_per_key, latest_per_key
-from shelfcast.schema import DAY, EXTRAS, REQUIRED_COLUMNS, SALES_COLUMNS, SALES_TYPES, SERIES, Keys, require_columns
+from shelfcast.schema import DAY, DRIVERS, EXTRAS, REQUIRED_COLUMNS, SALES_TYPES, SERIES, Keys, require_columns
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
@@ -43,7 +43,7 @@ def conform_sales(records: DataFrame) -> DataFrame:
 
 def sales_columns(rows: DataFrame) -> list[str]:
     """The columns of `rows` that describe a day of sales, as opposed to its delivery or its features."""
-    return [name for name in (*SALES_COLUMNS, EXTRAS) if name in rows.columns]
+    return [name for name in (*SALES_TYPES, EXTRAS) if name in rows.columns]
 
 
 def build_panel(history: DataFrame) -> DataFrame:
@@ -72,6 +72,19 @@ def latest_rows(panel: DataFrame, count: int, keys: Keys = SERIES) -> DataFrame:
     return first_per_key(panel, keys, [F.desc("date")], count).drop("position")
 
 
+def gather_days(panel: DataFrame, keys: Keys = SERIES, also: Keys = ()) -> DataFrame:
+    """One row per series, its *history*, with the list `days`: the date, sales, drivers and `also`, newest first.
+
+    Steps that start from the same histories share one pass over the panel, because Spark reuses their shuffle.
+    """
+    values = [name for name in ("date", "sales", *DRIVERS, *also) if name in panel.columns]
+    return panel.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*values)), asc=False).alias("days"))
+
+
+def day_fields(histories: DataFrame) -> list[str]:
+    return histories.schema["days"].dataType.elementType.names
+
+
 def of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose series occurs in `others`."""
     return rows.join(others.select(*SERIES), list(SERIES), "left_semi").select(*rows.columns)

@@ -18,10 +18,10 @@ from shelfcast.kernels.boosting import boost, training_scales
 from shelfcast.kernels.segments import as_lists, blocks_of, numbers_of, owners_of, rows_as_lists, sizes_of
 from shelfcast.operators.dataset import training_rows
 from shelfcast.operators.features import feature_columns, feature_vector
-from shelfcast.operators.forecasting import latest_origins
 from shelfcast.operators.models import MODEL_COLUMNS
+from shelfcast.operators.panel import gather_days
 from shelfcast.operators.scoring import holdout_metrics, input_positions
-from shelfcast.schema import SERIES, Keys
+from shelfcast.schema import LOOKBACK_ROWS, SERIES, Keys
 from shelfcast.session import spread
 from shelfcast.settings import DEFAULTS, Boosting, Settings
 
@@ -39,10 +39,12 @@ def train_models(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = S
     return fit_models(panel_sets(panel, settings, keys), settings.boosting)
 
 
-def train_with_origins(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
-    """`train_models`, with each model holding its series' `latest_origins` so that it can forecast on its own."""
-    origins = latest_origins(panel, keys).hint("shuffle_hash")
-    return fit_models(panel_sets(panel, settings, keys).join(origins, list(keys)), settings.boosting)
+def train_with_histories(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
+    """`train_models`, with each model holding its series' latest `days` so that it can forecast on its own."""
+    recent = gather_days(spread(panel, keys), keys).withColumn("days", F.slice("days", 1, LOOKBACK_ROWS))
+    # The hint keeps the large training sets where they are, neither sorted nor broadcast.
+    sets = panel_sets(panel, settings, keys).join(recent.hint("shuffle_hash"), list(keys))
+    return fit_models(sets, settings.boosting)
 
 
 def panel_sets(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:

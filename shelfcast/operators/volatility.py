@@ -6,15 +6,15 @@ series without such a run, or whose run is constant, gets a fixed default.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import varies
 from shelfcast.functions.rolling import run_deviation
+from shelfcast.functions.runs import first_run, presence
 from shelfcast.operators.features import run_of, with_look_backs
-from shelfcast.operators.panel import so_far
-from shelfcast.operators.relational import as_of_join
-from shelfcast.schema import SERIES, Keys
+from shelfcast.operators.panel import gather_days, so_far
+from shelfcast.operators.relational import as_of_join, with_costly_columns
+from shelfcast.schema import DRIVERS, SERIES, Keys
 
 SIGMA_ROWS = 28
 DEFAULT_SIGMA = 3.0
@@ -35,31 +35,25 @@ def daily_volatility(panel: DataFrame) -> DataFrame:
 
 
 def latest_sigma(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
-    """Each series' `last_date`, current `sigma`, the `window_end` of the run behind it and whether it `used_default`.
+    """`sigma_of` each series of a panel."""
+    return sigma_of(gather_days(panel.drop(*DRIVERS), keys), keys)
 
-    Missing sales cut a series into stretches. Only the newest rows of each stretch are aggregated, which is far
-    cheaper than a rolling deviation on every row.
+
+def sigma_of(histories: DataFrame, keys: Keys = SERIES) -> DataFrame:
+    """Each history's `last_date`, current `sigma`, the `window_end` of the run behind it and whether it `used_default`.
+
+    Only that one run is measured, which is far cheaper than a rolling deviation on every row.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
-    has_sales = F.col("sales").isNotNull()
-    last_cut = F.max(F.when(has_sales, 0).otherwise(F.col("recency")))
-    stretches = (
-        panel.select(*keys, "date", "sales", F.row_number().over(newest_first).alias("recency"))
-        .withColumn("cut", last_cut.over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where(F.col("recency") - F.col("cut") <= SIGMA_ROWS)
-        .groupBy(*keys, "cut")
-        .agg(
-            F.max("date").alias("last_date"),
-            F.when(F.count("sales") == SIGMA_ROWS, F.max(F.when(has_sales, F.col("date")))).alias("window_end"),
-            F.when(varies("sales"), F.stddev_samp("sales")).alias("deviation"),
-        )
-    )
-    deviation = F.max_by("deviation", "window_end")
-    return stretches.groupBy(*keys).agg(
-        F.max("last_date").alias("last_date"),
-        F.max("window_end").alias("window_end"),
-        deviation.isNull().alias("used_default"),
-        or_default_sigma(deviation).alias("sigma"),
+    sales, start = F.col("days.sales"), F.col("start")
+    series = histories.withColumn("start", first_run(presence(sales), SIGMA_ROWS))
+    series = series.withColumn("run", F.when(start >= 0, F.slice(sales, start + 1, SIGMA_ROWS)))
+    deviation = run_deviation([f"run[{row}]" for row in range(SIGMA_ROWS)])
+    return with_costly_columns(series, {"deviation": deviation}).select(
+        *keys,
+        F.get("days", 0).date.alias("last_date"),
+        F.get("days", start).date.alias("window_end"),
+        (F.coalesce("deviation", F.lit(0)) == 0).alias("used_default"),
+        or_default_sigma(F.col("deviation")).alias("sigma"),
     )
 
 

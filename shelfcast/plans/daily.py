@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import recent_mean_forecast
-from shelfcast.operators.forecasting import recursive_forecast
+from shelfcast.operators.forecasting import forecast_histories, recursive_forecast
 from shelfcast.operators.orders import order_with_sigmas, recommend_orders
-from shelfcast.operators.panel import not_of_series, of_series
+from shelfcast.operators.panel import gather_days, not_of_series, of_series
 from shelfcast.operators.relational import as_lookup
+from shelfcast.operators.scoring import with_models
 from shelfcast.operators.updates import deciding_updates, merged_series
-from shelfcast.operators.volatility import latest_sigma
+from shelfcast.operators.volatility import latest_sigma, sigma_of
 from shelfcast.schema import SERIES
 from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, Economics, Settings
@@ -52,8 +53,9 @@ def plan_day(
 
 def model_plan(panel: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast, sigma and order for the coming days of every series that has a model."""
-    forecast = recursive_forecast(panel, models, settings.horizon).drop("step")
-    return recommend_orders(forecast, panel, settings.economics)
+    histories = gather_days(panel.drop("holiday"))
+    forecast = forecast_histories(with_models(histories, models), settings.horizon).drop("step")
+    return order_with_sigmas(forecast, sigma_of(histories), settings.economics)
 
 
 def fallback_plan(panel: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

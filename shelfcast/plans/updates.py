@@ -58,10 +58,7 @@ def refresh_features(features: StoredTable, updates: DataFrame) -> DataFrame:
     """
     deciding = materialize(deciding_updates(updates), "updates")
     starts = deciding.groupBy(*SERIES).agg(F.min("date").alias("start"))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(starts, list(SERIES)).where(F.col("date") >= F.col("start")).select(*rows.columns)
-
     stored = features.read()
     rebuilt = add_features(merged_series(stored.select(*sales_columns(stored)), deciding))
-    return affected(features.upsert(affected(rebuilt), removed=deciding.where("withdrawn")).read())
+    affected = rebuilt.join(starts, list(SERIES)).where(F.col("date") >= F.col("start"))
+    return features.upsert(affected, removed=deciding.where("withdrawn")).last_written()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.dataset import eligibility, feature_summaries, scale_features, training_rows
+from shelfcast.operators.dataset import feature_summaries, scale_features, training_rows
 from shelfcast.operators.features import feature_columns
+from shelfcast.operators.holdout import eligibility
 from shelfcast.plans.updates import refresh_features, store_features
 from shelfcast.schema import SERIES
 from shelfcast.session import scratch_folder

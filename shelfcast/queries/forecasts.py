@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import blend, exponential_smoothing
-from shelfcast.operators.dataset import holdout_rows
-from shelfcast.operators.forecasting import append_future, forecast_with_plans, recursive_forecast
+from shelfcast.operators.forecasting import append_future, forecast_with_plans
 from shelfcast.operators.orders import ORDER
 from shelfcast.operators.panel import build_panel
-from shelfcast.operators.scoring import predict
 from shelfcast.plans.daily import fallback_plan, plan_day, replan, store_plan, write_forecast
 from shelfcast.plans.pipeline import plan_uploads
 from shelfcast.schema import SERIES, UPLOAD_SERIES
@@ -76,5 +74,4 @@ def smoothing_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' and the planners' forecasts, mixed by what fitted each holdout best."""
     panel, models = read_panel(spark, data_dir), read_current_models(spark, data_dir)
-    standing = read_standing_forecasts(spark, data_dir)
-    return blend(recursive_forecast(panel, models), predict(holdout_rows(panel), models), standing)
+    return blend(panel, models, read_standing_forecasts(spark, data_dir))

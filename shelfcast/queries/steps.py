@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import costs, dataset, features, forecasting, models, orders, panel, scoring, volatility
+from shelfcast.operators import (
+    costs,
+    dataset,
+    features,
+    forecasting,
+    holdout,
+    models,
+    orders,
+    panel,
+    scoring,
+    volatility,
+)
 from shelfcast.operators.relational import first_per_key, with_total_before
 from shelfcast.plans.pipeline import UPLOAD_HORIZONS
 from shelfcast.plans.retraining import import_models
@@ -89,7 +100,7 @@ def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that get a model."""
-    return dataset.eligibility(read_panel(spark, data_dir)).where("eligible").select(*SERIES, "n_complete")
+    return holdout.eligibility(read_panel(spark, data_dir)).where("eligible").select(*SERIES, "n_complete")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +116,8 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors that a new model has to beat: those of repeating the sales of 7 rows before."""
-    holdout = dataset.holdout_rows(read_panel(spark, data_dir))
-    return scoring.holdout_metrics(holdout.withColumnRenamed("sales_lag_7", "prediction"))
+    rows = holdout.holdout_rows(read_panel(spark, data_dir))
+    return scoring.holdout_metrics(rows.withColumnRenamed("sales_lag_7", "prediction"))
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:

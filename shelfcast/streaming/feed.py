@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.numbers import total
 from shelfcast.operators.features import add_features_from_past
-from shelfcast.operators.forecasting import next_days
+from shelfcast.operators.forecasting import next_days, recent_histories
 from shelfcast.operators.panel import build_panel, conform_sales, has_keys, sales_columns
 from shelfcast.schema import SERIES
 from shelfcast.session import materialize
@@ -62,7 +62,7 @@ def start_next_day_features(records: DataFrame, output_path: str, interval: str
     records = conform_sales(records).where(has_keys()).select(*sales_columns(records), "record_id")
 
     def features_after(known: DataFrame) -> DataFrame:
-        return add_features_from_past(next_days(build_panel(known)))
+        return add_features_from_past(next_days(recent_histories(build_panel(known), also=["record_id"])))
 
     table = StoredTable(records.sparkSession, f"{output_path}/features", SERIES)
     table.start_with(features_after(no_rows(records)))

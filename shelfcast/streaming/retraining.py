@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numbers import NOISE, mean_absolute
-from shelfcast.operators.dataset import complete_rows, is_held_out
+from shelfcast.operators.holdout import holdout_rows
 from shelfcast.operators.scoring import error_of, predict
 from shelfcast.operators.updates import deciding_updates
 from shelfcast.plans.daily import replace_series, store_plan
@@ -37,7 +37,7 @@ class ContinuousPlanning(NamedTuple):
 
 def model_health(panel: DataFrame, models: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
     """Per eligible series with a model: its error on the holdout, on the latest rows and on those before them."""
-    holdout = complete_rows(panel).where(is_held_out(test_days))
+    holdout = holdout_rows(panel, test_days)
     is_recent = F.col("rows_after") < RECENT_ROWS
     errors = predict(holdout, models, columns=("sales", "rows_after")).groupBy(*SERIES)
     return errors.agg(

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.dataset import drop_incomplete_rows, eligibility, feature_summaries, training_rows
+from shelfcast.operators.dataset import drop_incomplete_rows, feature_summaries, training_rows
 from shelfcast.operators.features import add_features, feature_columns
+from shelfcast.operators.holdout import eligibility, holdout_rows
 from shelfcast.operators.quality import fill_calendar
 from shelfcast.queries.history import panel_from_order_lines
 from shelfcast.schema import DRIVERS, FEATURES, LAG_FEATURES, ROLLING_FEATURES
-from tests.builders import RAMP, column, day, keyed, panel_of, series
+from tests.builders import PANEL, RAMP, column, day, keyed, panel_of, series, table
 
 LOOK_BACKS = [*LAG_FEATURES, *ROLLING_FEATURES]
 
@@ -63,6 +66,18 @@ def test_a_series_needs_87_rows_and_a_hole_costs_29(spark):
     assert report["k"].n_complete == 43
 
 
+@pytest.mark.parametrize("absent", [[], ["on_promo", "price"]])
+def test_the_holdout_is_the_same_with_and_without_the_other_rows_features(spark, absent):
+    draw = random.Random(1)
+    rows = [row for sku in range(30) for row in series(draw.choices(RAMP, k=140), sku_id=str(sku), note="fine")]
+    for row in draw.sample(rows, 150):
+        row[draw.choice(["sales", *DRIVERS, "note"])] = None
+    panel = table(spark, f"{PANEL}, note string", rows).drop(*absent)
+    quick = holdout_rows(panel).drop("rows_after")
+    assert 0 < quick.count() < 30 * 28
+    assert sorted(quick.collect()) == sorted(training_rows(panel).where("is_test").select(*quick.columns).collect())
+
+
 def test_a_null_in_any_column_makes_a_row_incomplete(spark):
     note = F.when(F.col("date") != day(60), "fine")
     panel = panel_of(spark, series(RAMP))

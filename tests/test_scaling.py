@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.dataset import scale_features, training_rows
-from shelfcast.operators.forecasting import forecast_from_origins
+from shelfcast.operators.forecasting import forecast_histories
 from shelfcast.operators.relational import as_lookup, as_of_join, with_total_before
-from shelfcast.operators.training import train_models, train_with_origins
+from shelfcast.operators.training import train_models, train_with_histories
 from shelfcast.operators.uploads import check_lines, lines_of
 from shelfcast.operators.volatility import attach_sigma, latest_sigma
+from shelfcast.plans.daily import model_plan
 from shelfcast.queries import accuracy, orders
 from shelfcast.session import default_settings, materialize
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_current_models, read_panel, read_table
 from tests.builders import QUICK, column, day, table
 
 
@@ -39,6 +40,15 @@ def test_repeats_are_reduced_before_the_first_shuffle_and_series_work_shares_one
     assert shuffles(plan) == 2 and plan.index("partial_max_by") < plan.index("hashpartitioning")
 
 
+@pytest.mark.parametrize("job", [model_plan, lambda panel, _: train_with_histories(panel, QUICK)])
+def test_steps_on_the_same_histories_scan_the_sales_once(spark, small_data_dir, capsys, job):
+    result = job(read_panel(spark, small_data_dir), read_current_models(spark, small_data_dir))
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[record_id", executed)) == 1
+
+
 def test_features_and_holdout_split_share_one_sort(spark, data_dir, plan_of):
     assert len(re.findall(r"\) Sort\b", plan_of(training_rows(read_panel(spark, data_dir))))) == 1
 
@@ -72,8 +82,8 @@ def test_a_ranking_per_store_is_cut_before_its_shuffle(spark, data_dir, plan_of)
 
 def test_checking_uploads_and_forecasting_from_fresh_models_shuffle_nothing(spark, data_dir, demo_panel, plan_of):
     assert shuffles(plan_of(check_lines(lines_of(read_table(spark, data_dir, "sales_uploads"))))) == 0
-    models = materialize(train_with_origins(demo_panel, QUICK), "models")
-    assert shuffles(plan_of(forecast_from_origins(models))) == 0
+    models = materialize(train_with_histories(demo_panel, QUICK), "models")
+    assert shuffles(plan_of(forecast_histories(models))) == 0
 
 
 def test_running_totals_carry_over_from_range_to_range(spark, plan_of):

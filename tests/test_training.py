@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.dataset import feature_summaries, holdout_rows, training_rows
+from shelfcast.operators.dataset import feature_summaries, training_rows
+from shelfcast.operators.holdout import holdout_rows
 from shelfcast.operators.models import MODEL_COLUMNS
 from shelfcast.operators.scoring import holdout_metrics, predict
 from shelfcast.operators.training import train_models, training_metrics

@@ -52,8 +52,7 @@ def test_refreshed_features_equal_a_rebuild_and_leave_other_rows_alone(spark, ou
     for _ in range(2):
         refreshed = refresh_features(features, table(spark, UPDATES, CHANGES))
         assert_same_rows(features.read(), add_features(panel_of(spark, AFTER)))
-    assert_same_rows(features.last_written(), refreshed)
-    assert refreshed.count() == 51
+    assert_same_rows(refreshed, features.read().where(f"sku_id = 'k' AND date >= '{day(50)}'"))
 
 
 def test_replanning_equals_a_new_plan_and_forecasts_only_touched_series(spark, out):
