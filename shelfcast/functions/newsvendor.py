@@ -36,6 +36,7 @@ def safety_factor(alpha: Column) -> Column:
 
 
 def chain_underage_cost(economics: Economics) -> float:
+    """`underage_cost` for costs that hold in the whole chain."""
     return max(economics.unit_price - economics.unit_cost, economics.stockout_cost)
 
 
@@ -49,6 +50,7 @@ def chain_service_level(economics: Economics) -> float:
 
 
 def chain_safety_factor(economics: Economics) -> float:
+    """`safety_factor` for costs that hold in the whole chain."""
     return NormalDist().inv_cdf(chain_service_level(economics))
 
 
@@ -58,4 +60,5 @@ def whole_units(quantity: Column) -> Column:
 
 
 def order_quantity(forecast: Column, sigma: Column, z: Column | float) -> Column:
+    """The forecast plus `z` sigmas of safety stock, in `whole_units`."""
     return whole_units(forecast + sigma * z)

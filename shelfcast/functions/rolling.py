@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 
 def known(expression: str) -> Column:
+    """The value of a SQL expression over such columns, or null if a missing value went into it."""
     return F.expr(f"nanvl({expression}, NULL)")
 
 
 def run_mean(run: Sequence[str]) -> Column:
+    """The mean, added up in the order of the run."""
     return known(f"({' + '.join(run)}) / {len(run)}")
 
 

@@ -1,6 +1,6 @@
 """Runs of adjacent non-null values in a list.
 
-The list is first written down as one byte per value, so that looking for a run is a plain search.
+The list is first written down as a text with one mark per value, so that looking for runs is a single search.
 """
 
 from __future__ import annotations
@@ -9,17 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def presence(values: Column) -> Column:
-    """The byte '1' for each value that exists, and '0' for each null."""
-    marks = F.transform(values, lambda value: F.when(value.isNull(), "0").otherwise("1"))
-    return F.array_join(marks, "").cast("binary")
+def first_run(values: Column, length: int) -> Column:
+    """The index, from 0, at which the first run of this length starts; -1 if there is none."""
+    return F.instr(_marks(values), "1" * length) - 1
 
 
-def has_run(present: Column, index: Column, length: int) -> Column:
-    """Whether a `presence` shows `length` values from this index on, counting from 0."""
-    return F.substring(present, index + 1, length) == F.lit(b"1" * length)
+def followed_by_run(values: Column, length: int) -> Column:
+    """For each value of a non-empty list, whether a run of this length comes right after it."""
+    found = F.regexp_replace(_marks(values), f".(?={'1' * length})", "+")
+    return F.transform(F.split(found, ""), lambda mark: mark == "+")
 
 
-def first_run(present: Column, length: int) -> Column:
-    """The first index at which `has_run` holds, or -1."""
-    return F.instr(present.cast("string"), "1" * length) - 1
+def _marks(values: Column) -> Column:
+    return F.array_join(F.transform(values, lambda value: F.when(value.isNull(), "0").otherwise("1")), "")

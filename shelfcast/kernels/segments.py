@@ -33,6 +33,7 @@ def blocks_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def sizes_of(lists: pa.ListArray) -> np.ndarray:
+    """Number of elements in each list."""
     return lists.value_lengths().to_numpy().astype(np.intp)
 
 
@@ -44,10 +45,12 @@ def numbers_of(values: pa.Array) -> np.ndarray:
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive segments as a list column."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of the matrix."""
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 

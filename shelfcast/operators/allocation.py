@@ -27,6 +27,8 @@ STORES_PER_ROW = 20_000
 _POOL = ["sku_id", "date"]
 # Scores count to 9 decimals, so a cutoff is a whole number of these ticks.
 _TICK = 1e-9
+# Keeps the search finite even if a forecast is absurdly large.
+_FARTHEST_CUTOFF = 1e300
 _PROBES_PER_PASS = 128
 
 
@@ -54,7 +56,7 @@ def _open_pools(claims: DataFrame, share: Fraction, *aggregates: Column) -> Data
     return claims.groupBy(*_POOL).agg(
         F.count("*").alias("n_stores"),
         _round_down(F.sum(claim.units) * share.numerator / share.denominator).alias("supply"),
-        _bracket(low, high).alias("bracket"),
+        _bracket(F.greatest(low, F.lit(-_FARTHEST_CUTOFF)), F.least(high, F.lit(_FARTHEST_CUTOFF))).alias("bracket"),
         *aggregates,
     )
 
@@ -157,5 +159,5 @@ def _round_down(value: Column) -> Column:
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed a single time, which Spark doesn't see to inside a list function."""
+    """`use(value)` with the value computed a single time. Inside a list function, Spark would repeat it."""
     return F.transform(F.array(value), use)[0]

@@ -29,6 +29,7 @@ def is_complete(features: DataFrame) -> Column:
 
 
 def drop_incomplete_rows(features: DataFrame) -> DataFrame:
+    """Keep the rows that `is_complete` accepts. One missing sales figure costs its own row and the next 28."""
     return features.where(is_complete(features))
 
 
@@ -49,11 +50,13 @@ def complete_rows(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
 
 
 def is_eligible(test_days: int) -> Column:
+    """Whether a series' `n_complete` rows leave enough to train on beside the holdout."""
     require_at_least("test_days", test_days, 1)
     return F.col("n_complete") > test_days + TOO_FEW_TRAINING_ROWS
 
 
 def is_held_out(test_days: int) -> Column:
+    """Whether one of `complete_rows` belongs to the holdout of an eligible series."""
     return is_eligible(test_days) & (F.col("rows_after") < test_days)
 
 

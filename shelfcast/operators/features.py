@@ -73,6 +73,7 @@ def _or_nan(value: str) -> str:
 
 
 def lag_features() -> dict[str, Column]:
+    """Sales a fixed number of rows before; null where the series has no such row."""
     return {f"sales_lag_{rows}": known(earlier("sales", rows)) for rows in LAGS}
 
 
@@ -85,10 +86,12 @@ def rolling_features(
 
 
 def promo_features() -> dict[str, Column]:
+    """The share of promotions among the latest rows; null unless all their flags exist."""
     return {PROMO_FEATURE: run_mean(run_of("on_promo", PROMO_ROWS))}
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
+    """Add only the calendar fields, which need no other row."""
     return rows.withColumns(calendar_fields(F.col("date")))
 
 
@@ -116,6 +119,7 @@ def feature_columns(columns: Sequence[str]) -> list[str]:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    """The named columns as one list of doubles, the form in which features reach a model."""
     return F.array(*features).cast("array<double>")
 
 

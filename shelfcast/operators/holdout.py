@@ -7,10 +7,13 @@ nulls alone, so jobs that need only the holdout do no arithmetic on other rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.runs import has_run, presence
+from shelfcast.functions.runs import followed_by_run
 from shelfcast.operators.dataset import is_complete, is_eligible
 from shelfcast.operators.features import ROWS_IN_VIEW, add_features_from_past
 from shelfcast.operators.panel import gather_days
@@ -24,16 +27,17 @@ def locate_holdouts(panel: DataFrame, test_days: int = DEFAULTS.test_days, keys:
 
     `holdout` lists the indexes of the latest `test_days` complete days, or is null if the series isn't eligible.
     """
-    looked_at = {name: rows for name, rows in ROWS_IN_VIEW.items() if name in panel.columns}
+    look_backs = {
+        f"has_earlier_{name}": followed_by_run(F.col("days")[name], rows)
+        for name, rows in ROWS_IN_VIEW.items()
+        if name in panel.columns
+    }
 
     def has_all_features(index: Column) -> Column:
-        complete = F.col("days")[index].is_whole
-        for name, rows in looked_at.items():
-            complete &= has_run(F.col(f"has_{name}"), index + 1, rows)
-        return complete
+        return reduce(and_, (F.col(name)[index] for name in look_backs), F.col("days")[index].is_whole)
 
-    series = gather_days(panel.withColumn("is_whole", is_complete(panel)), keys, also=["is_whole"])
-    series = with_costly_columns(series, {f"has_{name}": presence(F.col("days")[name]) for name in looked_at})
+    histories = gather_days(panel.withColumn("is_whole", is_complete(panel)), keys, also=["is_whole"])
+    series = with_costly_columns(histories, look_backs)
     indexes = F.sequence(F.lit(0), F.size("days") - 1)
     return (
         with_costly_columns(series, {"complete": F.filter(indexes, has_all_features)})

@@ -29,6 +29,7 @@ def standing_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def lead_days() -> Column:
+    """How many days ahead a forecast was made."""
     return F.datediff("date", "issued_on")
 
 

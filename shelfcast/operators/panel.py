@@ -11,6 +11,7 @@ from shelfcast.schema import DAY, DRIVERS, EXTRAS, REQUIRED_COLUMNS, SALES_TYPES
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
+    """A series in date order."""
     return Window.partitionBy(*keys).orderBy("date")
 
 
@@ -82,6 +83,7 @@ def gather_days(panel: DataFrame, keys: Keys = SERIES, also: Keys = ()) -> DataF
 
 
 def day_fields(histories: DataFrame) -> list[str]:
+    """What the `days` of these histories hold, since drivers are optional."""
     return histories.schema["days"].dataType.elementType.names
 
 
@@ -91,6 +93,7 @@ def of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def not_of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose series doesn't occur in `others`."""
     return rows.join(others.select(*SERIES), list(SERIES), "left_anti").select(*rows.columns)
 
 

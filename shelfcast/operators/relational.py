@@ -81,6 +81,7 @@ def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Keys, at: str, since:
 
 
 def sum_before(value: Column, window: WindowSpec) -> Column:
+    """The sum over a window's earlier rows; 0 for its first."""
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 

@@ -72,6 +72,7 @@ def predict(
 
 
 def error_of(prediction: str = "prediction") -> Column:
+    """Sales minus the named prediction, so positive where more was sold than expected."""
     return F.col("sales") - F.col(prediction)
 
 

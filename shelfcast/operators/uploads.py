@@ -93,6 +93,7 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """All other lines of `check_lines`, as they were written."""
     return checked.where(F.col("reason").isNotNull()).select(*LINE, "reason", "raw_line")
 
 

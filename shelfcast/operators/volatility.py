@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rolling import run_deviation
-from shelfcast.functions.runs import first_run, presence
+from shelfcast.functions.runs import first_run
 from shelfcast.operators.features import run_of, with_look_backs
 from shelfcast.operators.panel import gather_days, so_far
 from shelfcast.operators.relational import as_of_join, with_costly_columns
@@ -22,6 +22,7 @@ DEMAND_STD = f"demand_std_{SIGMA_ROWS}"
 
 
 def or_default_sigma(deviation: Column) -> Column:
+    """The deviation, unless it is unknown or 0."""
     return F.when(deviation > 0, deviation).otherwise(DEFAULT_SIGMA)
 
 
@@ -45,7 +46,7 @@ def sigma_of(histories: DataFrame, keys: Keys = SERIES) -> DataFrame:
     Only that one run is measured, which is far cheaper than a rolling deviation on every row.
     """
     sales, start = F.col("days.sales"), F.col("start")
-    series = histories.withColumn("start", first_run(presence(sales), SIGMA_ROWS))
+    series = histories.withColumn("start", first_run(sales, SIGMA_ROWS))
     series = series.withColumn("run", F.when(start >= 0, F.slice(sales, start + 1, SIGMA_ROWS)))
     deviation = run_deviation([f"run[{row}]" for row in range(SIGMA_ROWS)])
     return with_costly_columns(series, {"deviation": deviation}).select(

@@ -47,6 +47,7 @@ def merge_updates(panel: StoredTable, updates: DataFrame, quarantine_path: str)
 
 
 def store_features(panel: DataFrame, path: str) -> StoredTable:
+    """Store the feature table of a whole panel, replacing an earlier one."""
     return StoredTable(panel.sparkSession, path, DAY).replace(add_features(panel))
 
 

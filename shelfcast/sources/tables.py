@@ -41,14 +41,17 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' latest saved model."""
     return current_models(read_table(spark, data_dir, "saved_models"))
 
 
 def read_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planners' forecasts, one per day and issue."""
     return issued_forecasts(read_table(spark, data_dir, "planner_forecasts"))
 
 
 def read_standing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planners' forecasts, one per day."""
     return standing_forecasts(read_table(spark, data_dir, "planner_forecasts"))
 
 
@@ -60,5 +63,6 @@ def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction lines as `aggregate_order_lines` takes them."""
     lines = read_table(spark, data_dir, "lineitem")
     return lines.selectExpr(*(f"{source} AS {name}" for name, source in _ORDER_LINE_COLUMNS.items()))

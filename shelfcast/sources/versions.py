@@ -19,6 +19,8 @@ from shelfcast.files import Folder
 
 @dataclass(frozen=True)
 class Version:
+    """A finished write: the subfolders that make up the output, oldest first, and the writer's own label."""
+
     number: int
     folders: list[str]
     schema: StructType

@@ -46,9 +46,11 @@ def start_panel_merge(panel: DataFrame, updates: DataFrame, output_path: str, in
 
 
 def streamed_panel(panel: DataFrame, path: str) -> StoredTable:
+    """The table at `path`, which starts out as the panel. A day that no update has touched has no `update_id`."""
     untouched = panel.withColumn("update_id", F.lit(None).cast("long"))
     return StoredTable(panel.sparkSession, path, DAY).start_with(untouched)
 
 
 def apply_deciding(panel: StoredTable, deciding: DataFrame) -> StoredTable:
+    """Write or withdraw each day of a batch of `deciding_updates`."""
     return panel.upsert(deciding, removed=F.col("withdrawn"))

@@ -16,7 +16,7 @@ from shelfcast.schema import FEATURES
 from tests.builders import INFINITY, NAN, day, leaf, model, sale, series, stump
 
 AWKWARD_KEYS = (" padded ", " ", 'say "hi", twice', "two\nlines", "cr\rlf\r\n", "NA", "null", "007", "7", "#1", "a\\b")
-# By code point the first sorts before the second; in UTF-16 it is the other way round.
+# By code point the first sorts before the second; in UTF-16 it sorts after.
 AWKWARD_KEYS += ("\uff21", "\U0001f34e")
 
 _FIRST_ID = 10**12
