@@ -15,18 +15,20 @@ from shelfcast.schema import SERIES, Keys
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than Spark keeps by default, so each job or batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def get_session(app_name: str = "shelfcast") -> SparkSession:
     """The running session, or a new one that takes master, memory and folders from spark-submit."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Noting the Python line behind every column expression doubles the time it takes to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
     _set_unless_chosen(spark, single_machine_defaults(spark))
     return spark
 

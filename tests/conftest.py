@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import materialize
+from shelfcast.session import SESSION_SETTINGS, materialize
 from shelfcast.sources.demo import generate_sales
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -17,10 +17,8 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that a result which depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
