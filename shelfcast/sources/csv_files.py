@@ -19,7 +19,13 @@ from shelfcast.sources.versions import Version, VersionedOutput
 _HISTORY_TYPES = {**SALES_TYPES, "record_id": "bigint"}
 
 # RFC 4180 quoting, with outer blanks kept because they are part of a key.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _SPLIT = ["_file", "_split_start"]
 

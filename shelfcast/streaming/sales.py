@@ -30,7 +30,8 @@ def start_upload_ingest(
         checkpoint_path = f"{output_path}/checkpoint/{name}"
         return StreamJob(run_batches(rows, lambda batch, _: table.upsert(batch), checkpoint_path, interval), table)
 
-    checked = check_lines(lines_of(uploads))
+    # A file arrives as one row. Dealing out its lines keeps a large one from being parsed by a single task.
+    checked = check_lines(lines_of(uploads).repartition(*LINE))
     columns = [*SALES_COLUMNS, *LINE]
     days = latest_per_key(accepted_lines(checked).select(*columns), DAY, LINE).select(*columns)
     return keep_current(days, "sales", DAY), keep_current(rejected_lines(checked), "quarantine", LINE)

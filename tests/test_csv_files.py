@@ -65,7 +65,8 @@ def test_a_missing_column_or_unreadable_value_is_named(spark, tmp_path):
 
 def test_an_export_loses_nothing(spark, out):
     values = [1 / 3, -1e-300, 1e300, None]
-    rows = [sale(1, value, sku_id=key, holiday=None) for key in (*AWKWARD_KEYS, "", '"', None) for value in values]
+    keys = [*AWKWARD_KEYS, "", '"', '"\0,', None]
+    rows = [sale(1, value, sku_id=key, holiday=None) for key in keys for value in values]
     written = panel_of(spark, rows)
     assert Counter(CsvExport(spark, out).write(written).read().collect()) == Counter(written.collect())
 
