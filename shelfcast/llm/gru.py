@@ -18,6 +18,8 @@ from shelfcast.llm import ragged
 END = 0
 
 _SCORED_AT_ONCE = 8192
+# A short text is learnt in fewer lanes, so that it still gives this many updates.
+_LEAST_UPDATES = 48
 # Decay rates and guard term of the Adam optimizer.
 _MOMENTUM, _VARIANCE_DECAY, _GUARD = 0.9, 0.99, 1e-6
 
@@ -155,7 +157,7 @@ class Trainer:
     def learn(self, symbols: np.ndarray) -> None:
         """One pass over documents that lie back to back. The last lane is filled up from their beginning."""
         network = self._network
-        lanes = max(1, min(network.lanes, math.isqrt(len(symbols)) // 2))
+        lanes = max(1, min(network.lanes, len(symbols) // (_LEAST_UPDATES * network.window)))
         shape = lanes, -(-len(symbols) // lanes)
         inputs, targets = (np.resize(stream, shape).T.copy() for stream in (np.roll(symbols, 1), symbols))
         state = np.zeros((network.hidden, lanes), self.parameters.dtype)

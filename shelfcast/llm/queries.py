@@ -6,6 +6,9 @@ to compare.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,5 +127,11 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def reference_sql(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
+    """What a query returns, stated a second time in DuckDB SQL, where SQL can state it."""
+    file = files(__package__) / "sql" / f"{query.__name__}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def _size(array: Column | str) -> Column:
     return F.size(array).cast("long")

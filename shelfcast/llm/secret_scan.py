@@ -33,7 +33,7 @@ _SENSITIVE = (
     r"|\b(?:gh[pousr]_|glpat-|[sr]k[-_]|xox[abpr]-|AIza|eyJ)"
 )
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-_PLAIN_WORDS = r"[A-Z]?[a-z_-]+|[A-Z_-]+"
+_PLAIN_WORDS = r"(?:[A-Z]?[a-z_-]+|[A-Z_-]+)[0-9]{0,2}"
 _IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}(?:_[a-z]{2,16}|[A-Z][a-z]{2,15}){1,7}\b"
 
 # Words that identifiers and placeholders near credentials are commonly made of.
@@ -145,10 +145,10 @@ class SecretScanner:
                 continue
             # The lines of a key block and the parts of a signed token inherit the context of the first.
             continues = last_end is not None and start - last_end <= 2
-            if continues or sensitive.search(text, max(start - _REACH, 0), end):
-                if self.novelty(text, start, end) >= self._min_novelty:
-                    last_end = end
-                    yield Secret("novel", start, end)
+            is_announced = sensitive.search(text, max(start - _REACH, 0), start) or sensitive.match(text, start)
+            if (continues or is_announced) and self.novelty(text, start, end) >= self._min_novelty:
+                last_end = end
+                yield Secret("novel", start, end)
 
 
 def _redact(text: str, secrets: Sequence[Secret]) -> str:
