@@ -30,7 +30,7 @@ HOLDOUT_TYPE = "array<struct<date: date, sales: double, prediction: double>>"
 # A training set with columns of these names is fitted with their values instead of the run's settings.
 OWN_SETTINGS = ("max_depth", "n_estimators")
 
-_ROWS_PER_BLOCK = 25_000
+_ROWS_PER_BLOCK = 10_000
 _CONSUMED = ["rows", "input_positions"]
 
 

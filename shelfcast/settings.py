@@ -9,6 +9,8 @@ from pathlib import Path
 # The names of the two kinds of model in a settings file.
 BOOSTED_TREES, SEASONAL_ARIMA = MODEL_TYPES = ("xgboost", "sarimax")
 
+MOST_BINS = 4096
+
 
 def require_at_least(name: str, value: float, minimum: float) -> None:
     if value < minimum:
@@ -32,7 +34,7 @@ class Economics:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the gradient-boosted trees of one series are grown."""
+    """How the gradient-boosted trees of one series are grown. Splits tell up to `max_bin` values of a feature apart."""
 
     max_depth: int = 6
     n_estimators: int = 400
@@ -40,6 +42,7 @@ class Boosting:
     subsample: float = 0.8
     colsample_bytree: float = 0.8
     reg_lambda: float = 1.0
+    max_bin: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -47,6 +50,8 @@ class Boosting:
         require_at_least("n_estimators", self.n_estimators, 1)
         require_at_least("reg_lambda", self.reg_lambda, 0)
         require_at_least("seed", self.seed, 0)
+        if not 2 <= self.max_bin <= MOST_BINS:
+            raise ValueError(f"max_bin must be 2 to {MOST_BINS}, got {self.max_bin}")
         for name in ("learning_rate", "subsample", "colsample_bytree"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1, got {getattr(self, name)}")

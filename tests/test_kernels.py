@@ -43,10 +43,11 @@ def exhaustive_tree(inputs: np.ndarray, residual: np.ndarray, depth: int, boosti
     return fitted
 
 
+@pytest.mark.parametrize("decimals", [0, 9])
 @pytest.mark.parametrize("seed", range(4))
-def test_boosting_equals_an_exhaustive_search_on_inputs_with_few_values(seed):
+def test_boosting_equals_an_exhaustive_search(seed, decimals):
     inputs, sales = example(seed, 200)
-    inputs = inputs.round().clip(-3, 3)
+    inputs = inputs.round(decimals)
     boosting = Boosting(max_depth=4, n_estimators=6, learning_rate=0.3, reg_lambda=2.0, **UNSAMPLED)
     expected = np.full(len(sales), sales.mean())
     for _ in range(boosting.n_estimators):
@@ -54,6 +55,11 @@ def test_boosting_equals_an_exhaustive_search_on_inputs_with_few_values(seed):
     assert fit_one(inputs, sales, boosting)[1](inputs) == pytest.approx(expected)
 
 
+def test_a_coarser_grid_offers_fewer_thresholds():
+    trees, _ = fit_one(*example(1, 300), Boosting(n_estimators=30, max_bin=8))
+    assert len(set(trees.threshold[trees.feature == 0])) == 7
+
+
 def test_training_error_never_rises_without_sampling():
     inputs, sales = example(1, 300)
     _, predict = fit_one(inputs, sales, Boosting(n_estimators=60, **UNSAMPLED))
