@@ -6,18 +6,36 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark assumes of a source without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def file_count(rows: DataFrame) -> int:
     """How many files a DataFrame reads. `inputFiles` would fetch each of their names from the JVM."""
     return len(rows._jdf.inputFiles())
 
 
+def file_paths(rows: DataFrame) -> DataFrame:
+    """The `path` of each file that a DataFrame reads, empty ones included. The names stay in the JVM."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all sources of a DataFrame, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(number).computeStats().sizeInBytes())) for number in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop_path = spark, spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -29,6 +47,10 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The URIs of the matching files, without folders."""
+        return [status.getPath().toUri().toString() for status in self._glob(pattern) if status.isFile()]
+
     def last_name(self, pattern: str) -> str | None:
         """The matching name that sorts last, without fetching the others from the JVM."""
         matches = self._glob(pattern)
@@ -46,14 +68,28 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file that appears whole or not at all."""
+        draft = self._draft(text)
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
+            raise FileExistsError(self / name)
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a file, which need not exist, a new content. Readers see the old or the new, never a mixture."""
+        draft = self._draft(text)
+        if not self._files.rename(draft, self._entry(name)):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context.rename(draft, self._entry(name), options)
+
+    def _draft(self, text: str):
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(self / name)
+        return draft
 
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
@@ -74,3 +110,7 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._made)
         self._files.delete(self._made, True)
+
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._files.cancelDeleteOnExit(self._made)

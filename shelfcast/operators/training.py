@@ -42,9 +42,7 @@ def train_models(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = S
 def train_with_histories(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:
     """`train_models`, with each model holding its series' latest `days` so that it can forecast on its own."""
     recent = gather_days(spread(panel, keys), keys).withColumn("days", F.slice("days", 1, LOOKBACK_ROWS))
-    # The hint keeps the large training sets where they are, neither sorted nor broadcast.
-    sets = panel_sets(panel, settings, keys).join(recent.hint("shuffle_hash"), list(keys))
-    return fit_models(sets, settings.boosting)
+    return fit_models(panel_sets(panel, settings, keys).join(recent, list(keys)), settings.boosting)
 
 
 def panel_sets(panel: DataFrame, settings: Settings = DEFAULTS, keys: Keys = SERIES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,12 +10,15 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.files import TemporaryFolder, file_count
+from shelfcast.files import TemporaryFolder, input_bytes
 from shelfcast.schema import SERIES, Keys
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# So much Parquet holds about a million sales rows, whose models take some ten minutes to fit.
+HEAVY_TASK_BYTES = 16 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression slows the building of plans.
@@ -84,13 +88,14 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def spread(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
     """Partition by `keys` over all cores ahead of work that is heavy for its size.
 
-    Adaptive execution sizes tasks by bytes and would pack hours of model fitting into a few of them. An input of
-    many files gets a task for each, up to the number of shuffle partitions. Windows and aggregations on the same
-    keys reuse this shuffle instead of making their own.
+    Adaptive execution sizes tasks by bytes and would pack hours of model fitting into a few of them. Here a task gets
+    a small share of the input's bytes, and there are never fewer than the shuffle partitions that the user has set.
+    Windows and aggregations on the same keys reuse this shuffle instead of making their own.
     """
     spark = rows.sparkSession
-    by_size = min(file_count(rows), int(spark.conf.get(_PARTITIONS_SETTING)))
-    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    by_size = math.ceil(input_bytes(rows) / HEAVY_TASK_BYTES)
+    chosen = int(spark.conf.get(_PARTITIONS_SETTING, None) or 0)
+    return rows.repartition(max(by_size, chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _is_local(spark: SparkSession) -> bool:
