@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.panel import has_keys
-from shelfcast.operators.relational import latest_per_key, within_dates_of
+from shelfcast.operators.relational import latest_per_key, within_range_of
 from shelfcast.schema import DAY
 
 ISSUE = (*DAY, "issued_on")
@@ -35,7 +35,7 @@ def lead_days() -> Column:
 
 def with_sales(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     """Pair each forecast with the `sales` of its day, and drop those whose day has no figure."""
-    actuals = within_dates_of(panel, forecasts).where(F.col("sales").isNotNull())
+    actuals = within_range_of(panel, forecasts, "date").where(F.col("sales").isNotNull())
     return forecasts.join(actuals.select(*DAY, "sales"), list(DAY))
 
 

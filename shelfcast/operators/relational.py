@@ -57,13 +57,13 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     return materialize(per_key, "lookup")
 
 
-def within_dates_of(rows: DataFrame, other: DataFrame, date: str = "date") -> DataFrame:
-    """The rows dated from the first to the last date of `other`.
+def within_range_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """The rows whose column `name` lies between its least and its greatest value in `other`.
 
-    Ahead of a join on the date this loses nothing, and lets the scan skip most of a long history.
+    Ahead of a join on a date or a running number this loses nothing, and lets the scan skip most of a long history.
     """
-    first, last = (other.agg(bound(date)).scalar() for bound in (F.min, F.max))
-    return rows.where((F.col(date) >= first) & (F.col(date) <= last))
+    first, last = (other.agg(bound(name)).scalar() for bound in (F.min, F.max))
+    return rows.where((F.col(name) >= first) & (F.col(name) <= last))
 
 
 def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Keys, at: str, since: str) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import add_features
 from shelfcast.operators.panel import has_keys, sales_columns
+from shelfcast.operators.relational import latest_per_key
 from shelfcast.operators.updates import deciding_updates, merged_series
 from shelfcast.plans.ingest import Loaded
 from shelfcast.schema import DAY, SERIES
 from shelfcast.session import materialize
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.stored import StoredTable, by_month, by_store
 
 
 def store_panel(panel: DataFrame, path: str) -> StoredTable:
     """Store a panel so that updates can be merged into it. Read it with `live_days`."""
     untouched = {"origin": F.lit("history"), "update_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
-    return StoredTable(panel.sparkSession, path, DAY).replace(panel.withColumns(untouched))
+    return StoredTable(panel.sparkSession, path, DAY, by_month()).replace(panel.withColumns(untouched))
 
 
 def live_days(panel: StoredTable) -> DataFrame:
@@ -36,8 +39,7 @@ def merge_updates(panel: StoredTable, updates: DataFrame, quarantine_path: str)
     quarantine = quarantine.upsert(unkeyed) if quarantine.exists() else quarantine.replace(unkeyed)
 
     deciding = materialize(deciding_updates(updates), "updates")
-    stored = panel.read().join(deciding, list(DAY), "left_semi")
-    stored = stored.select(*DAY, F.col("update_id").alias("merged_id"), "origin")
+    stored = panel.read_matching(deciding, DAY).select(*DAY, F.col("update_id").alias("merged_id"), "origin")
     changes = (
         deciding.join(stored, list(DAY), "left")
         .where(F.col("merged_id").isNull() | (F.col("update_id") > F.col("merged_id")))
@@ -47,19 +49,26 @@ def merge_updates(panel: StoredTable, updates: DataFrame, quarantine_path: str)
 
 
 def store_features(panel: DataFrame, path: str) -> StoredTable:
-    """Store the feature table of a whole panel, replacing an earlier one."""
-    return StoredTable(panel.sparkSession, path, DAY).replace(add_features(panel))
+    """Store the feature table of a whole panel, replacing an earlier one and forgetting the updates to that."""
+    table = StoredTable(panel.sparkSession, path, DAY, by_store(gather=False))
+    return table.replace(add_features(panel), label=uuid.uuid4().hex)
 
 
 def refresh_features(features: StoredTable, updates: DataFrame) -> DataFrame:
     """Make a stored feature table what a rebuild after these updates would be, and return the refreshed rows.
 
-    A series is refreshed from its earliest updated date on, and series without updates are left alone. Pass each
-    run all updates that could outrank its own, since the table doesn't remember their numbers.
+    A series is refreshed from its earliest updated date on, and series without updates are left alone. The update
+    that decided each day is kept beside the table, so an older one changes nothing even in a later run.
     """
-    deciding = materialize(deciding_updates(updates), "updates")
+    label = features.current().label
+    arrived = materialize(deciding_updates(updates), "updates")
+    ledger = StoredTable(features.spark, features.root / f"updates-{label}", DAY, by_month())
+    if ledger.exists():
+        ledger.upsert(latest_per_key(arrived.unionByName(ledger.read_matching(arrived, DAY)), DAY, ["update_id"]))
+    deciding = ledger.start_with(arrived).last_written()
+
     starts = deciding.groupBy(*SERIES).agg(F.min("date").alias("start"))
-    stored = features.read()
+    stored = features.read_matching(deciding, SERIES)
     rebuilt = add_features(merged_series(stored.select(*sales_columns(stored)), deciding))
     affected = rebuilt.join(starts, list(SERIES)).where(F.col("date") >= F.col("start"))
-    return features.upsert(affected, removed=deciding.where("withdrawn")).last_written()
+    return features.upsert(affected, deciding.where("withdrawn"), label).last_written()

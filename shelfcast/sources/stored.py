@@ -2,110 +2,171 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.relational import within_dates_of
+from shelfcast.operators.relational import within_range_of
 from shelfcast.schema import Keys
-from shelfcast.sources.versions import Version, VersionedOutput
+from shelfcast.sources.versions import Layout, Version, VersionedOutput
 
 MAX_CHANGE_FOLDERS = 16
+STORE_BUCKETS = 16
+
+_PART = "_part"
+
+Partitions = Mapping[str, Sequence[str]]
+
+
+def by_month(date: str = "date") -> Layout:
+    """For tables whose changes mostly concern recent days."""
+    return Layout(date, f"year({date}) * 100 + month({date})")
+
+
+def by_store(n_buckets: int = STORE_BUCKETS, gather: bool = True) -> Layout:
+    """For tables that change, or are read, a series at a time."""
+    return Layout("store_id", f"pmod(xxhash64(store_id), {n_buckets})", gather)
 
 
 class StoredTable(VersionedOutput):
-    """A base folder plus one folder per later upsert.
+    """Partitions that each consist of a base folder plus one folder per later upsert that touched them.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table. Reading hides the
     rows whose key was written again later. `key` may name a group, such as a series, which is then replaced whole.
+
+    `layout` must depend on a key column. It applies when the table is replaced; otherwise the stored one holds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Keys = (), options: dict | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Keys = (), layout: Layout | None = None, options: dict | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self.key = list(key)
-        self._options = options or {}
+        if layout and layout.column not in key:
+            raise ValueError(f"a table can't be laid out by {layout.column}, which is not part of its key")
+        self.key, self._layout, self._options = list(key), layout, options or {}
 
     def read(self) -> DataFrame:
-        """All rows. While the changed keys are few enough for Spark to broadcast, the base isn't shuffled."""
+        """All rows. Only partitions with changes take part in a join; the others are read as they are."""
         version = self.current()
-        rows = self._scan(version.folders, version)
-        if changes := version.folders[1:]:
-            latest = self._scan(changes, version).groupBy(*self.key).agg(F.max("_version").alias("version"))
-            latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
-            same_key = [F.col(name) == F.col(f"_latest_{name}") for name in self.key]
-            is_older = F.coalesce("_version", F.lit(0)) < F.col("_latest_version")
-            rows = rows.join(latest, [*same_key, is_older], "left_anti")
-        return _live(rows, version)
+        changed = {name: folders for name, folders in version.partitions.items() if len(folders) > 1}
+        untouched = {name: folders for name, folders in version.partitions.items() if name not in changed}
+        rows = self._scan(untouched, version)
+        return _live(rows.union(self._merged(changed, version)) if changed else rows, version)
 
     def read_matching(self, others: DataFrame, on: Keys) -> DataFrame:
-        """The rows that agree with some row of `others` in the key columns `on`.
+        """The rows that agree with some row of `others`, which is read several times, in the key columns `on`.
 
-        The rest is dropped first, and files outside the range of a date among those columns aren't read.
+        Partitions that `others` don't touch aren't read, nor are files outside their range of a numbered column.
         """
         version = self.current()
-        rows = self._scan(version.folders, version)
+        partitions = version.partitions
+        if version.layout and version.layout.column in on:
+            touched = {f"{_PART}={part}" for (part,) in others.selectExpr(version.layout.part).distinct().collect()}
+            partitions = {name: folders for name, folders in partitions.items() if name in touched}
+        rows = self._scan(partitions, version)
         for name, kind in rows.dtypes:
-            if name in on and kind == "date":
-                rows = within_dates_of(rows, others, name)
+            if name in on and kind == "bigint":
+                rows = within_range_of(rows, others, name)
         matching = rows.join(others.select(*on).distinct(), list(on), "left_semi")
-        return _live(self._last_writes(matching), version)
+        has_changes = any(len(folders) > 1 for folders in partitions.values())
+        return _live(self._last_writes(matching) if has_changes else matching, version)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest upsert or replacement added."""
         version = self.current()
-        return _live(self._scan(version.folders[-1:], version), version)
+        last = version.folders[-1]
+        written = {name: [last] for name, folders in version.partitions.items() if last in folders}
+        return _live(self._scan(written, version), version)
 
     def start_with(self, rows: DataFrame) -> StoredTable:
         """Create the table from `rows`, unless it exists."""
         return self if self.exists() else self.replace(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> StoredTable:
-        return self._write(rows, [], rows.schema, label)
+        return self._write(rows, {}, rows.schema, label, self._layout)
 
     def upsert(
-        self, rows: DataFrame, removed: DataFrame | Column | None = None, label: str | None = None
+        self, rows: DataFrame, removed: DataFrame | Column | None = None, label: str | None = None, widen: bool = False
     ) -> StoredTable:
         """Drop the stored rows of all keys in `rows` or `removed`, and add `rows`, in one step.
 
         `removed` is a table of keys, or a condition that marks some of `rows` as removals. The table keeps its
-        columns and their types; those that `rows` lack are null.
+        columns and their types; those that `rows` lack are null. With `widen` it gains those that only `rows` have.
         """
         if not self.key:
             raise ValueError("a table without a key can only be replaced")
-        version = self.current()
-        if len(version.folders) > MAX_CHANGE_FOLDERS:
-            version = self.compact().current()
+        version = self.compact(MAX_CHANGE_FOLDERS).current()
+        added = [field for field in rows.schema if widen and field.name not in version.schema.names]
+        schema = StructType([*version.schema, *added])
         if isinstance(removed, DataFrame):
             removals = removed.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         elif removed is not None:
             rows = rows.withColumn("_removed", F.when(removed, True))
         rows = rows.withColumn("_version", F.lit(version.number + 1))
-        kept = [field for field in _with_markers(version.schema) if field.name in rows.columns]
+        kept = [field for field in _with_markers(schema) if field.name in rows.columns]
         changes = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in kept))
-        return self._write(changes, version.folders, version.schema, label)
+        return self._write(changes, version.partitions, schema, label, version.layout)
 
-    def compact(self) -> StoredTable:
-        """Fold the change folders into one, or into the base once they are half as large as it is."""
+    def compact(self, least_changes: int = 1) -> StoredTable:
+        """Tidy each partition that has at least so many change folders, and leave all others alone.
+
+        Its changes are folded into one folder, or into its base once they are half as large as that is.
+        """
         version = self.current()
-        base, *changes = version.folders
-        if not changes:
-            return self
-        if 2 * sum(map(self.root.size_of, changes)) >= self.root.size_of(base):
-            return self.replace(self.read(), version.label)
-        return self._write(self._last_writes(self._scan(changes, version)), [base], version.schema, version.label)
+        crowded = {name: folders for name, folders in version.partitions.items() if len(folders) > least_changes}
+        sizes = {name: [self.root.size_of(f"{folder}/{name}") for folder in crowded[name]] for name in crowded}
+        outgrown = {name: crowded[name] for name, (base, *changes) in sizes.items() if 2 * sum(changes) >= base}
+        if outgrown:
+            merged = self._merged(outgrown, version).where(F.col("_removed").isNull())
+            version = self._rewrite(merged, outgrown, version)
+        if changes := {name: folders[1:] for name, folders in crowded.items() if name not in outgrown}:
+            self._rewrite(self._last_writes(self._scan(changes, version)), changes, version)
+        return self
+
+    def _merged(self, partitions: Partitions, version: Version) -> DataFrame:
+        """Their rows, less those written again later. While the changed keys can be broadcast, nothing is shuffled."""
+        changes = self._scan({name: folders[1:] for name, folders in partitions.items()}, version)
+        latest = changes.groupBy(*self.key).agg(F.max("_version").alias("version"))
+        latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
+        same_key = [F.col(name) == F.col(f"_latest_{name}") for name in self.key]
+        is_older = F.coalesce("_version", F.lit(0)) < F.col("_latest_version")
+        return self._scan(partitions, version).join(latest, [*same_key, is_older], "left_anti")
 
     def _last_writes(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _scan(self, folders: list[str], version: Version) -> DataFrame:
-        return self.spark.read.schema(_with_markers(version.schema)).parquet(*(self.root / name for name in folders))
-
-    def _write(self, rows: DataFrame, on_top_of: list[str], schema: StructType, label: str | None) -> StoredTable:
+    def _scan(self, partitions: Partitions, version: Version) -> DataFrame:
+        paths = [self.root / f"{folder}/{name}" for name, folders in partitions.items() for folder in folders]
+        schema = _with_markers(version.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
+
+    def _rewrite(self, rows: DataFrame, replaced: Partitions, version: Version) -> Version:
+        kept = {
+            name: [folder for folder in folders if folder not in replaced.get(name, ())]
+            for name, folders in version.partitions.items()
+        }
+        in_order = rows.sortWithinPartitions(*self.key)
+        return self._write(in_order, kept, version.schema, version.label, version.layout).current()
+
+    def _write(
+        self, rows: DataFrame, on_top_of: Partitions, schema: StructType, label: str | None, layout: Layout | None
+    ) -> StoredTable:
         number, folder = self._begin()
-        rows.write.options(**self._options).parquet(self.root / folder)
-        self._commit(Version(number, [*on_top_of, folder], schema, label))
+        if layout:
+            rows = rows.withColumn(_PART, F.expr(layout.part))
+            arranged = (rows.hint("rebalance", _PART) if layout.gather else rows).sortWithinPartitions(_PART, *self.key)
+            arranged.write.options(**self._options).partitionBy(_PART).parquet(self.root / folder)
+        else:
+            rows.write.options(**self._options).parquet(self.root / folder)
+        partitions = {name: list(folders) for name, folders in on_top_of.items() if folders}
+        earlier = sorted({older for folders in partitions.values() for older in folders})
+        for name in self.root.names(f"{folder}/{_PART}=*") if layout else [""]:
+            partitions.setdefault(name, []).append(folder)
+        self._commit(Version(number, [*earlier, folder], schema, label, partitions, layout))
         return self
 
 
@@ -114,5 +175,9 @@ def _with_markers(schema: StructType) -> StructType:
     return StructType(list(schema)).add("_version", "long").add("_removed", "boolean")
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def _live(rows: DataFrame, version: Version) -> DataFrame:
     return rows.where(F.col("_removed").isNull()).select(*version.schema.names)

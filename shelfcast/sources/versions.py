@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -17,14 +18,30 @@ from pyspark.sql.types import StructType
 from shelfcast.files import Folder
 
 
+class Layout(NamedTuple):
+    """A table's partitioning: the SQL expression `part` over one `column` gives each row's partition.
+
+    With `gather`, rows are shuffled by partition before they are written, which gives fewer and larger files.
+    """
+
+    column: str
+    part: str
+    gather: bool = True
+
+
 @dataclass(frozen=True)
 class Version:
-    """A finished write: the subfolders that make up the output, oldest first, and the writer's own label."""
+    """A finished write: the subfolders that make up the output, oldest first, and the writer's own label.
+
+    A table also lists, for each of its `partitions`, the subfolders that hold rows of it.
+    """
 
     number: int
     folders: list[str]
     schema: StructType
     label: str | None
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    layout: Layout | None = None
 
 
 class VersionedOutput:
@@ -48,7 +65,9 @@ class VersionedOutput:
         if not number:
             raise FileNotFoundError(f"no finished output in {self.root.path}")
         record = json.loads(self._records.read_text(_record_name(number)))
-        return Version(number, record["folders"], StructType.fromJson(record["schema"]), record["label"])
+        folders, schema, layout = record["folders"], StructType.fromJson(record["schema"]), record.get("layout")
+        partitions = record.get("partitions", {"": folders})
+        return Version(number, folders, schema, record["label"], partitions, layout and Layout(*layout))
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, for a retention job to expire."""
@@ -65,7 +84,7 @@ class VersionedOutput:
         return number, f"v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, version: Version) -> None:
-        record = {"folders": version.folders, "label": version.label, "schema": version.schema.jsonValue()}
+        record = vars(version) | {"schema": version.schema.jsonValue()}
         self._records.create_text(_record_name(version.number), json.dumps(record))
 
     def _last_number(self) -> int:

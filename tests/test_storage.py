@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,10 +11,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfcast.session import CHECKPOINT_SETTING, scratch_folder, scratch_scope
+from shelfcast.schema import DAY
+from shelfcast.session import CHECKPOINT_SETTING, default_settings, scratch_folder, scratch_scope
 from shelfcast.sources import stored
-from shelfcast.sources.stored import StoredTable
-from tests.builders import table
+from shelfcast.sources.stored import StoredTable, by_month
+from tests.builders import column, day, panel_of, sale, series, table
 from tests.compare import assert_same_rows
 
 PAIRS = "key int, value string"
@@ -45,6 +47,36 @@ def test_a_table_follows_a_dictionary_through_upserts_and_compactions(spark, out
     assert rows.superseded_folders() and not in_use & {Path(path).name for path in rows.superseded_folders()}
 
 
+def test_an_upsert_concerns_only_its_own_partitions(spark, out, capsys):
+    def months(rows) -> set[str]:
+        return {re.search(r"_part=(\d+)", file)[1] for file in rows.inputFiles()}
+
+    days = StoredTable(spark, out, DAY, by_month()).replace(panel_of(spark, series(range(90))))
+    change = panel_of(spark, [sale(40, -1)])
+    assert months(days.read_matching(change, DAY)) == months(days.upsert(change).last_written()) == {"202302"}
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    with default_settings(spark, as_if_large):
+        days.read().explain()
+    unshuffled, _, shuffled = capsys.readouterr().out.partition("SortMergeJoin")
+    assert "Exchange" not in unshuffled and set(re.findall(r"_part=(\d+)", shuffled)) == {"202302"}
+
+    base = days.current().folders[0]
+    assert months(days.compact().last_written()) == {"202302"}
+    assert [folders == [base] for _, folders in sorted(days.current().partitions.items())] == [True, False, True]
+    assert column(days.read(), "sales") == [*range(39), -1, *range(40, 90)]
+
+
+def test_a_partitioned_table_follows_a_dictionary_too(spark, out, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    draw, expected = random.Random(2), {}
+    rows = StoredTable(spark, out, ["date"], by_month()).replace(table(spark, "date date, value int", []))
+    for step in range(1, 9):
+        changes = {day(draw.choice([1, 2, 40, 41, 70])): draw.choice([step, None]) for _ in range(3)}
+        rows.upsert(table(spark, "date date, value int", changes.items()), removed=F.col("value").isNull())
+        expected |= changes
+        assert_same_rows(rows.read(), [(date, value) for date, value in expected.items() if value])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     rows = StoredTable(spark, out, ["key"]).replace(table(spark, PAIRS, [(1, "a")]))
     failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stopped'), 'b') AS value")

@@ -55,6 +55,14 @@ def test_refreshed_features_equal_a_rebuild_and_leave_other_rows_alone(spark, ou
     assert_same_rows(refreshed, features.read().where(f"sku_id = 'k' AND date >= '{day(50)}'"))
 
 
+def test_an_older_update_in_a_later_refresh_changes_nothing(spark, out):
+    features = store_features(panel_of(spark, BEFORE), out)
+    older = [sale(50, 999, update_id=-1), sale(70, 999, update_id=-2), sale(101, 0, update_id=-3, withdrawn=True)]
+    for updates in (CHANGES, older):
+        refresh_features(features, table(spark, UPDATES, updates))
+    assert_same_rows(features.read(), add_features(panel_of(spark, AFTER)))
+
+
 def test_replanning_equals_a_new_plan_and_forecasts_only_touched_series(spark, out):
     saved = [model(["sales_lag_1"], stump(0, 30, 50, 5), sku_id=sku) for sku in ("k", "untouched", "gone")]
     panel, models = panel_of(spark, BEFORE), table(spark, MODELS, saved)
