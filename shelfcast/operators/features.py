@@ -19,6 +19,7 @@ from shelfcast.schema import (
     CALENDAR_FEATURES,
     DRIVERS,
     LAGS,
+    LOOKBACK_PREFIXES,
     LOOKBACK_ROWS,
     PROMO_FEATURE,
     PROMO_ROWS,
@@ -30,7 +31,6 @@ from shelfcast.schema import (
 # The columns that features look back on, and by how many rows.
 ROWS_IN_VIEW = {"sales": LOOKBACK_ROWS, "on_promo": PROMO_ROWS}
 
-_LOOKBACK_PREFIXES = ("sales_lag_", "sales_roll", "promo_last")
 _NAN = "double('NaN')"
 
 
@@ -96,8 +96,9 @@ def add_calendar(rows: DataFrame) -> DataFrame:
 
 
 def add_features(panel: DataFrame, keys: Keys = SERIES, before_window: bool = False) -> DataFrame:
-    """Add all features and keep every row. The promotion share is left out if the panel has no `on_promo`."""
-    return with_look_backs(panel, _all_features(panel), keys, before_window)
+    """Add all features, in place of columns of their names. Without `on_promo` there is no promotion share."""
+    features = _all_features(panel)
+    return with_look_backs(panel.drop(*features), features, keys, before_window)
 
 
 def add_features_from_past(days: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def _all_features(rows: DataFrame) -> dict[str, Column]:
 def feature_columns(columns: Sequence[str]) -> list[str]:
     """The model inputs among `columns`: calendar fields, drivers, then look-backs in table order."""
     same_day = [name for name in (*CALENDAR_FEATURES, *DRIVERS) if name in columns]
-    return same_day + [name for name in columns if name.startswith(_LOOKBACK_PREFIXES)]
+    return same_day + [name for name in columns if name.startswith(LOOKBACK_PREFIXES)]
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.relational import first_per_key, latest_per_key
-from shelfcast.schema import DAY, DRIVERS, EXTRAS, REQUIRED_COLUMNS, SALES_TYPES, SERIES, Keys, require_columns
+from shelfcast.schema import (
+    DAY,
+    DRIVERS,
+    EXTRAS,
+    REQUIRED_COLUMNS,
+    SALES_TYPES,
+    SERIES,
+    Keys,
+    require_columns,
+    supplied_features,
+)
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
@@ -43,8 +53,8 @@ def conform_sales(records: DataFrame) -> DataFrame:
 
 
 def sales_columns(rows: DataFrame) -> list[str]:
-    """The columns of `rows` that describe a day of sales, as opposed to its delivery or its features."""
-    return [name for name in (*SALES_TYPES, EXTRAS) if name in rows.columns]
+    """The columns of `rows` that describe a day of sales, as opposed to its delivery or computed features."""
+    return [name for name in (*SALES_TYPES, *supplied_features(rows.columns), EXTRAS) if name in rows.columns]
 
 
 def build_panel(history: DataFrame) -> DataFrame:
@@ -87,6 +97,13 @@ def day_fields(histories: DataFrame) -> list[str]:
     return histories.schema["days"].dataType.elementType.names
 
 
+def with_sales_of_history(entries: Column) -> Column:
+    """Of a list of dated entries, those on whose date the history in the same row has `sales`, with that figure."""
+    sales_on = F.array(F.map_from_arrays("days.date", "days.sales"))
+    paired = F.transform(sales_on, lambda on: F.transform(entries, lambda it: it.withField("sales", on[it.date])))
+    return F.filter(paired[0], lambda entry: entry.sales.isNotNull())
+
+
 def of_series(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose series occurs in `others`."""
     return rows.join(others.select(*SERIES), list(SERIES), "left_semi").select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import conform_sales, has_keys, of_series, sales_columns
-from shelfcast.operators.relational import latest_per_key
+from shelfcast.operators.relational import latest_per_key, union_all
 from shelfcast.schema import DAY
 
 
@@ -21,8 +21,12 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(keyed_updates(updates), DAY, ["update_id"])
 
 
+def merged_panel(panel: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The panel after `deciding_updates`. An updated day is null in any column that updates don't have."""
+    unchanged = panel.join(deciding, list(DAY), "left_anti")
+    return union_all([unchanged, deciding.where(~F.col("withdrawn"))]).select(*sales_columns(panel))
+
+
 def merged_series(panel: DataFrame, deciding: DataFrame) -> DataFrame:
     """The whole merged history of the series that `deciding_updates` touch, and of no others."""
-    columns = sales_columns(panel)
-    unchanged = of_series(panel, deciding).join(deciding, list(DAY), "left_anti")
-    return unchanged.select(*columns).union(deciding.where(~F.col("withdrawn")).select(*columns))
+    return merged_panel(of_series(panel, deciding), deciding)

@@ -43,12 +43,20 @@ ROLLING_FEATURES = tuple(f"sales_roll{kind}_{rows}" for rows in ROLLING_ROWS for
 PROMO_FEATURE = f"promo_last{PROMO_ROWS}"
 FEATURES = (*CALENDAR_FEATURES, *DRIVERS, *LAG_FEATURES, *ROLLING_FEATURES, PROMO_FEATURE)
 
+# A column of the user's own is a model input if its name starts like this. On future days it counts as 0.
+LOOKBACK_PREFIXES = ("sales_lag_", "sales_roll", "promo_last")
+
 # The optional input column without which a feature doesn't exist.
 FEATURE_NEEDS = {"price": "price", "on_promo": "on_promo", "holiday": "holiday", PROMO_FEATURE: "on_promo"}
 # A deviation of at most this share of the mean is floating-point noise on a constant feature.
 CONSTANT_FEATURE = 1e-12
 
 
+def supplied_features(columns: Iterable[str]) -> list[str]:
+    """The look-back columns that the library doesn't compute itself."""
+    return [name for name in columns if name.startswith(LOOKBACK_PREFIXES) and name not in FEATURES]
+
+
 def require_columns(columns: Iterable[str], required: Iterable[str], source: str) -> None:
     present = set(columns)
     missing = [name for name in required if name not in present]

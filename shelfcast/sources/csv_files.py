@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import csv
+import re
 import uuid
+from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.csv_fields import split_header, unless_missing
+from shelfcast.files import Folder, TemporaryFolder, file_paths
+from shelfcast.functions.csv_fields import as_date, split_fields, split_header, unless_missing
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.relational import accumulate_ranges, union_all, with_total_before
+from shelfcast.operators.relational import accumulate_ranges, with_total_before
 from shelfcast.operators.uploads import layout_of
-from shelfcast.schema import EXTRAS, REQUIRED_COLUMNS, SALES_TYPES, Keys, require_columns
+from shelfcast.schema import EXTRAS, FEATURES, REQUIRED_COLUMNS, SALES_TYPES, Keys, require_columns, supplied_features
 from shelfcast.session import materialize
 from shelfcast.sources.versions import Version, VersionedOutput
 
+# The file in an output folder that names the subfolder with the latest finished CSV files.
+CURRENT = "CURRENT"
+
 _HISTORY_TYPES = {**SALES_TYPES, "record_id": "bigint"}
 
 # RFC 4180 quoting, with outer blanks kept because they are part of a key.
@@ -28,15 +36,23 @@ _DIALECT = {
 }
 
 _SPLIT = ["_file", "_split_start"]
+# Settings under which every file is one task, however large or small.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+# What jobs leave beside their output: commit markers, summaries and checksums.
+_JOB_MARKER = r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc"
 
 
 class CsvExport(VersionedOutput):
-    """A result as headed CSV files, with ISO dates and nulls as empty fields. Each write replaces the last."""
+    """A result as headed CSV files, with ISO dates and nulls as empty fields. Each write replaces the last.
+
+    Other tools find the files in the subfolder that the file `CURRENT` names.
+    """
 
     def write(self, rows: DataFrame, label: str | None = None, partition_by: Keys = ()) -> CsvExport:
         """With `partition_by`, the rows of each value go to a subfolder named after it."""
         number, folder = self._begin()
-        rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(self.root / folder)
+        _write_csv(rows, self.root / folder, partition_by)
+        self.root.update_text(CURRENT, folder)
         self._commit(Version(number, [folder], rows.schema, label))
         return self
 
@@ -46,10 +62,7 @@ class CsvExport(VersionedOutput):
 
     def read(self) -> DataFrame:
         """The rows with the types they were written with; each file's header must name the same columns."""
-        schema = self.current().schema
-        # With a null marker that no field holds, only an unquoted empty field is null and "" stays empty text.
-        options = {"lineSep": "\n", "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-        return self.spark.read.options(**_DIALECT, **options).schema(schema).csv(self.folder()).select(*schema.names)
+        return _read_csv(self.spark, self.folder(), self.current().schema)
 
     def read_in_order(self) -> DataFrame:
         """The rows with their `position`, counting from 1 through all files in the order of their numbers."""
@@ -60,40 +73,85 @@ class CsvExport(VersionedOutput):
         return numbered.select((F.col("_rows_before") + 1).alias("position"), *rows.columns)
 
 
+class Publication:
+    """Several results as headed CSV files at a fixed path, which change all at once.
+
+    The file `CURRENT` names a subfolder that has a folder for each result. A publisher removes what it wrote itself
+    once that has failed or was superseded twice, so a reader of the run before can still finish. It never removes
+    what another process wrote; `leftovers` lists that for a retention job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.root = spark, Folder(spark, path)
+        self._published: list[TemporaryFolder] = []
+
+    def publish(self, results: Mapping[str, DataFrame]) -> None:
+        folder = TemporaryFolder(self.spark, self.root.path, "run")
+        try:
+            for name, rows in results.items():
+                _write_csv(rows, folder / name)
+        except BaseException:
+            folder.remove()
+            raise
+        folder.keep()
+        self.root.update_text(CURRENT, folder.path.rpartition("/")[2])
+        self._published.append(folder)
+        if len(self._published) > 2:
+            self._published.pop(0).remove()
+
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """One result of the latest finished run, found from the fixed path alone."""
+        return _read_csv(self.spark, self.root / f"{self.root.read_text(CURRENT)}/{name}", schema)
+
+    def leftovers(self) -> list[str]:
+        """The folders of all runs but the current one. Ask while no run is under way."""
+        return [self.root / name for name in self.root.names("run-*") if name != self.root.read_text(CURRENT)]
+
+
 def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a sales history from a CSV file, folder or glob, binding each file's columns by its own header.
+    """Read a sales history from a CSV file, folder, glob or `CsvExport`, binding each file's columns by its header.
 
-    Keys stay as written. Unknown columns are carried in `extras`. A missing required column or an unreadable
-    value is an error; files that may be dirty go through `plans.ingest` instead. Without a `record_id` column,
-    rows are numbered by file name and line, so that later ones correct earlier ones. Set `multiline` if quoted
-    fields hold line breaks; Spark then can't split a file between tasks.
+    Keys stay as written. The user's own look-back columns are read as numbers, those named like a computed feature
+    are left out, and any others are carried in `extras`. A missing required column or an unreadable value is an
+    error, and so is a file that Spark skips for its name; files that may be dirty go through `plans.ingest` instead.
 
-    The text is parsed once, here, and the result is read from the shared folder.
+    Either every row has a `record_id` or no file has that column. Then rows are numbered by file name and line, so
+    that later ones correct earlier ones. Set `multiline` if quoted fields hold line breaks; Spark then can't split a
+    file between tasks. The text is parsed once, here, and the result is read from the shared folder.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
+    path = _files_of(spark, path)
+    if hidden := _hidden_files(spark, path):
+        raise ValueError(f"{hidden[0]} can't be read because its name starts with '_' or '.'")
+    headers = _headers(spark, path)
+    examples = dict(sorted(headers.groupBy("header").agg(F.min("_file")).collect()))
+    if not examples:
         raise ValueError(f"{path} holds no CSV header")
-    for names, files in layouts.items():
-        require_columns(names, REQUIRED_COLUMNS, files[0])
-    history = union_all(
-        _read_files(spark, names, files if len(layouts) > 1 else [path], multiline) for names, files in layouts.items()
-    )
-    if all("record_id" in names for names in layouts):
-        return materialize(history.drop(*_SPLIT, "_row"), "history")
-    return _number_rows(history.drop("record_id"), "record_id")
+    layouts = {header: next(csv.reader([header])) for header in examples}
+    is_numbered = any("record_id" in names for names in layouts.values())
+    for header, names in layouts.items():
+        require_columns(names, [*REQUIRED_COLUMNS, *["record_id"] * is_numbered], examples[header])
+    history = _bind_columns(_split_lines(spark, path, headers, layouts, multiline), list(layouts.values()))
+    return materialize(history.drop(*_SPLIT, "_row"), "history") if is_numbered else _number_rows(history, "record_id")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, as `operators.uploads` takes them.
 
-    A large file is split between tasks. One of zero bytes isn't seen at all.
+    A large file is split between tasks. An empty file has one empty line, and is therefore rejected for its `header`.
+    One that Spark skips because its name starts with '_' or '.' is rejected for its `file_name`.
     """
-    raw_line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
-    lines = spark.read.text(path, lineSep="\n").select(_upload_id(), raw_line, *_place())
+    path = _files_of(spark, path)
+    text, raw_line = spark.read.text(path, lineSep="\n"), F.regexp_replace("value", r"\r\z", "").alias("raw_line")
+    lines = text.select(_upload_id(), raw_line, F.col("_metadata.file_path").alias("path"), *_place())
     lines = _number_rows(lines, "line_no", within=["_file"])
-    headers = lines.where(F.col("line_no") == 1).select("upload_id", split_header(F.col("raw_line")).alias("header"))
-    layouts = headers.select("upload_id", layout_of(F.col("header")).alias("layout"))
-    return lines.join(materialize(layouts, "layouts"), "upload_id")
+    headers = lines.where(F.col("line_no") == 1).withColumn("header", split_header(F.col("raw_line")))
+    layouts = materialize(headers.select("upload_id", "path", layout_of(F.col("header")).alias("layout")), "layouts")
+
+    same_spelling = F.regexp_replace("path", "^([^:]+):///", "$1:/").alias("path")
+    empty = file_paths(text).select(same_spelling).join(layouts.select(same_spelling), "path", "left_anti")
+    hidden = spark.range(1).select(F.explode(F.lit(_hidden_files(spark, path)).cast("array<string>")).alias("path"))
+    unread = _as_rejected(empty, "header").union(_as_rejected(hidden, "file_name"))
+    return lines.drop("path").join(layouts.drop("path"), "upload_id").unionByName(unread)
 
 
 def watch_csv_folder(spark: SparkSession, path: str, batch_bytes: int = 1 << 30) -> DataFrame:
@@ -109,42 +167,99 @@ def _upload_id() -> Column:
     return F.format_string("%013d_%s_%08x", *parts).alias("upload_id")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Each distinct header with its files. This takes one row per file, no more than Spark's own file listing."""
-    lines = spark.read.text(path).select("value", *_place())
-    first_lines = (
-        lines.where((F.col("_split_start") == 0) & (F.trim("value") != ""))
-        .groupBy("_file")
-        .agg(F.min_by("value", "_row").alias("header"))
-    )
-    decoded = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    without_wildcards = F.regexp_replace(decoded, r"[\\\[\]{}*?]", r"\\$0")
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for header, file in sorted(first_lines.select("header", without_wildcards).collect()):
-        layouts.setdefault(tuple(next(csv.reader([header]))), []).append(file)
-    return layouts
-
-
-def _read_files(spark: SparkSession, names: tuple[str, ...], files: list[str], multiline: bool) -> DataFrame:
-    by_position = ", ".join(f"_{position} string" for position in range(len(names)))
-    rows = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST").schema(by_position).csv(files)
-    fields = {name: F.col(f"_{names.index(name)}") for name in names}
-    columns = [_typed(fields[name], name, kind).alias(name) for name, kind in _HISTORY_TYPES.items() if name in fields]
-    extras = [name for name in fields if name not in _HISTORY_TYPES]
-    if extras:
+def _write_csv(rows: DataFrame, path: str, partition_by: Keys = ()) -> None:
+    rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(path)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    # With a null marker that no field holds, only an unquoted empty field is null and "" stays empty text.
+    options = {"lineSep": "\n", "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.options(**_DIALECT, **options).schema(schema).csv(path).select(*schema.names)
+
+
+def _files_of(spark: SparkSession, path: str) -> str:
+    """The current folder if `path` is the root of an export, else `path` itself."""
+    root = Folder(spark, path)
+    return root / root.read_text(CURRENT) if root.has(CURRENT) else path
+
+
+def _hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a folder, or among those that a glob matches, which Spark's readers skip and no job left there."""
+    parent, _, last = path.rstrip("/").rpartition("/")
+    matched = Folder(spark, parent or ".").paths(f"[_.]{last}") if last.startswith("*") else []
+    found = Folder(spark, path).paths("[_.]*") + matched
+    return [file for file in found if not re.fullmatch(_JOB_MARKER, file.rpartition("/")[2])]
+
+
+def _as_rejected(files: DataFrame, reason: str) -> DataFrame:
+    """An empty first line for each `path`, under an id that sorts before those of all files that were read."""
+    upload_id = F.format_string("%013d_%s_%08x", F.lit(0), F.substring_index("path", "/", -1), F.crc32("path"))
+    layout = layout_of(F.array().cast("array<string>")).withField("fault", F.lit(reason))
+    line = {"upload_id": upload_id, "raw_line": F.lit(""), "line_no": F.lit(1), "layout": layout}
+    return files.withColumns(line).drop("path")
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The `header` of each `_file` that has one. A task takes one file and stops at its first line with text."""
+    session = spark.newSession()
+    for name, value in _TASK_PER_FILE.items():
+        session.conf.set(name, value)
+    lines = session.read.text(path).where(F.trim("value") != "").select("_metadata.file_path", "value")
+    first_lines = lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).coalesce(spark.sparkContext.defaultParallelism)
+    return materialize(spark.createDataFrame(first_lines, "_file string, header string"), "headers")
+
+
+def _split_lines(
+    spark: SparkSession, path: str, headers: DataFrame, layouts: Mapping[str, Sequence[str]], multiline: bool
+) -> DataFrame:
+    """Each data line's fields as `_0`, `_1` and so on, with its `_place` and the number of its file's `_layout`."""
+    widths = [len(names) for names in layouts.values()]
+    by_position = ", ".join(f"_{position} string" for position in range(max(widths)))
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    if len(layouts) == 1:
+        return reader.schema(by_position).csv(path, mode="FAILFAST").select("*", *_place(), F.lit(0).alias("_layout"))
+
+    # Spark keeps the text of any line that has more or fewer fields than the widest layout.
+    rows = reader.schema(f"{by_position}, _text string").csv(path, columnNameOfCorruptRecord="_text")
+    number = F.array_position(F.lit(list(layouts)), F.col("header")).cast("int") - 1
+    rows = materialize(rows.select("*", *_place()), "fields").join(headers.withColumn("_layout", number), "_file")
+    line = F.regexp_replace("_text", r"\A[\r\n]+|[\r\n]+\z", "")
+    n_fields = F.when(line.isNull(), max(widths)).otherwise(F.array_size(split_fields(line)))
+    is_misfit = ~n_fields.eqNullSafe(F.lit(widths)[F.col("_layout")])
+    complaint = F.raise_error(F.concat(F.lit("a line doesn't have the fields of its header in "), "_file"))
+    return rows.withColumn("_layout", F.when(is_misfit, complaint).otherwise(F.col("_layout")))
+
+
+def _bind_columns(lines: DataFrame, layouts: Sequence[Sequence[str]]) -> DataFrame:
+    def field(name: str) -> Column:
+        positions = {number: names.index(name) for number, names in enumerate(layouts) if name in names}
+        return F.coalesce(*(F.when(F.col("_layout") == number, F.col(f"_{at}")) for number, at in positions.items()))
+
+    fields = {name: field(name) for name in dict.fromkeys(name for names in layouts for name in names)}
+    types = _HISTORY_TYPES | dict.fromkeys(supplied_features(fields), "double")
+    typed = {name: _typed(fields[name], name, kind) for name, kind in types.items() if name in fields}
+    # Spark would take a dot or a backtick in a name for syntax.
+    columns = [column.alias(re.sub("[.`]", "_", name)) for name, column in typed.items()]
+    if extras := [name for name in fields if name not in types and name not in FEATURES]:
         values = F.array(*(unless_missing(fields[name]) for name in extras))
         columns.append(F.map_from_arrays(F.lit(extras), values).alias(EXTRAS))
-    return rows.select(*columns, *_place())
+    return lines.select(*columns, *_SPLIT, "_row")
 
 
 def _typed(field: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return field
-    is_number = kind in ("double", "int")
-    text = unless_missing(field)
-    unreadable = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)))
-    value = F.coalesce(field.try_cast("double" if is_number else kind), unreadable)
-    return finite(value).cast(kind) if is_number else value
+    complaint = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), F.coalesce(field, F.lit("(empty)"))))
+    if kind == "bigint":
+        return F.coalesce(field.try_cast(kind), complaint)
+    unless_absent = F.when(unless_missing(field).isNotNull(), complaint)
+    if kind == "date":
+        return F.coalesce(as_date(field), unless_absent)
+    number = field.try_cast("double")
+    if kind == "int":
+        return F.coalesce(F.when(number == number.try_cast(kind), number.cast(kind)), unless_absent)
+    return finite(F.coalesce(number, unless_absent))
 
 
 def _place() -> list[Column]:

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.uploads import lines_of
-from shelfcast.plans.ingest import export_panel, ingest_lines
+from shelfcast.plans.ingest import export_panel, ingest_folder, ingest_lines
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.session import default_settings
-from shelfcast.sources.csv_files import CsvExport, read_csv_lines, read_sales_csv
+from shelfcast.sources.csv_files import CsvExport, Publication, read_csv_lines, read_sales_csv
 from shelfcast.sources.tables import read_table
 from tests.builders import column, day, keyed, panel_of, sale, table
 from tests.odd_tables import AWKWARD_KEYS
@@ -39,7 +40,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
     rows = keyed(read_sales_csv(spark, folder_of(tmp_path, files)), "sku_id")
     assert [(row.sales, row.price, row.on_promo, row.extras) for row in (rows["007"], rows["7"])] == [
-        (5, 2.5, 1, None),
+        (5, 2.5, 1, {"note": None}),
         (None, 3, None, {"note": "x, y"}),
     ]
 
@@ -63,6 +64,69 @@ def test_a_missing_column_or_unreadable_value_is_named(spark, tmp_path):
         read_sales_csv(spark, f"{folder}/word.csv")
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("2024,s,k,1,0,1", "date: 2024"),
+        ("2024-03-05 junk,s,k,1,0,1", "date: 2024-03-05 junk"),
+        ("2024-03-05,s,k,1,0.9,1", "on_promo: 0.9"),
+        ("2024-03-05,s,k,1,0,", "record_id"),
+    ],
+)
+def test_a_doubtful_value_is_never_guessed_at(spark, tmp_path, line, complaint):
+    folder = folder_of(tmp_path, {"a.csv": f"date,store_id,sku_id,sales,on_promo,record_id\n{line}\n"})
+    with pytest.raises(PySparkException, match=f"unreadable {complaint}"):
+        read_sales_csv(spark, folder)
+
+
+def test_given_record_numbers_decide_and_a_file_without_them_is_named(spark, tmp_path):
+    numbered = "date,store_id,sku_id,sales,on_promo,record_id\n2023-01-01,s,k,5,2,9\n2023-01-01,s,k,999,0,1\n"
+    folder = folder_of(tmp_path, {"a.csv": numbered, "b.csv": "date,store_id,sku_id,sales\n2023-01-01,t,k,1\n"})
+    assert build_panel(read_sales_csv(spark, f"{folder}/a.csv")).select("sales", "on_promo").collect() == [(5, 2)]
+    with pytest.raises(ValueError, match="b.csv lacks required column.*record_id"):
+        read_sales_csv(spark, folder)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_lines_must_fit_their_own_header_among_files_of_different_widths(spark, tmp_path, multiline):
+    header = "date,store_id,sku_id,sales"
+    files = {"a1.csv": f'{header}\n2023-01-01,s,"k,l",1\n2023-01-02,s,k,\n'}
+    files |= {"a2.csv": f"{header},price\n2023-01-03,s,k,3,\n", "b.csv": f"{header}\n2023-01-04,s,k,4,5\n"}
+    folder = folder_of(tmp_path, files)
+    assert column(read_sales_csv(spark, f"{folder}/a*.csv", multiline), "sales") == [1, None, 3]
+    with pytest.raises(PySparkException, match="fields of its header.*b.csv"):
+        read_sales_csv(spark, folder, multiline)
+
+
+def test_no_file_of_a_folder_goes_missing_in_silence(spark, tmp_path, out):
+    good = "date,store_id,sku_id,sales\n2023-01-01,s,k,1\n"
+    folder = folder_of(tmp_path, {"south é.csv": good, "empty.csv": "", "_north.csv": good, "_SUCCESS": ""})
+    sales, quarantine = (stored.read() for stored in ingest_folder(spark, folder, out))
+    rejected = {(row.upload_id[14:-9], row.line_no, row.reason) for row in quarantine.collect()}
+    assert sales.count() == 1 and rejected == {("empty.csv", 1, "header"), ("_north.csv", 1, "file_name")}
+    for path in (folder, f"{folder}/*.csv"):
+        with pytest.raises(ValueError, match="_north.csv"):
+            read_sales_csv(spark, path)
+
+
+def test_other_tools_find_only_the_latest_finished_publication(spark, out):
+    def found(name: str) -> list[str]:
+        current = Path(out, Path(out, "CURRENT").read_text(), name)
+        return [line for file in current.glob("*.csv") for line in file.read_text().splitlines()]
+
+    def rows(number: int):
+        return spark.range(number, number + 1, numPartitions=1)
+
+    Publication(spark, out).publish({"a": rows(0), "b": rows(0)})
+    earlier, publisher = Path(out, Path(out, "CURRENT").read_text()), Publication(spark, out)
+    for number in range(1, 5):
+        publisher.publish({"a": rows(number), "b": rows(-number)})
+    with pytest.raises(PySparkException, match="stopped"):
+        publisher.publish({"a": rows(9), "b": rows(9).select(F.raise_error("stopped").cast("int"))})
+    assert (found("a"), found("b")) == (["id", "4"], ["id", "-4"])
+    assert len(publisher.leftovers()) == 2 and str(earlier) in publisher.leftovers()
+
+
 def test_an_export_loses_nothing(spark, out):
     values = [1 / 3, -1e-300, 1e300, None]
     keys = [*AWKWARD_KEYS, "", '"', '"\0,', None]
@@ -77,7 +141,8 @@ def test_an_export_replaces_the_last_one_and_keeps_its_columns_when_empty(spark,
     assert CsvExport(spark, out).write(rows.where("number = 2")).read().collect() == [(2, "b")]
     emptied = CsvExport(spark, out).write(rows.limit(0))
     assert emptied.read().collect() == [] and emptied.read().dtypes == rows.dtypes
-    assert [file.read_text() for file in Path(emptied.folder()).glob("*.csv")] == ["number,name\n"]
+    current = Path(out, Path(out, "CURRENT").read_text())
+    assert [file.read_text() for file in current.glob("*.csv")] == ["number,name\n"]
 
 
 def test_the_sorted_export_is_in_order_across_files_for_any_reader(spark, demo_panel, out):
