@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.newsvendor import chain_safety_factor, chain_underage_cost, order_quantity
 from shelfcast.functions.normal import normal_tail_loss
 from shelfcast.functions.numbers import denoise, finite
-from shelfcast.operators.issues import with_sales
-from shelfcast.operators.panel import latest_rows
-from shelfcast.operators.scoring import error_of
-from shelfcast.operators.volatility import SIGMA_ROWS, attach_sigma, latest_sigma
-from shelfcast.schema import DAY, SERIES, Keys
+from shelfcast.functions.rolling import run_deviation
+from shelfcast.operators.panel import gather_days, with_sales_of_history
+from shelfcast.operators.relational import with_costly_columns
+from shelfcast.operators.volatility import SIGMA_ROWS, attach_sigma, latest_sigma, or_default_sigma
+from shelfcast.schema import DAY, DRIVERS, SERIES, Keys
 from shelfcast.settings import DEFAULTS, Economics
 
 ORDER = "recommended_order_qty"
@@ -66,7 +66,7 @@ def safety_stock(panel: DataFrame, economics: Economics = DEFAULTS.economics) ->
 
 def coming_orders(standing: DataFrame, panel: DataFrame, economics: Economics = DEFAULTS.economics) -> DataFrame:
     """`recommend_orders` for the days after each series' history."""
-    return add_order(_still_to_come(standing, latest_sigma(panel)), economics)
+    return add_order(_still_to_come(attach_sigma(standing, latest_sigma(panel), also=["last_date"])), economics)
 
 
 def orders_from_errors(standing: DataFrame, panel: DataFrame, economics: Economics = DEFAULTS.economics) -> DataFrame:
@@ -74,18 +74,23 @@ def orders_from_errors(standing: DataFrame, panel: DataFrame, economics: Economi
 
     Swings that the forecast foresees, such as weekends, then need no safety stock.
     """
-    deviation = F.when(F.count("*") == SIGMA_ROWS, denoise(F.stddev_samp(error_of("forecast"))))
-    errors = (
-        latest_rows(with_sales(standing, panel), SIGMA_ROWS)
-        .groupBy(*SERIES)
-        .agg(F.count("*").cast("int").alias("n_errors"), deviation.alias("sigma"))
+    newest_first = F.sort_array(F.collect_list(F.struct("date", "forecast")), asc=False)
+    series = standing.groupBy(*SERIES).agg(newest_first.alias("forecasts"))
+    series = series.join(gather_days(panel.drop(*DRIVERS)), list(SERIES), "left")
+    pairs = F.slice(with_sales_of_history(F.col("forecasts")), 1, SIGMA_ROWS)
+    series = with_costly_columns(series, {"errors": F.transform(pairs, lambda pair: pair.sales - pair.forecast)})
+    deviation = run_deviation([f"get(errors, {row})" for row in range(SIGMA_ROWS)])
+    rows = with_costly_columns(series, {"deviation": deviation}).select(
+        *SERIES,
+        F.inline("forecasts"),
+        F.get("days", 0).date.alias("last_date"),
+        F.size("errors").alias("n_errors"),
+        or_default_sigma(denoise(F.col("deviation"))).alias("sigma"),
     )
-    series = panel.groupBy(*SERIES).agg(F.max("date").alias("last_date")).join(errors, list(SERIES), "left")
-    return add_order(_still_to_come(standing, series, "n_errors").fillna(0, "n_errors"), economics)
+    return add_order(_still_to_come(rows), economics)
 
 
-def _still_to_come(standing: DataFrame, series: DataFrame, *also: str) -> DataFrame:
-    rows = attach_sigma(standing, series, also=["last_date", *also])
+def _still_to_come(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))).drop("last_date")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.rolling import run_deviation
 from shelfcast.functions.runs import first_run
 from shelfcast.operators.features import run_of, with_look_backs
-from shelfcast.operators.panel import gather_days, so_far
-from shelfcast.operators.relational import as_of_join, with_costly_columns
+from shelfcast.operators.panel import gather_days, so_far, with_sales_of_history
+from shelfcast.operators.relational import with_costly_columns
 from shelfcast.schema import DRIVERS, SERIES, Keys
 
 SIGMA_ROWS = 28
@@ -40,7 +40,7 @@ def latest_sigma(panel: DataFrame, keys: Keys = SERIES) -> DataFrame:
     return sigma_of(gather_days(panel.drop(*DRIVERS), keys), keys)
 
 
-def sigma_of(histories: DataFrame, keys: Keys = SERIES) -> DataFrame:
+def sigma_of(histories: DataFrame, kept: Keys = SERIES) -> DataFrame:
     """Each history's `last_date`, current `sigma`, the `window_end` of the run behind it and whether it `used_default`.
 
     Only that one run is measured, which is far cheaper than a rolling deviation on every row.
@@ -50,7 +50,7 @@ def sigma_of(histories: DataFrame, keys: Keys = SERIES) -> DataFrame:
     series = series.withColumn("run", F.when(start >= 0, F.slice(sales, start + 1, SIGMA_ROWS)))
     deviation = run_deviation([f"run[{row}]" for row in range(SIGMA_ROWS)])
     return with_costly_columns(series, {"deviation": deviation}).select(
-        *keys,
+        *kept,
         F.get("days", 0).date.alias("last_date"),
         F.get("days", start).date.alias("window_end"),
         (F.coalesce("deviation", F.lit(0)) == 0).alias("used_default"),
@@ -64,11 +64,19 @@ def attach_sigma(rows: DataFrame, sigmas: DataFrame, keys: Keys = SERIES, also:
     return joined.select(*rows.columns, *also, or_default_sigma(F.col("sigma")).alias("sigma"))
 
 
-def attach_sigma_as_of(rows: DataFrame, panel: DataFrame, at: str) -> DataFrame:
-    """Add the `sigma` that was known on each row's date `at`, from no later sales."""
-    runs = with_look_backs(panel, _run_ending_today()).where(F.col(DEMAND_STD).isNotNull())
-    joined = as_of_join(rows, runs.select(*SERIES, "date", DEMAND_STD), SERIES, at, since="date")
-    return joined.select(*rows.columns, or_default_sigma(F.col(DEMAND_STD)).alias("sigma"))
+def with_sales_and_known_sigma(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Pair each forecast with the `sales` of its day, if any, and the `sigma` that was known when it was issued.
+
+    An issue meets its series' history once, so the panel is read once and one sigma per issue is computed.
+    """
+    issue = [*SERIES, "issued_on"]
+    issues = forecasts.groupBy(*issue).agg(F.collect_list(F.struct("date", "forecast")).alias("forecasts"))
+    as_of_issue = issues.join(gather_days(panel.drop(*DRIVERS)), list(SERIES)).select(
+        *issue,
+        with_sales_of_history(F.col("forecasts")).alias("pairs"),
+        F.filter("days", lambda day: day.date <= F.col("issued_on")).alias("days"),
+    )
+    return sigma_of(as_of_issue, [*issue, "pairs"]).select(*issue, F.inline("pairs"), "sigma")
 
 
 def _run_ending_today() -> dict[str, Column]:

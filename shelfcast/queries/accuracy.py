@@ -9,7 +9,7 @@ from shelfcast.operators.forecasting import replay_forecasts
 from shelfcast.operators.issues import lead_days, revisions, with_sales
 from shelfcast.operators.scoring import error_of
 from shelfcast.operators.sketches import quantiles
-from shelfcast.operators.volatility import attach_sigma_as_of
+from shelfcast.operators.volatility import with_sales_and_known_sigma
 from shelfcast.sources.tables import read_current_models, read_issued_forecasts, read_panel, read_standing_forecasts
 
 
@@ -35,9 +35,8 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often sales fell within one and two of the sigmas that were known when the forecast was issued."""
-    panel = read_panel(spark, data_dir)
-    pairs = with_sales(read_issued_forecasts(spark, data_dir), panel)
-    return interval_coverage(attach_sigma_as_of(pairs, panel, "issued_on"))
+    pairs = with_sales_and_known_sigma(read_issued_forecasts(spark, data_dir), read_panel(spark, data_dir))
+    return interval_coverage(pairs)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import orders
 from shelfcast.operators.allocation import allocate_supply
 from shelfcast.operators.costs import add_service_levels, order_at_sku_costs, sweep_scenarios
-from shelfcast.operators.issues import with_sales
 from shelfcast.operators.orders import ORDER
-from shelfcast.operators.volatility import DEMAND_STD, attach_sigma_as_of, daily_volatility
+from shelfcast.operators.volatility import DEMAND_STD, daily_volatility, with_sales_and_known_sigma
 from shelfcast.plans.daily import write_orders
 from shelfcast.schema import SERIES
 from shelfcast.session import scratch_folder
@@ -63,9 +62,8 @@ def orders_from_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def realized_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the stockouts and leftovers of past orders, placed with only what was known at the time."""
-    panel = read_panel(spark, data_dir)
-    pairs = with_sales(read_standing_forecasts(spark, data_dir), panel)
-    return orders.realized_costs(orders.add_order(attach_sigma_as_of(pairs, panel, "issued_on")))
+    pairs = with_sales_and_known_sigma(read_standing_forecasts(spark, data_dir), read_panel(spark, data_dir))
+    return orders.realized_costs(orders.add_order(pairs))
 
 
 def expected_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
