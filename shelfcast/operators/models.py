@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.kernels.trees import LEAF
 from shelfcast.operators.relational import first_per_key
-from shelfcast.schema import SERIES
+from shelfcast.schema import FEATURES, SERIES
 
 MODEL_COLUMNS = {
     "feature_cols": "array<string>",
@@ -46,6 +46,13 @@ def tree_statistics() -> dict[str, Column]:
     }
 
 
+def supplied_split_count() -> Column:
+    """How many of a model's splits are on inputs that the user supplied."""
+    features = F.flatten("trees.feature")
+    counts = F.transform("feature_cols", lambda name, at: F.when(~name.isin(*FEATURES), _occurrences(features, at)))
+    return F.aggregate(F.array_compact(counts), F.lit(0).cast("long"), lambda total, count: total + count)
+
+
 def _depth(tree: Column) -> Column:
     def splits_among(nodes: Column) -> Column:
         return F.filter(nodes, lambda node: tree.feature[node] != LEAF)

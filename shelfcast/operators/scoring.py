@@ -21,8 +21,9 @@ from shelfcast.schema import SERIES, Keys
 
 
 def with_models(series: DataFrame, models: DataFrame, also: Keys = ()) -> DataFrame:
-    """Join one row per series with its model, and `also` other columns of it. Series without one are dropped."""
-    return series.join(models.select(*SERIES, *MODEL_COLUMNS, *also), list(SERIES))
+    """Join one row per series with its trees, and `also` other columns of them. Series without any are dropped."""
+    trees = models.where(F.col("base_score").isNotNull())
+    return series.join(trees.select(*SERIES, *MODEL_COLUMNS, *also), list(SERIES))
 
 
 def input_positions(features: Sequence[str]) -> Column:

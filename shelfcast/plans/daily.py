@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import recent_mean_forecast
-from shelfcast.operators.forecasting import forecast_histories, recursive_forecast
+from shelfcast.operators.mixed import forecast_by_kind, needed_by
 from shelfcast.operators.orders import order_with_sigmas, recommend_orders
 from shelfcast.operators.panel import gather_days, not_of_series, of_series
 from shelfcast.operators.relational import as_lookup
-from shelfcast.operators.scoring import with_models
 from shelfcast.operators.updates import deciding_updates, merged_series
 from shelfcast.operators.volatility import latest_sigma, sigma_of
 from shelfcast.schema import SERIES
-from shelfcast.session import materialize
+from shelfcast.session import materialize, scratch_scope
 from shelfcast.settings import DEFAULTS, Economics, Settings
-from shelfcast.sources.csv_files import CsvExport
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.csv_files import CsvExport, Publication
+from shelfcast.sources.stored import StoredTable, by_store
+
+# The columns of the two results that `publish_plan` writes.
+PUBLISHED_FORECAST = "date date, store_id string, sku_id string, forecast double"
+PUBLISHED_ORDERS = f"{PUBLISHED_FORECAST}, sigma double, recommended_order_qty double"
 
 
 def write_forecast(
     panel: DataFrame, models: DataFrame, output_path: str, horizon: int = DEFAULTS.horizon, run_id: str | None = None
 ) -> CsvExport:
     """Write the forecast of every series that has a model, unless the run `run_id` has already finished it."""
-    forecast = CsvExport(panel.sparkSession, f"{output_path}/forecast")
-    label = f"{run_id}, {horizon} days"
-    if run_id is not None and forecast.is_labelled(label):
-        return forecast
-    return forecast.write(recursive_forecast(panel, models, horizon).drop("step"), label)
+    return _write_forecast(needed_by(_histories(panel), models), models, output_path, horizon, run_id)
 
 
 def write_orders(
@@ -44,20 +43,31 @@ def plan_day(
 ) -> CsvExport:
     """Write the forecast and then the recommendations.
 
-    `run_id` names the inputs, for instance by their business date. Started again under the same name, the job
-    reuses a finished forecast and redoes an unfinished one.
+    Each series is forecast by its own model, whose kind stands in `model_kind`. `run_id` names the inputs, for
+    instance by their business date. Started again under the same name, the job reuses a finished forecast and redoes
+    an unfinished one. The panel is read once, for what both stages need of it.
     """
-    forecast = write_forecast(panel, models, output_path, settings.horizon, run_id)
-    return write_orders(forecast.read(), panel, output_path, settings.economics)
+    with scratch_scope():
+        histories = materialize(needed_by(sigma_of(_histories(panel), [*SERIES, "days"]), models), "histories")
+        forecast = _write_forecast(histories.select(*SERIES, "days"), models, output_path, settings.horizon, run_id)
+        orders = order_with_sigmas(forecast.read(), histories, settings.economics)
+        return CsvExport(panel.sparkSession, f"{output_path}/recommendations").write(orders)
 
 
 def model_plan(panel: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast, sigma and order for the coming days of every series that has a model."""
-    histories = gather_days(panel.drop("holiday"))
-    forecast = forecast_histories(with_models(histories, models), settings.horizon).drop("step")
+    histories = _histories(panel)
+    forecast = forecast_by_kind(histories, models, settings.horizon).drop("model_kind")
     return order_with_sigmas(forecast, sigma_of(histories), settings.economics)
 
 
+def publish_plan(panel: DataFrame, models: DataFrame, publication: Publication, settings: Settings = DEFAULTS) -> None:
+    """Make the `model_plan` what other tools find as `forecast` and `recommendations`, both in one step."""
+    with scratch_scope():
+        plan = materialize(model_plan(panel, models, settings), "plan")
+        publication.publish({"forecast": plan.select("date", *SERIES, "forecast"), "recommendations": plan})
+
+
 def fallback_plan(panel: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The same for all other series, from their recent mean."""
     skipped = not_of_series(panel, models)
@@ -67,7 +77,7 @@ def fallback_plan(panel: DataFrame, models: DataFrame, settings: Settings = DEFA
 def store_plan(panel: DataFrame, models: DataFrame, path: str, settings: Settings = DEFAULTS) -> StoredTable:
     """Store the `model_plan` as a table in which single series can be planned again."""
     plan = model_plan(panel, models, settings).withColumn("replanned", F.lit(False))
-    return StoredTable(panel.sparkSession, path, SERIES).replace(plan)
+    return StoredTable(panel.sparkSession, path, SERIES, by_store()).replace(plan)
 
 
 def replan(
@@ -85,3 +95,17 @@ def replace_series(
     series = touched.select(*SERIES).distinct()
     renewed = model_plan(history, of_series(models, series), settings)
     return plan.upsert(renewed.withColumn("replanned", F.lit(True)), removed=series)
+
+
+def _histories(panel: DataFrame) -> DataFrame:
+    return gather_days(panel.drop("holiday"))
+
+
+def _write_forecast(
+    histories: DataFrame, models: DataFrame, output_path: str, horizon: int, run_id: str | None
+) -> CsvExport:
+    forecast = CsvExport(histories.sparkSession, f"{output_path}/forecast")
+    label = f"{run_id}, {horizon} days"
+    if run_id is not None and forecast.is_labelled(label):
+        return forecast
+    return forecast.write(forecast_by_kind(histories, models, horizon), label)

@@ -9,16 +9,30 @@ from shelfcast.operators.baselines import blend, exponential_smoothing
 from shelfcast.operators.forecasting import append_future, forecast_with_plans
 from shelfcast.operators.orders import ORDER
 from shelfcast.operators.panel import build_panel
-from shelfcast.plans.daily import fallback_plan, plan_day, replan, store_plan, write_forecast
+from shelfcast.operators.relational import union_all
+from shelfcast.plans.daily import (
+    PUBLISHED_FORECAST,
+    PUBLISHED_ORDERS,
+    fallback_plan,
+    plan_day,
+    publish_plan,
+    replan,
+    store_plan,
+    write_forecast,
+)
 from shelfcast.plans.pipeline import plan_uploads
-from shelfcast.schema import SERIES, UPLOAD_SERIES
-from shelfcast.session import scratch_folder
+from shelfcast.plans.retraining import add_arima_models, import_models
+from shelfcast.schema import DAY, SERIES, UPLOAD_SERIES
+from shelfcast.session import materialize, scratch_folder
+from shelfcast.sources.csv_files import Publication
+from shelfcast.sources.model_store import model_store
 from shelfcast.sources.tables import (
     read_current_models,
     read_history,
     read_panel,
     read_standing_forecasts,
     read_table,
+    read_updated_panel,
     read_upload_lines,
 )
 
@@ -31,13 +45,34 @@ def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported forecast of every series with a saved model, each prediction feeding the next day."""
     panel, models = read_panel(spark, data_dir), read_current_models(spark, data_dir)
-    return write_forecast(panel, models, scratch_folder(spark, "forecast")).read()
+    return write_forecast(panel, models, scratch_folder(spark, "forecast")).read().drop("model_kind")
 
 
 def plan_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported recommendations of the daily run, which trains nothing."""
     panel, models = read_panel(spark, data_dir), read_current_models(spark, data_dir)
-    return plan_day(panel, models, scratch_folder(spark, "plan"), run_id=data_dir).read()
+    return plan_day(panel, models, scratch_folder(spark, "plan"), run_id=data_dir).read().drop("model_kind")
+
+
+def plan_from_mixed_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run on updated sales, from a store in which ARIMA models have replaced some of the saved trees."""
+    folder, panel = scratch_folder(spark, "mixed"), read_panel(spark, data_dir)
+    add_arima_models(panel, import_models(read_table(spark, data_dir, "saved_models"), f"{folder}/models"))
+    models = model_store(spark, f"{folder}/models").read()
+    return plan_day(read_updated_panel(spark, data_dir), models, folder, run_id=data_dir).read()
+
+
+def publish_current_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another tool finds at the published path after a daily `run` on the history, and one on updated sales."""
+    path, models = scratch_folder(spark, "published"), read_current_models(spark, data_dir)
+    publisher, readings = Publication(spark, path), []
+    for run, panel in enumerate([read_panel(spark, data_dir), read_updated_panel(spark, data_dir)], start=1):
+        publish_plan(panel, models, publisher)
+        outsider = Publication(spark, path)
+        orders = outsider.read("recommendations", PUBLISHED_ORDERS).select(*DAY, ORDER)
+        found = outsider.read("forecast", PUBLISHED_FORECAST).join(orders, list(DAY), "full")
+        readings.append(materialize(found.withColumn("run", F.lit(run)), "reading"))
+    return union_all(readings).select("run", "date", *SERIES, "forecast", ORDER)
 
 
 def replan_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfcast.files import file_count
 from shelfcast.operators.issues import issued_forecasts, standing_forecasts
 from shelfcast.operators.models import current_models
 from shelfcast.operators.panel import build_panel
+from shelfcast.operators.updates import deciding_updates, merged_panel
 from shelfcast.operators.uploads import LINE, lines_of
 from shelfcast.session import spread
 
@@ -40,6 +41,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(read_history(spark, data_dir)).drop("record_id")
 
 
+def read_updated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel after the changes that came when the history was closed."""
+    return merged_panel(read_panel(spark, data_dir), deciding_updates(read_table(spark, data_dir, "sales_updates")))
+
+
 def read_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest saved model."""
     return current_models(read_table(spark, data_dir, "saved_models"))

@@ -8,15 +8,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import session
 from shelfcast.operators.dataset import scale_features, training_rows
 from shelfcast.operators.forecasting import forecast_histories
 from shelfcast.operators.relational import as_lookup, as_of_join, with_total_before
 from shelfcast.operators.training import train_models, train_with_histories
 from shelfcast.operators.uploads import check_lines, lines_of
 from shelfcast.operators.volatility import attach_sigma, latest_sigma
-from shelfcast.plans.daily import model_plan
+from shelfcast.plans.daily import model_plan, plan_day
 from shelfcast.queries import accuracy, orders
-from shelfcast.session import default_settings, materialize
+from shelfcast.session import default_settings, materialize, spread
 from shelfcast.sources.tables import read_current_models, read_panel, read_table
 from tests.builders import QUICK, column, day, table
 
@@ -49,6 +50,36 @@ def test_steps_on_the_same_histories_scan_the_sales_once(spark, small_data_dir,
     assert len(re.findall(r"FileScan parquet \[record_id", executed)) == 1
 
 
+@pytest.mark.parametrize(
+    "query", [orders.orders_from_forecast_errors, orders.realized_order_costs, accuracy.forecast_interval_coverage]
+)
+def test_judging_forecasts_scans_sales_and_forecasts_once(spark, small_data_dir, plan_of, query):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(query(spark, small_data_dir)), re.MULTILINE)) == 2
+
+
+def test_the_daily_run_reads_the_panel_once(spark, small_data_dir, out):
+    n_read, panel = spark.sparkContext.accumulator(0), read_panel(spark, small_data_dir)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    plan_day(panel.mapInArrow(counting, panel.schema), read_current_models(spark, small_data_dir), out, "today")
+    assert n_read.value == panel.count()
+
+
+def test_fitting_tasks_follow_the_input_and_the_users_setting(spark, data_dir, plan_of, monkeypatch):
+    def n_tasks(panel) -> int:
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(spread(panel)))[1])
+
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 2000)
+    assert n_tasks(read_panel(large, data_dir)) == 2000
+    monkeypatch.setattr(session, "HEAVY_TASK_BYTES", 10_000)
+    assert 50 < n_tasks(read_panel(spark, data_dir)) < 200
+
+
 def test_features_and_holdout_split_share_one_sort(spark, data_dir, plan_of):
     assert len(re.findall(r"\) Sort\b", plan_of(training_rows(read_panel(spark, data_dir))))) == 1
 
