@@ -12,22 +12,31 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.levels import DEPARTURE, SALES_OF_DEPARTURE, level_free
+from shelfcast.functions.levels import DEPARTURE, SALES_OF_DEPARTURE, UNIT, level_free
 from shelfcast.operators.features import feature_columns
+from shelfcast.schema import DAY
 from shelfcast.settings import Boosting
 
-# Every level of every tree is a pass over the data, so a few strong steps take the place of many weak ones.
-POOLED_BOOSTING = Boosting(max_depth=5, n_estimators=10, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0)
+# Every level of every tree is a pass over the data, so strong steps take the place of many weak ones.
+POOLED_BOOSTING = Boosting(max_depth=5, n_estimators=400, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0)
 
-# A bulk order counts as a departure of at most this many levels, so that it can't take over a tree.
-_LARGEST_DEPARTURE = 2.0
+# One training row in this many helps to choose the number of trees.
+_VALIDATE_ONE_IN = 5
+# A further tree must lower the validation error by this share.
+_LEAST_IMPROVEMENT = 1e-4
 
 
 def fit_pooled(rows: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> PipelineModel:
-    """Fit complete feature rows. The model adds a `prediction` in units to any table with the same features."""
+    """Fit complete feature rows. The model adds a `prediction` in units to any table with the same features.
+
+    A trial adds trees, up to `n_estimators`, for as long as they improve on rows that it leaves out. That many are
+    then fitted to all rows. A row weighs as much as its level, so a large share of a tiny series counts for little.
+    """
     inputs = {f"input_{name}": level_free(name) for name in feature_columns(rows.columns)}
+    prepare = [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
     trees = GBTRegressor(
         predictionCol="departure",
+        weightCol="weight",
         maxDepth=boosting.max_depth,
         maxIter=boosting.n_estimators,
         stepSize=boosting.learning_rate,
@@ -35,15 +44,13 @@ def fit_pooled(rows: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> Pipelin
         featureSubsetStrategy=str(float(boosting.colsample_bytree)),
         seed=boosting.seed,
         minInstancesPerNode=20,
+        validationTol=_LEAST_IMPROVEMENT,
     )
-    stages = [
-        _adding(inputs),
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        trees,
-        _adding({"prediction": SALES_OF_DEPARTURE}),
-    ]
-    label = F.expr(f"greatest(-{_LARGEST_DEPARTURE}, least({_LARGEST_DEPARTURE}, {DEPARTURE}))")
-    return Pipeline(stages=stages).fit(rows.withColumn("label", label))
+    validates = F.pmod(F.xxhash64(*DAY), F.lit(_VALIDATE_ONE_IN)) == 0
+    rows = rows.withColumns({"label": F.expr(DEPARTURE), "weight": F.expr(UNIT), "validates": validates})
+    trial = Pipeline(stages=[*prepare, trees.copy().setValidationIndicatorCol("validates")]).fit(rows)
+    trees.setMaxIter(trial.stages[-1].getNumTrees)
+    return Pipeline(stages=[*prepare, trees, _adding({"prediction": SALES_OF_DEPARTURE})]).fit(rows)
 
 
 def _adding(columns: dict[str, str]) -> SQLTransformer:

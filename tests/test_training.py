@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.arima import fit_arima
 from shelfcast.operators.dataset import feature_summaries, training_rows
 from shelfcast.operators.holdout import holdout_rows
 from shelfcast.operators.models import MODEL_COLUMNS
+from shelfcast.operators.pooled import POOLED_BOOSTING
+from shelfcast.operators.quantile import quantile_orders
 from shelfcast.operators.scoring import holdout_metrics, predict
 from shelfcast.operators.training import train_models, training_metrics
 from shelfcast.operators.validation import tune_boosting, validate_folds
+from shelfcast.plans.alternatives import run_pooled_model
 from shelfcast.queries import training
 from shelfcast.queries.definitions import definition
 from shelfcast.schema import FEATURES, SERIES
@@ -86,11 +91,13 @@ def test_saved_models_reproduce_their_errors_and_scales(demo_panel):
     assert_same_rows(models.select(*SERIES, F.inline(F.arrays_zip("feature_cols", "scale"))), scales)
 
 
-def test_the_first_fold_is_the_ordinary_holdout(spark, data_dir, metrics):
+def test_the_first_fold_is_the_ordinary_holdout(spark, data_dir, rows, metrics):
     folds = keyed(training.rolling_origin_validation(spark, data_dir), *SERIES, "fold")
     sizes = {(*key, fold): row.n_train - 28 * (fold - 1) for key, row in metrics.items() for fold in (1, 2, 3)}
     assert {key: row.n_train for key, row in folds.items()} == {key: n for key, n in sizes.items() if n > 30}
     assert all(folds[*key, 1].rmse == pytest.approx(row.rmse) for key, row in metrics.items())
+    for key, holdout in rows[rows.is_test].groupby(KEYS):
+        assert folds[*key, 1].baseline_mae == pytest.approx(total_error(holdout, "train_mean") / 28, abs=1e-9)
 
 
 def test_an_earlier_fold_is_what_training_gave_at_the_time(demo_panel):
@@ -119,6 +126,20 @@ def test_holdout_sales_never_affect_tuning(demo_panel, spoiled_holdout):
     assert_same_rows(*(tune_boosting(panel, QUICK, tree_counts=(5, 20)).drop("holdout_mae") for panel in panels))
 
 
+def test_holdout_sales_never_affect_the_other_kinds_of_model(demo_panel, spoiled_holdout, tmp_path):
+    """The first holdout day looks back on training rows only, so its prediction can change only with the model."""
+
+    def learnt(panel, name: str) -> list:
+        first_day = F.col("date") == day(133)
+        pooled = run_pooled_model(panel, str(tmp_path / name), boosting=replace(POOLED_BOOSTING, n_estimators=4))
+        orders = quantile_orders(training_rows(panel))
+        arima = fit_arima(panel).drop("holdout", "days")
+        return [pooled.where(first_day).drop("sales"), orders.where(first_day).drop("sales"), arima]
+
+    for plain, spoiled in zip(learnt(demo_panel, "plain"), learnt(spoiled_holdout, "spoiled")):
+        assert_same_rows(plain, spoiled)
+
+
 def test_the_pooled_model_beats_both_naive_forecasts(spark, data_dir, rows):
     holdout = matched(training.fit_pooled_model(spark, data_dir), rows[rows.is_test])
     for naive in ("sales_lag_7", "train_mean"):
