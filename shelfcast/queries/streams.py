@@ -19,8 +19,7 @@ from shelfcast.streaming.sales import start_panel_merge, start_upload_ingest
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after every uploaded file has arrived."""
     uploads = replay(spark, table_path(data_dir, "sales_uploads"))
-    sales, quarantine = start_upload_ingest(uploads, scratch_folder(spark, "stream"))
-    quarantine.query.awaitTermination()
+    sales, _ = start_upload_ingest(uploads, scratch_folder(spark, "stream"))
     return sales.result()
 
 
@@ -62,12 +61,13 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan after every update has arrived, with each series' last measured errors and whether it was retrained."""
+    """The plan after every update has arrived, with each saved model's errors and whether a new one replaced it."""
     folder = scratch_folder(spark, "stream")
     store = import_models(read_table(spark, data_dir, "saved_models"), f"{folder}/models")
     updates = replay(spark, table_path(data_dir, "sales_updates"))
     job = start_continuous_planning(read_panel(spark, data_dir), updates, store, folder)
     job.query.awaitTermination()
-    models = store.read().select(*SERIES, F.col("run_id").isNotNull().alias("retrained"))
-    errors = job.health.read().select(*SERIES, "recent_mae", "earlier_mae")
-    return job.plan.read().join(errors, list(SERIES), "left").join(models, list(SERIES))
+    retrained = job.retrained.read().select(*SERIES, F.lit(True).alias("retrained"))
+    errors = job.health.read().select(*SERIES, "usual_mae", "recent_mae")
+    described = job.plan.read().join(errors, list(SERIES), "left").join(retrained, list(SERIES), "left")
+    return described.fillna(False, "retrained")

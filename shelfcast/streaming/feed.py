@@ -12,7 +12,7 @@ from shelfcast.operators.forecasting import next_days, recent_histories
 from shelfcast.operators.panel import build_panel, conform_sales, has_keys, sales_columns
 from shelfcast.schema import SERIES
 from shelfcast.session import materialize
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.stored import StoredTable, by_month, by_store
 from shelfcast.streaming.runner import StreamJob, no_rows, run_batches
 
 # A record is late if it arrives more than this many days after its date.
@@ -43,7 +43,8 @@ def start_weekly_totals(records: DataFrame, output_path: str, interval: str | No
         return days.agg(F.count("*").alias("n_rows"), units.alias("units"), revenue.alias("revenue"))
 
     spark = records.sparkSession
-    weeks = StoredTable(spark, f"{output_path}/series_weeks", [*SERIES, "week_start"]).start_with(no_rows(series_weeks))
+    weeks = StoredTable(spark, f"{output_path}/series_weeks", [*SERIES, "week_start"], by_month("week_start"))
+    weeks.start_with(no_rows(series_weeks))
     totals = StoredTable(spark, f"{output_path}/totals", _STORE_WEEK).start_with(add_up(no_rows(series_weeks)))
 
     def apply(changed: DataFrame, _: int) -> None:
@@ -64,7 +65,7 @@ def start_next_day_features(records: DataFrame, output_path: str, interval: str
     def features_after(known: DataFrame) -> DataFrame:
         return add_features_from_past(next_days(recent_histories(build_panel(known), also=["record_id"])))
 
-    table = StoredTable(records.sparkSession, f"{output_path}/features", SERIES)
+    table = StoredTable(records.sparkSession, f"{output_path}/features", SERIES, by_store())
     table.start_with(features_after(no_rows(records)))
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -80,6 +81,7 @@ def start_feed_delays(records: DataFrame, output_path: str, interval: str | None
 
     A repeat can come at any time, so every record number must be remembered for good. They are kept as bits, 64
     to a row, which is far smaller than the state of `dropDuplicates` and lets copies collapse before any shuffle.
+    They are written in order, so a batch reads only those in its own range of numbers.
     """
     received_on = F.col("received_at").cast("date")
     records = records.where(has_keys()).select(
@@ -111,6 +113,6 @@ def start_feed_delays(records: DataFrame, output_path: str, interval: str | None
             both = added.unionByName(counts.read_matching(added, _STORE_ARRIVAL)).groupBy(*_STORE_ARRIVAL)
             totals = both.agg(*(merge(name).alias(name) for name, merge in merges.items()))
             counts.upsert(totals, label=f"batch {number}")
-        seen.upsert(words.selectExpr("word", "bits | arrived AS bits"))
+        seen.upsert(words.selectExpr("word", "bits | arrived AS bits").sortWithinPartitions("word"))
 
     return StreamJob(run_batches(records, apply, f"{output_path}/checkpoint", interval), counts)

@@ -14,7 +14,7 @@ from shelfcast.operators.volatility import latest_sigma
 from shelfcast.schema import DAY, SERIES
 from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, Economics
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.stored import StoredTable, by_month
 from shelfcast.streaming.runner import StreamJob, no_rows, run_batches
 
 
@@ -32,7 +32,7 @@ def start_ordering(
     def order_for(batch: DataFrame) -> DataFrame:
         return order_with_sigmas(batch, sigmas, economics)
 
-    table = StoredTable(panel.sparkSession, f"{output_path}/recommendations", DAY)
+    table = StoredTable(panel.sparkSession, f"{output_path}/recommendations", DAY, by_month())
     table.start_with(order_for(no_rows(standing)))
     checkpoint_path = f"{output_path}/checkpoint"
     query = run_batches(standing, lambda batch, _: table.upsert(order_for(batch)), checkpoint_path, interval)
@@ -54,8 +54,8 @@ def start_error_tracking(
     entries = union_all([issues, actuals])
 
     spark = entries.sparkSession
-    ledger = StoredTable(spark, f"{output_path}/ledger", DAY).start_with(no_rows(entries))
-    pairs = StoredTable(spark, f"{output_path}/errors", DAY).start_with(_pair_up(no_rows(entries)))
+    ledger = StoredTable(spark, f"{output_path}/ledger", DAY, by_month()).start_with(no_rows(entries))
+    pairs = StoredTable(spark, f"{output_path}/errors", DAY, by_month()).start_with(_pair_up(no_rows(entries)))
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = materialize(batch, "entries")

@@ -1,4 +1,8 @@
-"""Continuous planning: score arriving sales, retrain the models whose error rises, and plan their series again."""
+"""Continuous planning: score arriving sales, retrain the series whose error rises, and plan them again.
+
+Which model a series uses follows from its saved model and its merged sales alone. So the result is the same however
+the updates were ordered or cut into batches, and a batch can be run again.
+"""
 
 from __future__ import annotations
 
@@ -9,44 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numbers import NOISE, mean_absolute
+from shelfcast.operators.dataset import complete_rows
 from shelfcast.operators.holdout import holdout_rows
+from shelfcast.operators.panel import not_of_series, of_series
+from shelfcast.operators.relational import union_all
 from shelfcast.operators.scoring import error_of, predict
+from shelfcast.operators.training import fit_models, training_metrics, training_sets
 from shelfcast.operators.updates import deciding_updates
 from shelfcast.plans.daily import replace_series, store_plan
-from shelfcast.plans.retraining import challenge_models
 from shelfcast.schema import SERIES
-from shelfcast.session import materialize
+from shelfcast.session import materialize, spread
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.model_store import model_store, staged_models
+from shelfcast.sources.stored import StoredTable, by_store
 from shelfcast.streaming.runner import run_batches
 from shelfcast.streaming.sales import apply_deciding, streamed_panel
 
-# A model's error has risen if that of its series' latest rows is this many times that of the holdout before them.
+# A saved model's error has risen if on its series' latest rows it is this many times what it was at the start.
 RECENT_ROWS = 7
 ERROR_RISE = 1.5
 
 
 class ContinuousPlanning(NamedTuple):
-    """The running query, and the tables that it keeps current beside the model store."""
+    """The running query and the tables that it keeps current. `retrained` has the models that replace saved ones."""
 
     query: StreamingQuery
     panel: StoredTable
     health: StoredTable
+    retrained: StoredTable
     plan: StoredTable
 
 
-def model_health(panel: DataFrame, models: DataFrame, test_days: int = DEFAULTS.test_days) -> DataFrame:
-    """Per eligible series with a model: its error on the holdout, on the latest rows and on those before them."""
-    holdout = holdout_rows(panel, test_days)
-    is_recent = F.col("rows_after") < RECENT_ROWS
-    errors = predict(holdout, models, columns=("sales", "rows_after")).groupBy(*SERIES)
-    return errors.agg(
-        mean_absolute(error_of()).alias("old_mae"),
-        mean_absolute(F.when(is_recent, error_of())).alias("recent_mae"),
-        mean_absolute(F.when(~is_recent, error_of())).alias("earlier_mae"),
-    ).withColumn("error_rose", (F.col("recent_mae") > ERROR_RISE * F.col("earlier_mae") + NOISE).eqNullSafe(True))
-
-
 def start_continuous_planning(
     panel: DataFrame,
     updates: DataFrame,
@@ -55,31 +52,52 @@ def start_continuous_planning(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> ContinuousPlanning:
-    """Keep the panel, the models in `store` and the plan current from a stream of sales updates.
+    """Keep the panel, the models and the plan current from a stream of sales updates. `store` is only read.
 
-    A batch works on the series it touches and no others. A retrained model is promoted only if it does better on
-    the holdout. Steps that depend on the models label what they write, so a batch that is run again skips them.
+    A saved model's `usual_mae` is that on its holdout at the first start. While its `recent_mae` has risen above that,
+    it is challenged on the same recent rows by a model that hasn't seen them. A challenger that wins is fitted again
+    through the last row and takes over.
+
+    A batch works on the series that it touches, and reads only the partitions of their stores.
     """
     spark = panel.sparkSession
-    days = streamed_panel(panel, f"{output_path}/panel")
-    health = StoredTable(spark, f"{output_path}/health", SERIES)
-    health.start_with(model_health(panel, store.read()).limit(0))
-    plan = StoredTable(spark, f"{output_path}/plan", SERIES)
+    days = streamed_panel(panel, f"{output_path}/panel", by_store())
+    health, plan = (StoredTable(spark, f"{output_path}/{name}", SERIES, by_store()) for name in ("health", "plan"))
+    retrained = model_store(spark, f"{output_path}/retrained").start_with(store.read().limit(0))
     if not plan.exists():
-        store_plan(days.read().drop("update_id"), store.read(), plan.root.path, settings)
+        history = days.read().drop("update_id")
+        usual = _errors(history, store.read(), settings.test_days, "usual_mae")
+        health.replace(usual.withColumns({"recent_mae": F.lit(None).cast("double"), "error_rose": F.lit(False)}))
+        store_plan(history, store.read(), plan.root.path, settings)
 
-    def apply(deciding: DataFrame, number: int) -> None:
-        run_id = f"{output_path}, batch {number}"
+    def apply(deciding: DataFrame, _: int) -> None:
         deciding = materialize(deciding, "updates")
-        apply_deciding(days, deciding)
-        history = materialize(days.read_matching(deciding, SERIES).drop("update_id"), "touched")
-        if not health.is_labelled(run_id):
-            models = store.read_matching(deciding, SERIES)
-            health.upsert(model_health(history, models, settings.test_days), label=run_id)
-        degraded = health.last_written().where("error_rose")
-        if not store.is_labelled(run_id) and not degraded.isEmpty():
-            challenge_models(history, degraded, store, run_id, settings)
-        replace_series(plan, deciding, history, store.read(), settings)
+        history = apply_deciding(days, deciding).read_matching(deciding, SERIES).drop("update_id")
+        history, saved = materialize(history, "touched"), staged_models(store.read_matching(deciding, SERIES))
+
+        usual = health.read_matching(deciding, SERIES).select(*SERIES, "usual_mae")
+        checked = usual.join(_errors(history, saved, RECENT_ROWS, "recent_mae"), list(SERIES), "left")
+        rose = F.col("recent_mae") > ERROR_RISE * F.col("usual_mae") + NOISE
+        health.upsert(checked.withColumn("error_rose", rose.eqNullSafe(True)))
+
+        winners = _winning_challengers(history, health.last_written().where("error_rose"), settings)
+        winners = retrained.upsert(winners, removed=retrained.read_matching(deciding, SERIES)).last_written()
+        replace_series(plan, deciding, history, union_all([winners, not_of_series(saved, winners)]), settings)
 
     query = run_batches(deciding_updates(updates), apply, f"{output_path}/checkpoint", interval)
-    return ContinuousPlanning(query, days, health, plan)
+    return ContinuousPlanning(query, days, health, retrained, plan)
+
+
+def _errors(panel: DataFrame, models: DataFrame, n_rows: int, name: str) -> DataFrame:
+    """Each model's mean absolute error on its series' latest complete rows."""
+    return predict(holdout_rows(panel, n_rows), models).groupBy(*SERIES).agg(mean_absolute(error_of()).alias(name))
+
+
+def _winning_challengers(history: DataFrame, degraded: DataFrame, settings: Settings) -> DataFrame:
+    """Models of all rows, for the series whose model of all but the recent rows beats their `recent_mae` on those."""
+    both_ways = F.explode(F.lit([True, False]))
+    rows = complete_rows(spread(of_series(history, degraded))).withColumn("is_trial", both_ways)
+    rows = rows.withColumn("is_test", F.col("is_trial") & (F.col("rows_after") < RECENT_ROWS))
+    models = staged_models(fit_models(training_sets(rows, [*SERIES, "is_trial"]), settings.boosting))
+    trials = training_metrics(models.where("is_trial")).join(degraded, list(SERIES))
+    return of_series(models.where(~F.col("is_trial")), trials.where(F.col("mae") < F.col("recent_mae") - NOISE))

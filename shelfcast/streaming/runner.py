@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.files import file_count
+from shelfcast.files import file_count, input_bytes
 from shelfcast.session import default_settings, scratch_folder, scratch_scope, single_machine_defaults
 from shelfcast.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
+REPLAY_BATCH_BYTES = 64 << 30
 
 # State is never expired, so it belongs on disk rather than on the heap, and a batch uploads only its changes.
 _STATE_STORE = {
@@ -61,8 +62,10 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
-def replay(spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A Parquet table as a stream of about `n_batches` batches, to backfill a job without one giant batch.
+def replay(
+    spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES, batch_bytes: int = REPLAY_BATCH_BYTES
+) -> DataFrame:
+    """A Parquet table as a stream, to backfill a job: in about `n_batches` batches, or more of at most `batch_bytes`.
 
     A table of many files is read where it is. One of too few is first copied into smaller files.
     """
@@ -72,5 +75,7 @@ def replay(spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES) -> D
         rows_per_file = math.ceil(table.count() / (n_batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(file_count(table) / n_batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = spark.readStream.schema(table.schema)
+    if input_bytes(table) > n_batches * batch_bytes:
+        return stream.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return stream.option("maxFilesPerTrigger", math.ceil(file_count(table) / n_batches)).parquet(path)

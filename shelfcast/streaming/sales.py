@@ -1,8 +1,4 @@
-"""Keeping sales tables current from streams of files and of changes.
-
-Spark's state holds the winning row of each day and reports it whenever the day is touched. A batch therefore
-writes without reading the stored table, and costs the same however large that has grown.
-"""
+"""Keeping sales tables current from streams of files and of changes."""
 
 from __future__ import annotations
 
@@ -13,7 +9,9 @@ from shelfcast.operators.relational import latest_per_key
 from shelfcast.operators.updates import deciding_updates
 from shelfcast.operators.uploads import LINE, accepted_lines, check_lines, lines_of, rejected_lines
 from shelfcast.schema import DAY, SALES_COLUMNS
-from shelfcast.sources.stored import StoredTable
+from shelfcast.session import materialize, spread
+from shelfcast.sources.stored import StoredTable, by_month
+from shelfcast.sources.versions import Layout
 from shelfcast.streaming.runner import StreamJob, no_rows, run_batches
 
 
@@ -22,34 +20,41 @@ def start_upload_ingest(
 ) -> tuple[StreamJob, StreamJob]:
     """Upsert the days of arriving files, where the last line of the newest file wins, and quarantine bad lines.
 
-    Returns the job of the sales table and that of the quarantine.
+    Returns the jobs of the sales table and of the quarantine, which share one query. A batch parses its files once,
+    and of the stored days it reads only the months that they name.
     """
+    spark, columns = uploads.sparkSession, [*SALES_COLUMNS, *LINE]
+    nothing = check_lines(lines_of(no_rows(uploads)))
+    sales = StoredTable(spark, f"{output_path}/sales", DAY, by_month()).start_with(nothing.select(*columns))
+    quarantine = StoredTable(spark, f"{output_path}/quarantine", LINE).start_with(rejected_lines(nothing))
 
-    def keep_current(rows: DataFrame, name: str, key: tuple[str, ...]) -> StreamJob:
-        table = StoredTable(rows.sparkSession, f"{output_path}/{name}", key).start_with(no_rows(rows))
-        checkpoint_path = f"{output_path}/checkpoint/{name}"
-        return StreamJob(run_batches(rows, lambda batch, _: table.upsert(batch), checkpoint_path, interval), table)
+    def apply(files: DataFrame, _: int) -> None:
+        # A file arrives as one row. Dealing out its lines keeps a large one from being parsed by a single task.
+        checked = materialize(check_lines(spread(lines_of(files), LINE)), "lines")
+        quarantine.upsert(rejected_lines(checked))
+        days = accepted_lines(checked).select(*columns)
+        sales.upsert(latest_per_key(days.unionByName(sales.read_matching(days, DAY)), DAY, LINE))
 
-    # A file arrives as one row. Dealing out its lines keeps a large one from being parsed by a single task.
-    checked = check_lines(lines_of(uploads).repartition(*LINE))
-    columns = [*SALES_COLUMNS, *LINE]
-    days = latest_per_key(accepted_lines(checked).select(*columns), DAY, LINE).select(*columns)
-    return keep_current(days, "sales", DAY), keep_current(rejected_lines(checked), "quarantine", LINE)
+    query = run_batches(uploads, apply, f"{output_path}/checkpoint", interval)
+    return StreamJob(query, sales), StreamJob(query, quarantine)
 
 
 def start_panel_merge(panel: DataFrame, updates: DataFrame, output_path: str, interval: str | None = None) -> StreamJob:
-    """Store the panel on the first start, then apply a stream of updates to it. The highest `update_id` decides."""
-    table = streamed_panel(panel, f"{output_path}/panel")
+    """Store the panel on the first start, then apply a stream of updates to it. The highest `update_id` decides.
+
+    Spark's state holds the winning update of each day, so a batch writes without reading the stored table.
+    """
+    table = streamed_panel(panel, f"{output_path}/panel", by_month())
     query = run_batches(
         deciding_updates(updates), lambda batch, _: apply_deciding(table, batch), f"{output_path}/checkpoint", interval
     )
     return StreamJob(query, table)
 
 
-def streamed_panel(panel: DataFrame, path: str) -> StoredTable:
+def streamed_panel(panel: DataFrame, path: str, layout: Layout) -> StoredTable:
     """The table at `path`, which starts out as the panel. A day that no update has touched has no `update_id`."""
     untouched = panel.withColumn("update_id", F.lit(None).cast("long"))
-    return StoredTable(panel.sparkSession, path, DAY).start_with(untouched)
+    return StoredTable(panel.sparkSession, path, DAY, layout).start_with(untouched)
 
 
 def apply_deciding(panel: StoredTable, deciding: DataFrame) -> StoredTable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,21 @@ from shelfcast.streaming.forecasts import start_error_tracking, start_ordering
 from shelfcast.streaming.retraining import start_continuous_planning
 from shelfcast.streaming.runner import replay, run_batches
 from shelfcast.streaming.sales import start_panel_merge, start_upload_ingest
-from tests.builders import FORECASTS, HISTORY, MODELS, QUICK, UPDATES, day, model, panel_of, sale, series, stump, table
+from tests.builders import (
+    FORECASTS,
+    HISTORY,
+    MODELS,
+    QUICK,
+    UPDATES,
+    column,
+    day,
+    model,
+    panel_of,
+    sale,
+    series,
+    stump,
+    table,
+)
 from tests.compare import assert_same_rows
 
 
@@ -137,32 +152,40 @@ def test_pairs_form_from_either_side_and_follow_revisions_and_withdrawals(inbox,
     assert errors() == [(day(6), 3), (day(6), 4)]
 
 
-def test_only_a_series_whose_error_rises_is_retrained_and_all_touched_ones_are_replanned(spark, inbox, out):
-    weekly, skus = [50, 10, 10, 10, 10, 10, 50] * 18, ("ageing", "steady", "quiet")
+def test_a_level_shift_is_learnt_in_the_same_way_however_updates_are_batched(spark, inbox, out):
+    weekly, skus = [50, 10, 10, 10, 10, 10, 50] * 20, ("shifted", "steady", "spiked", "quiet")
     panel = panel_of(spark, *(series(weekly[:120], sku_id=sku) for sku in skus))
-    # The ageing model goes wrong from May, which begins with day 121.
-    saved = [
-        model(["is_weekend", "month"], stump(0, 0.5, 10, 50), stump(1, 5, 0, 80 * (sku == "ageing")), sku_id=sku)
-        for sku in skus
+    saved = [model(["is_weekend"], stump(0, 0.5, 10, 50), sku_id=sku) for sku in skus]
+    store = import_models(table(spark, MODELS, saved), f"{out}/models")
+    rise = {"shifted": [80] * 20, "steady": [0] * 20, "spiked": [80] * 12 + [0] * 8}
+    new_days = [
+        sale(121 + n, weekly[120 + n] + rise[sku][n], sku_id=sku, update_id=n) for n in range(20) for sku in rise
     ]
-    store, updates = import_models(table(spark, MODELS, saved), f"{out}/models"), inbox(UPDATES)
-    new_days = [row for sku in skus[:2] for row in series(weekly, sku_id=sku)[120:]]
-    updates.deliver(*(row | {"update_id": number} for number, row in enumerate(new_days)))
-    for _ in range(2):
-        job = start_continuous_planning(panel, updates.stream, store, out, QUICK)
-        job.query.awaitTermination()
-        forget_last_commit(out)
-        assert dict(job.health.read().select("sku_id", "error_rose").collect()) == {"ageing": True, "steady": False}
-        assert store.current().number == 2 and store.last_written().select("sku_id").collect() == [("ageing",)]
-    plan = job.plan.read()
-    assert_same_rows(plan.drop("replanned"), model_plan(job.panel.read(), store.read()))
-    assert set(plan.where("replanned").select("sku_id").collect()) == {("ageing",), ("steady",)}
-
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, out, n_files):
+    plans = []
+    for n_batches in (1, 3, 5):
+        updates, folder = inbox(UPDATES, f"inbox{n_batches}"), f"{out}/{n_batches}"
+        for batch in batched(new_days, len(new_days) // n_batches):
+            updates.deliver(*batch)
+            job = start_continuous_planning(panel, updates.stream, store, folder, QUICK)
+            job.query.awaitTermination()
+            if n_batches == 3:
+                forget_last_commit(folder)
+        assert job.health.read().where("error_rose").select("sku_id").collect() == [("shifted",)]
+        assert job.retrained.read().select("sku_id", "trained_through").collect() == [("shifted", day(140))]
+        plans.append(job.plan.read())
+        assert_same_rows(plans[-1], plans[0])
+
+    unchanged, history = (rows.where("sku_id <> 'shifted'") for rows in (plans[0], job.panel.read()))
+    assert_same_rows(unchanged.drop("replanned"), model_plan(history, store.read()))
+    assert set(unchanged.where("NOT replanned").select("sku_id").collect()) == {("quiet",)}
+    assert sum(column(plans[0].where("sku_id = 'shifted'"), "forecast")) == pytest.approx(300 + 14 * 80, rel=0.1)
+
+
+@pytest.mark.parametrize(("n_files", "limit", "n_batches"), [(1, {}, 3), (6, {}, 3), (6, {"batch_bytes": 100}, 6)])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, out, n_files, limit, n_batches):
     spark.range(240, numPartitions=n_files).write.parquet(f"{out}/table")
     batches = []
-    stream = replay(spark, f"{out}/table")
+    stream = replay(spark, f"{out}/table", **limit)
     run_batches(stream, lambda batch, _: batches.append(batch.collect()), f"{out}/checkpoint", None).awaitTermination()
-    assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(240))
+    assert len(batches) == n_batches and sorted(row.id for batch in batches for row in batch) == list(range(240))
