@@ -13,7 +13,6 @@ from shelfcast.plans.pipeline import Run, forecast_demand, load_history, plan_de
 from shelfcast.session import get_session
 from shelfcast.settings import DEFAULTS, choose_settings
 from shelfcast.sources.csv_files import CsvExport, read_csv_lines
-from shelfcast.sources.demo import generate_sales
 from shelfcast.sources.model_store import model_store
 
 _SHOWN_ROWS = 5
@@ -24,12 +23,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(get_session(), options)
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write invented sales as CSV, for a demo or a load test."""
-    sales = generate_sales(spark, options.days, options.stores, options.skus)
-    _report("sales", CsvExport(spark, options.out).write(sales))
-
-
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, forecast and order for a sales history in CSV files."""
     _report_run(plan_demand(spark, options.data, options.out, options.horizon, options.config, options.multiline))
@@ -42,7 +35,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Forecast and order with the boosted trees of an earlier run."""
+    """Forecast and order with the saved models of an earlier run."""
     settings = choose_settings(options.config, options.horizon)
     models = model_store(spark, options.models).read()
     panel = load_history(spark, options.data, options.out, options.multiline)
@@ -63,7 +56,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 _OPTIONS = {
-    "data": {"required": True, "help": "CSV file, folder or glob"},
+    "data": {"required": True, "help": "CSV file, folder or glob, or the root of an export"},
     "out": {"required": True, "help": "folder for the outputs"},
     "models": {"required": True, "help": "folder of the model store"},
     "config": {"help": "YAML settings file"},
@@ -71,12 +64,8 @@ _OPTIONS = {
     "test-days": {"type": int, "default": DEFAULTS.test_days, "help": "rows held out per series"},
     "run-id": {"required": True, "help": "name of the inputs; a restart under it reuses a finished forecast"},
     "multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
-    "days": {"type": int, "default": 540},
-    "stores": {"type": int, "default": 3},
-    "skus": {"type": int, "default": 5},
 }
 _COMMANDS = {
-    "generate": (_generate, ["out", "days", "stores", "skus"]),
     "plan": (_plan, ["data", "out", "config", "horizon", "multiline"]),
     "train": (_train, ["data", "out", "models", "horizon", "test-days", "multiline"]),
     "daily": (_daily, ["data", "out", "models", "run-id", "config", "horizon", "multiline"]),

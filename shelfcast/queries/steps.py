@@ -23,7 +23,6 @@ from shelfcast.plans.retraining import import_models
 from shelfcast.schema import DAY, SERIES
 from shelfcast.session import scratch_folder
 from shelfcast.sources.csv_files import CsvExport
-from shelfcast.sources.demo import invent_sales
 from shelfcast.sources.tables import (
     read_current_models,
     read_order_lines,
@@ -35,11 +34,6 @@ from shelfcast.sources.tables import (
 SAMPLE_ROWS = 5
 
 
-def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented sales for the panel's own stores, SKUs and days: a stand-in of the same shape for load tests."""
-    return invent_sales(read_panel(spark, data_dir))
-
-
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction lines with their numbered stores and SKUs as text."""
     return panel.normalize_keys(read_order_lines(spark, data_dir))

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, stored tables and demo data."""
+"""Reading and writing: input tables, CSV files and stored tables."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import SESSION_SETTINGS, materialize
-from shelfcast.sources.demo import generate_sales
+from tests.demo import generate_sales
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 

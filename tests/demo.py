@@ -1,4 +1,4 @@
-"""Invented sales with trend, seasons, promotions and holidays, for demos and load tests.
+"""Sales with trend, seasons, promotions and holidays, made up for the tests.
 
 Every draw is a hash of the seed and the row's keys, so the data is the same under any partitioning and after
 any task retry.

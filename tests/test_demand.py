@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.profiles import PROFILE, cluster_profiles, weekday_profiles
 from shelfcast.operators.sketches import assortment_counts
-from shelfcast.queries import accuracy, demand, steps
+from shelfcast.queries import accuracy, demand
 from shelfcast.queries.definitions import definition
 from shelfcast.schema import DAY, SERIES
-from shelfcast.sources.demo import generate_sales
-from shelfcast.sources.tables import read_panel
 from tests.builders import day, keyed, panel_of, series
 from tests.compare import assert_same_rows, connect
+from tests.demo import generate_sales
 
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
@@ -102,8 +101,3 @@ def test_invented_sales_depend_on_keys_and_seed_alone(spark):
     small, large = generate_sales(spark, 20, 1, 2), generate_sales(spark, 30, 2, 3)
     assert small.exceptAll(large).isEmpty()
     assert not generate_sales(spark, 20, 1, 2, seed=8).exceptAll(large).isEmpty()
-
-
-def test_the_stand_in_history_has_the_days_of_the_real_one(spark, odd_data_dir):
-    invented = steps.generate_sales(spark, odd_data_dir).where("sales >= 0 AND price > 0")
-    assert_same_rows(invented.select(*DAY), read_panel(spark, odd_data_dir).select(*DAY))

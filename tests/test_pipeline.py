@@ -10,15 +10,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.__main__ import main
+from shelfcast.operators.models import supplied_split_count
 from shelfcast.operators.orders import ORDER
-from shelfcast.operators.uploads import lines_of
+from shelfcast.operators.panel import latest_rows
+from shelfcast.operators.uploads import check_lines, lines_of, upload_panels
 from shelfcast.plans.daily import model_plan, plan_day, write_forecast
 from shelfcast.plans.pipeline import forecast_demand, plan_demand, plan_panel, plan_uploads
 from shelfcast.queries.forecasts import plan_each_upload
-from shelfcast.schema import REQUIRED_COLUMNS
+from shelfcast.schema import FEATURES, REQUIRED_COLUMNS, UPLOAD_SERIES
+from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, load_settings
 from shelfcast.sources.csv_files import CsvExport
 from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.tables import read_upload_lines
 from tests.builders import MODELS, QUICK, RAMP, column, day, leaf, model, panel_of, series, table
 from tests.compare import assert_same_rows
 
@@ -111,11 +115,30 @@ def test_a_restarted_daily_run_reuses_only_its_own_finished_forecast(spark, out)
     assert column(plan_day(panel, twenty, out, "tuesday").read(), ORDER) == [31] * 14
 
 
-def test_the_command_line_goes_from_demo_data_to_a_daily_plan(spark, out, capsys):
-    main(["generate", "--out", f"{out}/demo", "--days", "90", "--stores", "1", "--skus", "2"])
-    data = CsvExport(spark, f"{out}/demo").folder()
+def test_a_users_own_look_backs_become_inputs(spark, demo_panel, tmp_path, out):
+    own = {"sales_lag_364": F.col("sales") + 1, "promo_last1.5": F.lit(0)}
+    own |= {"sales_lag_1": F.lit("stale"), "till": F.lit(3)}
+    data = write(tmp_path / "sales.csv", as_csv(demo_panel.where("store_id = '1' AND sku_id = '1'").withColumns(own)))
+    run = forecast_demand(spark, data, f"{out}/models", out)
+    inputs, n_splits = run.models.read().select("feature_cols", supplied_split_count()).first()
+    assert inputs == [*FEATURES[:8], "sales_lag_364", "promo_last1_5", *FEATURES[8:]] and n_splits > 400
+    assert run.forecast.read().count() == 14
+
+
+def test_forecasts_for_uploads_are_near_their_recent_sales(spark, data_dir):
+    checked = materialize(check_lines(read_upload_lines(spark, data_dir)), "lines")
+    days = latest_rows(upload_panels(checked), 28, UPLOAD_SERIES)
+    recent = days.groupBy(*UPLOAD_SERIES).agg(F.avg("sales").alias("sales"))
+    planned = plan_each_upload(spark, data_dir).groupBy(*UPLOAD_SERIES).agg(F.avg("forecast").alias("forecast"))
+    means = planned.join(recent, list(UPLOAD_SERIES)).toPandas()
+    assert (means.forecast - means.sales).abs().sum(skipna=False) < means.sales.sum() / 2
+
+
+def test_the_command_line_goes_from_an_export_to_a_daily_plan(spark, demo_panel, out, capsys):
+    data = f"{out}/demo"
+    CsvExport(spark, data).write(demo_panel).write(demo_panel.where("sku_id = '1'"))
     main(["train", "--data", data, "--models", f"{out}/models", "--out", f"{out}/training"])
     main(["daily", "--data", data, "--models", f"{out}/models", "--out", f"{out}/daily", "--run-id", "today"])
     forecast, orders = CsvExport(spark, f"{out}/training/forecast"), CsvExport(spark, f"{out}/daily/recommendations")
     assert orders.read().count() == 28 and orders.folder() in capsys.readouterr().out
-    assert_same_rows(orders.read().drop("sigma", ORDER), forecast.read().drop("step"))
+    assert_same_rows(orders.read().drop("model_kind", "sigma", ORDER), forecast.read().drop("step"))
