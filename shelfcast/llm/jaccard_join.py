@@ -31,10 +31,10 @@ from shelfcast.llm.segment_index import choose_lists, count_unique_segments
 from shelfcast.llm.shingle_sets import Placements, ShingleSets, Similarity
 from shelfcast.session import scratch_folder, scratch_scope
 
-# A task verifies two blocks against each other. A block has about this many shingles, and a set counts as at
-# least `_LEAST_SET_WEIGHT` of them, which bounds the number of sets too.
-BLOCK_SHINGLES = 100_000
-_LEAST_SET_WEIGHT = 200
+# A task verifies two blocks against each other. A block has about this much text, and a text counts as at
+# least `_LEAST_TEXT_BYTES`, which bounds the number of sets too.
+BLOCK_BYTES = 512 << 10
+_LEAST_TEXT_BYTES = 1 << 10
 
 _HOME = ("anchor", "anchored")
 _PROFILE = "n_shingles long, digest binary, bands array<struct<band: long, max_difference: long>>"
@@ -50,19 +50,15 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
-def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
-) -> JaccardJoin:
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> JaccardJoin:
     """All links between different sets. A group of n near copies has n² of them; see `similar_groups`."""
     members, sets, searches = _search(docs, similarity)
     homes = searches.select("doc_id", "anchor", F.lit(False).alias("anchored"))
-    links = _verify(_block_pairs(sets, searches, homes, block_shingles), similarity, skip_connected=False)
+    links = _verify(_block_pairs(sets, searches, homes, block_bytes), similarity, skip_connected=False)
     return JaccardJoin(members.select("doc_id", "n_shingles", "set_id"), links)
 
 
-def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
+def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per `doc_id`: `n_shingles`, and as `component_id` the smallest id that a chain of links reaches.
 
     The groups are those of `jaccard_join`, but a pair that is already connected is not verified. Every set is
@@ -72,7 +68,7 @@ def similar_groups(
     with scratch_scope():
         members, sets, searches = _search(docs, similarity)
         homes = settle(_try_anchors(sets, searches, similarity), "homes")
-        across = _verify(_block_pairs(sets, searches, homes, block_shingles), similarity, skip_connected=True)
+        across = _verify(_block_pairs(sets, searches, homes, block_bytes), similarity, skip_connected=True)
         links = across.select("set_id", "other_id").union(homes.where("anchored").select("doc_id", "anchor"))
         grouped = members.join(smallest_reachable(links), F.col("set_id") == F.col("node"), "left")
         component_id = F.coalesce("component", "set_id").alias("component_id")
@@ -94,7 +90,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     wanted = settle(undecided.groupBy("doc_id", "version", "n_shingles").agg(oddness), "undecided")
 
     sets = versions.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).drop("version")
-    sets = settle(sets, "sets")
+    sets = settle(sets.withColumn("n_bytes", F.octet_length("text")), "sets")
     return members, sets, settle(choose_lists(sets, similarity), "searches")
 
 
@@ -155,11 +151,11 @@ def _home_pairs(searches: DataFrame, homes: DataFrame) -> DataFrame:
     return pairs.count().where("count = 2 OR first = second").drop("count")
 
 
-def _block_pairs(sets: DataFrame, searches: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
+def _block_pairs(sets: DataFrame, searches: DataFrame, homes: DataFrame, block_bytes: int) -> DataFrame:
     """The sets of every `pair` of blocks that has to be verified, each marked with its `side`."""
     housed = homes.select("doc_id", F.struct(*_HOME).alias("home")).join(sets, "doc_id")
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)))
-    sizes = settle(housed.groupBy("home").agg(F.ceil(weight / block_shingles).alias("n_blocks")), "home-sizes")
+    weight = F.sum(F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)))
+    sizes = settle(housed.groupBy("home").agg(F.ceil(weight / block_bytes).alias("n_blocks")), "home-sizes")
 
     def block(home: str, number: Column) -> Column:
         return F.struct(F.col(home).alias("home"), number.alias("number"))

@@ -14,7 +14,7 @@ from shelfcast.llm.frames import parts_for, text_slices
 from shelfcast.llm.packets import Entries, Packets, sorted_by_key, take
 from shelfcast.llm.shingle_sets import Segments, Similarity
 
-_SHINGLES_PER_BATCH = 300_000
+_BYTES_PER_BATCH = 2 << 20
 
 # What is known of one inverted list: how many sets have its signature as a subset and as a neighbour, and its most
 # typical set, which is the one of least `oddness`.
@@ -56,7 +56,7 @@ def count_unique_segments(texts: DataFrame, similarity: Similarity, n_shingles:
 
 
 def choose_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Index `sets` (`doc_id`, `text`, `n_shingles`, `oddness`) and let each choose its cheapest complete search.
+    """Index `sets` (`doc_id`, `text`, its sizes and `oddness`) and let each choose its cheapest complete search.
 
     Returns, for each set whose search finds another, the lists that it `probes`, the lists in which it has
     `postings` that others can find, and its `anchor`: the most typical set in the lists that it probes.
@@ -65,8 +65,8 @@ def choose_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     of all sets costs one entry per batch.
     """
     spark = sets.sparkSession
-    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_batches = max(parts_for(n_shingles, _SHINGLES_PER_BATCH), spark.sparkContext.defaultParallelism)
+    n_shingles, n_bytes = (total or 0 for total in sets.agg(F.sum("n_shingles"), F.sum("n_bytes")).first())
+    n_batches = max(parts_for(n_bytes, _BYTES_PER_BATCH), spark.sparkContext.defaultParallelism)
     reports = Packets.sized_for(spark, 2 * n_shingles, key="u8", batch="i4", **_LIST_COLUMNS)
     answers = Packets({"batch": "i4", "key": "u8", **_LIST_COLUMNS}, n_batches)
 

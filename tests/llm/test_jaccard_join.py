@@ -59,7 +59,7 @@ def test_groups_are_the_components_of_all_links(spark):
     expected = components(sets, all_links(sets))
     rows = [*texts.items(), *list(texts.items())[::9], (None, "one two three")]
     docs = with_clashes(documents(spark, rows), "n_shingles", "component_id", "anchor", "set_id")
-    assert sorted(similar_groups(docs, block_shingles=1500).collect()) == [
+    assert sorted(similar_groups(docs, block_bytes=8000).collect()) == [
         (doc_id, len(sets[doc_id]), expected[doc_id]) for doc_id in sorted(sets)
     ]
 
@@ -69,7 +69,7 @@ def test_the_join_has_every_link_between_different_sets_once(spark, similarity):
     texts = mixed_corpus()
     sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in texts.items()}
     first = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
-    members, links = jaccard_join(documents(spark, texts.items()), similarity, block_shingles=1500)
+    members, links = jaccard_join(documents(spark, texts.items()), similarity, block_bytes=8000)
     assert {row.doc_id: row.set_id for row in members.collect()} == {n: first.get(own, n) for n, own in sets.items()}
     expected = all_links({doc_id: own for own, doc_id in first.items()}, similarity.percent)
     assert sorted(links.collect()) == [(*pair, jaccard) for pair, jaccard in sorted(expected.items())]
