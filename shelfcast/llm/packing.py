@@ -74,7 +74,7 @@ def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFrame:
     """Add to every piece a `sequence_id` and its `offset` there, so that sequences hold at most `capacity` tokens.
 
-    Pieces are dealt by a hash of the whole row to as many packers as their tokens call for. The result depends
+    Pieces are dealt by a hash of their row to as many packers as their tokens call for. The result depends
     neither on the input's partitioning nor on retries. A packer streams its pieces and remembers only its open bins.
 
     Every row is placed, also a repeated one or one without an id. A `length` that is null or outside 1 to
@@ -103,7 +103,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) ->
                 places[:, row] = number * n_packers + packer, offset
             yield pa.record_batch([*batch["row"].flatten(), *places], names)
 
-    rows = pieces.select(F.struct("*").alias("row"), "length").withColumn("hash", F.xxhash64("row"))
+    hashed = kept_columns([name for name, kind in pieces.dtypes if "map<" not in kind], added=())
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashed).alias("hash"))
     rows = rows.withColumn("wave", F.pmod("hash", F.lit(n_waves))).withColumn("packer", F.col("wave") % n_packers)
     arriving = rows.repartition("packer").sortWithinPartitions("packer", "wave", F.desc("length"), "hash")
     return arriving.select("packer", "length", "row").mapInArrow(pack, StructType([*pieces.schema, *place]))

@@ -30,7 +30,7 @@ def test_items_take_the_tightest_bin_and_the_fullest_closes_first(lengths, open_
 def test_sequences_hold_every_token_once_without_gaps(spark):
     draw = random.Random(1)
     sizes = [1, 63, 64, 65, 128, 1000, *(draw.randint(1, 90) for _ in range(600))]
-    rows = [(doc_id, size, (1000 * doc_id + np.arange(size)).astype("<u4").tobytes()) for doc_id, size in enumerate(sizes)]
+    rows = [(n, size, np.arange(1000 * n, 1000 * n + size, dtype="<u4").tobytes()) for n, size in enumerate(sizes)]
     rows += [rows[3], (None, *rows[5][1:])]
     pieces = cut_pieces(table(spark, "doc_id long, n_tokens long, ids binary", rows), 64)
     expected = [
@@ -38,7 +38,8 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
         for doc_id, size, ids in rows
         for start in range(0, size, 64)
     ]
-    packed = pack_pieces(with_clashes(pieces, "offset", "row", "wave"), 64, open_bins=32)
+    pieces = with_clashes(pieces, "offset", "row", "wave").withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    packed = pack_pieces(pieces, 64, open_bins=32)
     placed = packed.collect()
     assert_same_rows([row[:5] for row in placed], expected)
 
@@ -46,8 +47,7 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
     assert max(map(len, sequences.values())) == 4 * 64
     assert len(sequences) < 1.03 * sum(size for _, size, _ in rows) / 64
-    again = pack_pieces(with_clashes(pieces.repartition(5), "offset", "row", "wave"), 64, open_bins=32)
-    assert_same_rows(again, placed)
+    assert_same_rows(pack_pieces(pieces.repartition(5), 64, open_bins=32), placed)
 
 
 @pytest.mark.parametrize("length", [None, 0, 65])
