@@ -78,7 +78,8 @@ def fit_language_model(
     for part in range(n_averagings):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_averagings)) == part)
         parameters = _train(share, network, parameters, own["word"].combine_chunks())
-    return LanguageModel(network, parameters, counts, frequent, class_masses, int(n_tokens.sum()), int(n_distinct.sum()))
+    totals = int(n_tokens.sum()), int(n_distinct.sum())
+    return LanguageModel(network, parameters, counts, frequent, class_masses, *totals)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ID) -> DataFrame:

@@ -118,7 +118,7 @@ def _failed_lines(lines: pa.StringArray, n_words: np.ndarray, rules: QualityRule
     has_sentence = pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(zero_copy_only=False)
     is_noisy = count(_PUNCTUATION_RUN) > np.maximum(rules.max_runs_per_word * n_words, 1)
     is_notice = (n_words <= rules.max_notice_words) & bool(rules.boilerplate)
-    is_notice[is_notice] = pc.match_substring_regex(lines.filter(is_notice), "|".join(rules.boilerplate), ignore_case=True)
+    is_notice[is_notice] = pc.match_substring_regex(lines.filter(is_notice), "(?i)" + "|".join(rules.boilerplate))
     return {
         "navigation": n_separators > np.maximum(rules.max_separators_per_word * n_words, 1),
         "punctuation": (n_words > 0) & (~has_sentence | is_noisy),

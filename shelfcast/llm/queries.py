@@ -43,7 +43,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,8 @@ _REACH = 48
 _SURROUNDINGS = 1024
 _COMPRESSION_LEVEL = 19
 
+_RESULT = "secrets array<struct<kind: string, start: int, end: int>>, redacted_text string"
+
 
 class Secret(NamedTuple):
     kind: str
@@ -93,7 +95,7 @@ def scan_secrets(
             "redacted_text": pc.replace_with_mask(texts, is_suspect, redacted),
         }
 
-    return map_texts(docs, scan, "secrets array<struct<kind: string, start: int, end: int>>, redacted_text string", keep)
+    return map_texts(docs, scan, _RESULT, keep)
 
 
 def common_identifiers(docs: DataFrame, count: int = DICTIONARY_IDENTIFIERS) -> list[str]:

@@ -181,7 +181,7 @@ def _stream_documents(docs: DataFrame, reference: DataFrame, min_words: int, kee
 def _stream_passages(
     passages: DataFrame, sources: DataFrame, streamed: DataFrame, min_words: int, shard_words: int
 ) -> DataFrame:
-    """Stream passages through the shards that they are routed to. Returns the `spans` of each `doc_id` and `version`."""
+    """Stream passages through the shards that they are routed to. Returns `spans` per `doc_id` and `version`."""
     per_task = parts_for(_STREAMED_PER_SHARD * shard_words, _PASSAGE_WINDOWS)
     demand = settle(streamed.groupBy("shard").agg(F.ceil(F.count("*") / per_task).alias("n_tasks")), "demand")
     every_task = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))

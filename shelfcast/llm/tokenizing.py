@@ -90,7 +90,8 @@ class ChunkCache:
         new = encoded.dictionary.filter(positions < 0)
         positions[positions < 0] = len(self._chunks) + np.arange(len(new))
         computed = [self._compute(part) for part in _by_size(new, _NEW_BYTES_AT_ONCE)]
-        self._chunks, self._results = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._results, *computed])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, *computed])
         return self._results.take(positions).take(encoded.indices)
 
 

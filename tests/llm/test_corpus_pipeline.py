@@ -42,7 +42,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, out):
         kept = docs.orderBy("doc_id").collect()
         assert [row.doc_id for row in kept] == expected
         assert all(row.n_chars == len(row.text) and row.kept == row.secrets == "extra" for row in kept)
-    assert [row.text for row in kept] == [article(prose(1, 200)), rows[5][1].replace("hunter22", "[SECRET]"), rows[6][1]]
+    redacted = rows[5][1].replace("hunter22", "[SECRET]")
+    assert [row.text for row in kept] == [article(prose(1, 200)), redacted, article(prose(6, 5000))]
 
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     packed = b"".join(row.ids for row in pack(spark, docs, out).orderBy("doc_id", "piece").collect())

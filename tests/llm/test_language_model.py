@@ -95,8 +95,8 @@ def test_the_network_learns_what_counts_cannot(spark):
     model = fit_language_model(documents(spark, [(seed, " ".join(story(seed))) for seed in range(3000)]), SMALL)
     held_out = [(0, " ".join(story(5000))), (1, " ".join(random.Random(1).sample(story(5000), 160)))]
     ordered, shuffled = score_documents(documents(spark, held_out), model).orderBy("doc_id").collect()
-    from_previous_word_alone = 80 * math.log10(1 / 8)
-    assert shuffled.score < ordered.base_score < 0.75 * from_previous_word_alone < ordered.score < 40 * math.log10(1 / 8)
+    from_previous_word_alone, best_possible = 80 * math.log10(1 / 8), 40 * math.log10(1 / 8)
+    assert shuffled.score < ordered.base_score < 0.75 * from_previous_word_alone < ordered.score < best_possible
 
 
 def test_a_model_of_nothing_knows_no_token(spark):

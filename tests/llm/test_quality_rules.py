@@ -6,7 +6,6 @@ from collections import Counter
 
 from shelfcast.llm.quality_rules import apply_quality_rules
 from shelfcast.sources.tables import read_table
-from tests.builders import keyed
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, windows_of, with_clashes, words_of
 
@@ -30,7 +29,7 @@ def sentence(seed: int, n_words: int) -> str:
 def test_statistics_equal_plain_counting(spark):
     refrain = " ".join(prose(1, 15))
     at_the_limit = [f"{refrain} {sentence(2, n_other)} {refrain}" for n_other in (69, 70)]
-    texts = [*ODD_TEXTS, *at_the_limit, "a\n\n \na\n \nb\r\nb\na", sentence(3, 19), sentence(3, 20), sentence(4, 50_000)]
+    texts = [*ODD_TEXTS, *at_the_limit, "a\n\n \na\n \nb\r\nb\na", *(sentence(3, n) for n in (19, 20, 50_000))]
     rows = [*enumerate(texts), (None, refrain), (3, "one"), (3, refrain)]
     judged = apply_quality_rules(with_clashes(documents(spark, rows), "kept", "n_words"))
     assert_same_rows(judged.select(*BASE), [(doc_id, *base_statistics(text)) for doc_id, text in rows])
@@ -41,7 +40,7 @@ def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     article = f"{sentence(1, 40)}\n\n“{sentence(2, 40)}”"
     junk = ["Home | Shop | About us | Contact.", "Read more", "WOW!! BUY!! NOW!!", "© Example. All Rights Reserved."]
     texts = [article, "\n".join([junk[0], article, *junk[1:]]), "\n".join([sentence(3, 8), *junk])]
-    clean, framed, hollow = keyed(apply_quality_rules(documents(spark, enumerate(texts))).sort("doc_id"), "doc_id").values()
+    clean, framed, hollow = sorted(apply_quality_rules(documents(spark, enumerate(texts))).collect())
     assert (clean.kept, clean.lost_share, clean.clean_text) == (True, 0, article)
     assert (framed.kept, framed.clean_text) == (True, article)
     assert (framed.n_navigation_lines, framed.n_punctuation_lines, framed.n_boilerplate_lines) == (1, 2, 1)

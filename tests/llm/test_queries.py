@@ -38,11 +38,11 @@ def texts(small_data_dir) -> dict[int, str]:
 
 
 def token_ids(texts: dict[int, str], name: str, end_id: int) -> dict[int, np.ndarray]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return {n: np.array([*tokenizer.encode(texts[n], add_special_tokens=False).ids, end_id], "<u4") for n in sorted(texts)}
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    return {n: np.array([*encode(texts[n], add_special_tokens=False).ids, end_id], "<u4") for n in sorted(texts)}
 
 
-@pytest.mark.parametrize("query", [queries.ngram_jaccard_join, queries.substring_dedup, queries.benchmark_decontamination])
+@pytest.mark.parametrize("query", [query for query in REPORTS if queries.reference_sql(query)])
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), queries.reference_sql(query), data_dir)
 

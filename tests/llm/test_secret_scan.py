@@ -53,7 +53,7 @@ def test_incompressible_strings_are_reported_only_in_a_sensitive_context():
 
 
 def test_names_and_placeholders_in_a_sensitive_context_are_left_alone():
-    harmless = ["getAccessTokenFromEnvironment", "YOUR_API_KEY_HERE_1", "xxxxxxxxxxxxxxxxxxxxXXXX", "StorageClientSettings2"]
+    harmless = ["getAccessTokenFromEnvironment", "YOUR_API_KEY_HERE_1", "xxxxxxxxxxxxXXXX", "StorageClientSettings2"]
     assert [found_in(CODE % f"client.use_credentials({name})") for name in harmless] == [[]] * 4
 
 

@@ -59,7 +59,8 @@ def test_ids_are_those_of_the_whole_text(spark, tmp_path, name, prefix_space):
         definition["pre_tokenizer"]["add_prefix_space"] = True
     path.write_text(json.dumps(definition))
     tokenizer, tokens = Tokenizer.from_file(str(path)), tokenize(documents(spark, ROWS), str(path), 7).collect()
-    assert_same_rows([(row.doc_id, unpacked(row.ids)) for row in tokens], [(n, [*ids_of(tokenizer, t), 7]) for n, t in ROWS])
+    expected = [(doc_id, [*ids_of(tokenizer, text), 7]) for doc_id, text in ROWS]
+    assert_same_rows([(row.doc_id, unpacked(row.ids)) for row in tokens], expected)
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -90,7 +91,8 @@ def test_damage_and_a_foreign_table_are_noticed():
     coder, other = (rans.Coder(rans.quantize(counts)) for counts in (np.bincount(symbols), np.arange(1, 8)))
     block = coder.encode(symbols)
     # The flipped bit and the cut are made up for the test.
-    for decoder, damaged in [(coder, block[:99] + bytes([block[99] ^ 1]) + block[100:]), (coder, block[:-9]), (other, block)]:
+    flipped = block[:99] + bytes([block[99] ^ 1]) + block[100:]
+    for decoder, damaged in [(coder, flipped), (coder, block[:-9]), (other, block)]:
         with pytest.raises(rans.CorruptBlockError):
             decoder.decode(damaged)
 
