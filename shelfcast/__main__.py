@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans.daily import plan_day
+from shelfcast.operators.panel import build_panel
+from shelfcast.plans.daily import PUBLISHED_ORDERS, plan_day, publish_plan
 from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.pipeline import Run, forecast_demand, load_history, plan_demand, plan_uploads
 from shelfcast.session import get_session
 from shelfcast.settings import DEFAULTS, choose_settings
-from shelfcast.sources.csv_files import CsvExport, read_csv_lines
+from shelfcast.sources.csv_files import CsvExport, Publication, read_csv_lines, read_sales_csv
 from shelfcast.sources.model_store import model_store
 
 _SHOWN_ROWS = 5
@@ -42,6 +43,16 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     _report("recommendations", plan_day(panel, models, options.out, options.run_id, settings))
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast and order with saved models, and make both current for other tools in one step."""
+    settings = choose_settings(options.config, options.horizon)
+    panel = build_panel(read_sales_csv(spark, options.data, options.multiline))
+    publication = Publication(spark, options.out)
+    publish_plan(panel, model_store(spark, options.models).read(), publication, settings)
+    print(f"forecast and recommendations: {publication.folder()}")
+    _in_key_order(publication.read("recommendations", PUBLISHED_ORDERS)).show(_SHOWN_ROWS)
+
+
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Plan each CSV file of a folder as a data set of its own."""
     settings = choose_settings(options.config, options.horizon)
@@ -69,6 +80,7 @@ _COMMANDS = {
     "plan": (_plan, ["data", "out", "config", "horizon", "multiline"]),
     "train": (_train, ["data", "out", "models", "horizon", "test-days", "multiline"]),
     "daily": (_daily, ["data", "out", "models", "run-id", "config", "horizon", "multiline"]),
+    "publish": (_publish, ["data", "out", "models", "config", "horizon", "multiline"]),
     "uploads": (_uploads, ["data", "out", "config", "horizon"]),
     "ingest": (_ingest, ["data", "out"]),
 }

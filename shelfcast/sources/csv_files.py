@@ -99,13 +99,16 @@ class Publication:
         if len(self._published) > 2:
             self._published.pop(0).remove()
 
+    def folder(self) -> str:
+        """Where the results of the latest finished run are, found from the fixed path alone."""
+        return self.root / self.root.read_text(CURRENT)
+
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """One result of the latest finished run, found from the fixed path alone."""
-        return _read_csv(self.spark, self.root / f"{self.root.read_text(CURRENT)}/{name}", schema)
+        return _read_csv(self.spark, f"{self.folder()}/{name}", schema)
 
     def leftovers(self) -> list[str]:
         """The folders of all runs but the current one. Ask while no run is under way."""
-        return [self.root / name for name in self.root.names("run-*") if name != self.root.read_text(CURRENT)]
+        return sorted({self.root / name for name in self.root.names("run-*")} - {self.folder()})
 
 
 def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

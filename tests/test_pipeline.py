@@ -14,13 +14,13 @@ from shelfcast.operators.models import supplied_split_count
 from shelfcast.operators.orders import ORDER
 from shelfcast.operators.panel import latest_rows
 from shelfcast.operators.uploads import check_lines, lines_of, upload_panels
-from shelfcast.plans.daily import model_plan, plan_day, write_forecast
+from shelfcast.plans.daily import PUBLISHED_ORDERS, model_plan, plan_day, write_forecast
 from shelfcast.plans.pipeline import forecast_demand, plan_demand, plan_panel, plan_uploads
 from shelfcast.queries.forecasts import plan_each_upload
 from shelfcast.schema import FEATURES, REQUIRED_COLUMNS, UPLOAD_SERIES
 from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, load_settings
-from shelfcast.sources.csv_files import CsvExport
+from shelfcast.sources.csv_files import CsvExport, Publication
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_upload_lines
 from tests.builders import MODELS, QUICK, RAMP, column, day, leaf, model, panel_of, series, table
@@ -142,3 +142,6 @@ def test_the_command_line_goes_from_an_export_to_a_daily_plan(spark, demo_panel,
     forecast, orders = CsvExport(spark, f"{out}/training/forecast"), CsvExport(spark, f"{out}/daily/recommendations")
     assert orders.read().count() == 28 and orders.folder() in capsys.readouterr().out
     assert_same_rows(orders.read().drop("model_kind", "sigma", ORDER), forecast.read().drop("step"))
+    main(["publish", "--data", data, "--models", f"{out}/models", "--out", f"{out}/published"])
+    published = Publication(spark, f"{out}/published").read("recommendations", PUBLISHED_ORDERS)
+    assert_same_rows(published, orders.read().drop("model_kind"))
