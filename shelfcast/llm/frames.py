@@ -106,3 +106,7 @@ def settle_in(rows: DataFrame, folder: str) -> DataFrame:
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts of at most `per_part` hold `total`, which is null for an empty table. At least one."""
     return max(1, -(-(total or 0) // per_part))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import ragged
-from shelfcast.llm.frames import parts_for
+from shelfcast.llm.frames import parts_for, shuffle_partitions
 
 Entries = Mapping[str, np.ndarray]
 
@@ -29,10 +30,10 @@ def sorted_by_key(entries: Entries) -> tuple[Entries, np.ndarray]:
 
 @dataclass(frozen=True)
 class Packets:
-    """Rows that each carry, column by column, all entries that one slice of text sends to one bucket.
+    """Rows that each carry, column by column, all entries that one sender has for one bucket.
 
-    `types` names the NumPy type of each column. The first column, modulo `n_buckets`, picks the bucket. A bucket
-    is read whole, so senders reduce every key to a few entries first.
+    `types` names the NumPy type of each column. A bucket is read whole, so senders reduce every key to a few entries
+    first. A column lists the first bytes of all its numbers, then the second bytes and so on, which compresses well.
     """
 
     types: Mapping[str, str]
@@ -40,30 +41,37 @@ class Packets:
 
     @classmethod
     def sized_for(cls, spark: SparkSession, n_entries: int, **types: str) -> Packets:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(types, max(partitions, parts_for(n_entries, ENTRIES_PER_BUCKET)))
+        partitions = shuffle_partitions(spark)
+        return cls(types, partitions * parts_for(n_entries, partitions * ENTRIES_PER_BUCKET))
 
     @property
     def schema(self) -> str:
-        return ", ".join(["bucket long", *(f"{name} binary" for name in self.types)])
+        return ", ".join(["bucket int", *(f"{name} binary" for name in self.types)])
 
-    def pack(self, entries: Entries) -> pa.RecordBatch:
-        buckets = (entries[next(iter(self.types))] % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
-        order = np.argsort(buckets, kind="stable")
+    def pack(self, entries: Entries, addresses: np.ndarray | None = None) -> pa.RecordBatch:
+        """An entry's address, by default its `key`, picks its bucket modulo `n_buckets`."""
+        buckets = (entries["key"] if addresses is None else addresses) % self.n_buckets
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
         offsets = ragged.run_offsets(buckets[order])
-        columns = {
-            name: ragged.as_binaries(entries[name][order].astype(kind, copy=False), offsets)
-            for name, kind in self.types.items()
-        }
-        return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int64), **columns})
+        columns = {"bucket": buckets[order[offsets[:-1]]].astype(np.int32)}
+        for name, kind in self.types.items():
+            planes = entries[name][order].astype(kind, copy=False)[:, None].view(np.uint8).T
+            columns[name] = pa.array([planes[:, start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+        return pa.record_batch(columns)
 
     def unpack(self, packets: pa.Table) -> Entries:
-        return {name: np.frombuffer(b"".join(packets[name].to_pylist()), kind) for name, kind in self.types.items()}
+        entries = {}
+        for name, kind in self.types.items():
+            width = np.dtype(kind).itemsize
+            planes = [np.frombuffer(part, np.uint8).reshape(width, -1) for part in [b"", *packets[name].to_pylist()]]
+            entries[name] = np.column_stack(tuple(np.hstack(planes))).view(kind).ravel()
+        return entries
 
     def reduce(self, packets: DataFrame, per_bucket: Callable[[Entries], pa.RecordBatch], schema: str) -> DataFrame:
-        """Bring each bucket's entries together and turn them into rows of `schema`."""
+        """Bring each bucket's entries together and turn them into rows of `schema`. Buckets are dealt out in turn."""
 
         def run(bucket: pa.Table) -> pa.Table:
             return pa.Table.from_batches([per_bucket(self.unpack(bucket))])
 
-        return packets.groupBy("bucket").applyInArrow(run, schema)
+        dealt = packets.repartitionById(shuffle_partitions(packets.sparkSession), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(run, schema)

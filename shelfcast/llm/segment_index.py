@@ -13,6 +13,7 @@ from shelfcast.llm import ragged
 from shelfcast.llm.frames import parts_for, text_slices
 from shelfcast.llm.packets import Entries, Packets, sorted_by_key, take
 from shelfcast.llm.shingle_sets import Segments, Similarity
+from shelfcast.llm.words import scramble
 
 _BYTES_PER_BATCH = 2 << 20
 
@@ -28,6 +29,7 @@ def count_unique_segments(texts: DataFrame, similarity: Similarity, n_shingles:
     spared the larger index of neighbours.
     """
     packets = Packets.sized_for(texts.sparkSession, n_shingles // 2, key="u8", doc_id="i8", band="u1", alone="?")
+    tallies = Packets({"doc_id": "i8", "band": "u1", "n_unique": "u4"}, packets.n_buckets)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -47,12 +49,20 @@ def count_unique_segments(texts: DataFrame, similarity: Similarity, n_shingles:
         entries, offsets = sorted_by_key(entries)
         single = offsets[:-1][np.diff(offsets) == 1]
         unique = take(entries, single[entries["alone"][single]])
-        holders = pa.table({"doc_id": unique["doc_id"], "band": unique["band"].astype(np.int64)})
-        counts = holders.group_by(["doc_id", "band"], use_threads=False).aggregate([([], "count_all")])
-        return pa.record_batch([column.to_numpy() for column in counts.columns], ["doc_id", "band", "n"])
+        tally = _add_up(unique["doc_id"], unique["band"], unique["alone"])
+        return tallies.pack(tally, scramble(tally["doc_id"]))
 
-    per_bucket = packets.reduce(texts.mapInArrow(sign, packets.schema), count, "doc_id long, band long, n long")
-    return per_bucket.groupBy("doc_id", "band").agg(F.sum("n").alias("n_unique"))
+    def total(tally: Entries) -> pa.RecordBatch:
+        return pa.record_batch({name: column.astype(np.int64) for name, column in _add_up(**tally).items()})
+
+    per_bucket = packets.reduce(texts.mapInArrow(sign, packets.schema), count, tallies.schema)
+    return tallies.reduce(per_bucket, total, "doc_id long, band long, n_unique long")
+
+
+def _add_up(doc_id: np.ndarray, band: np.ndarray, n_unique: np.ndarray) -> Entries:
+    tally = pa.table({"doc_id": doc_id, "band": band, "n": n_unique})
+    sums = tally.group_by(["doc_id", "band"], use_threads=False).aggregate([("n", "sum")]).sort_by("doc_id")
+    return {"doc_id": sums["doc_id"].to_numpy(), "band": sums["band"].to_numpy(), "n_unique": sums["n_sum"].to_numpy()}
 
 
 def choose_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,7 +78,7 @@ def choose_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     n_shingles, n_bytes = (total or 0 for total in sets.agg(F.sum("n_shingles"), F.sum("n_bytes")).first())
     n_batches = max(parts_for(n_bytes, _BYTES_PER_BATCH), spark.sparkContext.defaultParallelism)
     reports = Packets.sized_for(spark, 2 * n_shingles, key="u8", batch="i4", **_LIST_COLUMNS)
-    answers = Packets({"batch": "i4", "key": "u8", **_LIST_COLUMNS}, n_batches)
+    answers = Packets({"key": "u8", **_LIST_COLUMNS}, n_batches)
 
     def report(batch: pa.Table) -> pa.Table:
         lists = _totals(*sorted_by_key(_postings(batch, Segments.of(batch["text"].combine_chunks(), similarity))))
@@ -80,13 +90,14 @@ def choose_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
         lists, list_of_entry = _totals(entries, offsets), ragged.owners(np.diff(offsets))
         joins_sets = (lists["n_subsets"] > 0) & (lists["n_subsets"] + lists["n_neighbours"] > 1)
         answered = np.flatnonzero(joins_sets[list_of_entry])
-        return answers.pack({**take(lists, list_of_entry[answered]), "batch": entries["batch"][answered]})
+        return answers.pack(take(lists, list_of_entry[answered]), entries["batch"][answered])
 
     def choose(batch: pa.Table, totals: pa.Table) -> pa.Table:
         segments = Segments.of(batch["text"].combine_chunks(), similarity)
         return _searches(batch["doc_id"].to_numpy(), segments, sorted_by_key(answers.unpack(totals))[0])
 
-    batches = sets.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)).alias("bucket"), "doc_id", "text", "oddness")
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)).cast("int")
+    batches = sets.select(bucket.alias("bucket"), "doc_id", "text", "oddness")
     totals = reports.reduce(batches.groupBy("bucket").applyInArrow(report, reports.schema), answer, answers.schema)
     with_totals = batches.groupBy("bucket").cogroup(totals.groupBy("bucket"))
     return with_totals.applyInArrow(choose, "doc_id long, anchor long, probes array<long>, postings array<long>")
