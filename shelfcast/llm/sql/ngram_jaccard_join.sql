@@ -3,13 +3,13 @@ WITH RECURSIVE words AS (
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id,
-           list_distinct([array_to_string(words[i:i + 4], ' ')
-                          FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
-    FROM words
+), runs AS (
+    SELECT doc_id, place, n_words,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM words)
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, run AS shingle FROM runs WHERE place = 1 OR place + 4 <= n_words)
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other_id
     FROM postings a JOIN postings b USING (shingle)
@@ -20,6 +20,6 @@ WITH RECURSIVE words AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other_id) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 GROUP BY ALL
