@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -214,9 +215,8 @@ def _without_spans(documents: Iterable[tuple[list[bytes], Iterable[Span]]]) -> M
         result["n_words"].append(len(words))
         result["n_removed"].append(sum(end - start for start, end in removed))
         result["removed"].append(removed)
-        for start, end in reversed(removed):
-            del words[start:end]
-        result["kept_text"].append(b" ".join(words))
+        edges = [0, *chain.from_iterable(removed), len(words)]
+        result["kept_text"].append(b" ".join(chain.from_iterable(words[start:end] for start, end in batched(edges, 2))))
     return result
 
 
