@@ -32,7 +32,7 @@ from shelfcast.llm.frames import (
 )
 from shelfcast.llm.packets import Entries, Packets, take
 from shelfcast.llm.suffix_automaton import SuffixAutomaton
-from shelfcast.llm.words import Words, window_hashes
+from shelfcast.llm.words import Words, scramble, window_hashes
 from shelfcast.session import scratch_folder, scratch_scope
 
 SHARD_WORDS = 100_000
@@ -47,7 +47,6 @@ _STREAMED_PER_SHARD = 10
 _BYTES_PER_WORD = 6
 
 _PASSAGE = ["doc_id", "passage"]
-_ROUTE = "doc_id long, passage int, source_id long, source_passage int"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
 
 Span = tuple[int, int]
@@ -98,6 +97,7 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
     """For every window that an earlier document has too, its passage and one such earlier passage."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packets = Packets.sized_for(texts.sparkSession, n_bytes // _BYTES_PER_WORD, key="u8", doc_id="i8", passage="i4")
+    returns = Packets({"doc_id": "i8", "passage": "i4", "source_id": "i8", "source_passage": "i4"}, packets.n_buckets)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -117,9 +117,14 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
             yield packets.pack({"key": np.repeat(route_keys, 2), "doc_id": ends[:, 0], "passage": ends[:, 1]})
 
     def route(windows: Entries) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pandas(_earlier_holders(windows)[1], preserve_index=False, nthreads=1)
+        routes = {name: column.to_numpy() for name, column in _earlier_holders(windows)[1].items()}
+        return returns.pack(routes, scramble(routes["doc_id"]))
 
-    return packets.reduce(texts.mapInArrow(fingerprint, packets.schema), route, _ROUTE).distinct()
+    def distinct(routes: Entries) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(pd.DataFrame(routes).drop_duplicates(), preserve_index=False, nthreads=1)
+
+    per_bucket = packets.reduce(texts.mapInArrow(fingerprint, packets.schema), route, returns.schema)
+    return returns.reduce(per_bucket, distinct, "doc_id long, passage int, source_id long, source_passage int")
 
 
 def _earlier_holders(windows: Entries) -> tuple[np.ndarray, pd.DataFrame]:
