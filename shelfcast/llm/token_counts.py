@@ -46,7 +46,7 @@ def _require_byte_level_bpe(tokenizer: dict) -> None:
         not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[name] for token in tokenizer["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
-        *(re.search(r"\s", token["content"]) for token in tokenizer["added_tokens"]),
+        *(re.search(r"[\s,.]", token["content"]) for token in tokenizer["added_tokens"]),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(variations):
         raise ValueError("only a plain byte-level BPE can be counted by merging; use tokenize() for other tokenizers")

@@ -61,13 +61,16 @@ def split_chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts into words with their leading white space. Returns these chunks and each text's offsets in them.
 
     A cut lies before a space or line feed that follows a visible character. Characters whose first byte is 0xC2 or
-    0xE1 to 0xE3 don't count, since all white space outside ASCII is among them.
+    0xE1 to 0xE3 don't count, since all white space outside ASCII is among them. A comma or full stop is cut from an
+    ASCII letter before it too, because it would make a known word look new.
     """
     data, text_offsets = utf8_bytes(texts)
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
     follows_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    is_cut = np.append(((data == 0x20) | (data == 0x0A)) & follows_visible, True)
+    is_cut = np.append(((data == ord(" ")) | (data == ord("\n"))) & follows_visible, True)
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[stops] = (last[stops] >= ord("a")) & (last[stops] <= ord("z"))
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -101,7 +104,7 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
         self._tokenizer, self._id_type = tokenizer, id_type
         self._cache = ChunkCache(self._encode_each, pa.list_(pa.from_numpy_dtype(id_type)))
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())])
         self._by_chunk = self._encode_each(probe).flatten() == self._encode_each(split_chunks(probe)[0]).flatten()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
