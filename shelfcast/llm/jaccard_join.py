@@ -31,8 +31,8 @@ from shelfcast.llm.segment_index import choose_lists, count_unique_segments
 from shelfcast.llm.shingle_sets import Placements, ShingleSets, Similarity
 from shelfcast.session import scratch_folder, scratch_scope
 
-# A task verifies two blocks against each other. A block has about this much text, and a text counts as at
-# least `_LEAST_TEXT_BYTES`, which bounds the number of sets too.
+# A task verifies one block against a load of others. Each has about this much text, and a text counts as
+# at least `_LEAST_TEXT_BYTES`, which bounds the number of sets too.
 BLOCK_BYTES = 512 << 10
 _LEAST_TEXT_BYTES = 1 << 10
 
@@ -54,7 +54,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_b
     """All links between different sets. A group of n near copies has n² of them; see `similar_groups`."""
     members, sets, searches = _search(docs, similarity)
     homes = searches.select("doc_id", "anchor", F.lit(False).alias("anchored"))
-    links = _verify(_block_pairs(sets, searches, homes, block_bytes), similarity, skip_connected=False)
+    links = _verify(_meetings(sets, searches, homes, block_bytes), similarity, skip_connected=False)
     return JaccardJoin(members.select("doc_id", "n_shingles", "set_id"), links)
 
 
@@ -68,7 +68,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
     with scratch_scope():
         members, sets, searches = _search(docs, similarity)
         homes = settle(_try_anchors(sets, searches, similarity), "homes")
-        across = _verify(_block_pairs(sets, searches, homes, block_bytes), similarity, skip_connected=True)
+        across = _verify(_meetings(sets, searches, homes, block_bytes), similarity, skip_connected=True)
         links = across.select("set_id", "other_id").union(homes.where("anchored").select("doc_id", "anchor"))
         grouped = members.join(smallest_reachable(links), F.col("set_id") == F.col("node"), "left")
         component_id = F.coalesce("component", "set_id").alias("component_id")
@@ -151,46 +151,54 @@ def _home_pairs(searches: DataFrame, homes: DataFrame) -> DataFrame:
     return pairs.count().where("count = 2 OR first = second").drop("count")
 
 
-def _block_pairs(sets: DataFrame, searches: DataFrame, homes: DataFrame, block_bytes: int) -> DataFrame:
-    """The sets of every `pair` of blocks that has to be verified, each marked with its `side`."""
+def _meetings(sets: DataFrame, searches: DataFrame, homes: DataFrame, block_bytes: int) -> DataFrame:
+    """The sets of every `meeting`, in which one block of a home, the host, is verified against a load of others.
+
+    Of two blocks the heavier is the host, so a large home is not sent out again for each small one that it meets.
+    """
     housed = homes.select("doc_id", F.struct(*_HOME).alias("home")).join(sets, "doc_id")
     weight = F.sum(F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)))
-    sizes = settle(housed.groupBy("home").agg(F.ceil(weight / block_bytes).alias("n_blocks")), "home-sizes")
+    n_blocks = F.ceil(weight / block_bytes)
+    sizes = settle(housed.groupBy("home").agg(n_blocks.alias("n_blocks"), (weight / n_blocks).alias("weight")), "sizes")
 
-    def block(home: str, number: Column) -> Column:
-        return F.struct(F.col(home).alias("home"), number.alias("number"))
+    def block(number: Column) -> Column:
+        return F.struct("weight", "home", number.alias("number"))
 
     pairs = settle(_home_pairs(searches, homes), "home-pairs")
-    for side in ("first", "second"):
-        pairs = pairs.join(sizes.withColumnRenamed("home", side), side)
-        pairs = pairs.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        pairs = pairs.withColumn(side, block(side, F.col("number"))).select("first", "second")
-    both_blocks = F.posexplode(F.array_distinct(F.array("first", "second"))).alias("side", "block")
-    wanted = pairs.where("first <= second").select(F.struct("first", "second").alias("pair"), both_blocks)
-
-    own_block = block("home", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    blocks = housed.join(sizes, "home").select(own_block.alias("block"), "home.anchored", "doc_id", "text")
-    is_within = (F.col("pair.first") == F.col("pair.second")).alias("is_within")
-    return wanted.join(blocks, "block").select("pair", is_within, "side", "anchored", "doc_id", "text")
-
-
-def _verify(block_pairs: DataFrame, similarity: Similarity, skip_connected: bool) -> DataFrame:
-    def run(blocks: pa.Table) -> pa.Table:
-        return _links_of(blocks.sort_by([("side", "ascending"), ("doc_id", "ascending")]), similarity, skip_connected)
-
-    return block_pairs.groupBy("pair").applyInArrow(run, "set_id long, other_id long, jaccard double")
-
-
-def _links_of(blocks: pa.Table, similarity: Similarity, skip_connected: bool) -> pa.Table:
-    """The links between two blocks, or within one, by exact counts of shared shingles."""
-    sets = ShingleSets.numbered(blocks["text"].combine_chunks(), similarity.shingle_words)
-    ids, side, sizes = blocks["doc_id"].to_numpy(), blocks["side"].to_numpy(), sets.sizes
-    group = np.where(blocks["anchored"].to_numpy(), -1 - side, np.arange(len(ids)))
-    n_first, is_within = np.count_nonzero(side == 0), blocks["is_within"][0].as_py()
+    for side in pairs.columns:
+        numbers = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        pairs = pairs.withColumnRenamed(side, "home").join(sizes, "home").withColumn("number", numbers)
+        pairs = pairs.withColumn(side, block(F.col("number"))).select("first", "second")
+    visits = pairs.select(F.greatest("first", "second").alias("host"), F.least("first", "second").alias("guest"))
+    visits = settle(visits.distinct(), "visits")
+    loads = visits.groupBy("host").agg(F.ceil(F.sum("guest.weight") / block_bytes).alias("n_loads"))
+    meeting = F.struct("host", F.pmod(F.xxhash64("guest"), "n_loads").alias("load")).alias("meeting")
+    both = F.posexplode(F.array("host", "guest")).alias("is_guest", "block")
+    wanted = visits.join(settle(loads, "loads"), "host").select(meeting, both).distinct()
+
+    own_block = block(F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
+    group = F.when(F.col("home.anchored"), F.col("home.anchor")).otherwise(F.col("doc_id")).alias("group")
+    return wanted.join(housed.join(sizes, "home").select(own_block, group, "doc_id", "text"), "block").drop("block")
+
+
+def _verify(meetings: DataFrame, similarity: Similarity, skip_connected: bool) -> DataFrame:
+    def run(meeting: pa.Table) -> pa.Table:
+        return _links_of(meeting, similarity, skip_connected)
+
+    return meetings.groupBy("meeting").applyInArrow(run, "set_id long, other_id long, jaccard double")
+
+
+def _links_of(meeting: pa.Table, similarity: Similarity, skip_connected: bool) -> pa.Table:
+    """The links between hosts and guests of different `group`, by exact counts of shared shingles."""
+    sets = ShingleSets.numbered(meeting["text"].combine_chunks(), similarity.shingle_words)
+    ids, group, sizes = meeting["doc_id"].to_numpy(), meeting["group"].to_numpy().copy(), sets.sizes
+    hosts, guests = (np.flatnonzero(meeting["is_guest"].to_numpy() == side) for side in (0, 1))
+    # A block that is its own guest would meet each of its pairs twice.
+    is_stranger = ~np.isin(ids[guests], ids[hosts])
     is_own = np.zeros(len(sets.shingles), bool)
     links = [(ids[:0], ids[:0], np.zeros(0))]
-    for one in range(n_first):
-        others = np.arange(one + 1 if is_within else n_first, len(ids))
+    for one in hosts:
+        others = guests[is_stranger | (ids[guests] > ids[one])]
         fits = similarity.holds(np.minimum(sizes[one], sizes[others]), sizes[one], sizes[others])
         others = others[fits & (group[others] != group[one])]
         is_own[sets[one]] = True

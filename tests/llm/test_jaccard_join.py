@@ -75,12 +75,12 @@ def test_the_join_has_every_link_between_different_sets_once(spark, similarity):
     assert sorted(links.collect()) == [(*pair, jaccard) for pair, jaccard in sorted(expected.items())]
 
 
-def test_a_large_group_of_near_copies_needs_no_pair_of_blocks(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_connected_by_anchors_alone(spark, monkeypatch):
     base, verify, n_verified = prose(1, 150), join_module._verify, []
 
-    def counting(block_pairs, *arguments, **options):
-        n_verified.append(block_pairs.count())
-        return verify(block_pairs, *arguments, **options)
+    def counting(meetings, *arguments, **options):
+        n_verified.append(meetings.count())
+        return verify(meetings, *arguments, **options)
 
     monkeypatch.setattr(join_module, "_verify", counting)
     # Most copies are similar to the original alone, which doesn't have the smallest id. One id has two texts.
