@@ -19,6 +19,7 @@ ID = ("doc_id",)
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 << 20
 
+_BROADCAST_ROWS = 500_000
 _SETTLING = {
     # Once rows are written, nothing reads the shuffle behind them again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -103,6 +104,11 @@ def settle_in(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Settled rows of a few numbers each. If their count allows, a join with them leaves the other side in place."""
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts of at most `per_part` hold `total`, which is null for an empty table. At least one."""
     return max(1, -(-(total or 0) // per_part))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import ragged
 from shelfcast.llm.components import smallest_reachable
-from shelfcast.llm.frames import SLICE_BYTES, identified_texts, map_texts, settle, settle_in
+from shelfcast.llm.frames import SLICE_BYTES, broadcast_if_few, identified_texts, map_texts, settle, settle_in
 from shelfcast.llm.segment_index import choose_lists, count_unique_segments
 from shelfcast.llm.shingle_sets import Placements, ShingleSets, Similarity
 from shelfcast.session import scratch_folder, scratch_scope
@@ -89,8 +89,8 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     oddness = F.min(F.ceil(255 * n_unique / (F.col("max_difference") + 1))).alias("oddness")
     wanted = settle(undecided.groupBy("doc_id", "version", "n_shingles").agg(oddness), "undecided")
 
-    sets = versions.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).drop("version")
-    sets = settle(sets.withColumn("n_bytes", F.octet_length("text")), "sets")
+    sets = versions.join(broadcast_if_few(wanted), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+    sets = settle(sets.drop("version").withColumn("n_bytes", F.octet_length("text")), "sets")
     return members, sets, settle(choose_lists(sets, similarity), "searches")
 
 
