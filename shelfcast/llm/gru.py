@@ -1,7 +1,7 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001), in NumPy.
 
 It predicts *symbols*. The first `n_word_symbols` are single words, in classes of equal size; symbol 0 ends a
-document. Every further symbol is a class of its own. Arrays hold one column per token.
+document. Every further symbol is a class of its own. A state has one column per lane.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from shelfcast.llm import ragged
 END = 0
 
 _SCORED_AT_ONCE = 8192
+_SAFE_EXPONENT = 100
 # A short text is learnt in fewer lanes, so that it still gives this many updates.
 _LEAST_UPDATES = 48
 # Decay rates and guard term of the Adam optimizer.
@@ -50,7 +51,7 @@ class Network:
             embedding=(self.hidden, self.n_symbols),
             input=(3 * self.hidden, self.hidden + 1),
             recurrent=(3 * self.hidden, self.hidden),
-            classes=(self.word_classes + self.other_classes, self.hidden + 1),
+            classes=(1, self.word_classes + self.other_classes, self.hidden + 1),
             words=(self.word_classes, self.class_size, self.hidden + 1),
         )
 
@@ -68,7 +69,7 @@ class Network:
         counts = symbol_counts + 1e-6
         of_words = counts[: self.n_word_symbols].reshape(self.word_classes, self.class_size)
         of_classes = np.concatenate([of_words.sum(axis=1), counts[self.n_word_symbols :]])
-        weights.classes[:, -1] = np.log(of_classes / of_classes.sum())
+        weights.classes[:, :, -1] = np.log(of_classes / of_classes.sum())
         weights.words[:, :, -1] = np.log(of_words / of_words.sum(axis=1, keepdims=True))
         return flat
 
@@ -83,11 +84,8 @@ class Weights(NamedTuple):
     words: np.ndarray
 
 
-class _Step(NamedTuple):
-    before: np.ndarray
-    gates: np.ndarray
-    recalled: np.ndarray
-    candidate: np.ndarray
+# The state before a step, its two gates, what the candidate recalled of that state, and the candidate.
+_Step = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def log_likelihoods(network: Network, parameters: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -124,12 +122,12 @@ def window_gradient(
     hidden, state, steps = _run(weights, embedded, inputs, state)
     scores, by_hidden = _predict(network, weights, hidden, targets.ravel(), gradient)
 
-    by_hidden = by_hidden[:size].reshape(size, *inputs.shape)
+    by_hidden = by_hidden.reshape(*inputs.shape, size)
     by_gate_input = np.empty((len(steps), 3 * size, inputs.shape[1]), parameters.dtype)
     by_state, goes_on = np.zeros_like(state), (inputs != END).astype(parameters.dtype)
     for time in reversed(range(len(steps))):
         before, gates, recalled, candidate = steps[time]
-        by_state += by_hidden[:, time]
+        by_state += by_hidden[time].T
         kept = by_state * gates[:size]
         by_candidate = (by_state - kept) * (1 - candidate * candidate)
         by_gates = by_gate_input[time]
@@ -184,21 +182,32 @@ def _embed(weights: Weights, inputs: np.ndarray) -> np.ndarray:
 def _run(
     weights: Weights, embedded: np.ndarray, inputs: np.ndarray, state: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, list[_Step]]:
-    """All states of a window with a constant 1 below, the last state, and what backpropagation needs of each step.
+    """A row per token with its state and a constant 1; the last state; and what backpropagation needs of each step.
 
     A lane forgets its state where its input is `END`, which is where a document starts.
     """
-    size = len(state)
-    driven, goes_on = weights.input @ embedded, (inputs != END).astype(state.dtype)
-    hidden, steps = np.ones((size + 1, *inputs.shape), state.dtype), []
-    for time, drive in enumerate(driven):
-        before = state * goes_on[time]
-        recalled = weights.recurrent @ before
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * size] + recalled[: 2 * size]))
-        candidate = np.tanh(drive[2 * size :] + gates[size:] * recalled[2 * size :])
-        hidden[:size, time] = state = candidate + gates[:size] * (before - candidate)
-        steps.append(_Step(before, gates, recalled[2 * size :], candidate))
-    return hidden.reshape(size + 1, -1), state, steps
+    size, starts_anew = len(state), inputs == END
+    # The logistic function is (1 + tanh(x / 2)) / 2. Halving the gates' weights saves a pass in every step.
+    halved = np.repeat([0.5, 0.5, 1], size).astype(state.dtype)[:, None]
+    driven, recurrent = (weights.input * halved) @ embedded, weights.recurrent * halved
+    states, steps = np.ones_like(embedded), []
+    half = np.full((2 * size, inputs.shape[1]), 0.5, state.dtype)
+    per_step = zip(driven[:, : 2 * size], driven[:, 2 * size :], states[:, :size], starts_anew.any(axis=1).tolist())
+    for gates, candidate, after, has_start in per_step:
+        before = state * ~starts_anew[len(steps)] if has_start else state
+        recalled = recurrent.dot(before)
+        gates += recalled[: 2 * size]
+        np.tanh(gates, gates)
+        gates *= half
+        gates += half
+        recalled = recalled[2 * size :]
+        candidate += gates[size:] * recalled
+        np.tanh(candidate, candidate)
+        state = np.subtract(before, candidate, after)
+        state *= gates[:size]
+        state += candidate
+        steps.append((before, gates, recalled, candidate))
+    return states.transpose(0, 2, 1).reshape(-1, size + 1), state, steps
 
 
 def _predict(
@@ -211,37 +220,44 @@ def _predict(
     is_word = targets < network.n_word_symbols
     word_class, member = np.divmod(targets, network.class_size)
     classes = np.where(is_word, word_class, targets - network.n_word_symbols + network.word_classes)
-    scores, by_hidden = _softmax(weights.classes, hidden, classes, gradient and gradient.classes)
-
-    by_class = np.argsort(classes.astype(np.uint16), kind="stable")[: np.count_nonzero(is_word)]
-    grouped, members = hidden.take(by_class, axis=1), member[by_class]
-    for start, end in pairwise(ragged.run_offsets(classes[by_class]).tolist()):
-        number, own = classes[by_class[start]], slice(start, end)
-        within, by_own = _softmax(
-            weights.words[number], grouped[:, own], members[own], gradient and gradient.words[number]
-        )
-        scores[by_class[own]] += within
-        if gradient:
-            grouped[:, own] = by_own
+    scores, by_hidden = _softmax(weights.classes, [0, len(targets)], hidden, classes, gradient and gradient.classes)
+
+    offsets = ragged.offsets_of(np.bincount(word_class[is_word])).tolist()
+    by_class = np.argsort(classes.astype(np.uint16), kind="stable")[: offsets[-1]]
+    grouped = hidden.take(by_class, axis=0), member[by_class]
+    within, by_grouped = _softmax(weights.words, offsets, *grouped, gradient and gradient.words)
+    scores[by_class] += within
     if gradient:
-        for row in range(network.hidden):
-            by_hidden[row][by_class] += grouped[row]
+        by_hidden[by_class] = by_hidden.take(by_class, axis=0) + by_grouped
     return scores, by_hidden
 
 
 def _softmax(
-    layer: np.ndarray, hidden: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
+    layers: np.ndarray, offsets: list[int], hidden: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    logits = layer @ hidden
-    logits -= logits.max(axis=0)
-    chosen = targets * len(targets) + np.arange(len(targets))
-    scores = logits.take(chosen)
-    shares = np.exp(logits, out=logits)
-    totals = shares.sum(axis=0)
+    """The targets' log shares, where layer `i` serves the tokens from `offsets[i]` up to `offsets[i + 1]`."""
+    groups = [slice(start, end) for start, end in pairwise(offsets)]
+    # Powers of two cost half as much as those of e.
+    to_exponents = (layers / math.log(2)).transpose(0, 2, 1).copy()
+    exponents = np.empty((len(targets), layers.shape[1]), hidden.dtype)
+    for layer, own in zip(to_exponents, groups):
+        np.dot(hidden[own], layer, exponents[own])
+    # States lie within ±1, so the weights alone tell whether the powers could overflow or all vanish.
+    bias, reach = to_exponents[:, -1], np.abs(to_exponents[:, :-1]).sum(axis=1)
+    if max((bias + reach).max(), -(bias - reach).max(axis=1).min()) > _SAFE_EXPONENT:
+        exponents -= exponents.max(axis=1, keepdims=True)
+    chosen = layers.shape[1] * np.arange(len(targets)) + targets
+    scores = exponents.take(chosen) * math.log(2)
+    masses = np.exp2(exponents, exponents)
+    totals = masses @ np.ones(layers.shape[1], masses.dtype)
     scores -= np.log(totals)
     if gradient is None:
         return scores, None
-    shares *= 1 / totals
-    shares.ravel()[chosen] -= 1
-    gradient[:] = shares @ hidden.T
-    return scores, layer.T @ shares
+
+    masses.ravel()[chosen] -= totals
+    scaled, by_hidden = hidden / totals[:, None], np.empty_like(hidden[:, :-1], order="C")
+    for layer, of_layer, own in zip(layers[:, :, :-1].copy(), gradient, groups):
+        np.dot(masses[own].T, scaled[own], of_layer)
+        np.dot(masses[own], layer, by_hidden[own])
+    by_hidden /= totals[:, None]
+    return scores, by_hidden

@@ -42,7 +42,8 @@ class Words:
         return np.diff(self.offsets)
 
     def strings(self) -> pa.StringArray:
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
+        edges = np.empty(2 * len(self.starts) + 1, np.int32)
+        edges[0:-1:2], edges[1::2], edges[-1] = self.starts, self.ends, len(self.data)
         words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 

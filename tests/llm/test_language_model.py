@@ -34,7 +34,7 @@ def step_by_step(parameters: np.ndarray, document: list[int]) -> float:
         driven, recalled = weights.input @ [*weights.embedding[:, previous], 1], weights.recurrent @ state
         update, reset = np.split(1 / (1 + np.exp(-driven[:6] - recalled[:6])), 2)
         state = update * state + (1 - update) * np.tanh(driven[6:] + reset * recalled[6:])
-        total += log_share(weights.classes, symbol // 3 if symbol < 6 else symbol - 4)
+        total += log_share(weights.classes[0], symbol // 3 if symbol < 6 else symbol - 4)
         total += log_share(weights.words[symbol // 3], symbol % 3) if symbol < 6 else 0
     return total
 
@@ -46,9 +46,17 @@ def test_state_is_carried_across_windows_but_not_across_documents(parameters, mo
     assert scores == pytest.approx([step_by_step(parameters, doc) for doc in docs])
 
 
-def test_the_gradient_equals_finite_differences(parameters):
+def test_large_weights_overflow_nothing(parameters):
+    document = [3, 7, 1, gru.END]
+    TINY.unflatten(parameters).classes[:] *= 60
+    (score,) = gru.log_likelihoods(TINY, parameters.astype(np.float32), np.array(document), np.array([4]))
+    assert score == pytest.approx(step_by_step(parameters, document), rel=1e-4)
+
+
+@pytest.mark.parametrize(("steps", "lanes"), [(6, 4), (1, 4), (6, 1), (1, 1)])
+def test_the_gradient_equals_finite_differences(parameters, steps, lanes):
     draw = np.random.default_rng(2)
-    window = *draw.integers(TINY.n_symbols, size=(2, 6, 4)), draw.normal(size=(3, 4))
+    window = *draw.integers(TINY.n_symbols, size=(2, steps, lanes)), draw.normal(size=(3, lanes))
 
     def loss(shift: np.ndarray) -> float:
         return gru.window_gradient(TINY, parameters + shift, *window)[0]
