@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.files import Folder
 from shelfcast.llm import ragged, rans
-from shelfcast.llm.frames import parts_for, per_worker, settle, text_slices
+from shelfcast.llm.frames import parts_for, per_worker, settle
 from shelfcast.llm.tokenizing import tokenize
 from shelfcast.session import scratch_scope
 
@@ -49,8 +49,8 @@ def write_token_files(
     id_type = "<u2" if n_symbols <= 1 << 16 else "<u4"
     with scratch_scope():
         numbered = docs.select(F.col("doc_id").cast("long"), "text")
-        tokens = settle(tokenize(numbered, tokenizer_path, end_id, id_type=id_type), "tokens")
-        counts = _count_ids(tokens, id_type, n_symbols)
+        tokens = settle(tokenize(numbered, tokenizer_path, end_id, id_type=id_type, with_tallies=True), "tokens")
+        counts = _count_ids(tokens, n_symbols)
         frequencies = rans.quantize(counts)
         coder = per_worker(spark, rans.Coder, frequencies)
 
@@ -71,7 +71,7 @@ def write_token_files(
         total, partitions = int(counts.sum()), int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_files = max(parts_for(total, file_tokens), min(partitions, parts_for(total, block_tokens)))
         order = ["doc_id", F.crc32("ids")]
-        ordered = tokens.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        ordered = tokens.drop("tally").repartitionByRange(n_files, *order).sortWithinPartitions(*order)
         blocks = ordered.withColumn("file", F.spark_partition_id()).mapInArrow(encode, _BLOCK)
         blocks.write.parquet(folder / _BLOCKS, compression="none")
 
@@ -115,16 +115,9 @@ def _read_blocks(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.schema(_BLOCK).parquet(folder / _BLOCKS)
 
 
-def _count_ids(tokens: DataFrame, id_type: str, n_symbols: int) -> np.ndarray:
+def _count_ids(tokens: DataFrame, n_symbols: int) -> np.ndarray:
     """How often each id occurs in the whole corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_symbols, np.int64)
-        for batch in text_slices(batches, "ids"):
-            counts += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type), minlength=n_symbols)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    totals = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).toArrow()
+    totals = tokens.select(F.inline("tally")).groupBy("id").agg(F.sum("n")).toArrow()
     counts = np.zeros(n_symbols, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

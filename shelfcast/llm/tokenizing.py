@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfcast.llm import ragged
 from shelfcast.llm.frames import ID, SLICE_BYTES, map_texts, per_worker
@@ -23,6 +25,8 @@ _CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 8 << 10
 _NEW_BYTES_AT_ONCE = 256 << 10
 
+# Between two such chunks `split_chunks` would always cut.
+_ORDINARY_CHUNK = r"(?s)^[ \n].*[!-~\x{c0}-\x{fff}]$"
 # Has the places at which common tokenizers look across white space.
 _PROBE = "One two,\n\nthree  4 56.\r\n it's \t  (é) \n"
 
@@ -33,6 +37,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -40,11 +46,17 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_path: str, end_id: int, keep: Sequence[str] = ID, id_type: str = "<u4"
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    keep: Sequence[str] = ID,
+    id_type: str = "<u4",
+    with_tallies: bool = False,
 ) -> DataFrame:
     """The columns in `keep`, `n_tokens` and `ids`: the ids of the whole `text` and then `end_id`, packed as `id_type`.
 
-    No other special token is added. A null text is empty and so has just the end id.
+    No other special token is added. A null text is empty and so has just the end id. `with_tallies`, a few rows also
+    get a `tally` of ids and counts. These add up to the counts in all rows, and are far cheaper to read than the ids.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     encoder = per_worker(docs.sparkSession, lambda text: _Encoder(load_tokenizer(text), np.dtype(id_type)), definition)
@@ -52,9 +64,15 @@ def tokenize(
     def encode(texts: pa.StringArray) -> Mapping[str, Sequence]:
         ids, lengths = encoder().encode(texts)
         ended = np.insert(ids, ragged.offsets_of(lengths)[1:], end_id)
-        return {"n_tokens": lengths + 1, "ids": ragged.as_binaries(ended, ragged.offsets_of(lengths + 1))}
+        result = {"n_tokens": lengths + 1, "ids": ragged.as_binaries(ended, ragged.offsets_of(lengths + 1))}
+        if with_tallies:
+            counts = np.bincount(ended)
+            tally = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["id", "n"])
+            result["tally"] = ragged.as_lists(tally, [len(tally)] + [0] * (len(texts) - 1))
+        return result
 
-    return map_texts(docs, encode, "n_tokens long, ids binary", keep, slice_bytes=TOKENIZING_SLICE_BYTES)
+    schema = "n_tokens long, ids binary" + ", tally array<struct<id: long, n: long>>" * with_tallies
+    return map_texts(docs, encode, schema, keep, slice_bytes=TOKENIZING_SLICE_BYTES)
 
 
 def split_chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -103,17 +121,37 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
         self._tokenizer, self._id_type = tokenizer, id_type
-        self._cache = ChunkCache(self._encode_each, pa.list_(pa.from_numpy_dtype(id_type)))
-        probe = pa.array([_PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
+        probe = pa.array([_PROBE + " ".join(added.values())])
         self._by_chunk = self._encode_each(probe).flatten() == self._encode_each(split_chunks(probe)[0]).flatten()
 
+        # In a plain byte-level vocabulary, each character of a token stands for one byte of the text.
+        is_byte_level = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(content.encode()) for number, content in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        encode = self._encode_joined if self._by_chunk and is_byte_level else self._encode_each
+        self._cache = ChunkCache(encode, pa.list_(pa.from_numpy_dtype(id_type)))
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         chunks, offsets = split_chunks(texts) if self._by_chunk else (texts, np.arange(len(texts) + 1))
         ids = self._cache(chunks)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[offsets]).astype(np.int64)
 
+    def _encode_joined(self, chunks: pa.StringArray) -> pa.ListArray:
+        """Encode ordinary words as running text, which is twice as fast, and part their ids by the bytes they cover."""
+        is_ordinary = pc.match_substring_regex(chunks, _ORDINARY_CHUNK).to_numpy(zero_copy_only=False)
+        words = chunks.filter(is_ordinary)
+        texts = [utf8_bytes(part)[0].tobytes().decode() for part in _by_size(words, _BYTES_PER_CALL)]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type)
+        offsets = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), utf8_bytes(words)[1])
+        others = self._encode_each(chunks.filter(~is_ordinary))
+        both = pa.concat_arrays([ragged.as_lists(ids, np.diff(offsets)), others])
+        return both.take(np.where(is_ordinary, is_ordinary.cumsum(), len(words) + (~is_ordinary).cumsum()) - 1)
+
     def _encode_each(self, chunks: pa.StringArray) -> pa.ListArray:
-        ids, lengths = [], []
+        ids, lengths = [np.zeros(0, self._id_type)], [np.zeros(0, np.int64)]
         for part in _by_size(chunks, _BYTES_PER_CALL):
             encoding = self._tokenizer.encode(part.to_pylist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, self._id_type))

@@ -10,13 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from shelfcast.llm import rans
+from shelfcast.llm import rans, tokenizing
 from shelfcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from shelfcast.llm.token_counts import MergeTable, count_tokens
 from shelfcast.llm.token_files import read_token_files, write_token_files
@@ -63,6 +64,14 @@ def test_ids_are_those_of_the_whole_text(spark, tmp_path, name, prefix_space):
     assert_same_rows([(row.doc_id, unpacked(row.ids)) for row in tokens], expected)
 
 
+def test_a_full_cache_forgets_without_mixing_up_results(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 500)
+    cache = tokenizing.ChunkCache(pc.utf8_upper, pa.string())
+    for seed in range(20):
+        words = prose(seed, 50, vocabulary=100)
+        assert cache(pa.array(words)).to_pylist() == [word.upper() for word in words]
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(strategies.lists(strategies.text() | strategies.text("aeht=-. ", max_size=70), max_size=6))
 def test_merging_in_step_counts_what_the_library_counts(library, merges, texts):
