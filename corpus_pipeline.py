@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a Spark session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns that they were given. Null and empty texts go in the first stage, rows without
-`doc_id` in the second, and no rows give no rows in every stage.
+All but the last return the columns that they were given, whatever those are called. Every stage takes texts of any
+length, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ from shelfcast.sources.tables import read_table
 
 
 def clean_and_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that fail the quality rules, and the documents that the rules reject."""
+    """Remove the lines that fail the quality rules, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Rows are judged alone, so repeated ones and those without an id may stay.
+    """
     judged = apply_quality_rules(_boxed(docs), keep=["row"])
     return _with_text(judged.where("kept"), "clean_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once even if its row is repeated."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null or empty text is similar to no other. Of the rows that share an id one stays, and rows without an id go.
+    """
     firsts = similar_groups(docs).where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
     compared_text = F.xxhash64(F.coalesce("row.text", F.lit("")))
@@ -36,19 +42,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a passage of the benchmark."""
+    """Drop the documents that have a passage of the benchmark. Rows are judged alone, and a null text has none."""
     rows = docs.select("text", F.struct("*").alias("row"))
     found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), keep=["row"])
     return found.where(F.size("hit_words") == 0).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of every secret. All documents stay, and a null text becomes empty."""
+    """Put a placeholder in the place of every secret. All rows stay, and a null text stays null."""
     return _with_text(scan_secrets(_boxed(docs), keep=["row"]), "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Every row is packed, also a repeated one or one without an id. A null text is just the end token.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -72,13 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The `text`, and all else inside `row`, where no operator's result can replace a column."""
-    return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    """The `text`, and all else inside `row`, out of reach of an operator's results. `row.text` says if there is one."""
+    return docs.select("text", F.struct("*").withField("text", F.isnotnull("text")).alias("row"))
 
 
-def _with_text(boxed: DataFrame, text: str) -> DataFrame:
+def _with_text(boxed: DataFrame, column: str) -> DataFrame:
     """Unbox rows with a new text, and with its length if they have `n_chars`."""
-    row, types = F.col("row").withField("text", F.col(text)), boxed.schema["row"].dataType
+    text = F.when(F.col("row.text"), F.col(column))
+    row, types = F.col("row").withField("text", text), boxed.schema["row"].dataType
     if "n_chars" in types.names:
         row = row.withField("n_chars", F.length(text).cast(types["n_chars"].dataType))
     return boxed.select(row.alias("row")).select("row.*")
