@@ -6,10 +6,6 @@ Candidates are then verified on their words.
 
 Documents with equal sets take part once. Sets that share an anchor form a *home*, and candidates are pairs of homes
 rather than of sets, so no list is ever expanded into all its pairs.
-
-Words are separated by ASCII white space, and A-Z count as a-z. A null or blank text has an empty set and links with
-nothing. Rows without `doc_id` are left out. Rows that share one are one document; if their texts differ, that with
-the greatest hash counts. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -51,7 +47,7 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> JaccardJoin:
-    """All links between different sets. A group of n near copies has n² of them; see `similar_groups`."""
+    """All links between different sets, of which n near copies have about n². Takes rows as `similar_groups` does."""
     members, sets, searches = _search(docs, similarity)
     homes = searches.select("doc_id", "anchor", F.lit(False).alias("anchored"))
     links = _verify(_meetings(sets, searches, homes, block_bytes), similarity, skip_connected=False)
@@ -63,6 +59,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
 
     The groups are those of `jaccard_join`, but a pair that is already connected is not verified. Every set is
     tried against its anchor first, which connects a group of near copies in one comparison each.
+
+    Words are separated by ASCII white space, and A-Z count as a-z. A text of fewer words than a shingle is one shingle.
+    A null or blank text has an empty set and links with nothing. Rows without `doc_id` are left out. Rows that share
+    one are one document; if their texts differ, that with the greatest hash counts. Texts are taken whole, other
+    columns are ignored, and no rows give no rows.
     """
     result_folder = scratch_folder(docs.sparkSession, "similar-groups")
     with scratch_scope():

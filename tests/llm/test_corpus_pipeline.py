@@ -11,6 +11,7 @@ from shelfcast.llm.frames import settle
 from shelfcast.llm.queries import WORD_TOKENIZER
 from shelfcast.llm.tokenizing import tokenizer_file
 from tests.builders import table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, with_clashes
 
 
@@ -50,6 +51,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, out):
     assert np.frombuffer(packed, "<u4").tolist() == [n for row in kept for n in (*tokenizer.encode(row.text).ids, 1)]
 
 
+def test_each_stage_copes_with_odd_rows_by_itself(spark, small_data_dir):
+    text = article(prose(1, 40))
+    rows = [(1, None, None), (2, "", 0), (3, text, len(text)), (3, text, len(text)), (None, text, len(text))]
+    docs = table(spark, "doc_id long, text string, n_chars long", rows)
+    *filtered, packed = (stage(spark, docs, small_data_dir) for _, stage in corpus_pipeline.STAGES)
+    for result, expected in zip(filtered, [rows[2:], rows[:3], rows, rows], strict=True):
+        assert_same_rows(result, expected)
+    lengths = packed.select("doc_id", F.col("length") == 1)
+    assert_same_rows(lengths, [(doc_id, not own) for doc_id, own, _ in rows])
+
+
 def test_a_run_keeps_most_of_a_real_table(spark, small_data_dir):
     pieces = corpus_pipeline.run(spark, small_data_dir)
     assert 0.6 < pieces.select("doc_id").distinct().count() / 200 < 0.95
