@@ -39,17 +39,14 @@ _MAY_BE_MISSING = ("sales", *DRIVERS)
 
 
 def layout_of(header: Column) -> Column:
-    """All that a file's lines need to know of its column names, and the `fault` that makes it unusable, if any.
-
-    Positions count from 0; an absent column has -1.
-    """
+    """All that a file's lines need to know of its column names. Positions count from 0; an absent column has -1."""
 
     def position(name: Column | str) -> Column:
         return F.array_position(header, name).cast("int") - 1
 
     extra_names = F.array_except(header, F.lit(list(SALES_COLUMNS)))
     return F.struct(
-        F.when(F.size(_missing_columns(header)) > 0, "header").alias("fault"),
+        (F.size(_missing_columns(header)) == 0).alias("usable"),
         F.size(header).alias("n_fields"),
         *(position(name).alias(name) for name in SALES_COLUMNS),
         extra_names.alias("extra_names"),
@@ -70,12 +67,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A file without the required columns is represented by its first line alone, with the reason 'header'.
     """
     layout, is_first = F.col("layout"), F.col("line_no") == 1
-    lines = lines.where(F.when(layout.fault.isNull(), ~is_first & (F.col("raw_line") != "")).otherwise(is_first))
+    lines = lines.where(F.when(layout.usable, ~is_first & (F.col("raw_line") != "")).otherwise(is_first))
     lines = with_costly_columns(lines, {"fields": split_fields(F.col("raw_line"))})
     texts = {name: F.get("fields", layout[name]) for name in _READERS}
     lines = with_costly_columns(lines, {name: read(texts[name]) for name, read in _READERS.items()})
 
-    reason = F.when(is_first, layout.fault).when(~F.array_size("fields").eqNullSafe(layout.n_fields), "field_count")
+    reason = F.when(is_first, "header").when(~F.array_size("fields").eqNullSafe(layout.n_fields), "field_count")
     for name, text in texts.items():
         is_expected = unless_missing(text).isNotNull() if name in _MAY_BE_MISSING else F.lit(True)
         reason = reason.when(F.col(name).isNull() & is_expected, name)
@@ -96,8 +93,9 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """All other lines of `check_lines`, as they were written."""
-    return checked.where(F.col("reason").isNotNull()).select(*LINE, "reason", "raw_line")
+    """All other lines of `check_lines`, as they were written. A null line stands for a file skipped for its name."""
+    reason = F.when(F.col("raw_line").isNull(), "file_name").otherwise(F.col("reason"))
+    return checked.where(F.col("reason").isNotNull()).select(*LINE, reason.alias("reason"), "raw_line")
 
 
 def upload_panels(checked: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     same_spelling = F.regexp_replace("path", "^([^:]+):///", "$1:/").alias("path")
     empty = file_paths(text).select(same_spelling).join(layouts.select(same_spelling), "path", "left_anti")
     hidden = spark.range(1).select(F.explode(F.lit(_hidden_files(spark, path)).cast("array<string>")).alias("path"))
-    unread = _as_rejected(empty, "header").union(_as_rejected(hidden, "file_name"))
+    unread = _first_lines(empty, "").union(_first_lines(hidden, None))
     return lines.drop("path").join(layouts.drop("path"), "upload_id").unionByName(unread)
 
 
@@ -195,11 +195,11 @@ def _hidden_files(spark: SparkSession, path: str) -> list[str]:
     return [file for file in found if not re.fullmatch(_JOB_MARKER, file.rpartition("/")[2])]
 
 
-def _as_rejected(files: DataFrame, reason: str) -> DataFrame:
-    """An empty first line for each `path`, under an id that sorts before those of all files that were read."""
+def _first_lines(files: DataFrame, text: str | None) -> DataFrame:
+    """A line that names no column for each `path`, under an id that sorts before those of all files that were read."""
     upload_id = F.format_string("%013d_%s_%08x", F.lit(0), F.substring_index("path", "/", -1), F.crc32("path"))
-    layout = layout_of(F.array().cast("array<string>")).withField("fault", F.lit(reason))
-    line = {"upload_id": upload_id, "raw_line": F.lit(""), "line_no": F.lit(1), "layout": layout}
+    layout = layout_of(F.array().cast("array<string>"))
+    line = {"upload_id": upload_id, "raw_line": F.lit(text).cast("string"), "line_no": F.lit(1), "layout": layout}
     return files.withColumns(line).drop("path")
 
 
