@@ -99,6 +99,12 @@ def test_a_model_is_the_same_alone_and_in_any_block(sizes):
     assert together.to_arrow().to_pylist() == alone
 
 
+def test_a_tree_that_samples_no_row_is_a_single_leaf():
+    inputs, sales = example(4, 3)
+    trees, predict = fit_one(inputs, sales, Boosting(n_estimators=5, subsample=1e-9))
+    assert list(trees.nodes_per_tree) == [1] * 5 and predict(inputs) == pytest.approx([sales.mean()] * 3)
+
+
 def test_constant_sales_are_predicted_as_they_are():
     inputs, _ = example(4, 40)
     assert fit_one(inputs, np.full(40, 0.1), Boosting(n_estimators=5))[1](inputs) == pytest.approx([0.1] * 40)
