@@ -23,6 +23,7 @@ from shelfcast.sources.versions import Version, VersionedOutput
 
 # The file in an output folder that names the subfolder with the latest finished CSV files.
 CURRENT = "CURRENT"
+WATCHED_BATCH_BYTES = 1 << 30
 
 _HISTORY_TYPES = {**SALES_TYPES, "record_id": "bigint"}
 
@@ -144,23 +145,39 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     One that Spark skips because its name starts with '_' or '.' is rejected for its `file_name`.
     """
     path = _files_of(spark, path)
-    text, raw_line = spark.read.text(path, lineSep="\n"), F.regexp_replace("value", r"\r\z", "").alias("raw_line")
-    lines = text.select(_upload_id(), raw_line, F.col("_metadata.file_path").alias("path"), *_place())
-    lines = _number_rows(lines, "line_no", within=["_file"])
+    return number_lines(_raw_lines(spark.read.text(path, lineSep="\n"))).unionByName(unread_files(spark, path))
+
+
+def watch_csv_folder(spark: SparkSession, path: str, batch_bytes: int = WATCHED_BATCH_BYTES) -> DataFrame:
+    """A stream of the lines of the files that arrive in a folder. A batch holds whole files, for `number_lines`."""
+    return _raw_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, lineSep="\n"))
+
+
+def number_lines(raw_lines: DataFrame) -> DataFrame:
+    """Give lines that are still in the order of their scan a `line_no` and the `layout` of their file's header."""
+    lines = _number_rows(raw_lines.withColumn("_row", F.monotonically_increasing_id()), "line_no", within=["_file"])
     headers = lines.where(F.col("line_no") == 1).withColumn("header", split_header(F.col("raw_line")))
-    layouts = materialize(headers.select("upload_id", "path", layout_of(F.col("header")).alias("layout")), "layouts")
+    layouts = materialize(headers.select("upload_id", layout_of(F.col("header")).alias("layout")), "layouts")
+    return lines.join(layouts, "upload_id")
 
+
+def unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """A first line for each file that gives Spark's readers none: empty for an empty file, null for a hidden one.
+
+    The files are listed, and none is read.
+    """
+    files = spark.read.format("binaryFile").load(path)
     same_spelling = F.regexp_replace("path", "^([^:]+):///", "$1:/").alias("path")
-    empty = file_paths(text).select(same_spelling).join(layouts.select(same_spelling), "path", "left_anti")
+    filled = files.select(F.col("_metadata.file_path").alias("path"))
+    empty = file_paths(files).select(same_spelling).join(filled.select(same_spelling), "path", "left_anti")
     hidden = spark.range(1).select(F.explode(F.lit(_hidden_files(spark, path)).cast("array<string>")).alias("path"))
-    unread = _first_lines(empty, "").union(_first_lines(hidden, None))
-    return lines.drop("path").join(layouts.drop("path"), "upload_id").unionByName(unread)
+    return _first_lines(empty, "").union(_first_lines(hidden, None))
 
 
-def watch_csv_folder(spark: SparkSession, path: str, batch_bytes: int = 1 << 30) -> DataFrame:
-    """A stream of the files that arrive in a folder, each whole as `content` under its `upload_id`."""
-    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, wholetext=True)
-    return files.select(_upload_id(), F.col("value").alias("content"))
+def _raw_lines(text: DataFrame) -> DataFrame:
+    """Each line of a text source with its `upload_id` and its split."""
+    file, split_start, _ = _place()
+    return text.select(_upload_id(), F.regexp_replace("value", r"\r\z", "").alias("raw_line"), file, split_start)
 
 
 def _upload_id() -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.relational import latest_per_key
@@ -10,6 +12,7 @@ from shelfcast.operators.updates import deciding_updates
 from shelfcast.operators.uploads import LINE, accepted_lines, check_lines, lines_of, rejected_lines
 from shelfcast.schema import DAY, SALES_COLUMNS
 from shelfcast.session import materialize, spread
+from shelfcast.sources.csv_files import WATCHED_BATCH_BYTES, number_lines, unread_files, watch_csv_folder
 from shelfcast.sources.stored import StoredTable, by_month
 from shelfcast.sources.versions import Layout
 from shelfcast.streaming.runner import StreamJob, no_rows, run_batches
@@ -23,20 +26,25 @@ def start_upload_ingest(
     Returns the jobs of the sales table and of the quarantine, which share one query. A batch parses its files once,
     and of the stored days it reads only the months that they name.
     """
-    spark, columns = uploads.sparkSession, [*SALES_COLUMNS, *LINE]
-    nothing = check_lines(lines_of(no_rows(uploads)))
-    sales = StoredTable(spark, f"{output_path}/sales", DAY, by_month()).start_with(nothing.select(*columns))
-    quarantine = StoredTable(spark, f"{output_path}/quarantine", LINE).start_with(rejected_lines(nothing))
-
-    def apply(files: DataFrame, _: int) -> None:
-        # A file arrives as one row. Dealing out its lines keeps a large one from being parsed by a single task.
-        checked = materialize(check_lines(spread(lines_of(files), LINE)), "lines")
-        quarantine.upsert(rejected_lines(checked))
-        days = accepted_lines(checked).select(*columns)
-        sales.upsert(latest_per_key(days.unionByName(sales.read_matching(days, DAY)), DAY, LINE))
+    # A file arrives as one row. Dealing out its lines keeps a large one from being parsed by a single task.
+    return _start_ingest(
+        uploads, lambda files: spread(lines_of(files), LINE), lines_of(no_rows(uploads)), output_path, interval
+    )
 
-    query = run_batches(uploads, apply, f"{output_path}/checkpoint", interval)
-    return StreamJob(query, sales), StreamJob(query, quarantine)
+
+def start_folder_ingest(
+    spark: SparkSession,
+    path: str,
+    output_path: str,
+    interval: str | None = None,
+    batch_bytes: int = WATCHED_BATCH_BYTES,
+) -> tuple[StreamJob, StreamJob]:
+    """`start_upload_ingest` for the CSV files that are moved into a folder. A large one is split between tasks.
+
+    A stream never shows empty or hidden files, so those in the folder are quarantined whenever the job starts.
+    """
+    lines = watch_csv_folder(spark, path, batch_bytes)
+    return _start_ingest(lines, number_lines, unread_files(spark, path), output_path, interval)
 
 
 def start_panel_merge(panel: DataFrame, updates: DataFrame, output_path: str, interval: str | None = None) -> StreamJob:
@@ -60,3 +68,26 @@ def streamed_panel(panel: DataFrame, path: str, layout: Layout) -> StoredTable:
 def apply_deciding(panel: StoredTable, deciding: DataFrame) -> StoredTable:
     """Write or withdraw each day of a batch of `deciding_updates`."""
     return panel.upsert(deciding, removed=F.col("withdrawn"))
+
+
+def _start_ingest(
+    arriving: DataFrame,
+    to_lines: Callable[[DataFrame], DataFrame],
+    unread: DataFrame,
+    output_path: str,
+    interval: str | None,
+) -> tuple[StreamJob, StreamJob]:
+    """Quarantine the lines that stand for `unread` files, and then ingest `to_lines` of every batch."""
+    spark, columns, at_start = arriving.sparkSession, [*SALES_COLUMNS, *LINE], check_lines(unread)
+    sales = StoredTable(spark, f"{output_path}/sales", DAY, by_month()).start_with(at_start.select(*columns).limit(0))
+    quarantine, refused = StoredTable(spark, f"{output_path}/quarantine", LINE), rejected_lines(at_start)
+    quarantine = quarantine.upsert(refused) if quarantine.exists() else quarantine.replace(refused)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        checked = materialize(check_lines(to_lines(batch)), "lines")
+        quarantine.upsert(rejected_lines(checked))
+        days = accepted_lines(checked).select(*columns)
+        sales.upsert(latest_per_key(days.unionByName(sales.read_matching(days, DAY)), DAY, LINE))
+
+    query = run_batches(arriving, apply, f"{output_path}/checkpoint", interval)
+    return StreamJob(query, sales), StreamJob(query, quarantine)

@@ -11,12 +11,12 @@ import pytest
 from shelfcast.operators.orders import ORDER
 from shelfcast.plans.daily import model_plan
 from shelfcast.plans.retraining import import_models
-from shelfcast.sources.csv_files import watch_csv_folder
+from shelfcast.session import default_settings
 from shelfcast.streaming.feed import start_feed_delays, start_next_day_features, start_weekly_totals
 from shelfcast.streaming.forecasts import start_error_tracking, start_ordering
 from shelfcast.streaming.retraining import start_continuous_planning
 from shelfcast.streaming.runner import replay, run_batches
-from shelfcast.streaming.sales import start_panel_merge, start_upload_ingest
+from shelfcast.streaming.sales import start_folder_ingest, start_panel_merge, start_upload_ingest
 from tests.builders import (
     FORECASTS,
     HISTORY,
@@ -78,10 +78,28 @@ def test_files_dropped_into_a_folder_are_ingested_and_the_newer_wins(spark, tmp_
     folder.mkdir()
     for name, sales in (("b.csv", 1), ("a.csv", 2)):
         (folder / name).write_text(f"\ufeffsales,date,store_id,sku_id\r\n{sales},2023-01-01,s,k\r\n", encoding="utf-8")
-        days, quarantine = (job.result() for job in start_upload_ingest(watch_csv_folder(spark, str(folder)), out))
+        days, quarantine = (job.result() for job in start_folder_ingest(spark, str(folder), out))
         assert days.select("sales", "line_no").collect() == [(sales, 2)] and quarantine.isEmpty()
 
 
+def test_a_watched_file_is_read_in_splits_and_every_file_is_accounted_for_once(spark, tmp_path, out):
+    folder = tmp_path / "new files"
+    folder.mkdir()
+    lines = ["date,store_id,sku_id,sales", *(f"2023-01-01,s,k,{number}" for number in range(2, 400))]
+    # The unreadable line and files are made up.
+    for name, text in {"large.csv": "\n".join([*lines, "nonsense"]), "empty.csv": "", "_north.csv": lines[0]}.items():
+        (folder / name).write_text(text)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        start_folder_ingest(spark, str(folder), out)[0].result()
+    forget_last_commit(out)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        sales, quarantine = start_folder_ingest(spark, str(folder), out)
+        assert sales.result().select("sales", "line_no").collect() == [(399, 399)]
+    assert sales.query.lastProgress.numInputRows == 400
+    rejected = [(400, "field_count", "nonsense"), (1, "header", ""), (1, "file_name", None)]
+    assert_same_rows(quarantine.result().drop("upload_id"), rejected)
+
+
 def test_a_late_lower_update_revives_no_withdrawn_day(spark, inbox, out):
     updates, panel = inbox(UPDATES), panel_of(spark, series([1, 2]))
     updates.deliver(sale(1, None, update_id=5, withdrawn=True), sale(3, 30, update_id=6))
