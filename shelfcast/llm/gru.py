@@ -18,7 +18,7 @@ from shelfcast.llm import ragged
 END = 0
 
 _SCORED_AT_ONCE = 8192
-_SAFE_EXPONENT = 100
+_SAFE_EXPONENT = 70
 # A short text is learnt in fewer lanes, so that it still gives this many updates.
 _LEAST_UPDATES = 48
 # Decay rates and guard term of the Adam optimizer.
@@ -187,26 +187,27 @@ def _run(
     A lane forgets its state where its input is `END`, which is where a document starts.
     """
     size, starts_anew = len(state), inputs == END
-    # The logistic function is (1 + tanh(x / 2)) / 2. Halving the gates' weights saves a pass in every step.
-    halved = np.repeat([0.5, 0.5, 1], size).astype(state.dtype)[:, None]
-    driven, recurrent = (weights.input * halved) @ embedded, weights.recurrent * halved
+    # The logistic function is 1 / (1 + exp(-x)), also where exp overflows. Negated weights save a pass per step.
+    signs = np.repeat([-1, -1, 1], size).astype(state.dtype)[:, None]
+    driven, recurrent = (weights.input * signs) @ embedded, weights.recurrent * signs
     states, steps = np.ones_like(embedded), []
-    half = np.full((2 * size, inputs.shape[1]), 0.5, state.dtype)
+    one = np.ones((), state.dtype)
     per_step = zip(driven[:, : 2 * size], driven[:, 2 * size :], states[:, :size], starts_anew.any(axis=1).tolist())
-    for gates, candidate, after, has_start in per_step:
-        before = state * ~starts_anew[len(steps)] if has_start else state
-        recalled = recurrent.dot(before)
-        gates += recalled[: 2 * size]
-        np.tanh(gates, gates)
-        gates *= half
-        gates += half
-        recalled = recalled[2 * size :]
-        candidate += gates[size:] * recalled
-        np.tanh(candidate, candidate)
-        state = np.subtract(before, candidate, after)
-        state *= gates[:size]
-        state += candidate
-        steps.append((before, gates, recalled, candidate))
+    with np.errstate(over="ignore"):
+        for gates, candidate, after, has_start in per_step:
+            before = state * ~starts_anew[len(steps)] if has_start else state
+            recalled = recurrent.dot(before)
+            gates += recalled[: 2 * size]
+            np.exp(gates, gates)
+            gates += one
+            np.divide(one, gates, gates)
+            recalled = recalled[2 * size :]
+            candidate += gates[size:] * recalled
+            np.tanh(candidate, candidate)
+            state = np.subtract(before, candidate, after)
+            state *= gates[:size]
+            state += candidate
+            steps.append((before, gates, recalled, candidate))
     return states.transpose(0, 2, 1).reshape(-1, size + 1), state, steps
 
 
@@ -237,8 +238,7 @@ def _softmax(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The targets' log shares, where layer `i` serves the tokens from `offsets[i]` up to `offsets[i + 1]`."""
     groups = [slice(start, end) for start, end in pairwise(offsets)]
-    # Powers of two cost half as much as those of e.
-    to_exponents = (layers / math.log(2)).transpose(0, 2, 1).copy()
+    to_exponents = layers.transpose(0, 2, 1).copy()
     exponents = np.empty((len(targets), layers.shape[1]), hidden.dtype)
     for layer, own in zip(to_exponents, groups):
         np.dot(hidden[own], layer, exponents[own])
@@ -247,8 +247,8 @@ def _softmax(
     if max((bias + reach).max(), -(bias - reach).max(axis=1).min()) > _SAFE_EXPONENT:
         exponents -= exponents.max(axis=1, keepdims=True)
     chosen = layers.shape[1] * np.arange(len(targets)) + targets
-    scores = exponents.take(chosen) * math.log(2)
-    masses = np.exp2(exponents, exponents)
+    scores = exponents.take(chosen)
+    masses = np.exp(exponents, exponents)
     totals = masses @ np.ones(layers.shape[1], masses.dtype)
     scores -= np.log(totals)
     if gradient is None:

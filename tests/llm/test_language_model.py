@@ -110,3 +110,11 @@ def test_the_network_learns_what_counts_cannot(spark):
 def test_a_model_of_nothing_knows_no_token(spark):
     scores = score_documents(documents(spark, [(1, "a b")]), fit_language_model(documents(spark, []), SMALL)).first()
     assert scores[:4] == (1, 3, 0, 0) and -math.inf < scores.score < 0
+
+
+@pytest.mark.filterwarnings("error")
+def test_huge_weights_give_finite_scores():
+    network = gru.Network()
+    parameters = 1000 * network.initial_parameters(np.ones(network.n_symbols))
+    symbols = np.array([5, 70, network.n_symbols - 1, gru.END])
+    assert np.isfinite(gru.log_likelihoods(network, parameters, symbols, np.array([4]))).all()
