@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import ID, map_texts, per_worker, text_or_empty
+from shelfcast.llm.spelling import letter_counts, random_bits, spelled_bits
 
 MIN_NOVELTY = 0.75
 DICTIONARY_IDENTIFIERS = 2000
@@ -34,6 +35,9 @@ _SENSITIVE = (
 )
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _PLAIN_WORDS = r"(?:[A-Z]?[a-z_-]+|[A-Z_-]+)[0-9]{0,2}"
+_KEY_BLOCK = r"(?s)-----BEGIN [A-Z0-9 ]*KEY[A-Z ]*-----((?:(?!-----(?:BEGIN|END)).)*+)-----END"
+# Base64 of any length that has a line to itself, also in a string literal, or that ends a block written on one line.
+_KEY_LINE = r"(?m)(?:(?:^|\\n)[^\w\n+/]*+| (?=\S+ *\Z))([A-Za-z0-9+/]++={0,2})(?=\\[rn]|[^\w\n]*$)"
 _IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}(?:_[a-z]{2,16}|[A-Z][a-z]{2,15}){1,7}\b"
 
 # Words that identifiers and placeholders near credentials are commonly made of.
@@ -55,6 +59,8 @@ _COMPRESSION_LEVEL = 19
 
 _RESULT = "secrets array<struct<kind: string, start: int, end: int>>, redacted_text string"
 
+Span = tuple[int, int]
+
 
 class Secret(NamedTuple):
     kind: str
@@ -74,8 +80,9 @@ def scan_secrets(
     ordered by start; and `redacted_text`, in which a placeholder stands for each stretch that they cover.
 
     The kinds `assign` (the assigned value), `access` and `hex` come from patterns. A `novel` secret is any other long
-    token in a sensitive context that costs at least `min_novelty` compressed bytes per character, although the
-    compressor knows the text around it and a dictionary of `identifiers`, by default the corpus' most common.
+    token in a sensitive context that costs at least `min_novelty` of the entropy of its own alphabet, although the
+    compressor knows the text around it and a dictionary of `identifiers`, by default the corpus' most common. Nor may
+    it get shorter when spelled like their words. A key block with a secret in it is reported with all its lines.
 
     A null text is empty. Each row is scanned alone, whatever its id and however long it is. A kept column named like
     a result is replaced. No rows give no rows.
@@ -115,6 +122,7 @@ class SecretScanner:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(_COMPRESSION_LEVEL)
         self._compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_content_size=False).compress
+        self._letters = letter_counts(content.decode())
         self._min_novelty = min_novelty
 
     def scan(self, text: str) -> list[Secret]:
@@ -126,31 +134,74 @@ class SecretScanner:
         ]
         return sorted([*matched, *self._novel(text, matched)], key=lambda secret: secret.start)
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that `text[start:end]` adds to its surroundings.
-
-        Its other occurrences are taken out of the surroundings, so that a secret can't hide behind its own copy.
-        """
-        candidate = text[start:end]
-        around = text[end : end + _SURROUNDINGS] + "\n" + text[max(start - _SURROUNDINGS, 0) : start]
-        known = around.replace(candidate, "").encode()
-        return (len(self._compress(known + candidate.encode())) - len(self._compress(known))) / len(candidate)
-
-    def _novel(self, text: str, matched: Sequence[Secret]) -> Iterator[Secret]:
-        is_matched = bytearray(len(text))
-        for _, start, end in matched:
-            is_matched[start:end] = b"\1" * (end - start)
-        sensitive, last_end = re.compile(_SENSITIVE, re.ASCII), None
-        for candidate in re.finditer(_CANDIDATE, text):
-            start, end = candidate.span()
-            if all(is_matched[start:end]) or re.fullmatch(_PLAIN_WORDS, candidate[0]):
-                continue
-            # The lines of a key block and the parts of a signed token inherit the context of the first.
-            continues = last_end is not None and start - last_end <= 2
-            is_announced = sensitive.search(text, max(start - _REACH, 0), start) or sensitive.match(text, start)
-            if (continues or is_announced) and self.novelty(text, start, end) >= self._min_novelty:
-                last_end = end
-                yield Secret("novel", start, end)
+    def novelty(self, candidate: str, known: str) -> float:
+        """The compressed size that `candidate` adds to `known`, as a share of the entropy of its alphabet."""
+        added = len(self._compress((known + candidate).encode())) - len(self._compress(known.encode()))
+        return 8 * added / random_bits(candidate)
+
+    def _novel(self, text: str, matched: Sequence[Secret]) -> list[Secret]:
+        blocks = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
+        candidates = list(_tokens(text, _marked(blocks, len(text))))
+        is_matched = _marked((secret[1:] for secret in matched), len(text))
+        background = _blanked(text, candidates)
+
+        def is_novel(start: int, end: int) -> bool:
+            # Without the other candidates and its own copies, a secret has nothing to hide behind.
+            candidate = text[start:end]
+            around = background[end : end + _SURROUNDINGS] + "\n" + background[max(start - _SURROUNDINGS, 0) : start]
+            known = around.replace("\0", "").replace(candidate, "")
+            if self.novelty(candidate, known) < self._min_novelty:
+                return False
+            # The compressor shortens only what it has seen. New words show in their pairs of letters.
+            return spelled_bits(candidate, self._letters + letter_counts(known)) >= random_bits(candidate)
+
+        found = [(start, end) for start, end in candidates if not all(is_matched[start:end]) and is_novel(start, end)]
+        is_found = _marked(found, len(text))
+        for start, end in blocks:
+            if any(is_found[start:end]):
+                lines = (line.span(1) for line in re.compile(_KEY_LINE).finditer(text, start, end))
+                found += [line for line in lines if not all(is_matched[slice(*line)])]
+        return [Secret("novel", *span) for span in _merged(found)]
+
+
+def _tokens(text: str, in_key_block: bytearray) -> Iterator[Span]:
+    """The long tokens that stand in a sensitive context."""
+    sensitive, letter, last_end = re.compile(_SENSITIVE, re.ASCII), re.compile(r"[^\W\d_]"), None
+    for token in re.finditer(_CANDIDATE, text):
+        start, end = token.span()
+        if re.fullmatch(_PLAIN_WORDS, token[0]):
+            continue
+        # The entries of a list and the parts of a signed token inherit the context of the first.
+        continues = last_end is not None and not letter.search(text, last_end, start)
+        is_announced = sensitive.search(text, max(start - _REACH, 0), start) or sensitive.match(text, start)
+        last_end = end if continues or is_announced or in_key_block[start] else None
+        if last_end:
+            yield start, end
+
+
+def _marked(spans: Iterable[Span], length: int) -> bytearray:
+    marks = bytearray(length)
+    for start, end in spans:
+        marks[start:end] = b"\1" * (end - start)
+    return marks
+
+
+def _merged(spans: Iterable[Span]) -> list[Span]:
+    merged: list[Span] = []
+    for start, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _blanked(text: str, spans: Iterable[Span]) -> str:
+    parts, position = [], 0
+    for start, end in _merged(spans):
+        parts += [text[position:start], "\0" * (end - start)]
+        position = end
+    return "".join([*parts, text[position:]])
 
 
 def _redact(text: str, secrets: Sequence[Secret]) -> str:

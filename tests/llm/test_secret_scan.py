@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import string
+import textwrap
+import uuid
 
 from shelfcast.llm.secret_scan import SecretScanner, common_identifiers, scan_secrets
 from tests.compare import assert_same_rows
@@ -68,3 +71,27 @@ def test_the_corpus_own_identifiers_are_no_secrets(spark):
     identifiers = common_identifiers(documents(spark, [(1, f"call {name}()"), (2, f"{name} or other_name"), (3, None)]))
     assert identifiers == [name, "other_name"]
     assert found_in(f"key: {name}") and not found_in(f"key: {name}", identifiers)
+
+
+def test_a_key_block_is_found_whole_past_a_header_and_a_compressible_line():
+    for seed in range(50):
+        # Made up for the test: random bytes, not a key.
+        lines = textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(24 * 48 + 1 + seed % 48)).decode(), 64)
+        lines[3] = "A" * 60 + "Bw+9"
+        block = ["-----BEGIN TEST KEY-----", "Comment: " + "made up " * 9, "", *lines, "-----END TEST KEY-----"]
+        after = f"Some days later, and with no further notice, the parcel {random_key(seed)} left."
+        assert found_in("\n".join([*block, after])) == [("novel", line) for line in lines]
+
+
+def test_keys_do_not_hide_behind_others_of_their_alphabet():
+    for seed in range(20):
+        # Made up for the test, like all keys here.
+        draw, seeds = random.Random(seed), range(10 * seed, 10 * seed + 10)
+        lists = {
+            "Bearer %s": [str(uuid.UUID(bytes=draw.randbytes(16))) for _ in seeds],
+            "Authorization: Bearer %s": [draw.randbytes(16).hex().upper() for _ in seeds],
+            "%s": [f"ghp_{random_key(n, 36)}" for n in seeds],
+            '    "%s",': [random_key(n) for n in seeds],
+        }
+        for line, keys in lists.items():
+            assert found_in("\n".join(["keys = [", *(line % key for key in keys)])) == [("novel", key) for key in keys]
