@@ -33,8 +33,21 @@ _SENSITIVE = (
     r"|://[^\s/:]{1,64}:"
     r"|\b(?:gh[pousr]_|glpat-|[sr]k[-_]|xox[abpr]-|AIza|eyJ)"
 )
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-_PLAIN_WORDS = r"(?:[A-Z]?[a-z_-]+|[A-Z_-]+)[0-9]{0,2}"
+_TOKEN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# What leads up to a value: a name with a sensitive word in it, then an assignment or, as in a sentence, only blanks.
+_NAME = (
+    r"(?i:(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|\bauth(?:orization)?|bearer|signature|session)"
+    r"(?:s|id)?)(?:[A-Z0-9_-][\w-]{0,48})?"
+)
+_ASSIGNED = rf"""{_NAME}(?:["']?\]?[ \t]*(?:=>|:=|==(?= )|[:=])[ \t]*|>|(?:\(|["'], *)(?=["']))"""
+_LEAD = rf"{_ASSIGNED}|{_NAME}(?P<blanks>[ \t]+(?:is:?[ \t]+)?)"
+_QUOTED = r"""(["'`])((?:\\.|(?!\1)[^\n])++)\1"""
+# Without quotes, a value ends with its field or element, or before the punctuation that closes its clause.
+_VALUE_END = rf"""[;&,][A-Za-z][a-z_]{{2}}[\w ]{{0,32}}=|,["']\w+["']:|</\w+>|["'`]?[)\]}}]?[.,;:]?(?:\s|$)"""
+_UNQUOTED = rf"(?:(?!{_VALUE_END}|{_ASSIGNED})\S)++"
+_URL_USER = r"://[^\s/:]*:"
+_URL_PASSWORD = rf"{_URL_USER}(?![0-9]{{1,5}}/)((?:(?!://)\S)+)@"
+_WORD = r"[(*_]*(?:[A-Z]?(?:[^\W\dA-Z]|['’-])++|[A-Z-]++)[*!?]*"
 _KEY_BLOCK = r"(?s)-----BEGIN [A-Z0-9 ]*KEY[A-Z ]*-----((?:(?!-----(?:BEGIN|END)).)*+)-----END"
 # Base64 of any length that has a line to itself, also in a string literal, or that ends a block written on one line.
 _KEY_LINE = r"(?m)(?:(?:^|\\n)[^\w\n+/]*+| (?=\S+ *\Z))([A-Za-z0-9+/]++={0,2})(?=\\[rn]|[^\w\n]*$)"
@@ -52,6 +65,25 @@ _CODE_WORDS = """
     value variable version with write your
 """.split()
 
+# Everyday words, for the pairs of letters that prose has and identifiers lack.
+_PROSE_WORDS = """
+    about after again against almost along already although always among another answer anything around away because
+    been before began behind being below between book both brought building business called children city close could
+    country course different during each early enough even every eyes family father feeling few find first following
+    food found friend full give going good government great group growing half hand happy have head heard help high
+    himself home house however human important just keep kind knowledge large later learn leave life light little look
+    made making many matter might money morning mother much must myself never night nothing often only open other
+    over paper people perhaps place play point power probably question quite rather really right room said school
+    several should show small something sound speak still study such system taken talk than that their them there
+    these they things think thought three through time today together took toward under until upon usually very walk
+    want watch water week well were what when where which while white whole why without woman work world would young
+"""
+
+# Shorter values have too few bits to tell a random one from a word.
+_MIN_VALUE_LENGTH = 8
+# In a sentence, a value shaped like a word must cost one more bit for each character that it has fewer than this.
+_LONG_WORD = 20
+
 # A sensitive word counts for this many characters after it, and this much text on each side primes the compressor.
 _REACH = 48
 _SURROUNDINGS = 1024
@@ -79,8 +111,9 @@ def scan_secrets(
     Returns for each row the columns in `keep`; `secrets`, with `kind`, `start` and exclusive `end` in code points,
     ordered by start; and `redacted_text`, in which a placeholder stands for each stretch that they cover.
 
-    The kinds `assign` (the assigned value), `access` and `hex` come from patterns. A `novel` secret is any other long
-    token in a sensitive context that costs at least `min_novelty` of the entropy of its own alphabet, although the
+    The kinds `assign` (the assigned value), `access` and `hex` come from patterns. Any other long token in a sensitive
+    context is a candidate, and so is the whole value after a sensitive word or a URL's user, punctuation included.
+    It is a `novel` secret if it costs at least `min_novelty` of the entropy of its own alphabet, although the
     compressor knows the text around it and a dictionary of `identifiers`, by default the corpus' most common. Nor may
     it get shorter when spelled like their words. A key block with a secret in it is reported with all its lines.
 
@@ -89,7 +122,7 @@ def scan_secrets(
     """
     identifiers = common_identifiers(docs) if identifiers is None else list(identifiers)
     scanner = per_worker(docs.sparkSession, lambda known: SecretScanner(known, min_novelty), identifiers)
-    any_hint = "|".join([_SENSITIVE, *(pattern for pattern, _ in _PATTERNS.values())])
+    any_hint = "|".join([_SENSITIVE, _URL_USER, *(pattern for pattern, _ in _PATTERNS.values())])
 
     def scan(texts: pa.StringArray) -> Mapping[str, Sequence]:
         is_suspect = pc.match_substring_regex(texts, any_hint)
@@ -122,7 +155,7 @@ class SecretScanner:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(_COMPRESSION_LEVEL)
         self._compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_content_size=False).compress
-        self._letters = letter_counts(content.decode())
+        self._letters = letter_counts(content.decode() + _PROSE_WORDS)
         self._min_novelty = min_novelty
 
     def scan(self, text: str) -> list[Secret]:
@@ -141,7 +174,8 @@ class SecretScanner:
 
     def _novel(self, text: str, matched: Sequence[Secret]) -> list[Secret]:
         blocks = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
-        candidates = list(_tokens(text, _marked(blocks, len(text))))
+        values = dict(_values(text))
+        candidates = {*values, *_tokens(text, _marked(blocks, len(text)))}
         is_matched = _marked((secret[1:] for secret in matched), len(text))
         background = _blanked(text, candidates)
 
@@ -153,7 +187,8 @@ class SecretScanner:
             if self.novelty(candidate, known) < self._min_novelty:
                 return False
             # The compressor shortens only what it has seen. New words show in their pairs of letters.
-            return spelled_bits(candidate, self._letters + letter_counts(known)) >= random_bits(candidate)
+            doubt = max(_LONG_WORD - len(candidate), 0) if values.get((start, end)) else 0
+            return spelled_bits(candidate, self._letters + letter_counts(known)) >= random_bits(candidate) + doubt
 
         found = [(start, end) for start, end in candidates if not all(is_matched[start:end]) and is_novel(start, end)]
         is_found = _marked(found, len(text))
@@ -164,13 +199,27 @@ class SecretScanner:
         return [Secret("novel", *span) for span in _merged(found)]
 
 
+def _values(text: str) -> Iterator[tuple[Span, bool]]:
+    """The values after sensitive words and in URLs, and for each whether it may just be a sentence's next word."""
+    lead_in, quoted, unquoted = (re.compile(pattern, re.ASCII) for pattern in (_LEAD, _QUOTED, _UNQUOTED))
+    passwords = [url.span(1) for url in re.finditer(_URL_PASSWORD, text, re.ASCII)]
+    in_url = _marked(passwords, len(text) + 1)
+    values = [(span, False) for span in passwords]
+    for lead in lead_in.finditer(text):
+        if value := quoted.match(text, lead.end()):
+            # In "Bearer ..." the secret is what the inner word leads up to.
+            if not lead_in.match(value[2]):
+                values.append((value.span(2), False))
+        elif not in_url[lead.end()] and (value := unquoted.match(text, lead.end())):
+            values.append((value.span(), bool(lead["blanks"] and re.fullmatch(_WORD, value[0]))))
+    return (((start, end), in_sentence) for (start, end), in_sentence in values if end - start >= _MIN_VALUE_LENGTH)
+
+
 def _tokens(text: str, in_key_block: bytearray) -> Iterator[Span]:
     """The long tokens that stand in a sensitive context."""
     sensitive, letter, last_end = re.compile(_SENSITIVE, re.ASCII), re.compile(r"[^\W\d_]"), None
-    for token in re.finditer(_CANDIDATE, text):
+    for token in re.finditer(_TOKEN, text):
         start, end = token.span()
-        if re.fullmatch(_PLAIN_WORDS, token[0]):
-            continue
         # The entries of a list and the parts of a signed token inherit the context of the first.
         continues = last_end is not None and not letter.search(text, last_end, start)
         is_announced = sensitive.search(text, max(start - _REACH, 0), start) or sensitive.match(text, start)

@@ -95,3 +95,28 @@ def test_keys_do_not_hide_behind_others_of_their_alphabet():
         }
         for line, keys in lists.items():
             assert found_in("\n".join(["keys = [", *(line % key for key in keys)])) == [("novel", key) for key in keys]
+
+
+def test_short_and_punctuated_passwords_are_redacted_whole(spark):
+    # Made up for the test.
+    passwords = ["x7Qp2vKz", "q!7Z@k#2v$Xj", "Zk3vQx9!w^J2&p*7Lq#%", "9$wK&z;2,Qj(x^"]
+    places = ["postgres://admin:%s@host/db", "redis://:%s@host", "https://token:%s@host", "pwd=%s", "password=%s next"]
+    places += ['{"db_password": "%s", "port": 1}', "Pwd=%s;Database=shop", "The password is %s.", "<pwd>%s</pwd>"]
+    rows = [(n, place % password) for n, place in enumerate(places) for password in passwords]
+    redacted = scan_secrets(documents(spark, rows)).select("doc_id", "redacted_text")
+    assert_same_rows(redacted, [(n, places[n] % "[SECRET]") for n, _ in rows])
+
+
+def test_letters_of_one_case_are_a_secret_unless_they_spell_words():
+    for seed in range(50):
+        # Made up for the test.
+        key = "".join(random.Random(seed).choices(string.ascii_lowercase, k=24))
+        for token in (key, key.upper()):
+            assert found_in(CODE % f'client.headers["Authorization"] = "Bearer {token}"') == [("novel", token)]
+    harmless = ["The key responsibilities include internationalization.", "Our secret neighbourhood bakery."]
+    harmless += ["session_start: 2024-01-15", "key = settings.endpoint", "Author: Krzysztof", "key: 这是一个很长的中文句子"]
+    assert [found_in(text) for text in harmless] == [[]] * len(harmless)
+
+
+def test_an_unclosed_quote_full_of_escapes_does_not_stall_the_scan():
+    assert found_in('key="' + r"\n" * 5000) == []
