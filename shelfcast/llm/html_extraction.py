@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -15,6 +15,9 @@ from shelfcast.llm.html_tree import BLOCK_END, Element, Page
 from shelfcast.session import scratch_folder, scratch_scope
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
+_RULES = ("around", "within", "repeated", "of_one_story")
+# So much text that recurs only with one story is taken for that story, if the rest of the page is shorter.
+_STORY_CHARS = 400
 
 
 @dataclass(frozen=True)
@@ -37,12 +40,15 @@ def extract_main_text(
     around_article: TemplateRule = TemplateRule(min_pages=3, min_share=0.4),
     within_article: TemplateRule = TemplateRule(min_pages=8, min_share=0.9),
     keep: Sequence[str] = ("page_id", "url"),
+    enough_pages: int = 5,
 ) -> DataFrame:
     """Extract the article from the `html` of every page, with the host taken from its `url`.
 
     Returns for each row the columns in `keep`, the `text` with one line per block, and `n_template_blocks`, the
     number of subtrees that were deleted as template. Articles quote each other, so a stricter rule holds within an
-    element that the page marks as its article.
+    element that the page marks as its article. Apart from such an element, a subtree on `enough_pages` distinct pages
+    is template whatever their share, since a host may have many layouts. That rule spares a story that is served in
+    many frames, and never leaves a page without text.
 
     Counting can't expose the furniture of a host with few pages, an advert that changes, or readers' comments. Of
     what is left, whatever the markup declares as such goes too, and so does all outside the marked articles, if any.
@@ -51,13 +57,16 @@ def extract_main_text(
     gets its text. A page is parsed whole, however long or deep. A kept column named like a result is replaced.
     No rows give no rows.
     """
-    templates = site_templates(pages, around_article, within_article)
-    lists = F.struct(templates["around"], templates["within"]).alias("_template")
-    rows = pages.join(templates, _host() == templates["host"], "left").select(pages["*"], lists)
+    if enough_pages < 2:
+        raise ValueError("a template needs at least two pages")
+    templates = page_templates(pages, around_article, within_article, enough_pages)
+    # The lists grow with the pages. Hashing them lets the much larger HTML stream past without being sorted.
+    rows = pages.join(templates.hint("shuffle_hash"), _page_key() == templates["page"], "left")
+    rows = rows.select(pages["*"], F.struct(*(templates[name] for name in _RULES)).alias("_template"))
 
     def extract(htmls: pa.StringArray, templates: pa.StructArray) -> Mapping[str, Sequence]:
         found = [
-            _main_text(Page(html), set(template["around"] or ()), set(template["within"] or ()))
+            _main_text(Page(html), *(set(template[name] or ()) for name in _RULES))
             for html, template in zip(htmls.to_pylist(), templates.to_pylist())
         ]
         return dict(zip(("text", "n_template_blocks"), zip(*found)))
@@ -66,41 +75,77 @@ def extract_main_text(
     return map_texts(rows, extract, "text string, n_template_blocks long", keep, inputs)
 
 
-def site_templates(pages: DataFrame, around_article: TemplateRule, within_article: TemplateRule) -> DataFrame:
-    """Per `host`, the hashes of the subtrees that are template `around` and `within` an article.
+def page_templates(
+    pages: DataFrame, around_article: TemplateRule, within_article: TemplateRule, enough_pages: int
+) -> DataFrame:
+    """Per `page`, the hashes of its subtrees that are template `around` and `within` an article, or often `repeated`.
+
+    Repeated subtrees whose pages all have the same longest run of text are also listed as `of_one_story`.
 
-    A host's lists are no longer than its average page has subtrees, divided by the least share, however many pages
-    it has. The table is written, so a join broadcasts it only if it is small, and otherwise splits large hosts.
+    A page lists only subtrees of its own, however many its host repeats. The tables are written, so that a join
+    with one can split its common keys.
     """
 
     def hash_subtrees(htmls: pa.StringArray) -> Mapping[str, Sequence]:
-        parsed = map(Page, htmls.to_pylist())
-        found = [(page.hash, list({part.hash for part in page.elements if part.is_block})) for page in parsed]
-        return dict(zip(("content", "subtrees"), zip(*found)))
+        found = [
+            (page.hash, page.longest_run_hash(), list({part.hash for part in page.elements if part.is_block}))
+            for page in map(Page, htmls.to_pylist())
+        ]
+        return dict(zip(("content", "story", "subtrees"), zip(*found)))
 
     result_folder = scratch_folder(pages.sparkSession, "templates")
     with scratch_scope():
-        hosted = pages.select(_host().alias("host"), text_or_empty("html").alias("text")).where("host <> ''")
-        hashed = map_texts(hosted, hash_subtrees, "content long, subtrees array<long>", ["host"])
-        distinct = settle(hashed.where(F.size("subtrees") > 0).dropDuplicates(["host", "content"]), "subtrees")
+        hosted = pages.select(_host().alias("host"), _page_key().alias("page"), text_or_empty("html").alias("text"))
+        schema = "content long, story long, subtrees array<long>"
+        hashed = map_texts(hosted.where("host <> ''"), hash_subtrees, schema, ["host", "page"])
+        hashed = settle(hashed.where(F.size("subtrees") > 0), "subtrees")
+        subtree = F.explode("subtrees").alias("subtree")
+        distinct = hashed.dropDuplicates(["host", "content"])
         hosts = settle(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
-        counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-        recurring = counts.where(F.col("count") >= min(around_article.min_pages, within_article.min_pages))
-
-        rules = {"around": around_article, "within": within_article}
-        holds = {name: rule.holds(F.col("count"), F.col("host_pages")) for name, rule in rules.items()}
-        chosen = recurring.join(hosts, "host").where(holds["around"] | holds["within"])
-        lists = (F.collect_list(F.when(holds[name], F.col("subtree"))).alias(name) for name in rules)
-        return settle_in(chosen.groupBy("host").agg(*lists), result_folder)
+        by_subtree = distinct.select("host", "story", subtree).groupBy("host", "subtree")
+        counts = by_subtree.agg(F.count("*").alias("count"), (F.min("story") == F.max("story")).alias("one_story"))
+        n_pages, host_pages = F.col("count"), F.col("host_pages")
+        recurring = counts.where(n_pages >= min(around_article.min_pages, within_article.min_pages, enough_pages))
+
+        judged = recurring.join(hosts, "host").select(
+            "host",
+            "subtree",
+            around_article.holds(n_pages, host_pages).alias("around"),
+            within_article.holds(n_pages, host_pages).alias("within"),
+            (n_pages >= enough_pages).alias("repeated"),
+            ((n_pages >= enough_pages) & F.col("one_story")).alias("of_one_story"),
+        )
+        chosen = settle(judged.where(" OR ".join(_RULES)), "chosen")
+        found = hashed.select("host", "page", subtree).join(chosen, ["host", "subtree"])
+        lists = (F.collect_set(F.when(F.col(name), F.col("subtree"))).alias(name) for name in _RULES)
+        return settle_in(found.groupBy("page").agg(*lists), result_folder)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
 
 
-def _main_text(page: Page, around: Collection[int], within: Collection[int]) -> tuple[str, int]:
+def _page_key() -> Column:
+    """The same for all copies of a page on one host."""
+    return F.xxhash64(_host(), text_or_empty("html"))
+
+
+def _main_text(
+    page: Page, around: Set[int], within: Set[int], repeated: Set[int], of_one_story: Set[int]
+) -> tuple[str, int]:
+    text, n_blocks = _without_template(page, around, within, repeated)
+    if of_one_story:
+        with_story = _without_template(page, around, within, repeated - of_one_story)
+        if not text or len(with_story[0]) - len(text) >= max(len(text), _STORY_CHARS):
+            text, n_blocks = with_story
+    return (text, n_blocks) if text else _without_template(page, around, within, set())
+
+
+def _without_template(page: Page, around: Set[int], within: Set[int], repeated: Set[int]) -> tuple[str, int]:
     def is_template(element: Element) -> bool:
-        return element.hash in (within if element.is_article or element.in_article or element.holds_main else around)
+        if element.is_article or element.in_article or element.holds_main:
+            return element.hash in within
+        return element.hash in around or (element.hash in repeated and not element.holds_article)
 
     template = [element for element in page.elements if is_template(element)]
     furniture = [element for element in page.elements if element.is_furniture and not element.holds_main]

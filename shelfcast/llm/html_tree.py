@@ -54,6 +54,7 @@ class Element:
     end: int = 0
     hash: int = 0
     holds_main: bool = False
+    holds_article: bool = False
     content: list[str] = field(default_factory=list)
 
     @property
@@ -81,6 +82,11 @@ class Page(HTMLParser):
             self._close_innermost()
         self.hash = _hash_of(self._open[0])
 
+    def longest_run_hash(self) -> int:
+        """Pages that frame the same story differently still agree in this."""
+        longest = max(map(str.strip, filter(None, self.runs)), key=len, default="")
+        return xxhash.xxh3_64_intdigest(longest.encode()) >> 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._n_unrendered:
             self._close_implied(tag)
@@ -133,6 +139,7 @@ class Page(HTMLParser):
             parent.content.append(f"<{element.hash}>")
             is_main = element.tag == "main" or (element.tag == "h1" and element.in_article)
             parent.holds_main |= is_main or element.holds_main
+            parent.holds_article |= element.is_article or element.holds_article
             self.elements.append(element)
         if element.is_block:
             self._end_block()
