@@ -50,7 +50,7 @@ class QualityRules:
 
     A line fails as *navigation* with two or more menu separators and more than `max_separators_per_word` of them.
     It fails on *punctuation* if no sentence ends in it, or with more than `max_runs_per_word` runs such as `!!` or
-    `###`. It is *boilerplate* if it has one of the `boilerplate` patterns in at most `max_notice_words` words.
+    `###`. It is *boilerplate* if it has at most `max_notice_words` words for each match of a `boilerplate` pattern.
 
     A document fails the base rules with fewer than `min_words` words, or with more than `max_repeat_percent` of them
     in windows of `repeat_words` words that it has twice. It is also rejected if its failed lines hold more than
@@ -117,8 +117,8 @@ def _failed_lines(lines: pa.StringArray, n_words: np.ndarray, rules: QualityRule
     n_separators = count(_MENU_SEPARATOR)
     has_sentence = pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(zero_copy_only=False)
     is_noisy = count(_PUNCTUATION_RUN) > np.maximum(rules.max_runs_per_word * n_words, 1)
-    is_notice = (n_words <= rules.max_notice_words) & bool(rules.boilerplate)
-    is_notice[is_notice] = pc.match_substring_regex(lines.filter(is_notice), "(?i)" + "|".join(rules.boilerplate))
+    n_phrases = count("(?i)" + "|".join(rules.boilerplate)) if rules.boilerplate else np.zeros_like(n_words)
+    is_notice = (n_phrases > 0) & (n_words / np.maximum(n_phrases, 1) <= rules.max_notice_words)
     return {
         "navigation": n_separators > np.maximum(rules.max_separators_per_word * n_words, 1),
         "punctuation": (n_words > 0) & (~has_sentence | is_noisy),

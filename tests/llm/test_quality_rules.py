@@ -47,6 +47,18 @@ def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     assert (hollow.base_failed, hollow.kept, hollow.clean_text) == (False, False, sentence(3, 8))
 
 
+def test_a_long_line_is_boilerplate_by_the_density_of_its_phrases(spark):
+    # Made up for the test.
+    notice = (
+        "We use cookies to improve your visit and to measure our audience, and by going on you agree to our "
+        "privacy policy and to the terms of use of this site."
+    )
+    article = f"{sentence(1, 80)} They argued about the privacy policy. {sentence(2, 80)}"
+    texts = [f"{article}\n{line}" for line in (notice, " ".join([notice] * 5))]
+    judged = apply_quality_rules(documents(spark, enumerate(texts))).collect()
+    assert [(row.n_boilerplate_lines, row.clean_text, row.lost_share > 0) for row in judged] == [(1, article, True)] * 2
+
+
 def test_verdicts_agree_with_the_labels(spark, data_dir):
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     labelled = judged.join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
