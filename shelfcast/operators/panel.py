@@ -18,6 +18,7 @@ from shelfcast.schema import (
     require_columns,
     supplied_features,
 )
+from shelfcast.session import limit_scan_tasks
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
@@ -59,12 +60,14 @@ def sales_columns(rows: DataFrame) -> list[str]:
 
 def build_panel(history: DataFrame) -> DataFrame:
     """Keep each day's record with the highest `record_id`, whole, and drop records without keys."""
+    limit_scan_tasks(history.sparkSession)
     days = latest_per_key(conform_sales(history).where(has_keys()), DAY, ["record_id"])
     return days.select(*dict.fromkeys([*sales_columns(days), *days.columns]))
 
 
 def count_deliveries(history: DataFrame) -> DataFrame:
     """The latest record per store, SKU and date, with how many records and delivered rows there were."""
+    limit_scan_tasks(history.sparkSession)
     records = latest_per_key(history, [*DAY, "record_id"], ["record_id"], F.count("*").alias("n_copies"))
     counts = F.count("*").alias("n_versions"), F.sum("n_copies").alias("n_deliveries")
     return latest_per_key(records, DAY, ["record_id"], *counts).drop("n_copies")

@@ -98,6 +98,17 @@ def spread(rows: DataFrame, keys: Keys = SERIES) -> DataFrame:
     return rows.repartition(max(by_size, chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
+def limit_scan_tasks(spark: SparkSession) -> None:
+    """From now on, let a task read about a million sales rows, unless the user has chosen the size of a split.
+
+    A task that reduces repeats ahead of a shuffle holds an entry for every day that it has read. Spark's 128 MB of
+    Parquet make gigabytes of those. Splits are cut when a query runs, so the setting has to stay.
+    """
+    if _set_unless_chosen(spark, {"spark.sql.files.maxPartitionBytes": str(HEAVY_TASK_BYTES)}):
+        # A task still takes up to 32 small files, as it does by default.
+        _set_unless_chosen(spark, {"spark.sql.files.openCostInBytes": str(HEAVY_TASK_BYTES // 32)})
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -132,3 +132,12 @@ def test_an_as_of_join_takes_the_latest_entry_up_to_and_on_the_day(spark):
     entries = [("a", day(2), 1), ("a", day(5), None), ("b", day(1), 3)]
     timeline = table(spark, "key string, since date, value int", entries)
     assert column(as_of_join(rows, timeline, ["key"], "date", "since"), "value") == [None, 1, 1, None, None, None]
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, str(16 << 20)), ("1g", "1g")])
+def test_a_task_reduces_a_bounded_share_of_the_sales_unless_the_user_chose(spark, small_data_dir, chosen, expected):
+    own, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if chosen:
+        own.conf.set(setting, chosen)
+    read_panel(own, small_data_dir)
+    assert own.conf.get(setting) == expected
