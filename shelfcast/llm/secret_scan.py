@@ -19,7 +19,7 @@ MIN_NOVELTY = 0.75
 DICTIONARY_IDENTIFIERS = 2000
 PLACEHOLDER = "[SECRET]"
 
-# For each kind, in the order in which ties are listed: a pattern whose group is the secret, and its least length.
+# For each kind, in the order in which ties are listed: a pattern whose group is the value, and its least length.
 _PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -109,9 +109,9 @@ def scan_secrets(
     """Find the secrets in every `text`.
 
     Returns for each row the columns in `keep`; `secrets`, with `kind`, `start` and exclusive `end` in code points,
-    ordered by start; and `redacted_text`, in which a placeholder stands for each stretch that they cover.
+    ordered by start; and `redacted_text`, in which a placeholder stands for each stretch that their values cover.
 
-    The kinds `assign` (the assigned value), `access` and `hex` come from patterns. Any other long token in a sensitive
+    The kinds `assign` (a name and its value), `access` and `hex` come from patterns. Another long token in a sensitive
     context is a candidate, and so is the whole value after a sensitive word or a URL's user, punctuation included.
     It is a `novel` secret if it costs at least `min_novelty` of the entropy of its own alphabet, although the
     compressor knows the text around it and a dictionary of `identifiers`, by default the corpus' most common. Nor may
@@ -160,7 +160,7 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Secret]:
         matched = [
-            Secret(kind, *match.span(1))
+            Secret(kind, *match.span())
             for kind, (pattern, least_length) in _PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least_length
@@ -176,7 +176,7 @@ class SecretScanner:
         blocks = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
         values = dict(_values(text))
         candidates = {*values, *_tokens(text, _marked(blocks, len(text)))}
-        is_matched = _marked((secret[1:] for secret in matched), len(text))
+        is_matched = _marked((_value_of(secret, text) for secret in matched), len(text))
         background = _blanked(text, candidates)
 
         def is_novel(start: int, end: int) -> bool:
@@ -199,6 +199,13 @@ class SecretScanner:
         return [Secret("novel", *span) for span in _merged(found)]
 
 
+def _value_of(secret: Secret, text: str) -> Span:
+    """The part of a secret that must be hidden, which leaves out the name in an assignment."""
+    if secret.kind not in _PATTERNS:
+        return secret.start, secret.end
+    return re.compile(_PATTERNS[secret.kind][0], re.ASCII).match(text, secret.start, secret.end).span(1)
+
+
 def _values(text: str) -> Iterator[tuple[Span, bool]]:
     """The values after sensitive words and in URLs, and for each whether it may just be a sentence's next word."""
     lead_in, quoted, unquoted = (re.compile(pattern, re.ASCII) for pattern in (_LEAD, _QUOTED, _UNQUOTED))
@@ -218,13 +225,17 @@ def _values(text: str) -> Iterator[tuple[Span, bool]]:
 def _tokens(text: str, in_key_block: bytearray) -> Iterator[Span]:
     """The long tokens that stand in a sensitive context."""
     sensitive, letter, last_end = re.compile(_SENSITIVE, re.ASCII), re.compile(r"[^\W\d_]"), None
+    lists_numbers = False
     for token in re.finditer(_TOKEN, text):
         start, end = token.span()
         # The entries of a list and the parts of a signed token inherit the context of the first.
         continues = last_end is not None and not letter.search(text, last_end, start)
         is_announced = sensitive.search(text, max(start - _REACH, 0), start) or sensitive.match(text, start)
         last_end = end if continues or is_announced or in_key_block[start] else None
-        if last_end:
+        is_number = token[0].isdigit()
+        lists_numbers = (continues and lists_numbers) or (is_announced and is_number)
+        # A number that merely follows a key is no further entry of its kind.
+        if is_announced or in_key_block[start] or (continues and (lists_numbers or not is_number)):
             yield start, end
 
 
@@ -255,7 +266,7 @@ def _blanked(text: str, spans: Iterable[Span]) -> str:
 
 def _redact(text: str, secrets: Sequence[Secret]) -> str:
     parts, position = [], 0
-    for _, start, end in secrets:
+    for start, end in sorted(_value_of(secret, text) for secret in secrets):
         if start >= position:
             parts += [text[position:start], PLACEHOLDER]
         position = max(position, end)

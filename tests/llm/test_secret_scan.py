@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 import string
 import textwrap
 import uuid
 
+from shelfcast.llm import queries
 from shelfcast.llm.secret_scan import SecretScanner, common_identifiers, scan_secrets
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -31,10 +33,10 @@ def found_in(text: str, identifiers=()) -> list[tuple[str, str]]:
 def test_patterns_report_code_points_and_drop_short_matches(spark):
     digest, access = "0123456789abcdef" * 2, "AKIA" + "A" * 16
     cases = {
-        f"😀 é PassWord' : 'hunter22' and {access}.": ([("assign", 17, 25), ("access", 31, 51)], 2),
-        f"token={digest}": ([("assign", 6, 38), ("hex", 6, 38)], 1),
+        f"😀 é PassWord' : 'hunter22' and {access}.": ([("assign", 4, 25), ("access", 31, 51)], 2),
+        f"token={digest}": ([("assign", 0, 38), ("hex", 6, 38)], 1),
         f"{digest[:23]} {access[:19]} secret=short to\N{KELVIN SIGN}en=abcdefgh": ([], 0),
-        "token=token=abcdef": ([("assign", 6, 18)], 1),
+        "token=token=abcdef": ([("assign", 0, 18)], 1),
         "a" * 5000: ([("hex", 0, 5000)], 1),
     }
     rows = [*enumerate([*cases, *ODD_TEXTS]), (None, f"token={digest}"), (1, f"token={digest}")]
@@ -120,3 +122,18 @@ def test_letters_of_one_case_are_a_secret_unless_they_spell_words():
 
 def test_an_unclosed_quote_full_of_escapes_does_not_stall_the_scan():
     assert found_in('key="' + r"\n" * 5000) == []
+
+
+def test_the_report_digests_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made up for the test.
+    documents(spark, [(1, f"é Api_Key = '{'ab12' * 6}'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:37,hex:13:37"
+    expected = [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert_same_rows(queries.secret_scan(spark, str(tmp_path)), expected)
+
+
+def test_a_number_continues_only_a_list_of_numbers():
+    # Made up for the test.
+    key, numbers = random_key(1, 60), ["".join(random.Random(seed).choices(string.digits, k=60)) for seed in range(2)]
+    assert found_in(f'Bearer {key} ### {numbers[0]}, "{key[::-1]}"') == [("novel", key), ("novel", key[::-1])]
+    assert found_in("keys = [\n" + ",\n".join(numbers)) == [("novel", number) for number in numbers]
