@@ -51,12 +51,17 @@ class Words:
         """A hash of every word, from all of its bytes, read eight at a time."""
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        n_parts = (lengths + 7) >> 3
-        part_offsets, place = ragged.offsets_of(n_parts), ragged.ranges(0, n_parts)
-        parts = eight_bytes_at[np.repeat(self.starts, n_parts) + 8 * place]
-        parts[part_offsets[1:] - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
+        totals = scramble(eight_bytes_at[self.starts] << (np.maximum(8 - lengths, 0) << 3).view(np.uint64))
+
+        # Most words end with their first part.
+        longer = np.flatnonzero(lengths > 8)
+        n_parts = (lengths[longer] - 1) >> 3
+        part_offsets, place = ragged.offsets_of(n_parts), ragged.ranges(1, n_parts)
+        parts = eight_bytes_at[np.repeat(self.starts[longer], n_parts) + 8 * place]
+        parts[part_offsets[1:] - 1] <<= (8 * (-lengths[longer] & 7)).view(np.uint64)
         parts += place.view(np.uint64) * _GOLDEN
-        return scramble(ragged.sums(scramble(parts), part_offsets) + lengths.view(np.uint64))
+        totals[longer] += ragged.sums(scramble(parts), part_offsets)
+        return scramble(totals + lengths.view(np.uint64))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of `width` words within one text, and how many runs each text has."""

@@ -42,3 +42,9 @@ def test_mapping_keeps_any_column_and_replaces_namesakes(spark):
     sized = map_texts(docs, lambda texts: {"size": pc.utf8_length(texts)}, "size long", docs.columns, slice_bytes=20)
     assert sized.columns == ["doc_id", "text", "odd.`name", "size"]
     assert sorted(sized.collect()) == [(n, text, {"k": [1]}, len(text or "")) for n, text in enumerate(ODD_TEXTS)]
+
+
+def test_every_byte_of_a_word_and_none_after_it_counts_for_its_hash():
+    words = ["a" * before + "b" + "a" * after for before in range(26) for after in range(26)]
+    forwards, backwards = (Words.of(pa.array([" ".join(order)])).hashes().tolist() for order in (words, words[::-1]))
+    assert forwards == backwards[::-1] and len(set(forwards)) == len(words)
