@@ -142,9 +142,7 @@ def _count_repeat_words(words: Words, width: int) -> np.ndarray:
     """How many words of each text lie in a window that the text has more than once."""
     starts, n_windows = words.windows(width)
     keys = window_hashes(words.hashes(), width)[starts] + np.repeat(scramble(np.arange(len(n_windows))), n_windows)
-    order = np.argsort(keys)
-    copies = np.diff(ragged.run_offsets(keys[order]))
-    repeated = starts[order[np.repeat(copies > 1, copies)]]
+    repeated = starts[ragged.repeated_hashes(keys)[0]]
     is_covered = np.zeros(len(words.starts), bool)
     for place in range(width):
         is_covered[repeated + place] = True

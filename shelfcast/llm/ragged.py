@@ -42,6 +42,23 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def repeated_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the 64-bit hashes that occur more than once, equal ones together, and the size of each group.
+
+    Sorting values is several times as fast as sorting places. So a place rides in the low bits of its hash, and only
+    the hashes whose high bits meet again are compared in full.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    meets_previous = np.zeros(len(hashes) + 1, bool)
+    meets_previous[1:-1] = (packed[1:] ^ packed[:-1]) <= low_bits
+    places = (packed[meets_previous[:-1] | meets_previous[1:]] & low_bits).view(np.int64)
+    places = places[np.argsort(hashes[places], kind="stable")]
+    sizes = np.diff(run_offsets(hashes[places]))
+    return places[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+
+
 def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sequence's distinct values in ascending order, with their offsets."""
     values = values.copy()

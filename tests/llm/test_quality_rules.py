@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+
+from shelfcast.llm import ragged
 from shelfcast.llm.quality_rules import apply_quality_rules
 from shelfcast.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -64,3 +67,9 @@ def test_verdicts_agree_with_the_labels(spark, data_dir):
     labelled = judged.join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
     assert labelled[(labelled.quality == 1) & ~labelled.base_failed].kept.mean() > 0.99
     assert labelled[labelled.quality == 0].kept.mean() < 0.1
+
+
+def test_windows_whose_hashes_differ_only_in_low_bits_are_no_repeats():
+    places, sizes = ragged.repeated_hashes(np.uint64([2**64 - 1, 1, 0, 2**40, 1, 2, 2**64 - 2, 1, 2**64 - 1]))
+    assert (places.tolist(), sizes.tolist()) == ([1, 4, 7, 0, 8], [3, 2])
+    assert [len(part) for part in ragged.repeated_hashes(np.uint64([]))] == [0, 0]
