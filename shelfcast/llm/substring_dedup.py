@@ -129,9 +129,7 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
 
 def _earlier_holders(windows: Entries) -> tuple[np.ndarray, pd.DataFrame]:
     """Which windows have their key in an earlier document too, and the distinct routes to its first holder."""
-    order = np.argsort(windows["key"])
-    sizes = np.diff(ragged.run_offsets(windows["key"][order]))
-    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    order, sizes = ragged.repeated_hashes(windows["key"])
     firsts, doc_ids, passages = ragged.offsets_of(sizes)[:-1], windows["doc_id"][order], windows["passage"][order]
     source_ids = np.repeat(np.minimum.reduceat(doc_ids, firsts), sizes)
     is_later = doc_ids > source_ids

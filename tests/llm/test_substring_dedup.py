@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from shelfcast.llm.substring_dedup import remove_repeats
+from shelfcast.llm.substring_dedup import _earlier_holders, remove_repeats
 from shelfcast.llm.suffix_automaton import SuffixAutomaton
+from shelfcast.llm.words import scramble
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, windows_of, with_clashes, words_of
 
@@ -60,3 +62,12 @@ def test_spans_are_maximal_and_judged_on_the_input(spark):
         (3, [(1, 4), (5, 9)], "x y"),
         (4, [], "q r s q r s"),
     ]
+
+
+def test_routing_ranks_only_the_fingerprints_that_may_repeat(monkeypatch):
+    keys, ranked, argsort = scramble(np.arange(5000)), [], np.argsort
+    keys[[40, 4000]] = keys[7]
+    monkeypatch.setattr(np, "argsort", lambda values, **how: ranked.append(len(values)) or argsort(values, **how))
+    is_routed, routes = _earlier_holders({"key": keys, "doc_id": np.arange(5000), "passage": np.arange(5000) % 3})
+    assert np.flatnonzero(is_routed).tolist() == [40, 4000] and max(ranked) == 3
+    assert routes.to_numpy().tolist() == [[40, 1, 7, 1], [4000, 1, 7, 1]]
