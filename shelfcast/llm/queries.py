@@ -12,8 +12,9 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.files import file_count
+from shelfcast.files import file_count, input_bytes
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.frames import parts_for
 from shelfcast.llm.html_extraction import extract_main_text
 from shelfcast.llm.jaccard_join import similar_groups
 from shelfcast.llm.language_model import fit_language_model, score_documents
@@ -32,12 +33,21 @@ WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 4096
 HELD_OUT_ONE_IN = 10
+TASK_BYTES = 64 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of texts. Work on text is heavy for its bytes, so a table of few files is spread over the cores."""
+    """A table of texts. Work on text is heavy for its bytes, so one whose scan leaves cores idle is spread over them.
+
+    Every pass over the table repeats that shuffle. Large files are spared it if their row groups fill the cores.
+    """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if file_count(table) < cores else table
+    if file_count(table) >= cores:
+        return table
+    n_bytes = input_bytes(table)
+    if n_bytes > TASK_BYTES and table.select(F.spark_partition_id()).distinct().count() >= cores:
+        return table
+    return table.repartition(cores * parts_for(n_bytes, cores * TASK_BYTES))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

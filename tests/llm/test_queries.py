@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -98,3 +99,18 @@ def test_prose_has_no_secrets_but_those_that_patterns_find(spark, data_dir):
 @pytest.mark.parametrize("query", REPORTS)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10, False), (None, True)])
+def test_a_large_file_is_shuffled_only_if_its_scan_cannot_fill_the_cores(
+    spark, tmp_path, capsys, monkeypatch, rows_per_group, is_shuffled
+):
+    own, n_rows = spark.newSession(), 100 * spark.sparkContext.defaultParallelism
+    own.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    monkeypatch.setattr(queries, "TASK_BYTES", 2000)
+    rows = pa.table({"text": [hashlib.sha256(bytes(n)).hexdigest() for n in range(n_rows)]})
+    pq.write_table(rows, tmp_path / "documents.parquet", row_group_size=rows_per_group)
+    docs = queries.read_corpus(own, str(tmp_path))
+    docs.explain()
+    assert ("Exchange" in capsys.readouterr().out) == is_shuffled
+    assert docs.count() == n_rows and docs.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
