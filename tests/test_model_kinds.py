@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.kernels.arima import predict_days
 from shelfcast.operators.arima import fit_arima, forecast_arima
-from shelfcast.operators.forecasting import forecast_histories
+from shelfcast.operators.forecasting import fit_and_forecast, forecast_histories
 from shelfcast.operators.mixed import compare_model_types
 from shelfcast.operators.panel import not_of_series, of_series
 from shelfcast.operators.training import train_with_histories
@@ -69,3 +69,12 @@ def test_the_kind_with_the_smaller_error_is_chosen(spark, data_dir):
     totals = errors.groupby([days[key] for key in SERIES]).transform("sum")
     assert list(days.chosen == "arima") == list(totals.arima_forecast < totals.trees_forecast - 1e-9)
     assert set(days.chosen) == {"trees", "arima"}
+
+
+def test_trees_that_only_serve_one_forecast_never_leave_their_worker(demo_panel, capsys):
+    panel = demo_panel.drop("price")
+    forecast = fit_and_forecast(panel, QUICK)
+    forecast.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "trees#" not in plan
+    assert_same_rows(forecast, forecast_histories(train_with_histories(panel, QUICK)))
