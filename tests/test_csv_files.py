@@ -171,3 +171,19 @@ def test_unknown_columns_are_carried_along(spark, out):
     loaded = ingest_lines(lines_of(table(spark, "upload_id bigint, content string", [(1, content)])), out)
     extras = {"note": "hello", "till": None}
     assert loaded.table.read().collect() == [(1, 2, day(1), "s", "k", 1, None, None, None, extras)]
+
+
+def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_folders = 4 * context.defaultParallelism + 40
+    for number in range(n_folders):
+        (tmp_path / f"batch={number}").mkdir()
+        (tmp_path / f"batch={number}" / "sales.csv").write_text("date,store_id,sku_id,sales\n2024-01-01,s,k,1\n")
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert read_csv_lines(spark, str(tmp_path)).count() == 2 * n_folders
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_folders
