@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.relational import first_per_key, latest_per_key
+from shelfcast.operators.relational import first_per_key, latest_per_key, may_match
 from shelfcast.schema import (
     DAY,
     DRIVERS,
@@ -18,7 +18,7 @@ from shelfcast.schema import (
     require_columns,
     supplied_features,
 )
-from shelfcast.session import limit_scan_tasks
+from shelfcast.session import limit_scan_tasks, materialize
 
 
 def by_date(keys: Keys = SERIES) -> WindowSpec:
@@ -66,17 +66,26 @@ def build_panel(history: DataFrame) -> DataFrame:
 
 
 def count_deliveries(history: DataFrame) -> DataFrame:
-    """The latest record per store, SKU and date, with how many records and delivered rows there were."""
+    """The latest record per store, SKU and date, with how many records and delivered rows there were.
+
+    All days are shuffled once, into the shared folder. Records are then counted for the days that came repeatedly.
+    """
     limit_scan_tasks(history.sparkSession)
-    records = latest_per_key(history, [*DAY, "record_id"], ["record_id"], F.count("*").alias("n_copies"))
-    counts = F.count("*").alias("n_versions"), F.sum("n_copies").alias("n_deliveries")
-    return latest_per_key(records, DAY, ["record_id"], *counts).drop("n_copies")
+    days = materialize(latest_per_key(history, DAY, ["record_id"], F.count("*").alias("n_deliveries")), "days")
+    once, repeated = days.where("n_deliveries = 1"), days.where("n_deliveries > 1")
+    records = may_match(history, repeated, DAY).select(*DAY, "record_id").distinct()
+    # Inside a struct, missing keys match each other.
+    day = F.struct(*DAY).alias("_day")
+    versions = records.groupBy(*DAY).agg(F.count("*").alias("n_versions")).select(day, "n_versions")
+    counted = repeated.select("*", day).join(versions, "_day").drop("_day")
+    return counted.unionByName(once.withColumn("n_versions", F.col("n_deliveries")))
 
 
 def set_aside(history: DataFrame, counted_panel: DataFrame) -> DataFrame:
     """The delivered rows that are not in the panel, with `reason` 'missing_key' or 'superseded'."""
     corrected = counted_panel.where(F.col("n_versions") > 1).select(*DAY, F.col("record_id").alias("kept_id"))
-    superseded = history.join(corrected, list(DAY)).where(F.col("record_id") != F.col("kept_id")).drop("kept_id")
+    of_corrected = may_match(history, corrected, DAY).join(corrected, list(DAY))
+    superseded = of_corrected.where(F.col("record_id") != F.col("kept_id")).drop("kept_id")
     unkeyed = history.where(~has_keys()).withColumn("reason", F.lit("missing_key"))
     return unkeyed.unionByName(superseded.withColumn("reason", F.lit("superseded")))
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.schema import Keys
 from shelfcast.session import materialize
 
+# The most 64-bit words in a broadcast bitmap of keys.
+_BITMAP_WORDS = 1 << 19
+
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are computed once per row, however often later filters use them.
@@ -66,6 +69,19 @@ def within_range_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     return rows.where((F.col(name) >= first) & (F.col(name) <= last))
 
 
+def may_match(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
+    """All rows whose `keys` occur in `others`, where they have the same types, and a few more.
+
+    Ahead of a join with a small share of the keys this loses nothing, and keeps most rows out of its shuffle. Each
+    key sets one bit of a broadcast bitmap, whose size is bounded however many there are.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), [word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0], "left_semi")
+
+
 def as_of_join(rows: DataFrame, timeline: DataFrame, keys: Keys, at: str, since: str) -> DataFrame:
     """Add to each row the `timeline` entry of its keys with the latest date `since` not after its date `at`.
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
+from shelfcast.operators import relational
 from shelfcast.operators.dataset import scale_features, training_rows
 from shelfcast.operators.forecasting import forecast_histories
-from shelfcast.operators.relational import as_lookup, as_of_join, with_total_before
+from shelfcast.operators.panel import count_deliveries, set_aside
+from shelfcast.operators.relational import as_lookup, as_of_join, may_match, with_total_before
 from shelfcast.operators.training import train_models, train_with_histories
 from shelfcast.operators.uploads import check_lines, lines_of
 from shelfcast.operators.volatility import attach_sigma, latest_sigma
@@ -141,3 +143,21 @@ def test_a_task_reduces_a_bounded_share_of_the_sales_unless_the_user_chose(spark
         own.conf.set(setting, chosen)
     read_panel(own, small_data_dir)
     assert own.conf.get(setting) == expected
+
+
+def test_a_bitmap_of_keys_keeps_every_match_and_little_else(spark):
+    kept = set(column(may_match(spark.range(50_000), spark.range(0, 50_000, 100), ["id"]), "id", "id"))
+    assert kept >= set(range(0, 50_000, 100)) and len(kept) < 510
+
+
+@pytest.mark.parametrize("n_words", [1, 1000])
+def test_deliveries_are_counted_exactly_even_when_the_bitmap_is_full(spark, monkeypatch, n_words):
+    monkeypatch.setattr(relational, "_BITMAP_WORDS", n_words)
+    deliveries = [[0], [0, 0], [0, 1], [0, 0, 1, 2]] * 100
+    rows = [(day(n), "s", "k", 3 * n + version) for n, versions in enumerate(deliveries) for version in versions]
+    unkeyed = [(None, "s", None, 9998), (None, "s", None, 9999)]
+    history = table(spark, "date date, store_id string, sku_id string, record_id long", rows + unkeyed)
+    counted = count_deliveries(history)
+    assert column(counted, "n_versions", "record_id") == [1, 1, 2, 3] * 100 + [2]
+    assert column(counted, "n_deliveries", "record_id") == [1, 2, 2, 4] * 100 + [2]
+    assert column(set_aside(history, counted), "reason", "record_id") == ["superseded"] * 400 + ["missing_key"] * 2
