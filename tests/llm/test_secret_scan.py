@@ -134,6 +134,6 @@ def test_the_report_digests_an_assignment_from_its_name_on(spark, tmp_path):
 
 def test_a_number_continues_only_a_list_of_numbers():
     # Made up for the test.
-    key, numbers = random_key(1, 60), ["".join(random.Random(seed).choices(string.digits, k=60)) for seed in range(2)]
+    key, numbers = random_key(1, 60), ["".join(random.Random(seed).choices(string.digits, k=22)) for seed in range(5)]
     assert found_in(f'Bearer {key} ### {numbers[0]}, "{key[::-1]}"') == [("novel", key), ("novel", key[::-1])]
     assert found_in("keys = [\n" + ",\n".join(numbers)) == [("novel", number) for number in numbers]
