@@ -1,4 +1,4 @@
-"""NumPy arithmetic that runs inside Spark tasks, on many series at a time.
+"""Arithmetic that runs inside Spark tasks: NumPy on many series at a time, and a Java UDF that grows trees.
 
 Spark builds the features, groups the series and moves the models. Only what no column expression
 can state lives here: growing and walking trees, and fitting small per-series equations.
