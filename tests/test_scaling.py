@@ -161,3 +161,14 @@ def test_deliveries_are_counted_exactly_even_when_the_bitmap_is_full(spark, monk
     assert column(counted, "n_versions", "record_id") == [1, 1, 2, 3] * 100 + [2]
     assert column(counted, "n_deliveries", "record_id") == [1, 2, 2, 4] * 100 + [2]
     assert column(set_aside(history, counted), "reason", "record_id") == ["superseded"] * 400 + ["missing_key"] * 2
+
+
+@pytest.mark.parametrize("train", [train_models, train_with_histories])
+def test_tasks_that_hold_models_get_a_finer_share_of_the_sales(spark, data_dir, plan_of, monkeypatch, train):
+    def task_counts(rows) -> set[int]:
+        return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))))
+
+    monkeypatch.setattr(session, "HEAVY_TASK_BYTES", 10_000)
+    panel = read_panel(spark.newSession(), data_dir)
+    (usual,), (fitting,) = task_counts(spread(panel)), task_counts(train(panel))
+    assert fitting > 3 * usual
