@@ -101,3 +101,11 @@ def test_sets_with_different_drivers_are_fitted_in_the_same_step(demo_panel, cap
     models = mixed.orderBy("sku_id", "store_id").collect()
     assert [len(model.scale) for model in models] == [20, 20, 21, 21, 21, 21]
     assert models[:2] == alone.orderBy("store_id").collect() and steps_of(mixed, capsys) == (1, 0)
+
+
+@pytest.mark.parametrize("n_train", [63, 64, 1024])
+def test_counts_that_fill_their_bits_never_carry_into_the_residuals(spark, n_train):
+    sales = np.random.default_rng(n_train).standard_cauchy(n_train + 56)
+    own, boosting = panel_sets(panel_of(spark, series(sales.tolist()))), Boosting(20, n_estimators=5, subsample=1)
+    (_, _, trees), _ = defined_model(own.first(), boosting)
+    assert [tree.asDict() for tree in fit_models(own, boosting).first().trees] == trees
