@@ -13,6 +13,7 @@ from shelfcast.files import input_bytes
 from shelfcast.operators import relational
 from shelfcast.operators.dataset import scale_features, training_rows
 from shelfcast.operators.forecasting import forecast_histories
+from shelfcast.operators.models import supplied_split_count
 from shelfcast.operators.panel import build_panel, count_deliveries, set_aside
 from shelfcast.operators.relational import as_lookup, as_of_join, may_match, with_total_before
 from shelfcast.operators.training import train_models, train_with_histories
@@ -22,7 +23,7 @@ from shelfcast.plans.daily import model_plan, plan_day
 from shelfcast.queries import accuracy, orders
 from shelfcast.session import default_settings, materialize, spread
 from shelfcast.sources.tables import read_current_models, read_panel, read_table
-from tests.builders import QUICK, column, day, table
+from tests.builders import MODELS, QUICK, column, day, model, stump, table
 
 
 @pytest.fixture
@@ -199,3 +200,10 @@ def test_a_users_own_least_task_counts_are_kept(spark, data_dir, monkeypatch):
     with default_settings(own, chosen):
         read_panel(own, data_dir)
         assert {name: own.conf.get(name) for name in chosen} == chosen
+
+
+def test_supplied_splits_are_counted_in_one_pass_over_the_nodes(spark, plan_of):
+    trees = [stump(feature, 0, 1, 2) for feature in (0, 1, 2, 2)]
+    saved = [model(["dow", "sales_lag_364", "promo_last14"], *trees), model(["dow"], trees[0]), model(["promo_last14"])]
+    counts = materialize(table(spark, MODELS, saved), "models").select(supplied_split_count().alias("n"))
+    assert column(counts, "n", "n") == [0, 0, 3] and not re.search(r"lambdafunction\(.*flatten", plan_of(counts))
