@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -15,6 +16,7 @@ from shelfcast.plans.retraining import import_models, resume_training, retrain_a
 from shelfcast.queries import models as model_queries
 from shelfcast.queries.training import train_and_evaluate
 from shelfcast.schema import SERIES
+from shelfcast.session import default_settings
 from shelfcast.sources.model_store import load_model
 from shelfcast.sources.tables import read_current_models, read_table
 from tests.builders import MODELS, QUICK, keyed, leaf, model, panel_of, series, stump, table
@@ -101,3 +103,15 @@ def test_reports_agree_with_plain_training_and_scoring(spark, odd_data_dir):
         is_retrained = new_mae is not None
         expected.append((*key, old.mae, old.mean28_mae, is_retrained, new_mae, is_retrained and new_mae < old.mae))
     assert_same_rows(model_queries.retrain_degraded_models(spark, odd_data_dir), expected)
+
+
+def shuffled_columns(rows, capsys) -> set[str]:
+    rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_listing_a_large_store_shuffles_no_trees(spark, demo_panel, store, capsys):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_columns(retrain_all(demo_panel, store, QUICK), capsys)
+    assert "n_trees" in shuffled and not any(name.startswith(("trees", "_extract")) for name in shuffled)
