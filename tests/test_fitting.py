@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.kernels.boosting import boost, training_scales
 from shelfcast.operators.dataset import training_rows
-from shelfcast.operators.training import fit_and_predict, fit_models, panel_sets, training_sets
+from shelfcast.operators.training import earlier_sets, fit_and_predict, fit_models, panel_sets, training_sets
 from shelfcast.queries import training
 from shelfcast.settings import Boosting
 from tests.builders import QUICK, panel_of, series
@@ -109,3 +109,17 @@ def test_counts_that_fill_their_bits_never_carry_into_the_residuals(spark, n_tra
     own, boosting = panel_sets(panel_of(spark, series(sales.tolist()))), Boosting(20, n_estimators=5, subsample=1)
     (_, _, trees), _ = defined_model(own.first(), boosting)
     assert [tree.asDict() for tree in fit_models(own, boosting).first().trees] == trees
+
+
+def test_a_series_is_gathered_once_for_all_its_folds(spark, small_data_dir, capsys):
+    training.rolling_origin_validation(spark, small_data_dir).explain()
+    gathering = [line for line in capsys.readouterr().out.splitlines() if "collect_list" in line]
+    assert gathering and not any("fold" in line for line in gathering)
+
+
+def test_an_earlier_set_is_that_of_the_shorter_history(spark):
+    def sets_without(n_rows: int):
+        return panel_sets(panel_of(spark, *(series(range(size - n_rows), sku_id=str(size)) for size in (96, 97, 150))))
+
+    earlier = earlier_sets(sets_without(0), 10).orderBy("sku_id").collect()
+    assert len(earlier) == 2 and earlier == sets_without(10).orderBy("sku_id").collect()
