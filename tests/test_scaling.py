@@ -18,6 +18,7 @@ from shelfcast.operators.panel import build_panel, count_deliveries, set_aside
 from shelfcast.operators.relational import as_lookup, as_of_join, may_match, with_total_before
 from shelfcast.operators.training import train_models, train_with_histories
 from shelfcast.operators.uploads import check_lines, lines_of
+from shelfcast.operators.validation import tune_boosting
 from shelfcast.operators.volatility import attach_sigma, latest_sigma
 from shelfcast.plans.daily import model_plan, plan_day
 from shelfcast.queries import accuracy, orders
@@ -207,3 +208,11 @@ def test_supplied_splits_are_counted_in_one_pass_over_the_nodes(spark, plan_of):
     saved = [model(["dow", "sales_lag_364", "promo_last14"], *trees), model(["dow"], trees[0]), model(["promo_last14"])]
     counts = materialize(table(spark, MODELS, saved), "models").select(supplied_split_count().alias("n"))
     assert column(counts, "n", "n") == [0, 0, 3] and not re.search(r"lambdafunction\(.*flatten", plan_of(counts))
+
+
+def test_tuning_gets_as_fine_a_share_of_the_sales_as_training(spark, demo_panel, plan_of, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "HEAVY_TASK_BYTES", 2 * input_bytes(demo_panel) // n_cores)
+    jobs = tune_boosting(demo_panel, QUICK, depths=[2], tree_counts=[2]), train_models(demo_panel)
+    tuning, fitting = (re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(job)) for job in jobs)
+    assert tuning == fitting
