@@ -115,3 +115,14 @@ def test_listing_a_large_store_shuffles_no_trees(spark, demo_panel, store, capsy
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = shuffled_columns(retrain_all(demo_panel, store, QUICK), capsys)
     assert "n_trees" in shuffled and not any(name.startswith(("trees", "_extract")) for name in shuffled)
+
+
+def test_reporting_on_a_resumed_run_shuffles_no_new_trees(spark, demo_panel, store, tmp_path, capsys, monkeypatch):
+    def none_reused(_, models, model_columns):
+        return models.limit(0).select(*SERIES, *model_columns, F.inline("holdout"))
+
+    monkeypatch.setattr(retraining, "predict", none_reused)
+    monkeypatch.setattr(retraining.CsvExport, "write", lambda _, rows: shuffled_columns(rows, capsys))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = resume_training(demo_panel, store, str(tmp_path), "run", QUICK, n_waves=1)
+    assert "n_trees" in shuffled and not any(name.startswith(("trees", "_extract")) for name in shuffled)
