@@ -126,3 +126,13 @@ def test_reporting_on_a_resumed_run_shuffles_no_new_trees(spark, demo_panel, sto
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = resume_training(demo_panel, store, str(tmp_path), "run", QUICK, n_waves=1)
     assert "n_trees" in shuffled and not any(name.startswith(("trees", "_extract")) for name in shuffled)
+
+
+def test_promoted_models_are_picked_by_a_table_of_keys_alone(demo_panel, store, monkeypatch):
+    upserted = []
+    monkeypatch.setattr(store, "upsert", upserted.append)
+    retrain_degraded(demo_panel, store, QUICK)
+    (promoted,) = upserted
+    tables = {tuple(store.spark.read.parquet(path).columns) for path in promoted.inputFiles()}
+    assert [names for names in tables if "trees" not in names] == [tuple(SERIES)]
+    assert promoted.select(*SERIES).collect() == [("1", "1")]
