@@ -24,7 +24,7 @@ from shelfcast.plans.daily import replace_series, store_plan
 from shelfcast.schema import SERIES
 from shelfcast.session import materialize, spread
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.model_store import model_store, staged_models
+from shelfcast.sources.model_store import model_store, models_of, staged_models
 from shelfcast.sources.stored import StoredTable, by_store
 from shelfcast.streaming.runner import run_batches
 from shelfcast.streaming.sales import apply_deciding, streamed_panel
@@ -100,4 +100,4 @@ def _winning_challengers(history: DataFrame, degraded: DataFrame, settings: Sett
     rows = rows.withColumn("is_test", F.col("is_trial") & (F.col("rows_after") < RECENT_ROWS))
     models = staged_models(fit_models(training_sets(rows, [*SERIES, "is_trial"]), settings.boosting))
     trials = training_metrics(models.where("is_trial")).join(degraded, list(SERIES))
-    return of_series(models.where(~F.col("is_trial")), trials.where(F.col("mae") < F.col("recent_mae") - NOISE))
+    return models_of(models.where(~F.col("is_trial")), trials.where(F.col("mae") < F.col("recent_mae") - NOISE))

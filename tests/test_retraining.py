@@ -19,6 +19,7 @@ from shelfcast.schema import SERIES
 from shelfcast.session import default_settings
 from shelfcast.sources.model_store import load_model
 from shelfcast.sources.tables import read_current_models, read_table
+from shelfcast.streaming.retraining import _winning_challengers
 from tests.builders import MODELS, QUICK, keyed, leaf, model, panel_of, series, stump, table
 from tests.compare import assert_same_rows
 
@@ -136,3 +137,9 @@ def test_promoted_models_are_picked_by_a_table_of_keys_alone(demo_panel, store,
     tables = {tuple(store.spark.read.parquet(path).columns) for path in promoted.inputFiles()}
     assert [names for names in tables if "trees" not in names] == [tuple(SERIES)]
     assert promoted.select(*SERIES).collect() == [("1", "1")]
+
+
+def test_winning_challengers_are_picked_without_a_shuffle(spark, demo_panel, capsys):
+    degraded = table(spark, "store_id string, sku_id string, recent_mae double", [("1", "1", 1e9), ("1", "2", 0.0)])
+    winners = _winning_challengers(demo_panel, degraded, QUICK)
+    assert shuffled_columns(winners, capsys) == set() and winners.select(*SERIES).collect() == [("1", "1")]
