@@ -6,6 +6,7 @@ import csv
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,8 +147,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     One that Spark skips because its name starts with '_' or '.' is rejected for its `file_name`.
     """
     path = _files_of(spark, path)
-    # By default Spark starts a task for every subfolder, which takes far longer than listing it.
-    with default_settings(spark, {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}):
+    with _few_listing_tasks(spark):
         text, unread = spark.read.text(path, lineSep="\n"), unread_files(spark, path)
     return number_lines(_raw_lines(text)).unionByName(unread)
 
@@ -199,7 +199,13 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     # With a null marker that no field holds, only an unquoted empty field is null and "" stays empty text.
     options = {"lineSep": "\n", "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.options(**_DIALECT, **options).schema(schema).csv(path).select(*schema.names)
+    with _few_listing_tasks(spark):
+        return spark.read.options(**_DIALECT, **options).schema(schema).csv(path).select(*schema.names)
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts a task for every subfolder, which takes far longer than listing it."""
+    return default_settings(spark, {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)})
 
 
 def _files_of(spark: SparkSession, path: str) -> str:

@@ -23,6 +23,7 @@ from shelfcast.operators.volatility import attach_sigma, latest_sigma
 from shelfcast.plans.daily import model_plan, plan_day
 from shelfcast.queries import accuracy, orders
 from shelfcast.session import default_settings, materialize, spread
+from shelfcast.sources.csv_files import CsvExport
 from shelfcast.sources.tables import read_current_models, read_panel, read_table
 from tests.builders import MODELS, QUICK, column, day, model, stump, table
 
@@ -216,3 +217,17 @@ def test_tuning_gets_as_fine_a_share_of_the_sales_as_training(spark, demo_panel,
     jobs = tune_boosting(demo_panel, QUICK, depths=[2], tree_counts=[2]), train_models(demo_panel)
     tuning, fitting = (re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(job)) for job in jobs)
     assert tuning == fitting
+
+
+def test_an_export_is_listed_without_a_task_for_each_subfolder(spark, out):
+    context = spark.sparkContext
+    n_folders, tracker = 40 + 4 * context.defaultParallelism, context.statusTracker()
+    export = CsvExport(spark, out).write(spark.range(n_folders).withColumn("sales", F.lit(1)), partition_by=["id"])
+    context.setLocalProperty("spark.jobGroup.id", out)
+    try:
+        rows = export.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert column(rows, "id", "id") == list(range(n_folders))
+    (listing,) = (stage for job in tracker.getJobIdsForGroup(out) for stage in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(listing).numTasks == 4 * context.defaultParallelism
