@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.kernels import predictors
+from shelfcast.operators.forecasting import forecast_histories
 from shelfcast.operators.models import MODEL_COLUMNS, tree_count
 from shelfcast.operators.training import fit_models, panel_sets, train_with_histories
-from shelfcast.plans.pipeline import train
+from shelfcast.plans.pipeline import plan_panel, train
 from shelfcast.schema import SERIES
 from shelfcast.settings import Boosting
 from shelfcast.sources.model_store import model_store
@@ -46,3 +48,20 @@ def test_a_store_takes_upserts_of_the_other_form(spark, demo_panel, out, starts_
     assert column(store.read(n=tree_count()), "n", "n") == [20] * 2 + [30] * 4
     before = by_series(store.read())
     assert by_series(store.compact().read()) == before
+
+
+def test_a_run_forecasts_without_listing_the_nodes_of_its_trees(spark, out):
+    own = spark.newSession()
+    panel = panel_of(own, series([1.0, 5.0, 3.0] * 40))
+    run = plan_panel(panel, out, QUICK)
+    assert run.models.read_as_saved().first().trees is None
+    assert not own.catalog.functionExists("shelfcast_unpacktrees")
+    expected = forecast_histories(train_with_histories(panel, QUICK))
+    assert sorted(run.forecast.read().collect()) == sorted(expected.collect())
+
+
+def test_packed_and_listed_models_of_one_batch_forecast_alike(demo_panel, monkeypatch):
+    monkeypatch.setattr(predictors, "_PACKED_BYTES_PER_BLOCK", 15_000)
+    listed, packed = (train_with_histories(demo_panel, QUICK, packed=form) for form in (False, True))
+    mixed = packed.unionByName(listed, allowMissingColumns=True).repartition(1)
+    assert sorted(forecast_histories(mixed).collect()) == sorted(forecast_histories(listed).collect() * 2)
