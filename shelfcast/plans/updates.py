@@ -13,9 +13,12 @@ from shelfcast.operators.relational import latest_per_key
 from shelfcast.operators.updates import deciding_updates, merged_series
 from shelfcast.plans.ingest import Loaded
 from shelfcast.schema import DAY, SERIES
-from shelfcast.session import materialize
+from shelfcast.session import materialize, spread_if_large
 from shelfcast.sources.stored import StoredTable, by_month, by_store
 
+# A task sorts its feature rows before it saves them, and they are several times as wide as the sales behind them.
+_FINER = 2
+
 
 def store_panel(panel: DataFrame, path: str) -> StoredTable:
     """Store a panel so that updates can be merged into it. Read it with `live_days`."""
@@ -51,7 +54,7 @@ def merge_updates(panel: StoredTable, updates: DataFrame, quarantine_path: str)
 def store_features(panel: DataFrame, path: str) -> StoredTable:
     """Store the feature table of a whole panel, replacing an earlier one and forgetting the updates to that."""
     table = StoredTable(panel.sparkSession, path, DAY, by_store(gather=False))
-    return table.replace(add_features(panel), label=uuid.uuid4().hex)
+    return table.replace(add_features(spread_if_large(panel, finer=_FINER)), label=uuid.uuid4().hex)
 
 
 def refresh_features(features: StoredTable, updates: DataFrame) -> DataFrame:

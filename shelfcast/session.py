@@ -103,6 +103,12 @@ def spread(rows: DataFrame, keys: Keys = SERIES, finer: int = 1) -> DataFrame:
     return rows.repartition(max(by_size, chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_if_large(rows: DataFrame, keys: Keys = SERIES, finer: int = 1) -> DataFrame:
+    """`spread` once the rows make more shares than there are cores. Fewer are left to adaptive execution."""
+    is_large = finer * input_bytes(rows) > HEAVY_TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, keys, finer) if is_large else rows
+
+
 def limit_scan_tasks(spark: SparkSession) -> None:
     """From now on, let a task read about a million sales rows, unless the user has chosen the size of a split.
 

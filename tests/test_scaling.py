@@ -22,6 +22,7 @@ from shelfcast.operators.uploads import check_lines, lines_of
 from shelfcast.operators.validation import tune_boosting
 from shelfcast.operators.volatility import attach_sigma, latest_sigma
 from shelfcast.plans.daily import model_plan, plan_day
+from shelfcast.plans.updates import store_features
 from shelfcast.queries import accuracy, orders
 from shelfcast.session import default_settings, materialize, spread
 from shelfcast.sources.csv_files import CsvExport
@@ -259,3 +260,11 @@ def test_a_users_own_size_for_merged_partitions_is_kept(spark, out, monkeypatch)
     own.conf.set(setting, "1g")
     build_panel(stored_history(own, out))
     assert own.conf.get(setting) == "1g"
+
+
+def test_tasks_that_save_features_multiply_with_the_history(spark, out, monkeypatch):
+    history, n_shares = stored_history(spark, f"{out}/history"), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "HEAVY_TASK_BYTES", input_bytes(history) // n_shares)
+    features = store_features(history.drop("record_id"), f"{out}/features").read()
+    # All series are of one store, so each task writes one file.
+    assert features.count() == 40_000 and len(features.inputFiles()) > 1.5 * n_shares
